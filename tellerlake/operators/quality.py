@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tellerlake.sources.store import LoadCheckError
 
@@ -62,15 +63,26 @@ def check_lengths(limits: Mapping[str, int]):
     return _check
 
 
-def profile_column(df: DataFrame, table_name: str, column: str, is_text: bool) -> DataFrame:
-    """Rows, NULLs, empty strings, exact distinct values and longest text of one column."""
-    c: Column = F.col(column)
-    return df.select(column).agg(
-        F.lit(table_name).alias("table_name"),
-        F.lit(column).alias("column_name"),
+def profile_table(df: DataFrame, table_name: str) -> DataFrame:
+    """Per column: rows, NULLs, empty strings, exact distinct values and longest text.
+
+    Columns are stacked into (column, value-as-text) pairs so the whole table
+    is profiled by one aggregation with a single distinct count: Spark
+    combines (column, value) pairs map-side, shuffles them once and counts
+    them per column.  Casting to text keeps distinct values distinct for the
+    integer, decimal, date and text columns of the sources.
+    """
+    text_cols = {f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)}
+    stacked = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("v"),
+                 F.lit(c in text_cols).alias("is_text"))
+        for c in df.columns])).alias("p")).select("p.*")
+    v = F.col("v")
+    out = stacked.groupBy("column_name").agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"),
-        F.count_if(c.isNull()).cast("bigint").alias("nulls"),
-        (F.count_if(c == F.lit("")) if is_text else F.lit(0)).cast("bigint").alias("blanks"),
-        F.count_distinct(c).cast("bigint").alias("distinct_values"),
-        (F.max(F.char_length(c)) if is_text else F.lit(None)).cast("int").alias("max_length"),
-    )
+        F.count_if(v.isNull()).cast("bigint").alias("nulls"),
+        F.count_if(F.col("is_text") & (v == F.lit(""))).cast("bigint").alias("blanks"),
+        F.count_distinct(v).cast("bigint").alias("distinct_values"),
+        F.max(F.when(F.col("is_text"), F.char_length(v))).cast("int").alias("max_length"))
+    return out.select(F.lit(table_name).alias("table_name"), "column_name", "rows", "nulls", "blanks",
+                      "distinct_values", "max_length")

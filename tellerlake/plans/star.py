@@ -171,3 +171,14 @@ def successful(facts: DataFrame, status: str = SUCCESS) -> DataFrame:
 def small_dimension(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """Broadcast a reference dimension (channels, branches) only after checking its size."""
     return bounded_broadcast(df, max_rows)
+
+
+def fraud_label_sample(raw_transactions: DataFrame, rate: float = 0.012, seed: int = 42) -> DataFrame:
+    """The reproducible share of successful transactions sent to fraud review, with code and event time."""
+    from tellerlake.operators.sampling import hash_sample
+
+    ok = raw_transactions.where(F.col("status") == F.lit(SUCCESS)).select(
+        F.col("transaction_id").cast("bigint").alias("transaction_id"), "transaction_code", "transaction_at")
+    return hash_sample(ok, "transaction_id", rate, seed).select(
+        "transaction_id", "transaction_code",
+        strict_timestamp("transaction_at", "transaction_at").alias("flagged_at"))

@@ -8,10 +8,16 @@ business rules' values (as-of date 2026-01-01 for ages and recency).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tellerlake.plans import reports
+from tellerlake.plans import analytics, audits, jobs, models, reports
+from tellerlake.plans.feed import FEED_COLUMNS
 from tellerlake.plans.warehouse import DEFAULT_AS_OF, Warehouse
+from tellerlake.sources.raw import RawSource
+from tellerlake.sources.store import TableStore
 
 
 def _wh(spark: SparkSession, source_dir: str) -> Warehouse:
@@ -61,3 +67,372 @@ def fraud_watchlist(spark: SparkSession, source_dir: str) -> DataFrame:
 def period_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = _wh(spark, source_dir)
     return reports.period_transactions(wh.transactions, wh.calendar)
+
+
+# -- analyses ----------------------------------------------------------------
+
+
+def customer_360_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir)
+    return analytics.customer_360_profile(wh.facts, wh.customers, wh.raw.table("raw_accounts"))
+
+
+def customer_rfm(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir)
+    return analytics.customer_rfm(wh.transactions, wh.customers, DEFAULT_AS_OF)
+
+
+def branch_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir)
+    return analytics.branch_scorecard(wh.facts, wh.branches, wh.customers, wh.raw.table("raw_accounts"))
+
+
+def monthly_branch_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir)
+    return analytics.monthly_branch_rollup(wh.transactions, wh.branches, wh.calendar)
+
+
+def month_over_month_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir)
+    return analytics.month_over_month_growth(wh.transactions, wh.calendar)
+
+
+def cumulative_daily_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir)
+    return analytics.cumulative_daily_value(wh.transactions, wh.calendar)
+
+
+def net_flow_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir)
+    return analytics.net_flow_by_month(wh.transactions, wh.accounts, wh.calendar)
+
+
+def hourly_weekday_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.hourly_weekday_profile(_wh(spark, source_dir).transactions)
+
+
+def holiday_weekend_effect(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir)
+    return analytics.holiday_weekend_effect(wh.transactions, wh.calendar)
+
+
+def top_customers_per_branch(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.top_customers_per_branch(_wh(spark, source_dir).transactions)
+
+
+def digital_adoption_by_segment(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir)
+    return analytics.digital_adoption_by_segment(wh.transactions, wh.customers, wh.channels)
+
+
+def value_by_currency(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir)
+    return analytics.value_by_currency(wh.transactions, wh.accounts)
+
+
+def approx_daily_distinct_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir)
+    return analytics.approx_daily_distinct_customers(wh.transactions, wh.calendar)
+
+
+def approx_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.approx_amount_quantiles(_wh(spark, source_dir).transactions)
+
+
+def approx_feed_distinct_devices(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.approx_feed_distinct_devices(_wh(spark, source_dir).raw.table("raw_feed"))
+
+
+def calendar_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir)
+    return analytics.calendar_gaps(wh.transactions, wh.calendar)
+
+
+def fraud_type_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.fraud_type_summary(_wh(spark, source_dir).facts)
+
+
+def fraud_rate_by_channel_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir)
+    return analytics.fraud_rate_by_channel_month(wh.facts, wh.channels, wh.calendar)
+
+
+def velocity_bursts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.velocity_bursts(_wh(spark, source_dir).transactions)
+
+
+def amount_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.amount_outliers(_wh(spark, source_dir).transactions)
+
+
+def pending_transaction_aging(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.pending_transaction_aging(_wh(spark, source_dir).transactions, DEFAULT_AS_OF)
+
+
+def dormant_account_detection(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir)
+    return analytics.dormant_account_detection(wh.transactions, wh.raw.table("raw_accounts"), DEFAULT_AS_OF)
+
+
+def failed_rate_by_channel_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.failed_rate_by_channel_day(_wh(spark, source_dir).transactions)
+
+
+def inactive_account_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir)
+    return analytics.inactive_account_activity(wh.transactions, wh.accounts)
+
+
+def median_balance_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir)
+    return analytics.median_balance_by_product(wh.transactions, wh.accounts)
+
+
+def interest_rate_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.interest_rate_by_product(_wh(spark, source_dir).accounts)
+
+
+def account_opening_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.account_opening_trend(_wh(spark, source_dir).accounts)
+
+
+def customers_without_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir)
+    return analytics.customers_without_accounts(wh.customers, wh.raw.table("raw_accounts"))
+
+
+def customer_profile_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.customer_profile_cube(_wh(spark, source_dir).customers)
+
+
+def product_mix_by_segment(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir)
+    return analytics.product_mix_by_segment(wh.raw.table("raw_accounts"), wh.customers)
+
+
+def churn_rate_by_segment(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.churn_rate_by_segment(_wh(spark, source_dir).churn)
+
+
+def feed_channel_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.feed_channel_summary(_wh(spark, source_dir).feed)
+
+
+def feed_merchant_top(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.feed_merchant_top(_wh(spark, source_dir).feed)
+
+
+def feed_occupation_age_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.feed_occupation_age_profile(_wh(spark, source_dir).feed)
+
+
+def feed_suspicious_logins(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.feed_suspicious_logins(_wh(spark, source_dir).feed)
+
+
+def feed_shared_devices(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.feed_shared_devices(_wh(spark, source_dir).feed)
+
+
+def feed_parse_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    from tellerlake.plans.feed import feed_parse_quality as quality
+    return quality(_wh(spark, source_dir).raw.table("raw_feed"))
+
+
+def feed_rejected_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    from tellerlake.plans.feed import feed_rejected_rows as rejected
+    return rejected(_wh(spark, source_dir).raw.table("raw_feed"))
+
+
+def feed_load_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    from tellerlake.plans.feed import feed_load_metrics as metrics
+    return metrics(_wh(spark, source_dir).raw.table("raw_feed"))
+
+
+# -- audits ------------------------------------------------------------------
+
+def account_owner_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir)
+    return audits.account_owner_mismatch(wh.raw.table("raw_transactions"), wh.raw.table("raw_accounts"))
+
+
+def balance_rule_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.balance_rule_violations(_wh(spark, source_dir).transactions)
+
+
+def business_code_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.business_code_mismatch(_wh(spark, source_dir).raw.table("raw_transactions"))
+
+
+def booking_date_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.booking_date_mismatch(_wh(spark, source_dir).transactions)
+
+
+def email_name_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.email_name_mismatch(_wh(spark, source_dir).customers)
+
+
+def orphan_fraud_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir)
+    return audits.orphan_fraud_labels(wh.raw.table("raw_fraud_labels"), wh.raw.table("raw_transactions"))
+
+
+def primary_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir)
+    return audits.primary_key_violations(wh.raw, wh.facts.select("transaction_id"))
+
+
+def column_limit_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.column_limit_violations(_wh(spark, source_dir).raw)
+
+
+def raw_table_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.raw_table_profile(_wh(spark, source_dir).raw)
+
+
+def orphan_fact_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir)
+    return audits.orphan_fact_keys(wh.transactions, wh.customers, wh.raw.table("raw_accounts"),
+                                   wh.raw.table("raw_branches"), wh.raw.table("raw_channels"), wh.calendar)
+
+
+# -- models ------------------------------------------------------------------
+
+def churn_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.churn_model(_wh(spark, source_dir).churn)
+
+
+def fraud_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir)
+    return models.fraud_model(wh.facts, wh.accounts, wh.customers, wh.channels, wh.calendar)
+
+
+def customer_kmeans_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir)
+    return models.customer_kmeans_segments(wh.transactions, wh.raw.table("raw_accounts"), wh.customers,
+                                           wh.channels)
+
+
+# -- graphs ------------------------------------------------------------------
+
+def customer_household_links(spark: SparkSession, source_dir: str) -> DataFrame:
+    from tellerlake.operators.graph import components_of
+    comp = components_of(_wh(spark, source_dir).customers, "customer_id", ["phone", "email"], 2)
+    return comp.select(F.col("node").alias("customer_id"), F.col("component").alias("household_id"),
+                       F.col("size").alias("household_size"))
+
+
+def feed_device_rings(spark: SparkSession, source_dir: str) -> DataFrame:
+    from tellerlake.operators.graph import components_of
+    raw_feed = _wh(spark, source_dir).raw.table("raw_feed")
+    comp = components_of(raw_feed, "AccountID", ["DeviceID", "IPAddress"], 3)
+    return comp.select(F.col("node").alias("account_id"), F.col("component").alias("ring_id"),
+                       F.col("size").alias("ring_size"))
+
+
+# -- table builds and loads ----------------------------------------------------
+
+def fresh_store(spark: SparkSession, label: str) -> TableStore:
+    """A new, empty table store for one run, under the session's warehouse folder."""
+    root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    return TableStore(spark, f"{root}/tellerlake/{label}-{uuid.uuid4().hex[:12]}")
+
+
+def _build_one(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    raw = RawSource(spark, source_dir)
+    store = fresh_store(spark, name)
+    df = jobs.build_warehouse_tables(spark, raw)[name]
+    store.publish([jobs._stage_checked(store, name, df)])
+    return store.read(name)
+
+
+def dim_channels(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _build_one(spark, source_dir, "dim_channels")
+
+
+def dim_branches(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _build_one(spark, source_dir, "dim_branches")
+
+
+def dim_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _build_one(spark, source_dir, "dim_accounts")
+
+
+def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _build_one(spark, source_dir, "dim_date")
+
+
+def fact_transaction(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _build_one(spark, source_dir, "fact_transaction")
+
+
+def warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    return jobs.warehouse_load(spark, RawSource(spark, source_dir), fresh_store(spark, "warehouse"))
+
+
+def customer_dimension_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    store = fresh_store(spark, "customers")
+    jobs.customer_dimension_load(spark, RawSource(spark, source_dir), store, as_of=DEFAULT_AS_OF)
+    return store.read("dim_customers")
+
+
+def churn_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    store = fresh_store(spark, "churn")
+    jobs.churn_load(spark, RawSource(spark, source_dir), store)
+    return store.read("churn_clean")
+
+
+def feed_replace_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    store = fresh_store(spark, "feed")
+    jobs.feed_replace_load(spark, RawSource(spark, source_dir), store)
+    return store.read("trx_sample").select(*FEED_COLUMNS)
+
+
+def feed_upsert_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    store = fresh_store(spark, "feed-upsert")
+    jobs.feed_upsert_load(spark, RawSource(spark, source_dir), store)
+    return store.read("trx_sample").select(*FEED_COLUMNS)
+
+
+def nightly_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    return jobs.nightly_refresh(spark, RawSource(spark, source_dir), fresh_store(spark, "nightly"),
+                                as_of=DEFAULT_AS_OF)
+
+
+def fraud_label_sample(spark: SparkSession, source_dir: str) -> DataFrame:
+    from tellerlake.plans.star import fraud_label_sample as sample
+    return sample(RawSource(spark, source_dir).table("raw_transactions"))
+
+
+REPORTS = ["daily_transactions", "top_customers", "segment_distribution", "branch_performance", "channel_usage",
+           "digital_trend", "product_performance", "fraud_watchlist", "period_transactions"]
+
+
+def report_csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every standing report written as a CSV folder; returns rows written per report."""
+    root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    frames = {name: globals()[name](spark, source_dir) for name in REPORTS}
+    written = jobs.export_csv(frames, f"{root}/tellerlake/exports")
+    return spark.createDataFrame(list(written.items()), "report_name string, rows_written bigint")
+
+
+def warehouse_jdbc_export(spark: SparkSession, source_dir: str,
+                          url: str | None = None, properties: dict | None = None) -> DataFrame:
+    """Copy the six star tables into a JDBC database; returns the rows each database table holds afterwards.
+
+    Without a URL the copy goes to an in-process Derby database held in
+    memory, which opens no port.
+    """
+    if url is None:
+        url = f"jdbc:derby:memory:tellerlake_{uuid.uuid4().hex[:8]};create=true"
+    wh = _wh(spark, source_dir)
+    tables = {
+        "dim_channels": wh.channels, "dim_branches": wh.branches, "dim_accounts": wh.accounts,
+        "dim_date": wh.calendar, "dim_customers": wh.customers, "fact_transaction": wh.fact_table,
+    }
+    written = jobs.export_jdbc(tables, url, properties)
+    counts = [(name, spark.read.jdbc(url, name, properties=properties or {}).count()) for name in written]
+    for name, n in counts:
+        if n != written[name]:
+            raise RuntimeError(f"{name}: wrote {written[name]} rows but the database holds {n}")
+    return spark.createDataFrame(counts, "table_name string, rows_written bigint")

@@ -61,9 +61,16 @@ class TableStore:
         self.root = root.rstrip("/")
 
     # -- writing -------------------------------------------------------
-    def stage(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> StagedTable:
-        """Write ``df`` to a fresh version folder and count its rows during the write."""
-        version = dt.datetime.now(dt.timezone.utc).strftime("v%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
+    def stage(self, name: str, df: DataFrame, partition_by: Sequence[str] = (),
+              version: str | None = None) -> StagedTable:
+        """Write ``df`` to a fresh version folder and count its rows during the write.
+
+        ``version`` names the folder; streaming sinks pass one derived from the
+        micro-batch id and a fresh suffix, so a replayed batch never collides
+        with a half-written earlier attempt.
+        """
+        stamp = dt.datetime.now(dt.timezone.utc).strftime("v%Y%m%dT%H%M%S%f")
+        version = (version or stamp) + "-" + uuid.uuid4().hex[:8]
         path = f"{self.root}/{name}/{version}"
         obs = Observation(f"rows_{name}_{uuid.uuid4().hex[:6]}")
         writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
@@ -86,9 +93,9 @@ class TableStore:
          .write.mode("append").parquet(f"{self.root}/{MANIFEST}"))
 
     def write(self, name: str, df: DataFrame, checks: Iterable[Check] = (),
-              partition_by: Sequence[str] = ()) -> int:
+              partition_by: Sequence[str] = (), version: str | None = None) -> int:
         """Stage, check and publish one table; returns the rows written."""
-        staged = self.stage(name, df, partition_by)
+        staged = self.stage(name, df, partition_by, version)
         self.check(staged, checks)
         self.publish([staged])
         return staged.rows
@@ -111,6 +118,14 @@ class TableStore:
                .orderBy(F.col("committed_at").desc(), F.col("version").desc()).limit(1).collect())
         return row[0].asDict() if row else None
 
+    def published_versions(self, name: str) -> set[str]:
+        """Version prefixes (before the random suffix) published for ``name``; small metadata only."""
+        manifest = self._manifest()
+        if manifest is None:
+            return set()
+        rows = manifest.where(F.col("table_name") == name).select("version").collect()
+        return {r[0].rsplit("-", 1)[0] for r in rows}
+
     def exists(self, name: str) -> bool:
         return self.current(name) is not None
 
