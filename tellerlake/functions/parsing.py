@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 DATE_FORMAT = "yyyy-MM-dd"
 
-# yyyy-MM-dd HH:mm:ss, captured part by part so the value can be assembled
-# without going through the session time zone.
-_TIMESTAMP_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) ([01]\d|2[0-3]):([0-5]\d):([0-5]\d)$"
+# yyyy-MM-dd HH:mm:ss with a valid clock time; the calendar date is checked separately.
+_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} ([01]\d|2[0-3]):[0-5]\d:[0-5]\d$"
+TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 # Plain decimal: optional sign, digits, optional point followed by digits.
 _PLAIN_DECIMAL_PATTERN = r"^[+-]?\d+(\.\d+)?$"
 # Whole number, optionally written with a zero fraction such as 25.0.
@@ -47,37 +47,40 @@ def int_to_bool(c: str | Column) -> Column:
 
 
 def timestamp_from_text(c: str | Column) -> Column:
-    """Parse yyyy-MM-dd HH:mm:ss into TIMESTAMP_NTZ; anything else (or an impossible date) is NULL."""
+    """Parse yyyy-MM-dd HH:mm:ss into TIMESTAMP_NTZ; anything else (or an impossible date) is NULL.
+
+    One regular expression checks the shape and clock time, a date parse
+    checks the calendar date, and only text that passes both reaches the
+    formatted parse, which therefore cannot fail.  No step depends on the
+    session time zone.
+    """
     text = _col(c)
+    valid = text.rlike(_TIMESTAMP_PATTERN) & F.try_to_date(F.substring(text, 1, 10), DATE_FORMAT).isNotNull()
+    return F.when(valid, F.to_timestamp_ntz(text, F.lit(TIMESTAMP_FORMAT)))
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, _TIMESTAMP_PATTERN, i).cast("int")
 
-    return F.when(
-        text.rlike(_TIMESTAMP_PATTERN),
-        F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), part(6)),
-    )
+def _strict(text: Column, parsed: Column, name: str) -> Column:
+    # coalesce evaluates the parse once and only raises for text that did not parse.
+    return F.coalesce(parsed, F.when(text.isNotNull(), _fail(f"unreadable {name}: ", text)))
 
 
 def strict_date(c: str | Column, name: str = "date") -> Column:
     """Empty text is NULL, other text must be yyyy-MM-dd or the query fails."""
     text = blank_to_null(c)
-    parsed = F.try_to_date(text, DATE_FORMAT)
-    return F.when(text.isNotNull() & parsed.isNull(), _fail(f"unreadable {name}: ", text)).otherwise(parsed)
+    return _strict(text, F.try_to_date(text, DATE_FORMAT), name)
 
 
 def strict_timestamp(c: str | Column, name: str = "timestamp") -> Column:
     """Empty text is NULL, other text must be yyyy-MM-dd HH:mm:ss or the query fails."""
     text = blank_to_null(c)
-    parsed = timestamp_from_text(text)
-    return F.when(text.isNotNull() & parsed.isNull(), _fail(f"unreadable {name}: ", text)).otherwise(parsed)
+    return _strict(text, timestamp_from_text(text), name)
 
 
 def strict_decimal(c: str | Column, precision: int = 18, scale: int = 2, name: str = "decimal") -> Column:
     """Empty text is NULL, other text must be a number that fits; rounded half up to ``scale``."""
     text = blank_to_null(c)
     parsed = F.when(text.rlike(_PLAIN_DECIMAL_PATTERN), text.try_cast(f"decimal({precision},{scale})"))
-    return F.when(text.isNotNull() & parsed.isNull(), _fail(f"unreadable {name}: ", text)).otherwise(parsed)
+    return _strict(text, parsed, name)
 
 
 def lenient_timestamp(c: str | Column) -> Column:

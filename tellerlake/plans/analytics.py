@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tellerlake.functions import INFLOW_TYPES, age_group, iso_day_of_week, pending_age_band
 from tellerlake.operators.ranking import exact_median, value_positions
-from tellerlake.plans.star import small_dimension, successful
+from tellerlake.plans.star import small_dimension, sorted_bounded, successful
 
 DEFAULT_AS_OF = dt.date(2026, 1, 1)
 
@@ -146,7 +146,8 @@ def month_over_month_growth(facts: DataFrame, calendar: DataFrame) -> DataFrame:
     pct = F.when(F.col("previous_value") != 0,
                  (F.col("total_value") - F.col("previous_value")).cast("double")
                  / F.col("previous_value").cast("double") * 100)
-    return out.select("year", "month", "total_value", "previous_value", pct.alias("change_pct")).orderBy("year", "month")
+    return sorted_bounded(out.select("year", "month", "total_value", "previous_value", pct.alias("change_pct")),
+                          "year", "month")
 
 
 def cumulative_daily_value(facts: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -154,8 +155,8 @@ def cumulative_daily_value(facts: DataFrame, calendar: DataFrame) -> DataFrame:
     daily = _daily(facts, calendar, "full_date", "year").select(
         "full_date", "year", F.col("v").cast("decimal(28,2)").alias("day_value"))
     ytd = Window.partitionBy("year").orderBy("full_date").rowsBetween(Window.unboundedPreceding, 0)
-    return daily.select("full_date", "day_value",
-                        F.sum("day_value").over(ytd).alias("year_to_date_value")).orderBy("full_date")
+    return sorted_bounded(daily.select("full_date", "day_value", F.sum("day_value").over(ytd).alias("year_to_date_value")),
+                          "full_date")
 
 
 def net_flow_by_month(facts: DataFrame, accounts: DataFrame, calendar: DataFrame,
@@ -171,7 +172,7 @@ def net_flow_by_month(facts: DataFrame, accounts: DataFrame, calendar: DataFrame
     out = joined.groupBy("year", "month", "currency").agg(
         F.coalesce(F.sum("i").cast("decimal(28,2)"), zero).alias("inflow"),
         F.coalesce(F.sum("o").cast("decimal(28,2)"), zero).alias("outflow"))
-    return out.withColumn("net_flow", F.col("inflow") - F.col("outflow")).orderBy("year", "month", "currency")
+    return sorted_bounded(out.withColumn("net_flow", F.col("inflow") - F.col("outflow")), "year", "month", "currency")
 
 
 def hourly_weekday_profile(facts: DataFrame) -> DataFrame:
@@ -180,8 +181,7 @@ def hourly_weekday_profile(facts: DataFrame) -> DataFrame:
     return (successful(facts)
             .groupBy(iso_day_of_week(ts).alias("day_of_week"), F.hour(ts).alias("hour_of_day"))
             .agg(F.count(F.lit(1)).alias("transactions"),
-                 F.sum("amount").cast("decimal(28,2)").alias("total_value"))
-            .orderBy("day_of_week", "hour_of_day"))
+                 F.sum("amount").cast("decimal(28,2)").alias("total_value")))
 
 
 def holiday_weekend_effect(facts: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -199,8 +199,8 @@ def holiday_weekend_effect(facts: DataFrame, calendar: DataFrame) -> DataFrame:
 def calendar_gaps(facts: DataFrame, calendar: DataFrame) -> DataFrame:
     """Calendar days without any successful transaction booked."""
     busy = successful(facts).select("date_id").distinct()
-    return (calendar.join(busy, "date_id", "left_anti")
-            .select("full_date", "day_name", "is_weekend", "is_holiday").orderBy("full_date"))
+    return sorted_bounded(calendar.join(busy, "date_id", "left_anti")
+                          .select("full_date", "day_name", "is_weekend", "is_holiday"), "full_date")
 
 
 def monthly_branch_rollup(facts: DataFrame, branches: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -224,8 +224,7 @@ def monthly_branch_rollup(facts: DataFrame, branches: DataFrame, calendar: DataF
             .agg(F.sum("n").cast("bigint").alias("total_transactions"),
                  F.sum("v").cast("decimal(28,2)").alias("total_value"))
             .select(F.col("level").cast("int"), "region", "branch_name", "month_start",
-                    "total_transactions", "total_value")
-            .orderBy("level", "region", "branch_name", "month_start"))
+                    "total_transactions", "total_value"))
 
 
 def approx_daily_distinct_customers(facts: DataFrame, calendar: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -233,7 +232,7 @@ def approx_daily_distinct_customers(facts: DataFrame, calendar: DataFrame, rsd:
     per_day = successful(facts).groupBy("date_id").agg(
         F.approx_count_distinct("customer_id", rsd).alias("n"))
     return (per_day.join(F.broadcast(calendar.select("date_id", "full_date")), "date_id")
-            .select("full_date", F.col("n").cast("double").alias("distinct_customers")).orderBy("full_date"))
+            .select("full_date", F.col("n").cast("double").alias("distinct_customers")))
 
 
 def approx_amount_quantiles(facts: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -285,8 +284,7 @@ def account_opening_trend(accounts: DataFrame) -> DataFrame:
         F.struct(F.col("close_date").alias("d"), F.lit(0).alias("opened"), F.lit(1).alias("closed")),
     )).alias("e")).where(F.col("e.d").isNotNull())
     return (events.groupBy(F.year("e.d").alias("year"), F.month("e.d").alias("month"), "account_type")
-            .agg(F.sum("e.opened").cast("bigint").alias("opened"), F.sum("e.closed").cast("bigint").alias("closed"))
-            .orderBy("year", "month", "account_type"))
+            .agg(F.sum("e.opened").cast("bigint").alias("opened"), F.sum("e.closed").cast("bigint").alias("closed")))
 
 
 def dormant_account_detection(facts: DataFrame, accounts: DataFrame, as_of: dt.date = DEFAULT_AS_OF,

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tellerlake.plans.star import small_dimension, successful
+from tellerlake.plans.star import small_dimension, sorted_bounded, successful
 
 FRAUD_THRESHOLD = 50_000_000
 
@@ -27,10 +27,10 @@ def daily_transactions(facts: DataFrame, calendar: DataFrame) -> DataFrame:
     """Count and value of successful transactions per calendar day, in date order."""
     per_day = successful(facts).groupBy("date_id").agg(*_volume_value())
     joined = per_day.join(F.broadcast(calendar), "date_id")
-    return joined.select(
+    return sorted_bounded(joined.select(
         "year", "month", "week_of_year", "full_date",
         F.col("n").alias("total_volume"), F.col("v").alias("total_value"),
-    ).orderBy("full_date")
+    ), "full_date")
 
 
 def top_customers(facts: DataFrame, customers: DataFrame, k: int = 10) -> DataFrame:
@@ -48,21 +48,24 @@ def segment_distribution(facts: DataFrame, customers: DataFrame) -> DataFrame:
     """Per segment: all its customers, idle ones included, with their successful count and value."""
     per_customer = successful(facts).groupBy("customer_id").agg(*_volume_value())
     joined = customers.select("customer_id", "segment").join(per_customer, "customer_id", "left")
-    return joined.groupBy("segment").agg(
+    out = joined.groupBy("segment").agg(
         F.count_distinct("customer_id").alias("total_customers"),
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("total_transactions"),
         F.sum("v").cast("decimal(28,2)").alias("total_transaction_value"),
-    ).orderBy(F.col("total_transaction_value").desc_nulls_first(), F.col("segment"))
+    )
+    return sorted_bounded(out, F.col("total_transaction_value").desc_nulls_first(), F.col("segment"))
 
 
 def branch_performance(facts: DataFrame, branches: DataFrame) -> DataFrame:
     """Successful count and value per region and branch name (names compared as exact text)."""
     per_branch = successful(facts).groupBy("branch_id").agg(*_volume_value())
     joined = per_branch.join(small_dimension(branches.select("branch_id", "region", "branch_name")), "branch_id")
-    return joined.groupBy("region", "branch_name").agg(
+    out = joined.groupBy("region", "branch_name").agg(
         F.sum("n").cast("bigint").alias("total_transactions"),
         F.sum("v").cast("decimal(28,2)").alias("total_transaction_value"),
-    ).orderBy(F.col("region"), F.col("total_transaction_value").desc_nulls_first(), F.col("branch_name"))
+    )
+    return sorted_bounded(out, F.col("region"), F.col("total_transaction_value").desc_nulls_first(),
+                          F.col("branch_name"))
 
 
 def channel_usage(facts: DataFrame, channels: DataFrame) -> DataFrame:
@@ -70,10 +73,11 @@ def channel_usage(facts: DataFrame, channels: DataFrame) -> DataFrame:
     per_channel = successful(facts).groupBy("channel_id").agg(*_volume_value())
     dims = small_dimension(channels.select("channel_id", "channel_category", "channel_name", "is_digital"))
     joined = per_channel.join(dims, "channel_id")
-    return joined.groupBy("channel_category", "channel_name", "is_digital").agg(
+    out = joined.groupBy("channel_category", "channel_name", "is_digital").agg(
         F.sum("n").cast("bigint").alias("total_volume"),
         F.sum("v").cast("decimal(28,2)").alias("total_value"),
-    ).orderBy(F.col("total_volume").desc(), "channel_category", "channel_name", "is_digital")
+    )
+    return sorted_bounded(out, F.col("total_volume").desc(), "channel_category", "channel_name", "is_digital")
 
 
 def digital_trend(facts: DataFrame, channels: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -82,10 +86,11 @@ def digital_trend(facts: DataFrame, channels: DataFrame, calendar: DataFrame) ->
     dims = small_dimension(channels.select("channel_id", "is_digital"))
     joined = (per_key.join(dims, "channel_id")
               .join(F.broadcast(calendar.select("date_id", "year", "month")), "date_id"))
-    return joined.groupBy("year", "month", "is_digital").agg(
+    out = joined.groupBy("year", "month", "is_digital").agg(
         F.sum("n").cast("bigint").alias("total_transactions"),
         F.sum("v").cast("decimal(28,2)").alias("total_value"),
-    ).orderBy("year", "month", "is_digital")
+    )
+    return sorted_bounded(out, "year", "month", "is_digital")
 
 
 def product_performance(facts: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -99,8 +104,9 @@ def product_performance(facts: DataFrame, accounts: DataFrame) -> DataFrame:
         F.sum("v").cast("decimal(28,2)").alias("total_transaction_value"),
         F.sum("bal_sum").alias("_bal_sum"), F.sum("bal_n").alias("_bal_n"))
     avg = (F.col("_bal_sum") / F.col("_bal_n").cast("decimal(20,0)")).cast("decimal(22,6)")
-    return out.select("account_type", "product_name", "total_transactions", "total_transaction_value",
-                      avg.alias("avg_balance")).orderBy(
+    return sorted_bounded(
+        out.select("account_type", "product_name", "total_transactions", "total_transaction_value",
+                   avg.alias("avg_balance")),
         F.col("total_transaction_value").desc_nulls_first(), "account_type", "product_name")
 
 
@@ -127,8 +133,8 @@ def period_transactions(facts: DataFrame, calendar: DataFrame) -> DataFrame:
         F.struct(F.lit("week").alias("grain"), F.date_trunc("week", d).cast("date").alias("period_start")),
         F.struct(F.lit("month").alias("grain"), F.trunc(d, "month").alias("period_start")),
     ))
-    return (per_day.select(grains.alias("g"), "n", "v")
-            .groupBy(F.col("g.grain").alias("grain"), F.col("g.period_start").alias("period_start"))
-            .agg(F.sum("n").cast("bigint").alias("total_volume"),
-                 F.sum("v").cast("decimal(28,2)").alias("total_value"))
-            .orderBy("grain", "period_start"))
+    out = (per_day.select(grains.alias("g"), "n", "v")
+           .groupBy(F.col("g.grain").alias("grain"), F.col("g.period_start").alias("period_start"))
+           .agg(F.sum("n").cast("bigint").alias("total_volume"),
+                F.sum("v").cast("decimal(28,2)").alias("total_value")))
+    return sorted_bounded(out, "grain", "period_start")

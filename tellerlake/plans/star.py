@@ -80,9 +80,12 @@ def dim_date(spark: SparkSession, raw_holidays: DataFrame,
         F.explode(F.sequence(F.lit(start), F.lit(end), F.expr("INTERVAL 1 DAY"))).alias("full_date"))
     holidays = (raw_holidays
                 .where(F.col("holiday_date").between(F.lit(start), F.lit(end)))
-                .select(F.col("holiday_date").alias("full_date"), F.lit(True).alias("_holiday"))
-                .distinct())
-    cal = days.join(F.broadcast(holidays), "full_date", "left")
+                .select(F.col("holiday_date").alias("full_date")))
+    # Semi and anti joins flag each day once, however many holidays share it,
+    # and both are broadcast joins against a list already cut to the span.
+    cal = (days.join(F.broadcast(holidays), "full_date", "left_semi").withColumn("_holiday", F.lit(True))
+           .unionByName(days.join(F.broadcast(holidays), "full_date", "left_anti")
+                        .withColumn("_holiday", F.lit(False))))
     d = F.col("full_date")
     return cal.select(
         date_key(d).alias("date_id"),
@@ -96,7 +99,7 @@ def dim_date(spark: SparkSession, raw_holidays: DataFrame,
         iso_day_of_week(d).alias("day_of_week"),
         day_name(d).alias("day_name"),
         (iso_day_of_week(d) >= 6).alias("is_weekend"),
-        F.coalesce(F.col("_holiday"), F.lit(False)).alias("is_holiday"),
+        F.col("_holiday").alias("is_holiday"),
     )
 
 
@@ -104,18 +107,18 @@ def typed_transactions(raw_transactions: DataFrame) -> DataFrame:
     """The transaction columns of the fact, typed, plus the booking date itself.
 
     Columns are typed lazily: a plan that reads only ``amount`` parses only
-    ``amount``.
+    ``amount``.  The booking date is parsed once in an inner projection and
+    the calendar key is derived from it, so the parse is not repeated for
+    the year, month and day parts.
     """
-    booking = strict_date("transaction_date", "transaction_date")
-    return raw_transactions.select(
+    parsed = raw_transactions.select(
         F.col("transaction_id").cast("bigint").alias("transaction_id"),
         "transaction_code",
         F.col("account_id").cast("bigint").alias("account_id"),
         F.col("customer_id").cast("bigint").alias("customer_id"),
         F.col("branch_id").cast("bigint").alias("branch_id"),
         F.col("channel_id").cast("bigint").alias("channel_id"),
-        date_key(booking).cast("int").alias("date_id"),
-        booking.alias("transaction_date"),
+        strict_date("transaction_date", "transaction_date").alias("transaction_date"),
         strict_timestamp("transaction_at", "transaction_at").alias("transaction_at"),
         "transaction_type",
         strict_decimal("amount", 18, 2, "amount").alias("amount"),
@@ -124,6 +127,12 @@ def typed_transactions(raw_transactions: DataFrame) -> DataFrame:
         "status",
         "reference_no",
     )
+    return parsed.select(
+        "transaction_id", "transaction_code", "account_id", "customer_id", "branch_id", "channel_id",
+        date_key("transaction_date").cast("int").alias("date_id"),
+        "transaction_date", "transaction_at", "transaction_type", "amount", "balance_before",
+        "balance_after", "status", "reference_no",
+    )
 
 
 def typed_labels(raw_fraud_labels: DataFrame) -> DataFrame:
@@ -182,3 +191,13 @@ def fraud_label_sample(raw_transactions: DataFrame, rate: float = 0.012, seed: i
     return hash_sample(ok, "transaction_id", rate, seed).select(
         "transaction_id", "transaction_code",
         strict_timestamp("transaction_at", "transaction_at").alias("flagged_at"))
+
+
+def sorted_bounded(df: DataFrame, *order) -> DataFrame:
+    """Order a result whose size is bounded by a dimension (days, months, branches, products).
+
+    Such a result is a few thousand rows at any data size, so it is sorted in
+    one task; a global ``orderBy`` would add a sampling job and a range
+    shuffle for nothing.  Results that grow with the data use ``orderBy``.
+    """
+    return df.coalesce(1).sortWithinPartitions(*order)
