@@ -227,10 +227,18 @@ def monthly_branch_rollup(facts: DataFrame, branches: DataFrame, calendar: DataF
                     "total_transactions", "total_value"))
 
 
-def approx_daily_distinct_customers(facts: DataFrame, calendar: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct customers per day (HyperLogLog++, mergeable partial sketches)."""
-    per_day = successful(facts).groupBy("date_id").agg(
-        F.approx_count_distinct("customer_id", rsd).alias("n"))
+def distinct_estimate(col: str, lg_k: int = 14):
+    """Estimated distinct non-NULL values: a DataSketches HLL sketch, merged map-side, then estimated.
+
+    Small sets stay in the sketch's exact list mode; large ones have a
+    relative standard error of about 0.8% at lg_k 14 with an 8 KB sketch.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_k))
+
+
+def approx_daily_distinct_customers(facts: DataFrame, calendar: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct customers per day from mergeable HLL sketches."""
+    per_day = successful(facts).groupBy("date_id").agg(distinct_estimate("customer_id", lg_k).alias("n"))
     return (per_day.join(F.broadcast(calendar.select("date_id", "full_date")), "date_id")
             .select("full_date", F.col("n").cast("double").alias("distinct_customers")))
 
@@ -447,10 +455,10 @@ def feed_shared_devices(feed: DataFrame, min_accounts: int = 2) -> DataFrame:
     return out.where(F.col("accounts") >= min_accounts)
 
 
-def approx_feed_distinct_devices(raw_feed: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_feed_distinct_devices(raw_feed: DataFrame, lg_k: int = 14) -> DataFrame:
     """Estimated distinct devices per monthly feed file, over every raw row."""
     return raw_feed.groupBy("source_file").agg(
-        F.approx_count_distinct("DeviceID", rsd).cast("double").alias("distinct_devices"))
+        distinct_estimate("DeviceID", lg_k).cast("double").alias("distinct_devices"))
 
 
 def branch_scorecard(facts: DataFrame, branches: DataFrame, customers: DataFrame,
