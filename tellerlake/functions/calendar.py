@@ -33,3 +33,15 @@ def month_name(c: str | Column, names: list[str] = MONTH_NAMES) -> Column:
 
 def day_name(c: str | Column, names: list[str] = DAY_NAMES) -> Column:
     return F.element_at(F.array(*[F.lit(n) for n in names]), iso_day_of_week(c))
+
+
+def event_timestamp(date_col: str | Column, hour: str | Column, minute: str | Column,
+                    second: str | Column) -> Column:
+    """Assemble a TIMESTAMP_NTZ from a date and clock parts."""
+    d = _col(date_col)
+    return F.make_timestamp_ntz(F.year(d), F.month(d), F.dayofmonth(d), _col(hour), _col(minute), _col(second))
+
+
+def timestamp_text(c: str | Column) -> Column:
+    """Render a timestamp to the second, yyyy-MM-dd HH:mm:ss."""
+    return F.date_format(_col(c), "yyyy-MM-dd HH:mm:ss")

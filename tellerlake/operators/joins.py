@@ -19,3 +19,25 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def left_join_filtered(dim: DataFrame, fact: DataFrame, key: str, predicate) -> DataFrame:
+    """Keep every dimension row; fact rows join only when they pass ``predicate``.
+
+    The predicate is applied to the fact before the join, the equivalent of
+    putting it in the ON clause; filtering after the join would drop the
+    dimension rows that have no passing fact row.
+    """
+    return dim.join(fact.where(predicate), key, "left")
+
+
+def attach_account_owner(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Give each transaction the customer and branch of its account (replacing its own)."""
+    owners = accounts.select("account_id", "customer_id", "branch_id")
+    return transactions.drop("customer_id", "branch_id").join(owners, "account_id")
+
+
+def keep_active_accounts(transactions: DataFrame, accounts: DataFrame, status: str = "ACTIVE") -> DataFrame:
+    """Transactions whose account has the given status (a semi join: no account columns are added)."""
+    active = accounts.where(F.col("status") == status).select("account_id")
+    return transactions.join(active, "account_id", "left_semi")

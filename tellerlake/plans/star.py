@@ -201,3 +201,11 @@ def sorted_bounded(df: DataFrame, *order) -> DataFrame:
     shuffle for nothing.  Results that grow with the data use ``orderBy``.
     """
     return df.coalesce(1).sortWithinPartitions(*order)
+
+
+def seed_dimension(spark: SparkSession, rows: list[tuple], schema: str, **constants) -> DataFrame:
+    """Turn a literal list (a reference table kept in code) into a joinable table, with constant columns."""
+    df = spark.createDataFrame(rows, schema)
+    for name, value in constants.items():
+        df = df.withColumn(name, F.lit(value))
+    return df

@@ -100,6 +100,17 @@ class TableStore:
         self.publish([staged])
         return staged.rows
 
+    def create_if_absent(self, name: str, schema: T.StructType) -> bool:
+        """Publish an empty version of ``name`` unless one exists; existing rows stay. True if created."""
+        if self.exists(name):
+            return False
+        self.write(name, self.spark.createDataFrame([], schema))
+        return True
+
+    def recreate(self, name: str, schema: T.StructType) -> None:
+        """Publish an empty version of ``name``; earlier versions stay on storage but are no longer current."""
+        self.write(name, self.spark.createDataFrame([], schema))
+
     # -- reading -------------------------------------------------------
     def _manifest(self) -> DataFrame | None:
         try:
