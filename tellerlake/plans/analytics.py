@@ -26,21 +26,22 @@ def _days_to(as_of: dt.date, c: str):
 
 # -- customers -------------------------------------------------------------
 
-def customer_360_profile(facts: DataFrame, customers: DataFrame, accounts: DataFrame) -> DataFrame:
+def customer_360_profile(transactions: DataFrame, fraud_facts: DataFrame, customers: DataFrame,
+                         accounts: DataFrame) -> DataFrame:
     """One row per customer: accounts held, successful activity and its date range, fraud-labelled rows."""
-    ok = F.col("status") == "SUCCESS"
-    per_customer = facts.groupBy("customer_id").agg(
-        F.count_if(ok).alias("success_transactions"),
-        F.sum(F.when(ok, F.col("amount"))).alias("success_value"),
-        F.min(F.when(ok, F.col("transaction_date"))).alias("first_success_date"),
-        F.max(F.when(ok, F.col("transaction_date"))).alias("last_success_date"),
-        F.count_if(F.col("is_fraud")).alias("fraud_transactions"))
+    per_customer = successful(transactions).groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("success_transactions"),
+        F.sum("amount").alias("success_value"),
+        F.min("transaction_date").alias("first_success_date"),
+        F.max("transaction_date").alias("last_success_date"))
+    per_fraud = fraud_facts.groupBy("customer_id").agg(F.count(F.lit(1)).alias("fraud_transactions"))
     per_owner = accounts.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("accounts"),
         F.count_if(F.col("status") == "ACTIVE").alias("active_accounts"))
     joined = (customers.select("customer_id", "full_name", "segment")
               .join(per_owner, "customer_id", "left")
-              .join(per_customer, "customer_id", "left"))
+              .join(per_customer, "customer_id", "left")
+              .join(per_fraud, "customer_id", "left"))
     zero = F.lit(0).cast("bigint")
     return joined.select(
         "customer_id", "full_name", "segment",
@@ -318,19 +319,22 @@ def inactive_account_activity(transactions: DataFrame, accounts: DataFrame) -> D
 
 # -- risk ------------------------------------------------------------------
 
-def fraud_type_summary(facts: DataFrame) -> DataFrame:
+def fraud_type_summary(fraud_facts: DataFrame) -> DataFrame:
     """Per fraud type: fraud-labelled rows, their value, mean and highest score."""
-    return facts.where(F.col("is_fraud")).groupBy("fraud_type").agg(
+    return fraud_facts.groupBy("fraud_type").agg(
         F.count(F.lit(1)).alias("transactions"),
         F.sum("amount").cast("decimal(28,2)").alias("total_amount"),
         F.avg("fraud_score").cast("decimal(22,8)").alias("avg_score"),
         F.max("fraud_score").alias("max_score"))
 
 
-def fraud_rate_by_channel_month(facts: DataFrame, channels: DataFrame, calendar: DataFrame) -> DataFrame:
+def fraud_rate_by_channel_month(transactions: DataFrame, fraud_facts: DataFrame, channels: DataFrame,
+                                calendar: DataFrame) -> DataFrame:
     """Monthly share of successful transactions labelled as fraud, per channel."""
-    per_key = successful(facts).groupBy("channel_id", "date_id").agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(F.col("is_fraud")).alias("f"))
+    keys = ["channel_id", "date_id"]
+    per_key = successful(transactions).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    per_fraud = successful(fraud_facts).groupBy(*keys).agg(F.count(F.lit(1)).alias("f"))
+    per_key = per_key.join(per_fraud, keys, "left").fillna(0, ["f"])
     joined = (per_key.join(small_dimension(channels.select("channel_id", "channel_name")), "channel_id")
               .join(F.broadcast(calendar.select("date_id", "year", "month")), "date_id"))
     out = joined.groupBy("channel_name", "year", "month").agg(
@@ -461,18 +465,18 @@ def approx_feed_distinct_devices(raw_feed: DataFrame, lg_k: int = 14) -> DataFra
         distinct_estimate("DeviceID", lg_k).cast("double").alias("distinct_devices"))
 
 
-def branch_scorecard(facts: DataFrame, branches: DataFrame, customers: DataFrame,
+def branch_scorecard(transactions: DataFrame, fraud_facts: DataFrame, branches: DataFrame, customers: DataFrame,
                      accounts: DataFrame) -> DataFrame:
     """One row per branch: home customers, accounts, successful count and value, fraud-labelled rows."""
-    ok = F.col("status") == "SUCCESS"
-    per_branch = facts.groupBy("branch_id").agg(
-        F.count_if(ok).alias("success_transactions"),
-        F.sum(F.when(ok, F.col("amount"))).cast("decimal(28,2)").alias("success_value"),
-        F.count_if(F.col("is_fraud")).alias("fraud_transactions"))
+    per_branch = successful(transactions).groupBy("branch_id").agg(
+        F.count(F.lit(1)).alias("success_transactions"),
+        F.sum("amount").cast("decimal(28,2)").alias("success_value"))
+    per_fraud = fraud_facts.groupBy("branch_id").agg(F.count(F.lit(1)).alias("fraud_transactions"))
     homes = customers.groupBy("branch_id").agg(F.count(F.lit(1)).alias("home_customers"))
     held = accounts.groupBy("branch_id").agg(F.count(F.lit(1)).alias("accounts"))
     joined = (branches.select("branch_id", "branch_name", "region")
-              .join(homes, "branch_id", "left").join(held, "branch_id", "left").join(per_branch, "branch_id", "left"))
+              .join(homes, "branch_id", "left").join(held, "branch_id", "left").join(per_branch, "branch_id", "left")
+              .join(per_fraud, "branch_id", "left"))
     zero = F.lit(0).cast("bigint")
     return joined.select(
         "branch_id", "branch_name", "region",

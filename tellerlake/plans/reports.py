@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tellerlake.plans.star import small_dimension, sorted_bounded, successful
+from tellerlake.plans.star import fraud_transactions, small_dimension, sorted_bounded, successful
 
 FRAUD_THRESHOLD = 50_000_000
 
@@ -110,16 +110,28 @@ def product_performance(facts: DataFrame, accounts: DataFrame) -> DataFrame:
         F.col("total_transaction_value").desc_nulls_first(), "account_type", "product_name")
 
 
-def fraud_watchlist(facts: DataFrame, customers: DataFrame, channels: DataFrame,
+def fraud_watchlist(transactions: DataFrame, labels: DataFrame, customers: DataFrame, channels: DataFrame,
                     threshold: int = FRAUD_THRESHOLD) -> DataFrame:
-    """Fraud-labelled rows and failed rows above ``threshold``, with customer name and channel."""
-    risky = facts.where(F.col("is_fraud") | ((F.col("status") == "FAILED") & (F.col("amount") > F.lit(threshold))))
+    """Fraud-labelled rows and failed rows above ``threshold``, with customer name and channel.
+
+    The two arms are found separately: fraud rows by an inner join of the
+    transactions with true labels, failed rows by a selective filter followed
+    by a left join to the labels (a failed row keeps its label details even
+    when the label is not a true one).  A row in both arms is kept once.
+    """
+    label_cols = ["fraud_type", "fraud_score", "flagged_at"]
+    fraud = fraud_transactions(transactions, labels)
+    failed = (transactions.where((F.col("status") == "FAILED") & (F.col("amount") > F.lit(threshold)))
+              .join(labels, "transaction_id", "left")
+              .where(~F.coalesce(F.col("_label_is_fraud"), F.lit(False)))
+              .withColumn("is_fraud", F.lit(False)).drop("_label_is_fraud"))
+    risky = fraud.unionByName(failed.select(*fraud.columns))
     joined = (risky
               .join(customers.select("customer_id", "full_name"), "customer_id")
               .join(small_dimension(channels.select("channel_id", "channel_name")), "channel_id"))
     return joined.select(
         "transaction_id", "transaction_code", "full_name", "channel_name", "amount", "status",
-        "is_fraud", "fraud_type", "fraud_score", "flagged_at",
+        "is_fraud", *label_cols,
     ).orderBy(F.col("fraud_score").desc_nulls_last(), F.col("amount").desc_nulls_first(), "transaction_id")
 
 

@@ -158,6 +158,19 @@ def labelled_transactions(raw_transactions: DataFrame, raw_fraud_labels: DataFra
     return joined.withColumn("is_fraud", F.coalesce(F.col("_label_is_fraud"), F.lit(False))).drop("_label_is_fraud")
 
 
+def fraud_transactions(transactions: DataFrame, labels: DataFrame) -> DataFrame:
+    """The fact rows whose is_fraud is true: typed transactions inner-joined to true labels.
+
+    Only labelled rows can be fraud, so plans that need fraud rows (and not
+    the unlabelled rest) join to the small true-label side with an inner
+    join.  Spark can then prune the transaction side with a runtime Bloom
+    filter before the shuffle instead of moving every transaction through a
+    left outer join.  ``labels`` is ``typed_labels`` output.
+    """
+    true_labels = labels.where(F.col("_label_is_fraud")).drop("_label_is_fraud")
+    return transactions.join(true_labels, "transaction_id").withColumn("is_fraud", F.lit(True))
+
+
 FACT_COLUMNS = [
     "transaction_id", "transaction_code", "account_id", "customer_id", "branch_id", "channel_id",
     "date_id", "transaction_at", "transaction_type", "amount", "balance_before", "balance_after",

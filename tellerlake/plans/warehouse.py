@@ -73,6 +73,15 @@ class Warehouse:
         """Typed transactions with labels folded in, plus the booking date."""
         return star.labelled_transactions(self.raw.table("raw_transactions"), self.raw.table("raw_fraud_labels"))
 
+    @cached_property
+    def labels(self) -> DataFrame:
+        return star.typed_labels(self.raw.table("raw_fraud_labels"))
+
+    @cached_property
+    def fraud_facts(self) -> DataFrame:
+        """Fact rows with is_fraud true, found without a left join over all transactions."""
+        return star.fraud_transactions(self.transactions, self.labels)
+
     @cached_property
     def fact_table(self) -> DataFrame:
         return star.fact_transaction(self.raw.table("raw_transactions"), self.raw.table("raw_fraud_labels"),

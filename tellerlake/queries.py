@@ -61,7 +61,7 @@ def product_performance(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fraud_watchlist(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = _wh(spark, source_dir)
-    return reports.fraud_watchlist(wh.facts, wh.customers, wh.channels)
+    return reports.fraud_watchlist(wh.transactions, wh.labels, wh.customers, wh.channels)
 
 
 def period_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -74,7 +74,7 @@ def period_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def customer_360_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = _wh(spark, source_dir)
-    return analytics.customer_360_profile(wh.facts, wh.customers, wh.raw.table("raw_accounts"))
+    return analytics.customer_360_profile(wh.transactions, wh.fraud_facts, wh.customers, wh.raw.table("raw_accounts"))
 
 
 def customer_rfm(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -84,7 +84,8 @@ def customer_rfm(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def branch_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = _wh(spark, source_dir)
-    return analytics.branch_scorecard(wh.facts, wh.branches, wh.customers, wh.raw.table("raw_accounts"))
+    return analytics.branch_scorecard(wh.transactions, wh.fraud_facts, wh.branches, wh.customers,
+                                      wh.raw.table("raw_accounts"))
 
 
 def monthly_branch_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -149,12 +150,12 @@ def calendar_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fraud_type_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.fraud_type_summary(_wh(spark, source_dir).facts)
+    return analytics.fraud_type_summary(_wh(spark, source_dir).fraud_facts)
 
 
 def fraud_rate_by_channel_month(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = _wh(spark, source_dir)
-    return analytics.fraud_rate_by_channel_month(wh.facts, wh.channels, wh.calendar)
+    return analytics.fraud_rate_by_channel_month(wh.transactions, wh.fraud_facts, wh.channels, wh.calendar)
 
 
 def velocity_bursts(spark: SparkSession, source_dir: str) -> DataFrame:
