@@ -9,6 +9,8 @@ deliberately different route to the same result.
 
 from __future__ import annotations
 
+from tellerlake.schemas import RAW_COLUMN_LIMITS
+
 _TXN = r"""
 txn AS (
   SELECT transaction_id, transaction_code, account_id, customer_id, branch_id, channel_id,
@@ -440,6 +442,31 @@ FROM raw_transactions
 WHERE status = 'SUCCESS'
   AND CAST('0x' || substr(md5('42:' || CAST(transaction_id AS VARCHAR)), 1, 8) AS BIGINT) < 0.012 * 4294967296"""
 
+PRIMARY_KEY_VIOLATIONS_SQL = _with(_FACT) + """,
+keys AS (
+  SELECT 'raw_customers' AS table_name, CAST(customer_id AS VARCHAR) AS key_value FROM raw_customers
+  UNION ALL SELECT 'raw_accounts', CAST(account_id AS VARCHAR) FROM raw_accounts
+  UNION ALL SELECT 'raw_transactions', CAST(transaction_id AS VARCHAR) FROM raw_transactions
+  UNION ALL SELECT 'raw_fraud_labels', CAST(transaction_id AS VARCHAR) FROM raw_fraud_labels
+  UNION ALL SELECT 'raw_churn', CAST(CustomerId AS VARCHAR) FROM raw_churn
+  UNION ALL SELECT 'raw_feed', TransactionID FROM raw_feed
+  UNION ALL SELECT 'fact_transaction', CAST(transaction_id AS VARCHAR) FROM fact)
+SELECT table_name, key_value, count(*) AS occurrences FROM keys
+GROUP BY table_name, key_value HAVING count(*) > 1 OR key_value IS NULL"""
+
+
+def _limit_sql(limits: dict[str, dict[str, int]]) -> str:
+    parts = []
+    for table, cols in limits.items():
+        for col, n in cols.items():
+            parts.append(f"SELECT '{table}' AS table_name, '{col}' AS column_name, "
+                         f"CAST(max(length(\"{col}\")) AS INTEGER) AS max_length, {n} AS char_limit, "
+                         f"count(*) FILTER (WHERE length(\"{col}\") > {n}) AS over_limit FROM {table}")
+    return "\nUNION ALL ".join(parts)
+
+
+COLUMN_LIMIT_VIOLATIONS_SQL = _limit_sql(RAW_COLUMN_LIMITS)
+
 ORACLES: dict[str, str] = {
     "daily_transactions": DAILY_TRANSACTIONS_SQL,
     "top_customers": TOP_CUSTOMERS_SQL,
@@ -492,4 +519,6 @@ ORACLES: dict[str, str] = {
     "orphan_fraud_labels": ORPHAN_FRAUD_LABELS_SQL,
     "orphan_fact_keys": ORPHAN_FACT_KEYS_SQL,
     "fraud_label_sample": FRAUD_LABEL_SAMPLE_SQL,
+    "primary_key_violations": PRIMARY_KEY_VIOLATIONS_SQL,
+    "column_limit_violations": COLUMN_LIMIT_VIOLATIONS_SQL,
 }

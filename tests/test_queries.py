@@ -193,3 +193,25 @@ def test_kmeans_assigns_every_customer_once(spark, sf001):
     assert len(rows) == Warehouse(spark, sf001).customers.count()
     assert len({r.customer_id for r in rows}) == len(rows)
     assert 1 < len({r.cluster for r in rows}) <= 5
+
+
+def test_raw_table_profile_matches_pandas(spark, sf0001):
+    import os
+
+    import pyarrow.parquet as pq
+
+    from tellerlake.sources.raw import RAW_TABLES
+    got = {(r.table_name, r.column_name): tuple(r)[2:] for r in queries.raw_table_profile(spark, sf0001).collect()}
+    expected = {}
+    for t in RAW_TABLES:
+        table = pq.read_table(os.path.join(sf0001, f"{t}.parquet"))
+        frame = table.to_pandas()
+        for field in table.schema:
+            col = frame[field.name]
+            text = str(field.type) == "string"
+            present = col.dropna()
+            expected[(t, field.name)] = (
+                len(col), int(col.isna().sum()), int((col == "").sum()) if text else 0,
+                int(present.astype(str).nunique()) if len(present) else 0,
+                int(present.str.len().max()) if text and len(present) else None)
+    assert got == expected
