@@ -124,23 +124,39 @@ def feed_files(raw_feed: DataFrame) -> list[str]:
 
 
 def feed_upsert_load(spark: SparkSession, raw: RawSource, store: TableStore,
-                     files: Sequence[str] | None = None) -> StagedTable:
+                     files: Sequence[str] | None = None, files_per_merge: int = 1) -> StagedTable | None:
     """Merge the feed into trx_sample file by file, in delivery order; later deliveries win.
 
-    Each file's merge publishes a new version, so a stop between files loses
-    nothing: rerunning applies the remaining files, and re-applying a file
-    already merged leaves every row as it is.
+    Each merge is checked and published as its own version, named after its
+    last file, so a stop between merges loses nothing: a rerun skips the files
+    already published and applies the rest.  Re-applying a file leaves every
+    row as it is, because the merge keeps the stored row on a tie.  Several
+    consecutive files may share one merge (``files_per_merge``): the merge
+    keeps the latest delivery per id, so the table is the same as applying
+    them one at a time, with fewer versions written.
     """
     raw_feed = raw.table("raw_feed")
+    names = list(files) if files is not None else feed_files(raw_feed)
+    pending = names
+    if files is None:
+        # Files are applied in name order, so everything up to the last published file is done.
+        done = [v[2:] for v in store.published_versions("trx_sample") if v.startswith("f-")]
+        if done:
+            pending = [n for n in names if n > max(done)]
+    entry = store.current("trx_sample")
+    target_path = entry["path"] if entry else None
     staged = None
-    for name in (files if files is not None else feed_files(raw_feed)):
-        target = store.read("trx_sample") if store.exists("trx_sample") else None
+    for i in range(0, len(pending), max(1, files_per_merge)):
+        group = pending[i:i + max(1, files_per_merge)]
+        version = f"f-{group[-1]}"
+        target = spark.read.parquet(target_path) if target_path else None
         if target is not None and "source_file" not in target.columns:
             target = None
-        updates = feedplan.feed_updates(raw_feed.where(F.col("source_file") == name), _now())
-        merged = feedplan.merge_feed(target, updates)
-        staged = _stage_checked(store, "trx_sample", merged)
+        updates = feedplan.feed_updates(raw_feed.where(F.col("source_file").isin(group)), _now())
+        staged = store.stage("trx_sample", feedplan.merge_feed(target, updates), version=version)
+        store.check(staged, _checks("trx_sample"))
         store.publish([staged])
+        target_path = staged.path
     return staged
 
 

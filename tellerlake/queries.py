@@ -391,7 +391,7 @@ def feed_replace_load(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def feed_upsert_load(spark: SparkSession, source_dir: str) -> DataFrame:
     store = fresh_store(spark, "feed-upsert")
-    jobs.feed_upsert_load(spark, RawSource(spark, source_dir), store)
+    jobs.feed_upsert_load(spark, RawSource(spark, source_dir), store, files_per_merge=6)
     return store.read("trx_sample").select(*FEED_COLUMNS)
 
 

@@ -189,3 +189,17 @@ def test_csv_export_reads_back(spark, sf0001):
     wl = spark.read.options(header=True).csv(os.path.join(out_root, "r1", "fraud_watchlist"))
     assert wl.where(F.col("fraud_score").isNull()).count() == frames["fraud_watchlist"].where(
         F.col("fraud_score").isNull()).count()
+
+
+def test_feed_upsert_resumes_after_a_stop(spark):
+    rows = _feed_rows()
+    src = _feed_source(rows)
+    raw = RawSource(spark, src)
+    whole = TableStore(spark, scratch())
+    jobs.feed_upsert_load(spark, raw, whole, files_per_merge=2)
+    stopped = TableStore(spark, scratch())
+    jobs.feed_upsert_load(spark, raw, stopped, files=["f_2023_01.csv"])       # the run stopped after one file
+    jobs.feed_upsert_load(spark, raw, stopped)                                 # rerun applies the rest only
+    cols = [c for c in FEED_COLUMNS if c != "etl_loaded_at"]
+    assert rows_of(stopped.read("trx_sample").select(*cols).collect()) == rows_of(
+        whole.read("trx_sample").select(*cols).collect())
