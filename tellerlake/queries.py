@@ -13,7 +13,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tellerlake.plans import analytics, audits, jobs, models, reports
+from tellerlake.operators.graph import components_of
+from tellerlake.plans import analytics, audits, jobs, models, reports, star
+from tellerlake.plans import feed as feedplan
 from tellerlake.plans.feed import FEED_COLUMNS
 from tellerlake.plans.warehouse import DEFAULT_AS_OF, Warehouse
 from tellerlake.sources.raw import RawSource
@@ -236,18 +238,15 @@ def feed_shared_devices(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def feed_parse_quality(spark: SparkSession, source_dir: str) -> DataFrame:
-    from tellerlake.plans.feed import feed_parse_quality as quality
-    return quality(_wh(spark, source_dir).raw.table("raw_feed"))
+    return feedplan.feed_parse_quality(RawSource(spark, source_dir).table("raw_feed"))
 
 
 def feed_rejected_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    from tellerlake.plans.feed import feed_rejected_rows as rejected
-    return rejected(_wh(spark, source_dir).raw.table("raw_feed"))
+    return feedplan.feed_rejected_rows(RawSource(spark, source_dir).table("raw_feed"))
 
 
 def feed_load_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
-    from tellerlake.plans.feed import feed_load_metrics as metrics
-    return metrics(_wh(spark, source_dir).raw.table("raw_feed"))
+    return feedplan.feed_load_metrics(RawSource(spark, source_dir).table("raw_feed"))
 
 
 # -- audits ------------------------------------------------------------------
@@ -317,14 +316,12 @@ def customer_kmeans_segments(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- graphs ------------------------------------------------------------------
 
 def customer_household_links(spark: SparkSession, source_dir: str) -> DataFrame:
-    from tellerlake.operators.graph import components_of
     comp = components_of(_wh(spark, source_dir).customers, "customer_id", ["phone", "email"], 2)
     return comp.select(F.col("node").alias("customer_id"), F.col("component").alias("household_id"),
                        F.col("size").alias("household_size"))
 
 
 def feed_device_rings(spark: SparkSession, source_dir: str) -> DataFrame:
-    from tellerlake.operators.graph import components_of
     raw_feed = _wh(spark, source_dir).raw.table("raw_feed")
     comp = components_of(raw_feed, "AccountID", ["DeviceID", "IPAddress"], 3)
     return comp.select(F.col("node").alias("account_id"), F.col("component").alias("ring_id"),
@@ -401,8 +398,7 @@ def nightly_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fraud_label_sample(spark: SparkSession, source_dir: str) -> DataFrame:
-    from tellerlake.plans.star import fraud_label_sample as sample
-    return sample(RawSource(spark, source_dir).table("raw_transactions"))
+    return star.fraud_label_sample(RawSource(spark, source_dir).table("raw_transactions"))
 
 
 REPORTS = ["daily_transactions", "top_customers", "segment_distribution", "branch_performance", "channel_usage",
