@@ -13,3 +13,12 @@ from tests.compare import assert_same_rows
 def test_query_matches_reference_sql(spark, sf001, name):
     df = getattr(queries, name)(spark, sf001)
     assert_same_rows(df, ORACLES[name], sf001)
+
+
+@pytest.mark.parametrize("name", sorted(ORACLES))
+def test_query_matches_reference_sql_on_odd_rows(spark, name):
+    import os
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no odd-row sample")
+    assert_same_rows(getattr(queries, name)(spark, odd), ORACLES[name], odd)
