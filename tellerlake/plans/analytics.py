@@ -67,20 +67,23 @@ def customer_rfm(facts: DataFrame, customers: DataFrame, as_of: dt.date = DEFAUL
         F.sum("amount").cast("decimal(28,2)").alias("monetary"),
     ).select("customer_id", _days_to(as_of, "_last").alias("recency_days"), "frequency", "monetary")
 
-    def score(col: str, larger_is_better: bool) -> DataFrame:
-        pos = value_positions(rfm, [], col)
-        # c: customers strictly smaller (frequency, monetary) or strictly larger (recency).
-        c = (F.col("group_rows") - F.col("less") - F.col("mult")) if larger_is_better else F.col("less")
-        s = F.least(F.lit(5), F.lit(1) + F.floor(F.lit(5) * c / F.col("group_rows"))).cast("int")
-        return pos.select(col, s.alias(f"_{col}_score"))
-
-    out = (rfm.join(score("recency_days", True), "recency_days")
-           .join(score("frequency", False), "frequency")
-           .join(score("monetary", False), "monetary"))
-    return out.select("customer_id", "recency_days", "frequency", "monetary",
-                      F.col("_recency_days_score").alias("r_score"),
-                      F.col("_frequency_score").alias("f_score"),
-                      F.col("_monetary_score").alias("m_score"))
+    # One long table (customer, metric, value) ranked in a single range-partitioned pass.
+    metrics = [("recency_days", True), ("frequency", False), ("monetary", False)]
+    long = rfm.select("customer_id", F.explode(F.array(*[
+        F.struct(F.lit(m).alias("metric"), F.col(m).cast("decimal(38,2)").alias("value")) for m, _ in metrics
+    ])).alias("p")).select("customer_id", "p.metric", "p.value")
+    pos = value_positions(long, ["metric"], "value")
+    # c: customers strictly smaller (frequency, monetary) or strictly larger (recency).
+    larger = F.col("group_rows") - F.col("less") - F.col("mult")
+    c = F.when(F.col("metric") == "recency_days", larger).otherwise(F.col("less"))
+    scored = long.join(pos.select("metric", "value", c.alias("_c"), "group_rows"), ["metric", "value"])
+    score = F.least(F.lit(5), F.lit(1) + F.floor(F.lit(5) * F.col("_c") / F.col("group_rows"))).cast("int")
+    wide = scored.groupBy("customer_id").agg(*[
+        F.max(F.when(F.col("metric") == m, score)).alias(f"_{m}") for m, _ in metrics])
+    return rfm.join(wide, "customer_id").select(
+        "customer_id", "recency_days", "frequency", "monetary",
+        F.col("_recency_days").alias("r_score"), F.col("_frequency").alias("f_score"),
+        F.col("_monetary").alias("m_score"))
 
 
 def customers_without_accounts(customers: DataFrame, accounts: DataFrame) -> DataFrame:
