@@ -140,9 +140,9 @@ def feed_upsert_load(spark: SparkSession, raw: RawSource, store: TableStore,
     pending = names
     if files is None:
         # Files are applied in name order, so everything up to the last published file is done.
-        done = [v[2:] for v in store.published_versions("trx_sample") if v.startswith("f-")]
-        if done:
-            pending = [n for n in names if n > max(done)]
+        last = store.last_version_prefix("trx_sample", "f-")
+        if last:
+            pending = [n for n in names if n > last[2:]]
     entry = store.current("trx_sample")
     target_path = entry["path"] if entry else None
     staged = None

@@ -22,7 +22,7 @@ import uuid
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -129,13 +129,43 @@ class TableStore:
                .orderBy(F.col("committed_at").desc(), F.col("version").desc()).limit(1).collect())
         return row[0].asDict() if row else None
 
-    def published_versions(self, name: str) -> set[str]:
-        """Version prefixes (before the random suffix) published for ``name``; small metadata only."""
+    @staticmethod
+    def _prefix(version: Column) -> Column:
+        # Version folder names are "<prefix>-<8 random hex digits>".
+        return F.regexp_extract(version, r"^(.*)-[0-9a-f]{8}$", 1)
+
+    def has_version(self, name: str, prefix: str) -> bool:
+        """Whether a version of ``name`` with this prefix was published (one-row lookup)."""
+        manifest = self._manifest()
+        if manifest is None:
+            return False
+        hit = manifest.where((F.col("table_name") == name) & (self._prefix(F.col("version")) == prefix))
+        return bool(hit.limit(1).count())
+
+    def last_version_prefix(self, name: str, starting: str = "") -> str | None:
+        """The largest published version prefix of ``name`` that starts with ``starting``, or None."""
         manifest = self._manifest()
         if manifest is None:
-            return set()
-        rows = manifest.where(F.col("table_name") == name).select("version").collect()
-        return {r[0].rsplit("-", 1)[0] for r in rows}
+            return None
+        prefix = self._prefix(F.col("version"))
+        row = (manifest.where((F.col("table_name") == name) & prefix.startswith(starting))
+               .agg(F.max(prefix)).first())
+        return row[0] if row else None
+
+    def read_published(self, name: str) -> DataFrame | None:
+        """Rows of every published version of ``name`` together (for append-style tables).
+
+        Files are matched to published versions by a semi join on their
+        folder name, so unpublished attempts are skipped and no list of
+        versions is gathered on the driver.
+        """
+        manifest = self._manifest()
+        if manifest is None or not self.exists(name):
+            return None
+        files = (self.spark.read.option("recursiveFileLookup", "true").parquet(f"{self.root}/{name}")
+                 .withColumn("_version", F.regexp_extract(F.col("_metadata.file_path"), r"/([^/]+)/[^/]+$", 1)))
+        published = manifest.where(F.col("table_name") == name).select(F.col("version").alias("_version"))
+        return files.join(published, "_version", "left_semi").drop("_version")
 
     def exists(self, name: str) -> bool:
         return self.current(name) is not None

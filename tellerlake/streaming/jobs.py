@@ -73,7 +73,7 @@ def start_daily_totals(txn_stream: DataFrame, calendar: DataFrame, store: TableS
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         version = _batch_version(batch_id)
-        if version in store.published_versions(table):
+        if store.has_version(table, version):
             return
         out = batch.select("year", "month", "week_of_year", "full_date", "total_volume",
                            F.col("total_value").cast("decimal(28,2)").alias("total_value"))
@@ -98,7 +98,7 @@ def start_fraud_watchlist(txn_stream: DataFrame, raw_fraud_labels: DataFrame, cu
     risky = labelled.where(F.col("is_fraud")
                            | ((F.col("status") == "FAILED") & (F.col("amount") > F.lit(threshold))))
     joined = (risky.join(customers.select("customer_id", "full_name"), "customer_id")
-              .join(F.broadcast(channels.select("channel_id", "channel_name")), "channel_id"))
+              .join(star.small_dimension(channels.select("channel_id", "channel_name")), "channel_id"))
     out = joined.select("transaction_id", "transaction_code", "full_name", "channel_name", "amount", "status",
                         "is_fraud", "fraud_type", "fraud_score", "flagged_at")
     query = (out.writeStream.outputMode("append").format("parquet").option("path", sink_path)
@@ -143,7 +143,7 @@ def start_late_row_audit(txn_stream: DataFrame, store: TableStore, checkpoint: s
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         version = _batch_version(batch_id)
-        if version in store.published_versions(progress_table):
+        if store.has_version(progress_table, version):
             return
         prev = store.read(progress_table).first() if store.exists(progress_table) else None
         max_seen = prev["max_event_time"] if prev else None
@@ -168,15 +168,11 @@ def start_late_row_audit(txn_stream: DataFrame, store: TableStore, checkpoint: s
 
 
 def late_rows(store: TableStore, table: str = "late_rows") -> DataFrame:
-    """All late rows recorded so far (one version folder per micro-batch)."""
-    manifest = store._manifest()
-    spark = store.spark
-    if manifest is None:
-        return spark.createDataFrame([], LATE_ROW_SCHEMA)
-    paths = [r[0] for r in manifest.where(F.col("table_name") == f"{table}_batches").select("path").collect()]
-    if not paths:
-        return spark.createDataFrame([], LATE_ROW_SCHEMA)
-    return spark.read.schema(LATE_ROW_SCHEMA).parquet(*paths)
+    """All late rows recorded so far (one published version per micro-batch)."""
+    rows = store.read_published(f"{table}_batches")
+    if rows is None:
+        return store.spark.createDataFrame([], LATE_ROW_SCHEMA)
+    return rows.select(*LATE_ROW_SCHEMA.fieldNames())
 
 
 # -- feed upsert ----------------------------------------------------------------
@@ -191,7 +187,7 @@ def start_feed_upsert(feed_stream: DataFrame, store: TableStore, checkpoint: str
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
         version = _batch_version(batch_id)
-        if version in store.published_versions(table):
+        if store.has_version(table, version):
             return
         target = store.read(table) if store.exists(table) else None
         merged = feedplan.merge_feed(target, feedplan.feed_updates(batch))
