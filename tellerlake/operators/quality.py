@@ -52,6 +52,18 @@ def length_measures(df: DataFrame, limits: Mapping[str, int]) -> DataFrame:
     return wide.select(rows.alias("r")).select("r.*")
 
 
+def length_metrics(limits: Mapping[str, int]) -> dict[str, Column]:
+    """Aggregate columns counting values over each column's limit, to observe while a table is written."""
+    return {f"over_limit__{c}": F.count_if(F.char_length(F.col(c)) > n) for c, n in limits.items()}
+
+
+def check_observed_lengths(metrics: Mapping[str, int]) -> None:
+    """Fail when the observed over-limit counts of a written table are not all zero."""
+    over = {k.split("__", 1)[1]: v for k, v in metrics.items() if k.startswith("over_limit__") and v}
+    if over:
+        raise LoadCheckError(f"text over its column limit: {over}")
+
+
 def check_lengths(limits: Mapping[str, int]):
     """A store check that fails when any text is longer than its column's limit."""
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tellerlake.operators.quality import check_lengths, check_primary_key
+from tellerlake.operators.quality import check_observed_lengths, check_primary_key, length_metrics
 from tellerlake.plans import customers as cust
 from tellerlake.plans import feed as feedplan
 from tellerlake.plans import star
@@ -35,18 +35,22 @@ LOAD_RESULT_SCHEMA = T.StructType([
 
 
 def _checks(name: str):
-    checks = [check_primary_key(TABLE_KEYS[name])]
-    if name in TABLE_COLUMN_LIMITS:
-        checks.append(check_lengths(TABLE_COLUMN_LIMITS[name]))
-    return checks
+    """Checks that read the written table back: only the key column is read."""
+    return [check_primary_key(TABLE_KEYS[name])]
+
+
+def _metrics(name: str) -> dict:
+    """Metrics observed while the table is written: text over each column's limit."""
+    return length_metrics(TABLE_COLUMN_LIMITS[name]) if name in TABLE_COLUMN_LIMITS else {}
 
 
 def _result(spark: SparkSession, staged: Sequence[StagedTable]) -> DataFrame:
     return spark.createDataFrame([(s.name, s.rows) for s in staged], LOAD_RESULT_SCHEMA)
 
 
-def _stage_checked(store: TableStore, name: str, df: DataFrame) -> StagedTable:
-    staged = store.stage(name, df)
+def stage_checked(store: TableStore, name: str, df: DataFrame, version: str | None = None) -> StagedTable:
+    staged = store.stage(name, df, version=version, metrics=_metrics(name))
+    check_observed_lengths(staged.metrics or {})
     store.check(staged, _checks(name))
     return staged
 
@@ -71,7 +75,7 @@ def build_warehouse_tables(spark: SparkSession, raw: RawSource,
 
 def stage_warehouse(spark: SparkSession, raw: RawSource, store: TableStore,
                     loaded_at: dt.datetime | None = None) -> list[StagedTable]:
-    return [_stage_checked(store, name, df)
+    return [stage_checked(store, name, df)
             for name, df in build_warehouse_tables(spark, raw, loaded_at).items()]
 
 
@@ -87,7 +91,7 @@ def customer_dimension_load(spark: SparkSession, raw: RawSource, store: TableSto
                             as_of: dt.date | None = None, loaded_at: dt.datetime | None = None) -> StagedTable:
     """Build, check and publish dim_customers."""
     df = cust.dim_customers(raw.table("raw_customers"), as_of, loaded_at or _now())
-    staged = _stage_checked(store, "dim_customers", df)
+    staged = stage_checked(store, "dim_customers", df)
     store.publish([staged])
     return staged
 
@@ -95,7 +99,7 @@ def customer_dimension_load(spark: SparkSession, raw: RawSource, store: TableSto
 def churn_load(spark: SparkSession, raw: RawSource, store: TableStore,
                loaded_at: dt.datetime | None = None) -> StagedTable:
     """Build, check and publish churn_clean."""
-    staged = _stage_checked(store, "churn_clean", cust.churn_clean(raw.table("raw_churn"), loaded_at or _now()))
+    staged = stage_checked(store, "churn_clean", cust.churn_clean(raw.table("raw_churn"), loaded_at or _now()))
     store.publish([staged])
     return staged
 
@@ -111,7 +115,7 @@ def feed_replace_load(spark: SparkSession, raw: RawSource, store: TableStore,
                       loaded_at: dt.datetime | None = None) -> dict:
     """Replace trx_sample with the whole feed; returns rows read and rows loaded."""
     raw_feed = raw.table("raw_feed")
-    staged = _stage_checked(store, "trx_sample", _feed_with_lineage(raw_feed, loaded_at or _now()))
+    staged = stage_checked(store, "trx_sample", _feed_with_lineage(raw_feed, loaded_at or _now()))
     store.publish([staged])
     rows_read = raw_feed.count()
     return {"source": raw.path("raw_feed"), "rows_read": rows_read, "rows_loaded": staged.rows,
@@ -153,8 +157,7 @@ def feed_upsert_load(spark: SparkSession, raw: RawSource, store: TableStore,
         if target is not None and "source_file" not in target.columns:
             target = None
         updates = feedplan.feed_updates(raw_feed.where(F.col("source_file").isin(group)), _now())
-        staged = store.stage("trx_sample", feedplan.merge_feed(target, updates), version=version)
-        store.check(staged, _checks("trx_sample"))
+        staged = stage_checked(store, "trx_sample", feedplan.merge_feed(target, updates), version)
         store.publish([staged])
         target_path = staged.path
     return staged
@@ -170,10 +173,10 @@ def nightly_refresh(spark: SparkSession, raw: RawSource, store: TableStore,
     """
     loaded_at = _now()
     staged = stage_warehouse(spark, raw, store, loaded_at)
-    staged.append(_stage_checked(store, "dim_customers",
+    staged.append(stage_checked(store, "dim_customers",
                                  cust.dim_customers(raw.table("raw_customers"), as_of, loaded_at)))
-    staged.append(_stage_checked(store, "churn_clean", cust.churn_clean(raw.table("raw_churn"), loaded_at)))
-    staged.append(_stage_checked(store, "trx_sample", _feed_with_lineage(raw.table("raw_feed"), loaded_at)))
+    staged.append(stage_checked(store, "churn_clean", cust.churn_clean(raw.table("raw_churn"), loaded_at)))
+    staged.append(stage_checked(store, "trx_sample", _feed_with_lineage(raw.table("raw_feed"), loaded_at)))
     store.publish(staged)
     return _result(spark, staged)
 

@@ -48,8 +48,9 @@ def segment_distribution(facts: DataFrame, customers: DataFrame) -> DataFrame:
     """Per segment: all its customers, idle ones included, with their successful count and value."""
     per_customer = successful(facts).groupBy("customer_id").agg(*_volume_value())
     joined = customers.select("customer_id", "segment").join(per_customer, "customer_id", "left")
+    # Customers are one row per id and per_customer one row per id, so rows count customers.
     out = joined.groupBy("segment").agg(
-        F.count_distinct("customer_id").alias("total_customers"),
+        F.count(F.lit(1)).alias("total_customers"),
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("total_transactions"),
         F.sum("v").cast("decimal(28,2)").alias("total_transaction_value"),
     )

@@ -340,7 +340,7 @@ def _build_one(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     raw = RawSource(spark, source_dir)
     store = fresh_store(spark, name)
     df = jobs.build_warehouse_tables(spark, raw)[name]
-    store.publish([jobs._stage_checked(store, name, df)])
+    store.publish([jobs.stage_checked(store, name, df)])
     return store.read(name)
 
 

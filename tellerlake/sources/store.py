@@ -51,6 +51,7 @@ class StagedTable:
     version: str
     path: str
     rows: int
+    metrics: dict | None = None
 
 
 class TableStore:
@@ -62,22 +63,26 @@ class TableStore:
 
     # -- writing -------------------------------------------------------
     def stage(self, name: str, df: DataFrame, partition_by: Sequence[str] = (),
-              version: str | None = None) -> StagedTable:
-        """Write ``df`` to a fresh version folder and count its rows during the write.
+              version: str | None = None, metrics: dict[str, Column] | None = None) -> StagedTable:
+        """Write ``df`` to a fresh version folder, counting rows and any extra ``metrics`` during the write.
 
         ``version`` names the folder; streaming sinks pass one derived from the
         micro-batch id and a fresh suffix, so a replayed batch never collides
-        with a half-written earlier attempt.
+        with a half-written earlier attempt.  ``metrics`` are aggregate
+        columns observed in the same pass (for example values over a length
+        limit), so checks on them cost no second read.
         """
         stamp = dt.datetime.now(dt.timezone.utc).strftime("v%Y%m%dT%H%M%S%f")
         version = (version or stamp) + "-" + uuid.uuid4().hex[:8]
         path = f"{self.root}/{name}/{version}"
         obs = Observation(f"rows_{name}_{uuid.uuid4().hex[:6]}")
-        writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
+        observed = [F.count(F.lit(1)).alias("rows")] + [c.alias(k) for k, c in (metrics or {}).items()]
+        writer = df.observe(obs, *observed).write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        return StagedTable(name, version, path, int(obs.get["rows"]))
+        got = dict(obs.get)
+        return StagedTable(name, version, path, int(got.pop("rows")), got)
 
     def check(self, staged: StagedTable, checks: Iterable[Check]) -> None:
         """Run checks against the written data; any failure raises LoadCheckError."""
