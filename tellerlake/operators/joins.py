@@ -41,3 +41,15 @@ def keep_active_accounts(transactions: DataFrame, accounts: DataFrame, status: s
     """Transactions whose account has the given status (a semi join: no account columns are added)."""
     active = accounts.where(F.col("status") == status).select("account_id")
     return transactions.join(active, "account_id", "left_semi")
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan that arrived in too few partitions before CPU-heavy per-row work.
+
+    A small extract written as one Parquet row group is read by one task; a
+    round-robin repartition lets every core parse it.  Scans that already
+    have enough partitions (any large extract) are returned unchanged, so no
+    shuffle is added at scale.
+    """
+    wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(wanted) if df.rdd.getNumPartitions() < wanted else df

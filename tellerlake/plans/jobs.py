@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tellerlake.operators.joins import spread
 from tellerlake.operators.quality import check_observed_lengths, check_primary_key, length_metrics
 from tellerlake.plans import customers as cust
 from tellerlake.plans import feed as feedplan
@@ -68,8 +69,8 @@ def build_warehouse_tables(spark: SparkSession, raw: RawSource,
         "dim_branches": star.dim_branches(raw.table("raw_branches"), loaded_at),
         "dim_accounts": star.dim_accounts(raw.table("raw_accounts"), loaded_at),
         "dim_date": star.dim_date(spark, raw.table("raw_holidays")),
-        "fact_transaction": star.fact_transaction(raw.table("raw_transactions"), raw.table("raw_fraud_labels"),
-                                                  loaded_at),
+        "fact_transaction": star.fact_transaction(spread(raw.table("raw_transactions")),
+                                                  raw.table("raw_fraud_labels"), loaded_at),
     }
 
 
@@ -115,7 +116,7 @@ def feed_replace_load(spark: SparkSession, raw: RawSource, store: TableStore,
                       loaded_at: dt.datetime | None = None) -> dict:
     """Replace trx_sample with the whole feed; returns rows read and rows loaded."""
     raw_feed = raw.table("raw_feed")
-    staged = stage_checked(store, "trx_sample", _feed_with_lineage(raw_feed, loaded_at or _now()))
+    staged = stage_checked(store, "trx_sample", _feed_with_lineage(spread(raw_feed), loaded_at or _now()))
     store.publish([staged])
     rows_read = raw_feed.count()
     return {"source": raw.path("raw_feed"), "rows_read": rows_read, "rows_loaded": staged.rows,
@@ -176,7 +177,7 @@ def nightly_refresh(spark: SparkSession, raw: RawSource, store: TableStore,
     staged.append(stage_checked(store, "dim_customers",
                                  cust.dim_customers(raw.table("raw_customers"), as_of, loaded_at)))
     staged.append(stage_checked(store, "churn_clean", cust.churn_clean(raw.table("raw_churn"), loaded_at)))
-    staged.append(stage_checked(store, "trx_sample", _feed_with_lineage(raw.table("raw_feed"), loaded_at)))
+    staged.append(stage_checked(store, "trx_sample", _feed_with_lineage(spread(raw.table("raw_feed")), loaded_at)))
     store.publish(staged)
     return _result(spark, staged)
 
