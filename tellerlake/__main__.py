@@ -34,7 +34,9 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--list", action="store_true")
     args = parser.parse_args(argv)
     if args.list or not args.query:
-        print("\n".join(query_names()))
+        for name in query_names():
+            doc = (getattr(queries, name).__doc__ or "").strip().splitlines()
+            print(f"{name:34s} {doc[0] if doc else ''}")
         return
     if args.query not in query_names() or not args.raw_dir:
         parser.error(f"unknown query {args.query!r} or missing RAW_DIR; use --list")
