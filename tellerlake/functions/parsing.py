@@ -83,9 +83,17 @@ def strict_decimal(c: str | Column, precision: int = 18, scale: int = 2, name: s
     return _strict(text, parsed, name)
 
 
-def lenient_timestamp(c: str | Column) -> Column:
-    """yyyy-MM-dd HH:mm:ss only; any other text, 'NaN' and date-only values included, is NULL."""
-    return timestamp_from_text(c)
+def lenient_timestamp(c: str | Column, extra_formats: tuple[str, ...] = ()) -> Column:
+    """yyyy-MM-dd HH:mm:ss; any other text, 'NaN' and date-only values included, is NULL.
+
+    ``extra_formats`` (datetime patterns such as 'dd/MM/yyyy HH:mm') are tried
+    in order for text the default form does not read; they are read in the
+    session time zone (exact when it is UTC).
+    """
+    text = _col(c)
+    tries = [timestamp_from_text(text)]
+    tries += [F.try_to_timestamp(text, F.lit(fmt)).cast("timestamp_ntz") for fmt in extra_formats]
+    return tries[0] if len(tries) == 1 else F.coalesce(*tries)
 
 
 def lenient_decimal(c: str | Column, precision: int = 18, scale: int = 2) -> Column:

@@ -115,12 +115,13 @@ def _feed_with_lineage(raw_feed: DataFrame, loaded_at: dt.datetime) -> DataFrame
 def feed_replace_load(spark: SparkSession, raw: RawSource, store: TableStore,
                       loaded_at: dt.datetime | None = None) -> dict:
     """Replace trx_sample with the whole feed; returns rows read and rows loaded."""
-    raw_feed = raw.table("raw_feed")
-    staged = stage_checked(store, "trx_sample", _feed_with_lineage(spread(raw_feed), loaded_at or _now()))
+    # Rows read are counted by an observation inside the load's own plan, so no second scan runs.
+    read_obs = Observation(f"feed_read_{uuid.uuid4().hex[:6]}")
+    raw_feed = spread(raw.table("raw_feed")).observe(read_obs, F.count(F.lit(1)).alias("rows_read"))
+    staged = stage_checked(store, "trx_sample", _feed_with_lineage(raw_feed, loaded_at or _now()))
     store.publish([staged])
-    rows_read = raw_feed.count()
-    return {"source": raw.path("raw_feed"), "rows_read": rows_read, "rows_loaded": staged.rows,
-            "target_table": "trx_sample"}
+    return {"source": raw.path("raw_feed"), "rows_read": int(read_obs.get["rows_read"]),
+            "rows_loaded": staged.rows, "target_table": "trx_sample"}
 
 
 def feed_files(raw_feed: DataFrame) -> list[str]:

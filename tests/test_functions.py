@@ -102,3 +102,9 @@ def test_calendar(spark):
     assert cal[dt.date(2024, 1, 1)]["is_holiday"] and not cal[dt.date(2024, 1, 2)]["is_holiday"]
     assert sum(r["is_holiday"] for r in cal.values()) == 1
     assert cal[dt.date(2023, 3, 1)]["month_name"] == "Maret" and cal[dt.date(2023, 3, 1)]["quarter"] == 1
+
+
+def test_lenient_timestamp_accepts_listed_extra_formats(spark):
+    got = one_col(spark, ["2023-01-05 10:11:12", "05/01/2023 10:11", "junk"],
+                  lambda c: lenient_timestamp(c, ("dd/MM/yyyy HH:mm",)))
+    assert got == [dt.datetime(2023, 1, 5, 10, 11, 12), dt.datetime(2023, 1, 5, 10, 11), None]
