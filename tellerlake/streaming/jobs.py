@@ -92,7 +92,10 @@ def start_fraud_watchlist(txn_stream: DataFrame, raw_fraud_labels: DataFrame, cu
     """Append watchlist rows as transactions arrive, through Spark's exactly-once Parquet file sink.
 
     Labels, customers and channels are static tables joined to each
-    micro-batch; the rule and columns are the batch watchlist's.
+    micro-batch; the rule and columns are the batch watchlist's.  Pass the
+    published dimension tables (for example ``store.read("dim_customers")``)
+    so each micro-batch joins stored rows rather than rebuilding the
+    dimension from its raw extract.
     """
     labelled = typed_stream_labelled(txn_stream, raw_fraud_labels)
     risky = labelled.where(F.col("is_fraud")
