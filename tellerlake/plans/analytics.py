@@ -488,3 +488,32 @@ def branch_scorecard(transactions: DataFrame, fraud_facts: DataFrame, branches:
         F.coalesce("success_transactions", zero).cast("bigint").alias("success_transactions"),
         "success_value",
         F.coalesce("fraud_transactions", zero).cast("bigint").alias("fraud_transactions"))
+
+
+def latest_account_balance(facts: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Each account's closing balance after its latest successful transaction (ties by higher id).
+
+    A ``max_by`` per account is combined map-side, so an account holding a
+    large share of all rows still reaches the shuffle as one row per task.
+    """
+    order = F.struct(F.col("transaction_at"), F.col("transaction_id"))
+    last = successful(facts).groupBy("account_id").agg(
+        F.max_by(F.struct("transaction_id", "transaction_at", "balance_after"), order).alias("_last"))
+    return last.join(accounts.select("account_id", "currency"), "account_id").select(
+        "account_id", "currency", F.col("_last.transaction_id").alias("last_transaction_id"),
+        F.col("_last.transaction_at").alias("last_transaction_at"),
+        F.col("_last.balance_after").alias("balance_after"))
+
+
+def monthly_active_customers(facts: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Distinct customers with a successful transaction per calendar month, with the month's transactions.
+
+    Customers are first reduced to one row per (day, customer), combined
+    map-side, so the exact distinct count shuffles pairs, not transactions.
+    """
+    per_pair = successful(facts).groupBy("date_id", "customer_id").agg(F.count(F.lit(1)).alias("n"))
+    joined = per_pair.join(F.broadcast(calendar.select("date_id", "year", "month")), "date_id")
+    out = joined.groupBy("year", "month").agg(
+        F.count_distinct("customer_id").alias("active_customers"),
+        F.sum("n").cast("bigint").alias("transactions"))
+    return sorted_bounded(out, "year", "month")

@@ -467,6 +467,16 @@ def _limit_sql(limits: dict[str, dict[str, int]]) -> str:
 
 COLUMN_LIMIT_VIOLATIONS_SQL = _limit_sql(RAW_COLUMN_LIMITS)
 
+LATEST_ACCOUNT_BALANCE_SQL = _with(_TXN, _ACC) + """
+SELECT o.account_id, a.currency, arg_max(o.transaction_id, (o.transaction_at, o.transaction_id)) AS last_transaction_id,
+       max(o.transaction_at) AS last_transaction_at,
+       arg_max(o.balance_after, (o.transaction_at, o.transaction_id)) AS balance_after
+FROM ok o JOIN acc a USING (account_id) GROUP BY o.account_id, a.currency"""
+
+MONTHLY_ACTIVE_CUSTOMERS_SQL = _with(_TXN, _CAL) + """
+SELECT cal.year, cal.month, count(DISTINCT customer_id) AS active_customers, count(*) AS transactions
+FROM ok JOIN cal USING (date_id) GROUP BY cal.year, cal.month"""
+
 ORACLES: dict[str, str] = {
     "daily_transactions": DAILY_TRANSACTIONS_SQL,
     "top_customers": TOP_CUSTOMERS_SQL,
@@ -521,4 +531,6 @@ ORACLES: dict[str, str] = {
     "fraud_label_sample": FRAUD_LABEL_SAMPLE_SQL,
     "primary_key_violations": PRIMARY_KEY_VIOLATIONS_SQL,
     "column_limit_violations": COLUMN_LIMIT_VIOLATIONS_SQL,
+    "latest_account_balance": LATEST_ACCOUNT_BALANCE_SQL,
+    "monthly_active_customers": MONTHLY_ACTIVE_CUSTOMERS_SQL,
 }

@@ -170,6 +170,18 @@ def approx_feed_distinct_devices(spark: SparkSession, source_dir: str) -> DataFr
     return analytics.approx_feed_distinct_devices(_wh(spark, source_dir).raw.table("raw_feed"))
 
 
+def latest_account_balance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each account's closing balance after its latest successful transaction."""
+    wh = _wh(spark, source_dir)
+    return analytics.latest_account_balance(wh.transactions, wh.accounts)
+
+
+def monthly_active_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct customers with a successful transaction per calendar month."""
+    wh = _wh(spark, source_dir)
+    return analytics.monthly_active_customers(wh.transactions, wh.calendar)
+
+
 def calendar_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Calendar days without any successful transaction booked."""
     wh = _wh(spark, source_dir)
