@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tellerlake.operators.dedupe import first_per_key
 from tellerlake.operators.graph import attribute_edges, connected_components
+from tellerlake.operators.joins import bounded_broadcast
 from tellerlake.operators.quality import key_violations
 from tellerlake.operators.ranking import exact_median, value_positions
 from tellerlake.operators.sampling import hash_sample
@@ -119,3 +120,19 @@ def test_first_per_key_combines_map_side_instead_of_windowing(spark, capsys):
     # A partial aggregate runs before the shuffle and a final one after it.
     assert plan.count("Aggregate(") >= 2
     assert out.where(F.col("k") == 1).count() == 1
+
+
+def test_bounded_broadcast_falls_back_to_a_shuffled_join_above_its_bound(spark, capsys):
+    big = spark.createDataFrame([(i % 10, i) for i in range(200)], "k bigint, v bigint")
+    dim = spark.createDataFrame([(i, f"d{i}") for i in range(10)], "k bigint, name string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        big.join(bounded_broadcast(dim, 50), "k").explain()
+        within = capsys.readouterr().out
+        big.join(bounded_broadcast(dim, 5), "k").explain()
+        beyond = capsys.readouterr().out
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in within
+    assert "BroadcastHashJoin" not in beyond and "Join" in beyond
