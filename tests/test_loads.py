@@ -203,3 +203,15 @@ def test_feed_upsert_resumes_after_a_stop(spark):
     cols = [c for c in FEED_COLUMNS if c != "etl_loaded_at"]
     assert rows_of(stopped.read("trx_sample").select(*cols).collect()) == rows_of(
         whole.read("trx_sample").select(*cols).collect())
+
+
+def test_read_published_skips_unpublished_attempts(spark):
+    store = TableStore(spark, scratch())
+    first = store.stage("log", spark.createDataFrame([(1,)], "k bigint"), version="b000000000001")
+    store.publish([first])
+    store.stage("log", spark.createDataFrame([(99,)], "k bigint"), version="b000000000002")   # never published
+    second = store.stage("log", spark.createDataFrame([(2,)], "k bigint"), version="b000000000003")
+    store.publish([second])
+    assert sorted(r[0] for r in store.read_published("log").collect()) == [1, 2]
+    assert store.has_version("log", "b000000000003") and not store.has_version("log", "b000000000002")
+    assert store.last_version_prefix("log", "b") == "b000000000003"
