@@ -108,3 +108,18 @@ def test_lenient_timestamp_accepts_listed_extra_formats(spark):
     got = one_col(spark, ["2023-01-05 10:11:12", "05/01/2023 10:11", "junk"],
                   lambda c: lenient_timestamp(c, ("dd/MM/yyyy HH:mm",)))
     assert got == [dt.datetime(2023, 1, 5, 10, 11, 12), dt.datetime(2023, 1, 5, 10, 11), None]
+
+
+def test_velocity_windows_are_fixed_ten_minute_buckets(spark):
+    from decimal import Decimal as D
+
+    from tellerlake.plans.analytics import velocity_bursts
+    # made-up transactions for the test: five in 10:00-10:09:59, one at 10:10:00, four on another account
+    times = ["10:00:00", "10:03:00", "10:05:59", "10:09:00", "10:09:59", "10:10:00"]
+    rows = [(i, 1, dt.datetime(2023, 1, 5, *map(int, t.split(":"))), D("1.00"), "SUCCESS") for i, t in enumerate(times)]
+    rows += [(100 + i, 2, dt.datetime(2023, 1, 5, 10, i), D("2.00"), "SUCCESS") for i in range(4)]
+    rows += [(200, 1, dt.datetime(2023, 1, 5, 10, 1), D("5.00"), "FAILED")]
+    df = spark.createDataFrame(rows, "transaction_id bigint, account_id bigint, transaction_at timestamp_ntz, "
+                                     "amount decimal(18,2), status string")
+    got = [tuple(r) for r in velocity_bursts(df).collect()]
+    assert got == [(1, dt.datetime(2023, 1, 5, 10, 0), 5, D("5.00"))]
