@@ -123,3 +123,18 @@ def test_velocity_windows_are_fixed_ten_minute_buckets(spark):
                                      "amount decimal(18,2), status string")
     got = [tuple(r) for r in velocity_bursts(df).collect()]
     assert got == [(1, dt.datetime(2023, 1, 5, 10, 0), 5, D("5.00"))]
+
+
+def test_dormant_accounts_boundary_and_never_used(spark):
+    from tellerlake.plans.analytics import dormant_account_detection
+    # made-up accounts and transactions for the test
+    accounts = spark.createDataFrame(
+        [(1, 10, "ACTIVE"), (2, 20, "ACTIVE"), (3, 30, "ACTIVE"), (4, 40, "CLOSED")],
+        "account_id bigint, customer_id bigint, status string")
+    as_of = dt.date(2026, 1, 1)
+    txns = spark.createDataFrame(
+        [(1, as_of - dt.timedelta(days=180), "SUCCESS"), (2, as_of - dt.timedelta(days=181), "SUCCESS"),
+         (3, as_of - dt.timedelta(days=1), "FAILED"), (4, as_of - dt.timedelta(days=900), "SUCCESS")],
+        "account_id bigint, transaction_date date, status string")
+    got = {r.account_id: (r.last_success_date, r.days_idle) for r in dormant_account_detection(txns, accounts, as_of).collect()}
+    assert got == {2: (as_of - dt.timedelta(days=181), 181), 3: (None, None)}
