@@ -138,3 +138,28 @@ def test_dormant_accounts_boundary_and_never_used(spark):
         "account_id bigint, transaction_date date, status string")
     got = {r.account_id: (r.last_success_date, r.days_idle) for r in dormant_account_detection(txns, accounts, as_of).collect()}
     assert got == {2: (as_of - dt.timedelta(days=181), 181), 3: (None, None)}
+
+
+def test_month_over_month_needs_the_immediately_preceding_month(spark):
+    from decimal import Decimal as D
+
+    from tellerlake.plans.analytics import month_over_month_growth
+    calendar = dim_date(spark, spark.createDataFrame([], "holiday_date date, holiday_name string"))
+    # made-up successful rows for the test: January, February, then April (March missing)
+    rows = [(20230110, D("100.00")), (20230215, D("150.00")), (20230401, D("50.00"))]
+    facts = spark.createDataFrame([(d, a, "SUCCESS") for d, a in rows], "date_id int, amount decimal(18,2), status string")
+    got = [tuple(r) for r in month_over_month_growth(facts, calendar).collect()]
+    assert got == [(2023, 1, D("100.00"), None, None), (2023, 2, D("150.00"), D("100.00"), 50.0),
+                   (2023, 4, D("50.00"), None, None)]
+
+
+def test_business_codes_for_long_ids(spark):
+    from tellerlake.plans.audits import business_code_mismatch
+    # made-up raw rows for the test
+    raw = spark.createDataFrame(
+        [(12345678901, "TRX12345678901", "2023-01-05", "REF2023010512345678901"),
+         (7, "TRX0000000007", "2023-01-05", None),
+         (8, "TRX0000000009", "2023-01-05", "REF2023010500000008"),
+         (9, "TRX0000000009", "2023-01-05", "REF2023010600000009")],
+        "transaction_id bigint, transaction_code string, transaction_date string, reference_no string")
+    assert sorted(r.transaction_id for r in business_code_mismatch(raw).collect()) == [8, 9]
