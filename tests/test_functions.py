@@ -163,3 +163,40 @@ def test_business_codes_for_long_ids(spark):
          (9, "TRX0000000009", "2023-01-05", "REF2023010600000009")],
         "transaction_id bigint, transaction_code string, transaction_date string, reference_no string")
     assert sorted(r.transaction_id for r in business_code_mismatch(raw).collect()) == [8, 9]
+
+
+def test_churn_clean_keeps_first_row_and_rejects_smallint_overflow(spark):
+    from decimal import Decimal as D
+
+    from tellerlake.plans.customers import churn_clean
+    cols = ("RowNumber bigint, CustomerId bigint, Surname string, CreditScore bigint, Geography string, "
+            "Gender string, Age bigint, Tenure bigint, Balance decimal(18,2), NumOfProducts bigint, "
+            "HasCrCard bigint, IsActiveMember bigint, EstimatedSalary decimal(18,2), Exited bigint")
+    # made-up churn rows for the test: a changed repeat, a NULL id, NULL flags and score
+    rows = [(1, 5, "Ana", 600, "Wuge", "Female", 30, 2, D("0.00"), 1, 2, 0, D("10.00"), None),
+            (2, 5, "Ana", 700, "wuge", "Female", 31, 3, D("5.00"), 2, 0, 1, D("10.00"), 1),
+            (3, None, "X", 500, "Wuge", "Male", 40, 1, D("-1.00"), 1, 1, 1, D("1.00"), 0),
+            (4, 6, "Budi", None, "Kosa", None, 61, 0, D("150000.00"), 4, None, 0, D("1.00"), 0)]
+    got = {r.customer_id: r for r in churn_clean(spark.createDataFrame(rows, cols)).collect()}
+    assert set(got) == {5, 6}
+    a, b = got[5], got[6]
+    assert (a.credit_score, a.geography, a.has_cr_card, a.exited, a.balance_segment, a.age_group) == (
+        600, "Wuge", True, None, "Zero", "Middle")
+    assert (b.credit_score_segment, b.has_cr_card, b.balance_segment, b.age_group) == (
+        "Exceptional", None, "Very High", "Elder")
+    overflow = [(1, 7, "Cy", 40000, "Wuge", "Male", 30, 1, D("1.00"), 1, 1, 1, D("1.00"), 0)]
+    with pytest.raises(Exception, match="smallint"):
+        churn_clean(spark.createDataFrame(overflow, cols)).collect()
+
+
+def test_inactive_accounts_count_rows_after_close(spark):
+    from tellerlake.plans.analytics import inactive_account_activity
+    # made-up accounts and transactions for the test
+    accounts = spark.createDataFrame([(1, "CLOSED", dt.date(2024, 1, 31)), (2, "DORMANT", None), (3, "ACTIVE", None)],
+                                     "account_id bigint, status string, close_date date")
+    txns = spark.createDataFrame([(1, dt.date(2024, 1, 31)), (1, dt.date(2024, 2, 1)), (1, dt.date(2024, 2, 1)),
+                                  (2, dt.date(2024, 5, 1)), (3, dt.date(2024, 5, 1))],
+                                 "account_id bigint, transaction_date date")
+    got = {r.account_id: (r.transactions, r.transactions_after_close) for r in
+           inactive_account_activity(txns, accounts).collect()}
+    assert got == {1: (3, 2), 2: (1, 0)}
