@@ -60,15 +60,21 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return linked.unionByName(own).where(F.col("src") != F.col("dst")).distinct()
 
 
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Row count and order-free sum of hashes: equal for equal edge sets."""
+    return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first())
+
+
 def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """(node, component) for every node on an edge; component is the smallest node in its component."""
     current = cut_lineage(edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct())
+    before = _fingerprint(current)
     for _ in range(max_rounds):
-        nxt = cut_lineage(_small_star(_large_star(current)))
-        changed = (nxt.exceptAll(current).limit(1).count() > 0) or (current.exceptAll(nxt).limit(1).count() > 0)
-        current = nxt
-        if not changed:
+        current = cut_lineage(_small_star(_large_star(current)))
+        after = _fingerprint(current)
+        if after == before:
             break
+        before = after
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     # Converged: a star around each component's minimum.

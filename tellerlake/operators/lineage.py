@@ -3,31 +3,33 @@
 Iterative plans grow with every round; a reliable checkpoint writes the
 current result to the cluster's shared checkpoint folder and restarts the
 lineage from there, so a lost executor recomputes one round, not all of them.
-The folder comes from the session (``spark.checkpoint.dir`` or
-``SparkContext.setCheckpointDir``); this module never picks one itself.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import re
+import tempfile
 
+from pyspark.sql import DataFrame, SparkSession
 
-def checkpoint_dir(df: DataFrame) -> str | None:
-    spark = df.sparkSession
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's folder for checkpoints and intermediate tables.
+
+    It comes from ``spark.checkpoint.dir`` or ``SparkContext.setCheckpointDir``.
+    Where neither is set, only a session whose tasks run inside the calling
+    process gets a new temporary folder; a cluster has to name a shared one.
+    """
     sc = spark.sparkContext
-    found = sc.getCheckpointDir()
-    if found:
-        return found
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    if conf:
-        sc.setCheckpointDir(conf)
-        return sc.getCheckpointDir()
-    return None
+    if not sc.getCheckpointDir():
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured and not re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+            raise RuntimeError("no checkpoint folder: set spark.checkpoint.dir (a shared, durable location) on the session")
+        sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="checkpoints-"))
+    return sc.getCheckpointDir()
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and return it with a fresh lineage."""
-    if checkpoint_dir(df) is None:
-        raise RuntimeError(
-            "no checkpoint folder: set spark.checkpoint.dir (a shared, durable location) on the session")
+    shared_folder(df.sparkSession)
     return df.checkpoint(eager=True)
