@@ -17,11 +17,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tellerlake.llm.components import components
 from tellerlake.llm.storage import saved
-from tellerlake.operators.graph import connected_components
 
 #: A bucket with at most so many members outside its largest component has its remaining pairs compared.
-FEW = 8
+FEW = 2
 
 
 def _summary(members: DataFrame, first: bool) -> DataFrame:
@@ -49,7 +49,7 @@ def _pairs(live: DataFrame, compare_all: bool) -> DataFrame:
     return hubs.unionByName(rest).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def clusters(members: DataFrame, confirm: Callable[[DataFrame], DataFrame], hub_rounds: int = 4) -> DataFrame | None:
+def clusters(members: DataFrame, confirm: Callable[[DataFrame], DataFrame], hub_rounds: int = 2) -> DataFrame | None:
     """(node, component) of every linked node; component is its smallest node.  None if nothing is linked.
 
     ``members`` has (bucket, node), both bigint, each row once.  ``confirm``
@@ -57,21 +57,21 @@ def clusters(members: DataFrame, confirm: Callable[[DataFrame], DataFrame], hub_
     """
     members = members.select("bucket", "node", F.col("node").alias("component"))
     links: DataFrame | None = None
-    components: DataFrame | None = None
+    joined: DataFrame | None = None
     for turn in range(hub_rounds + 1):
-        summary = saved(_summary(members, turn == 0), "buckets")
-        live = saved(members.join(summary, "bucket"), "members")
+        live = saved(members.join(_summary(members, turn == 0), "bucket"), "members")
         if live.isEmpty():
             break
         last = turn == hub_rounds
         found = saved(confirm(_pairs(live, last)).select("a", "b"), "links")
         links = found if links is None else links.unionByName(found)
-        components = connected_components(links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+        if not found.isEmpty():
+            joined = components(links)
         if last:
             break
         rest = live.where((F.col("outside") > FEW) & (F.col("node") != F.col("hub"))).select("bucket", "node")
         if rest.isEmpty():
             break
-        members = rest.join(components, "node", "left").select(
+        members = rest.withColumn("component", F.col("node")) if joined is None else rest.join(joined, "node", "left").select(
             "bucket", "node", F.coalesce("component", "node").alias("component"))
-    return components
+    return joined

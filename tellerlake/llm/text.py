@@ -84,9 +84,12 @@ def span_hash(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndar
     return mixed((sums[ends] - sums[starts]) * powers(INVERSE, len(sums))[starts] + (ends - starts).astype(np.uint64))
 
 
-def words(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of each word, and the first word of each text (one more than texts)."""
-    inside = ~SPACE[texts.data]
+def words(texts: Texts, gaps: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of each word, and the first word of each text (one more than texts).
+
+    ``gaps`` marks the bytes that belong to no word.
+    """
+    inside = ~gaps[texts.data]
     edge = np.zeros(len(inside) + 1, bool)
     edge[texts.bounds] = True
     before, after = np.r_[False, inside[:-1]] if len(inside) else inside, np.r_[inside[1:], False] if len(inside) else inside
