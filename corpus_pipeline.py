@@ -13,7 +13,11 @@ from tellerlake.llm import stages
 from tellerlake.llm.storage import saved
 
 STAGES = [
+    ("language", stages.keep_identified_languages),
     ("near_duplicates", stages.drop_near_duplicates),
+    ("decontamination", stages.drop_benchmark_leaks),
+    ("mixing", stages.mix_sources),
+    ("sharding", stages.assign_shards),
 ]
 
 
