@@ -46,10 +46,10 @@ def mix_sources(docs: DataFrame, labels: DataFrame | None = None, seed: int = 1)
     """One row per row of ``docs``: doc_id, size, source_size, target, taken.
 
     ``size`` is the number of words (0 for NULL), ``taken`` how many words the
-    mix takes of the document, repeats counted: a multiple of its size, at most
-    three times.  ``labels`` (doc_id, quality) raises or lowers a document's
-    chance; the best label counts if there are several.  Budgets are met to
-    within half of the document at the boundary.  Equal rows draw equal keys.
+    mix takes of the document, repeats counted, at most three times its size.
+    Each source's budget is met to the word: of the last document taken, only
+    the first words count.  ``labels`` (doc_id, quality) raises or lowers a
+    document's chance; the best label counts if there are several.
     """
     rows = docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint").alias("size"),
                        unit_hash(F.lit(seed), "doc_id", "text").alias("u"))
@@ -67,6 +67,6 @@ def mix_sources(docs: DataFrame, labels: DataFrame | None = None, seed: int = 1)
                             ["source_id"], "at", ["doc_id", "size"], F.col("size"), rows.count())
     epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     left = F.col("target") - epochs * F.col("source_size")
-    again = (F.col("before") + F.col("size") / 2 <= left).cast("int")
+    again = F.greatest(F.lit(0), F.least("size", F.round(left).cast("bigint") - F.col("before")))
     return ordered.join(targets, "source_id").select(
-        "doc_id", "size", "source_size", F.col("target").cast("double").alias("target"), (F.col("size") * (epochs + again)).cast("bigint").alias("taken"))
+        "doc_id", "size", "source_size", F.col("target").cast("double").alias("target"), (F.col("size") * epochs + again).cast("bigint").alias("taken"))

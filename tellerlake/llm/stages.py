@@ -31,9 +31,12 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take every document as often as the mix of sources wants it: not at all, or up to three times."""
+    """Take every document as often as the mix of sources wants it: not at all, or up to three times.
+
+    The last document of a source's budget is taken whole.
+    """
     taken = mixing.mix_sources(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    times = taken.where("taken > 0").groupBy("doc_id").agg(F.max(F.col("taken") / F.col("size")).cast("int").alias("_times"))
+    times = taken.where("taken > 0").groupBy("doc_id").agg(F.max(F.ceil(F.col("taken") / F.col("size"))).cast("int").alias("_times"))
     repeated = docs.join(times, "doc_id").withColumn("_turn", F.explode(F.sequence(F.lit(1), F.col("_times"))))
     return repeated.select(*docs.columns)
 

@@ -39,13 +39,15 @@ def test_mix_meets_targets(spark):
         sizes[s] += words[i]
     source, want = {i: s for i, _, s in rows}, targets(sizes)
     taken: Counter = Counter()
+    cut: Counter = Counter()
     assert len(got) == len(rows)
     for r in got:
         s = source[r.doc_id]
         assert (r.size, r.source_size) == (words[r.doc_id], sizes[s]) and r.target == pytest.approx(want[s])
-        assert r.taken <= 3 * r.size and (r.size == 0 or r.taken % r.size == 0)
+        assert r.taken <= 3 * r.size
+        cut[s] += bool(r.size and r.taken % r.size)
         taken[s] += r.taken
-    assert all(abs(taken[s] - want[s]) <= 9 for s in sizes)
+    assert all(abs(taken[s] - want[s]) <= 0.5 + 1e-6 and cut[s] <= 1 for s in sizes)
 
 
 def test_mix_of_nothing(spark):
