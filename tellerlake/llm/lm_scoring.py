@@ -1,9 +1,10 @@
 """Scoring documents by cross-entropy difference.
 
-Two bigram models with the same vocabulary, order and smoothing, one of good
+Two n-gram models with the same vocabulary, order and smoothing, one of good
 documents (the target) and one of the rest (the background), give every token
 two losses; the mean difference is the document's score.  Low scores read like
-the target.
+the target.  Tokens are the bytes of the text, so no language, spelling or
+noise is outside the vocabulary.
 
 Counts are taken over the whole corpus and kept in tables of hashed n-grams.
 The tables grow with the corpus, up to a size that every task can hold.  Two
@@ -21,38 +22,43 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tellerlake.llm.text import FOLDED, Texts, running, slices, span_hash, words
+from tellerlake.llm.text import Texts, mixed, slices
 
-#: Bytes of text for each place of the bigram table, and the bounds of its size as powers of two.
+#: Bytes before a token that its chance depends on.
+CONTEXT = 4
+#: Bytes of text for each place of the n-gram table, and the bounds of its size as powers of two.
 BYTES_PER_PLACE, LEAST_BITS, MOST_BITS = 64, 14, 22
-#: Weight of the unigram model against a bigram's own count.
+#: Weight of the unigram model against an n-gram's own count.
 BACKOFF = 2.0
 
 
-def _tokens(part: Texts, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Table places of each token, of its predecessor, and of both together; and the first token of each text."""
-    starts, ends, first = words(part)
-    each = span_hash(running(part.data, FOLDED), starts, ends)
-    before = np.zeros_like(each)
-    before[1:] = each[:-1]
-    before[first[:-1][np.diff(first) > 0]] = 1      # a text begins after a mark of its own
+def _tokens(part: Texts, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Table places of each byte, of the CONTEXT bytes before it in its text, and of both together."""
+    data, lengths = part.data, np.diff(part.bounds)
+    at = np.arange(len(data)) - np.repeat(part.bounds[:-1], lengths)
+    before = np.zeros(len(data), np.uint64)
+    for k in range(1, CONTEXT + 1):
+        own = np.zeros(len(data), np.uint64)
+        own[k:] = data[:-k]
+        before = before * np.uint64(257) + np.where(at >= k, own + np.uint64(1), np.uint64(0))
+    before = (before + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+    pair = (before ^ (before >> np.uint64(31))) + data * np.uint64(0xD6E8FEB86659FD93)
     shift = np.uint64(64 - bits)
-    pair = (each * np.uint64(0x9E3779B97F4A7C15) + before) * np.uint64(0xD6E8FEB86659FD93)
-    return each >> shift, before >> shift, pair >> shift, first
+    return data.astype(np.int64), (before >> shift).astype(np.int64), (mixed(pair) >> shift).astype(np.int64)
 
 
 def _count(bits: int):
-    """Counts of this task by place: unigrams first, then predecessors, then bigrams."""
+    """Counts of this task by place: single tokens first, then contexts, then n-grams."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((4, 3 << bits), np.int32)      # half of the corpus x target or not
         for batch in batches:
             kind = batch.column("half").to_numpy() * 2 + batch.column("target").to_numpy()
             for part in slices(batch.column("text")):
-                one, before, pair, first = _tokens(part, bits)
-                of = np.repeat(kind[part.first:part.last], np.diff(first))
+                one, before, pair = _tokens(part, bits)
+                of = np.repeat(kind[part.first:part.last], np.diff(part.bounds))
                 for k in np.unique(of):
                     for n, place in enumerate((one, before, pair)):
-                        np.add.at(counts[k], place[of == k].astype(np.int64) + (n << bits), 1)
+                        np.add.at(counts[k], place[of == k] + (n << bits), 1)
         used = np.flatnonzero(counts.any(0))
         for k in range(0, len(used), 200_000):
             some = used[k:k + 200_000]
@@ -63,9 +69,8 @@ def _count(bits: int):
 
 def _losses(counts: np.ndarray, bits: int, one: np.ndarray, before: np.ndarray, pair: np.ndarray, scale: float) -> np.ndarray:
     size = 1 << bits
-    one, before, pair = (x.astype(np.int64) for x in (one, before, pair))
     total = counts[:size].sum(dtype=np.float64) * scale
-    single = (counts[one] * scale + 1) / (total + size)
+    single = (counts[one] * scale + 1) / (total + 256)
     return -np.log((counts[pair + 2 * size] * scale + BACKOFF * single) / (counts[before + size] * scale + BACKOFF))
 
 
@@ -76,7 +81,8 @@ def _score(shared, bits: int):
         for batch in batches:
             half = batch.column("half").to_numpy()
             for part in slices(batch.column("text")):
-                one, before, pair, first = _tokens(part, bits)
+                one, before, pair = _tokens(part, bits)
+                first = part.bounds
                 of, loss = np.repeat(half[part.first:part.last], np.diff(first)), np.zeros((2, len(one)))
                 for h in (0, 1):
                     own, other = of == h, 2 * (1 - h)
@@ -100,8 +106,8 @@ def cross_entropy_difference(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """One row per row of ``docs``: doc_id, n_tokens, target_loss, background_loss, score (their difference, per token).
 
     The target is the documents that ``labels`` (doc_id, quality) gives quality
-    1 at least once; all others are the background.  Tokens are words with A-Z
-    in lower case.  Texts without words have NULL losses and score.  Without
+    1 at least once; all others are the background.  ``n_tokens`` is the text's
+    length in bytes.  Empty and NULL texts have NULL losses and score.  Without
     any target document all scores follow from smoothing alone.
     """
     good = labels.where("quality = 1").select("doc_id").distinct().withColumn("target", F.lit(1))

@@ -51,7 +51,7 @@ def test_language_of_held_out_rows(spark):
 
 def test_good_documents_score_lower(spark):
     r = random.Random(3)
-    rows = [(i, invented("ka lo mi ra" if i % 2 else "ka lo zu pe", r, 60)) for i in range(300)] + [(900, None), (901, " "), (901, " ")]
+    rows = [(i, invented("ka lo mi ra" if i % 2 else "ka lo zu pe", r, 60)) for i in range(300)] + [(900, None), (901, ""), (901, "")]
     docs = spark.createDataFrame([(*x, "x") for x in rows], "doc_id bigint, text string, target string")
     labels = spark.createDataFrame([(i, i % 2) for i in range(150)] + [(None, 1), (1, 1)], "doc_id bigint, quality int")
     got = cross_entropy_difference(docs, labels).collect()
