@@ -4,8 +4,8 @@ A byte goes when a string of WINDOW bytes covers it that also starts earlier.
 
 * Anchors chosen by content alone (the smallest hash of any stretch of
   WINDOW bytes) lie in every such string and are the same in all its copies,
-  so only anchors that occur twice matter.  What can depend on an anchor is its
-  context, the bytes of all windows that hold it.
+  so only anchors that occur twice matter.  An anchor's context is the bytes of
+  the windows that it is the smallest stretch of.
 * Anchors with equal contexts are copies as a whole: all but the first lose
   every window, without looking at the text.
 * Contexts that differ, at the edges of copied passages, go through a
@@ -30,6 +30,7 @@ from tellerlake.llm.text import Texts, mixed, running, slices, span_hash
 
 WINDOW, GRAM = 100, 32
 REACH = WINDOW - GRAM          # bytes before an anchor that a window with it can begin
+_PLACE = np.uint64(2**24 - 1)
 #: Contexts of one anchor that a task sorts; beyond, fingerprints are compared.
 TOGETHER = 10_000
 
@@ -43,35 +44,39 @@ def _slide(x: np.ndarray, size: int, of) -> np.ndarray:
     return of(x[:len(x) - (size - have)], x[size - have:]) if size > have else x
 
 
-def anchors(part: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Place, hash and text of each anchor, and the running sums of the bytes."""
+def anchors(part: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, context, begin, end and text of each anchor.
+
+    Every window belongs to one anchor, the first of its smallest stretches;
+    the windows of an anchor follow each other, and its context is their bytes.
+    """
     sums, n = running(part.data), len(part.data)
-    none = np.zeros(0, np.int64)
     if n < WINDOW:
-        return none, none.astype(np.uint64), none, sums
+        none = np.zeros(0, np.int64)
+        return none.astype(np.uint64), none.astype(np.uint64), none, none, none
     start = np.arange(n - GRAM + 1)
-    grams = span_hash(sums, start, start + GRAM) | np.uint64(1)
-    least = _slide(grams, REACH + 1, np.minimum)                     # of the window that begins at each byte
-    text = np.repeat(np.arange(len(part.bounds) - 1), np.diff(part.bounds))
-    least[part.bounds[text[:len(least)] + 1] < np.arange(len(least)) + WINDOW] = 0      # it would leave its text
-    pad = np.zeros(REACH, np.uint64)
-    place = np.flatnonzero(_slide(np.concatenate([pad, least, pad]), REACH + 1, np.maximum) == grams)
-    return place, grams[place], text[place], sums
+    grams = span_hash(sums, start, start + GRAM)
+    # The low bits tell the place, and so decide between equal hashes.
+    least = _slide((grams & ~_PLACE) | (start.astype(np.uint64) & _PLACE), REACH + 1, np.minimum)
+    text = np.repeat(np.arange(len(part.bounds) - 1), np.diff(part.bounds))[:len(least)]
+    window = np.flatnonzero(part.bounds[text + 1] >= np.arange(len(least)) + WINDOW)         # those inside their text
+    anchor = window + (((least[window] & _PLACE).astype(np.int64) - window) & int(_PLACE))
+    first = np.flatnonzero(np.r_[True, (anchor[1:] != anchor[:-1]) | (text[window[1:]] != text[window[:-1]])][:len(anchor)])
+    begin, end = window[first], np.append(window[first[1:] - 1], window[-1:]) + WINDOW
+    place = anchor[first]
+    return grams[place], mixed(span_hash(sums, begin, end) + (place - begin).astype(np.uint64)), begin, end, text[begin]
 
 
 def _only_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch.column("text")):
-            yield pa.RecordBatch.from_arrays([pa.array(anchors(part)[1].view(np.int64))], ["anchor"])
+            yield pa.RecordBatch.from_arrays([pa.array(anchors(part)[0].view(np.int64))], ["anchor"])
 
 
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch.column("text")):
-            place, anchor, text, sums = anchors(part)
-            begin = np.maximum(part.bounds[text], place - REACH)
-            end = np.minimum(part.bounds[text + 1], place + WINDOW)
-            context = mixed(span_hash(sums, begin, end) + (place - begin).astype(np.uint64))
+            anchor, context, begin, end, text = anchors(part)
             yield pa.RecordBatch.from_arrays([
                 pa.array(anchor.view(np.int64)), pa.array(context.view(np.int64)), batch.column("doc_id").take(pa.array(text + part.first)),
                 *(pa.array(x - part.bounds[text], pa.int64()) for x in (begin, end))], ["anchor", "context", "doc_id", "begin", "end"])
@@ -193,11 +198,10 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     seen = saved(texts.mapInArrow(_occurrences, "anchor bigint, context bigint, doc_id bigint, begin bigint, end bigint").join(
         twice, "anchor", "left_semi"), "occurrences")
     classes = saved(seen.groupBy("anchor", "context").agg(F.min(F.struct("doc_id", "begin", "end")).alias("first")), "contexts")
-    copies = seen.join(classes, ["anchor", "context"]).where(
-        (F.struct("doc_id", "begin") != F.struct("first.doc_id", "first.begin")) & (F.col("end") - F.col("begin") >= WINDOW))
+    copies = seen.join(classes, ["anchor", "context"]).where(F.struct("doc_id", "begin") != F.struct("first.doc_id", "first.begin"))
     mixed_anchors = classes.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor", (F.col("n") > TOGETHER).alias("crowded"))
     # At most one entry for each anchor in the document.
-    wanted = classes.join(mixed_anchors, "anchor").where(F.col("first.end") - F.col("first.begin") >= WINDOW).groupBy("first.doc_id").agg(
+    wanted = classes.join(mixed_anchors, "anchor").groupBy("first.doc_id").agg(
         F.collect_list(F.struct("anchor", "crowded", "first.begin", "first.end")).alias("wanted"))
     contexts = saved(texts.join(wanted, "doc_id").mapInArrow(
         _contexts, "anchor bigint, crowded boolean, doc_id bigint, begin bigint, bytes binary"), "differing")
