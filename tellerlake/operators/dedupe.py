@@ -1,7 +1,7 @@
 """One row per key.
 
 ``first_per_key`` keeps, for every key, the whole row with the smallest order
-value.  It is a hash aggregation with ``min_by`` over a struct of the row, so
+value.  It is an aggregation with ``min_by`` over a struct of the row, so
 Spark combines map-side before the shuffle: a key that holds a third of all
 rows is reduced to one row per map task instead of being sorted in one task,
 as a window with ``row_number`` would do.

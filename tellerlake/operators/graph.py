@@ -21,6 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tellerlake.operators.joins import salted_join
 from tellerlake.operators.lineage import cut_lineage
 
 
@@ -31,7 +32,7 @@ def attribute_edges(df: DataFrame, node: str, attributes: Sequence[str]) -> Data
         pairs = df.where(F.col(node).isNotNull() & F.col(attr).isNotNull()).select(
             F.col(node).alias("src"), F.col(attr).alias("_value")).distinct()
         hub = pairs.groupBy("_value").agg(F.min("src").alias("dst"))
-        frames.append(pairs.join(hub, "_value").select("src", "dst"))
+        frames.append(salted_join(pairs, hub, "_value", "src").select("src", "dst"))
     edges = frames[0]
     for f in frames[1:]:
         edges = edges.unionByName(f)
@@ -46,7 +47,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     both = _undirected(edges)
     m = both.groupBy("src").agg(F.min("dst").alias("_m"))
     m = m.select("src", F.least("src", "_m").alias("_m"))
-    out = both.where(F.col("dst") > F.col("src")).join(m, "src").select(F.col("dst").alias("src"),
+    out = salted_join(both.where(F.col("dst") > F.col("src")), m, "src", "dst").select(F.col("dst").alias("src"),
                                                                       F.col("_m").alias("dst"))
     return out.where(F.col("src") != F.col("dst")).distinct()
 

@@ -43,13 +43,14 @@ def keep_active_accounts(transactions: DataFrame, accounts: DataFrame, status: s
     return transactions.join(active, "account_id", "left_semi")
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan that arrived in too few partitions before CPU-heavy per-row work.
+def salted_join(big: DataFrame, per_key: DataFrame, key: str, spread_by: str, how: str = "inner", parts: int = 16) -> DataFrame:
+    """Join ``big`` to a table with one row per ``key`` so that no key's rows meet in one task.
 
-    A small extract written as one Parquet row group is read by one task; a
-    round-robin repartition lets every core parse it.  Scans that already
-    have enough partitions (any large extract) are returned unchanged, so no
-    shuffle is added at scale.
+    A key's rows are dealt over ``parts`` tasks by a hash of ``spread_by``, and
+    its one row in ``per_key`` is repeated for each.  Use it where one key can
+    hold a large share of ``big`` and the planner cannot split the partition
+    itself, as when ``per_key`` is an aggregation.
     """
-    wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(wanted) if df.rdd.getNumPartitions() < wanted else df
+    dealt = big.withColumn("_part", F.pmod(F.xxhash64(spread_by), F.lit(parts)).cast("int"))
+    repeated = per_key.withColumn("_part", F.explode(F.array(*[F.lit(k) for k in range(parts)])))
+    return dealt.join(repeated, [key, "_part"], how).drop("_part")

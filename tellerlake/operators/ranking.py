@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tellerlake.operators.lineage import cut_lineage
+
 
 def value_positions(df: DataFrame, group_cols: Sequence[str], value_col: str,
                     num_partitions: int | None = None) -> DataFrame:
@@ -29,7 +31,8 @@ def value_positions(df: DataFrame, group_cols: Sequence[str], value_col: str,
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     distinct = (df.where(F.col(value_col).isNotNull())
                 .groupBy(*g, value_col).agg(F.count(F.lit(1)).alias("mult")))
-    ranged = distinct.repartitionByRange(n, *g, value_col).withColumn("_pid", F.spark_partition_id())
+    # Range boundaries are sampled, so the partition of each value is written down once and read by both uses.
+    ranged = cut_lineage(distinct.repartitionByRange(n, *g, value_col).withColumn("_pid", F.spark_partition_id()))
     local = ranged.withColumn(
         "_local_less",
         F.coalesce(F.sum("mult").over(

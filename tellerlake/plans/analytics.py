@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tellerlake.functions import INFLOW_TYPES, age_group, iso_day_of_week, pending_age_band
+from tellerlake.operators.joins import salted_join
 from tellerlake.operators.ranking import exact_median, value_positions
 from tellerlake.plans.star import small_dimension, sorted_bounded, successful
 
@@ -60,12 +61,12 @@ def customer_rfm(facts: DataFrame, customers: DataFrame, as_of: dt.date = DEFAUL
     strictly better placed.  Positions come from ``value_positions``, which
     range-partitions the values instead of ordering all customers in one task.
     """
-    known = successful(facts).join(customers.select("customer_id"), "customer_id", "left_semi")
-    rfm = known.groupBy("customer_id").agg(
+    rfm = successful(facts).groupBy("customer_id").agg(
         F.max("transaction_date").alias("_last"),
         F.count(F.lit(1)).alias("frequency"),
         F.sum("amount").cast("decimal(28,2)").alias("monetary"),
-    ).select("customer_id", _days_to(as_of, "_last").alias("recency_days"), "frequency", "monetary")
+    ).join(customers.select("customer_id"), "customer_id", "left_semi").select(
+        "customer_id", _days_to(as_of, "_last").alias("recency_days"), "frequency", "monetary")
 
     # One long table (customer, metric, value) ranked in a single range-partitioned pass.
     metrics = [("recency_days", True), ("frequency", False), ("monetary", False)]
@@ -363,7 +364,7 @@ def amount_outliers(facts: DataFrame, min_rows: int = 10, sigmas: float = 3.0) -
         F.count(F.lit(1)).alias("_n"),
         F.avg(F.col("amount").cast("double")).alias("account_mean"),
         F.stddev_pop(F.col("amount").cast("double")).alias("account_stddev")).where(F.col("_n") >= min_rows)
-    joined = ok.join(stats, "account_id")
+    joined = salted_join(ok, stats, "account_id", "transaction_id")
     return joined.where(F.col("amount").cast("double") > F.col("account_mean") + sigmas * F.col("account_stddev")
                         ).select("transaction_id", "account_id", "amount", "account_mean", "account_stddev")
 

@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tellerlake.operators.joins import spread
 from tellerlake.operators.quality import check_observed_lengths, check_primary_key, length_metrics
 from tellerlake.plans import customers as cust
 from tellerlake.plans import feed as feedplan
@@ -69,7 +68,7 @@ def build_warehouse_tables(spark: SparkSession, raw: RawSource,
         "dim_branches": star.dim_branches(raw.table("raw_branches"), loaded_at),
         "dim_accounts": star.dim_accounts(raw.table("raw_accounts"), loaded_at),
         "dim_date": star.dim_date(spark, raw.table("raw_holidays")),
-        "fact_transaction": star.fact_transaction(spread(raw.table("raw_transactions")),
+        "fact_transaction": star.fact_transaction(raw.table("raw_transactions"),
                                                   raw.table("raw_fraud_labels"), loaded_at),
     }
 
@@ -117,7 +116,7 @@ def feed_replace_load(spark: SparkSession, raw: RawSource, store: TableStore,
     """Replace trx_sample with the whole feed; returns rows read and rows loaded."""
     # Rows read are counted by an observation inside the load's own plan, so no second scan runs.
     read_obs = Observation(f"feed_read_{uuid.uuid4().hex[:6]}")
-    raw_feed = spread(raw.table("raw_feed")).observe(read_obs, F.count(F.lit(1)).alias("rows_read"))
+    raw_feed = raw.table("raw_feed").observe(read_obs, F.count(F.lit(1)).alias("rows_read"))
     staged = stage_checked(store, "trx_sample", _feed_with_lineage(raw_feed, loaded_at or _now()))
     store.publish([staged])
     return {"source": raw.path("raw_feed"), "rows_read": int(read_obs.get["rows_read"]),
@@ -130,36 +129,30 @@ def feed_files(raw_feed: DataFrame) -> list[str]:
 
 
 def feed_upsert_load(spark: SparkSession, raw: RawSource, store: TableStore,
-                     files: Sequence[str] | None = None, files_per_merge: int = 1) -> StagedTable | None:
-    """Merge the feed into trx_sample file by file, in delivery order; later deliveries win.
+                     files: Sequence[str] | None = None) -> StagedTable | None:
+    """Merge the feed into trx_sample file by file, in name order; later deliveries win.
 
     Each merge is checked and published as its own version, named after its
-    last file, so a stop between merges loses nothing: a rerun skips the files
-    already published and applies the rest.  Re-applying a file leaves every
-    row as it is, because the merge keeps the stored row on a tie.  Several
-    consecutive files may share one merge (``files_per_merge``): the merge
-    keeps the latest delivery per id, so the table is the same as applying
-    them one at a time, with fewer versions written.
+    file, so a stop between merges loses nothing: a rerun applies exactly the
+    files that have not been merged since the table was last replaced, also
+    one that arrives after files with later names.  Applying a file again
+    leaves every row as it is, because the merge keeps the stored row on a tie.
     """
     raw_feed = raw.table("raw_feed")
     names = list(files) if files is not None else feed_files(raw_feed)
-    pending = names
     if files is None:
-        # Files are applied in name order, so everything up to the last published file is done.
-        last = store.last_version_prefix("trx_sample", "f-")
-        if last:
-            pending = [n for n in names if n > last[2:]]
+        done = store.merged_since_replaced("trx_sample", "f-")
+        names = [n for n in names if n not in done]
     entry = store.current("trx_sample")
     target_path = entry["path"] if entry else None
     staged = None
-    for i in range(0, len(pending), max(1, files_per_merge)):
-        group = pending[i:i + max(1, files_per_merge)]
-        version = f"f-{group[-1]}"
+    for name in names:
         target = spark.read.parquet(target_path) if target_path else None
         if target is not None and "source_file" not in target.columns:
-            target = None
-        updates = feedplan.feed_updates(raw_feed.where(F.col("source_file").isin(group)), _now())
-        staged = stage_checked(store, "trx_sample", feedplan.merge_feed(target, updates), version)
+            # Rows stored without their delivery count as older than any file.
+            target = target.withColumns({"source_file": F.lit(""), "source_line": F.lit(0).cast("bigint")})
+        updates = feedplan.feed_updates(raw_feed.where(F.col("source_file") == name), _now())
+        staged = stage_checked(store, "trx_sample", feedplan.merge_feed(target, updates), f"f-{name}")
         store.publish([staged])
         target_path = staged.path
     return staged
@@ -178,7 +171,7 @@ def nightly_refresh(spark: SparkSession, raw: RawSource, store: TableStore,
     staged.append(stage_checked(store, "dim_customers",
                                  cust.dim_customers(raw.table("raw_customers"), as_of, loaded_at)))
     staged.append(stage_checked(store, "churn_clean", cust.churn_clean(raw.table("raw_churn"), loaded_at)))
-    staged.append(stage_checked(store, "trx_sample", _feed_with_lineage(spread(raw.table("raw_feed")), loaded_at)))
+    staged.append(stage_checked(store, "trx_sample", _feed_with_lineage(raw.table("raw_feed"), loaded_at)))
     store.publish(staged)
     return _result(spark, staged)
 
@@ -204,7 +197,7 @@ def export_jdbc(tables: dict[str, DataFrame], url: str, properties: dict | None
 
 
 CSV_OPTIONS = {
-    "header": "true", "sep": ",", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""',
+    "header": "true", "sep": ",", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""',
     "dateFormat": "yyyy-MM-dd", "timestampFormat": "yyyy-MM-dd HH:mm:ss", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
 

@@ -54,7 +54,7 @@ def segment_distribution(facts: DataFrame, customers: DataFrame) -> DataFrame:
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("total_transactions"),
         F.sum("v").cast("decimal(28,2)").alias("total_transaction_value"),
     )
-    return sorted_bounded(out, F.col("total_transaction_value").desc_nulls_first(), F.col("segment"))
+    return sorted_bounded(out, F.col("total_transaction_value").desc_nulls_first(), "segment")
 
 
 def branch_performance(facts: DataFrame, branches: DataFrame) -> DataFrame:
@@ -65,7 +65,7 @@ def branch_performance(facts: DataFrame, branches: DataFrame) -> DataFrame:
         F.sum("n").cast("bigint").alias("total_transactions"),
         F.sum("v").cast("decimal(28,2)").alias("total_transaction_value"),
     )
-    return sorted_bounded(out, F.col("region"), F.col("total_transaction_value").desc_nulls_first(),
+    return sorted_bounded(out, "region", F.col("total_transaction_value").desc_nulls_first(),
                           F.col("branch_name"))
 
 

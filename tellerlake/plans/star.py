@@ -210,9 +210,11 @@ def sorted_bounded(df: DataFrame, *order) -> DataFrame:
 
     Such a result is a few thousand rows at any data size, so it is sorted in
     one task; a global ``orderBy`` would add a sampling job and a range
-    shuffle for nothing.  Results that grow with the data use ``orderBy``.
+    shuffle for nothing.  Only finished rows reach that task.  Columns given by
+    name ascend with NULL last.  Results that grow with the data use ``orderBy``.
     """
-    return df.coalesce(1).sortWithinPartitions(*order)
+    keys = [F.col(c).asc_nulls_last() if isinstance(c, str) else c for c in order]
+    return df.repartition(1).sortWithinPartitions(*keys)
 
 
 def seed_dimension(spark: SparkSession, rows: list[tuple], schema: str, **constants) -> DataFrame:

@@ -147,15 +147,20 @@ class TableStore:
         hit = manifest.where((F.col("table_name") == name) & (self._prefix(F.col("version")) == prefix))
         return bool(hit.limit(1).count())
 
-    def last_version_prefix(self, name: str, starting: str = "") -> str | None:
-        """The largest published version prefix of ``name`` that starts with ``starting``, or None."""
+    def merged_since_replaced(self, name: str, marker: str) -> set[str]:
+        """What the versions named ``marker`` + something were made from, since the last version of another kind.
+
+        One short name per merge reaches the driver.
+        """
         manifest = self._manifest()
         if manifest is None:
-            return None
-        prefix = self._prefix(F.col("version"))
-        row = (manifest.where((F.col("table_name") == name) & prefix.startswith(starting))
-               .agg(F.max(prefix)).first())
-        return row[0] if row else None
+            return set()
+        own = manifest.where(F.col("table_name") == name).select(self._prefix(F.col("version")).alias("prefix"), "committed_at")
+        replaced = own.where(~F.col("prefix").startswith(marker)).agg(F.max("committed_at")).first()[0]
+        merges = own.where(F.col("prefix").startswith(marker))
+        if replaced is not None:
+            merges = merges.where(F.col("committed_at") > F.lit(replaced))
+        return {r[0][len(marker):] for r in merges.select("prefix").distinct().collect()}
 
     def read_published(self, name: str) -> DataFrame | None:
         """Rows of every published version of ``name`` together (for append-style tables).

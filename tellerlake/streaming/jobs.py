@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from tellerlake.functions import strict_timestamp
 from tellerlake.plans import feed as feedplan
 from tellerlake.plans import reports, star
 from tellerlake.sources.store import TableStore
@@ -30,18 +32,16 @@ RAW_TRANSACTIONS_SCHEMA = T.StructType([
     T.StructField("reference_no", T.StringType()),
 ])
 
+RAW_DELIVERIES_SCHEMA = T.StructType(
+    [T.StructField("delivery_line", T.LongType()), T.StructField("delivery_file", T.StringType()), T.StructField("change_type", T.StringType())]
+    + [T.StructField(c, T.LongType()) for c in ("transaction_id", "account_id", "channel_id")]
+    + [T.StructField(c, T.StringType()) for c in ("transaction_date", "transaction_at", "transaction_type", "amount", "status")])
+
 RAW_FEED_SCHEMA = T.StructType(
     [T.StructField(h, T.StringType()) for h in feedplan.FEED_HEADER]
     + [T.StructField("source_file", T.StringType()), T.StructField("source_line", T.LongType())])
 
 
-def read_landing(spark: SparkSession, landing_dir: str, schema: T.StructType,
-                 files_per_batch: int = 1) -> DataFrame:
-    """New Parquet files of a landing folder as a stream, oldest first, a few files per micro-batch."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(landing_dir))
-
-
 def _run(query: StreamingQuery, until_done: bool) -> StreamingQuery:
     if until_done:
         query.awaitTermination()
@@ -50,8 +50,9 @@ def _run(query: StreamingQuery, until_done: bool) -> StreamingQuery:
     return query
 
 
-def _batch_version(batch_id: int) -> str:
-    return f"b{batch_id:012d}"
+def _batch_version(checkpoint: str, batch_id: int) -> str:
+    """Names a micro-batch of one stream: another stream into the same table has another checkpoint."""
+    return f"s{zlib.crc32(checkpoint.rstrip('/').encode()):08x}b{batch_id:012d}"
 
 
 # -- daily totals ------------------------------------------------------------
@@ -72,7 +73,7 @@ def start_daily_totals(txn_stream: DataFrame, calendar: DataFrame, store: TableS
                .agg(F.count(F.lit(1)).alias("total_volume"), F.sum("amount").alias("total_value")))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        version = _batch_version(batch_id)
+        version = _batch_version(checkpoint, batch_id)
         if store.has_version(table, version):
             return
         out = batch.select("year", "month", "week_of_year", "full_date", "total_volume",
@@ -118,54 +119,51 @@ def typed_stream_labelled(txn_stream: DataFrame, raw_fraud_labels: DataFrame) ->
 # -- late-row audit -------------------------------------------------------------
 
 LATE_ROW_SCHEMA = T.StructType([
+    T.StructField("delivery_line", T.LongType()),
+    T.StructField("delivery_file", T.StringType()),
     T.StructField("transaction_id", T.LongType()),
-    T.StructField("transaction_date", T.DateType()),
     T.StructField("transaction_at", T.TimestampNTZType()),
-    T.StructField("watermark_at", T.TimestampNTZType()),
-    T.StructField("lateness_seconds", T.LongType()),
-    T.StructField("batch_id", T.LongType()),
+    T.StructField("watermark", T.TimestampNTZType()),
+    T.StructField("seconds_late", T.LongType()),
 ])
 
+#: Event times from here on lie after the calendar and never move the watermark.
+CALENDAR_END = dt.datetime(2026, 1, 1)
 
-def start_late_row_audit(txn_stream: DataFrame, store: TableStore, checkpoint: str,
-                         delay: dt.timedelta = dt.timedelta(days=1), table: str = "late_rows",
+
+def start_late_row_audit(deliveries: DataFrame, store: TableStore, checkpoint: str,
+                         delay: dt.timedelta = dt.timedelta(days=7), table: str = "late_rows",
                          until_done: bool = True) -> StreamingQuery:
-    """Record rows that arrive after the event-time watermark has passed them.
-
-    The watermark follows Spark's rule: the largest event time seen in
-    earlier micro-batches minus ``delay``.  A row of the current batch is late
-    when its event time is below that watermark, which is when a watermarked
-    aggregation would silently drop it.  The largest event time seen is kept
-    in the store (table ``<table>_progress``) and advanced once per batch
-    together with that batch's late rows, so a replayed batch is recognised
-    by its id and skipped.
+    """Record new transactions that arrive after the event-time watermark has passed them.
+
+    The stream brings whole delivery files in name order.  A file's watermark
+    is the latest event time of all earlier files minus ``delay``; lines with
+    an earlier event time are late.  The latest event time is kept in the store
+    (table ``<table>_progress``) and published together with the batch's late
+    rows, so a batch replayed after a stop is recognised and skipped.
     """
-    typed = star.typed_transactions(txn_stream).select("transaction_id", "transaction_date", "transaction_at")
-    progress_table = f"{table}_progress"
-    spark = txn_stream.sparkSession
+    spark, progress_table = deliveries.sparkSession, f"{table}_progress"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        version = _batch_version(batch_id)
+        version = _batch_version(checkpoint, batch_id)
         if store.has_version(progress_table, version):
             return
-        prev = store.read(progress_table).first() if store.exists(progress_table) else None
-        max_seen = prev["max_event_time"] if prev else None
-        watermark = (max_seen - delay) if max_seen is not None else None
-        wm = F.lit(watermark).cast("timestamp_ntz")
-        late = batch.where(F.lit(watermark is not None) & (F.col("transaction_at") < wm)).select(
-            "transaction_id", "transaction_date", "transaction_at", wm.alias("watermark_at"),
-            (F.unix_seconds(wm.cast("timestamp")) - F.unix_seconds(F.col("transaction_at").cast("timestamp")))
-            .alias("lateness_seconds"),
-            F.lit(batch_id).cast("bigint").alias("batch_id"))
-        batch_max = batch.agg(F.max("transaction_at")).first()[0]
-        seen = [x for x in (max_seen, batch_max) if x is not None]
-        new_max = max(seen) if seen else None
-        staged = [store.stage(f"{table}_batches", late, version=version)]
-        progress = spark.createDataFrame([(new_max, batch_id)], "max_event_time timestamp_ntz, batch_id bigint")
-        staged.append(store.stage(progress_table, progress, version=version))
-        store.publish(staged)
-
-    query = (typed.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+        new = batch.where("change_type = 'NEW'").select(
+            "delivery_line", "delivery_file", "transaction_id", strict_timestamp("transaction_at", "transaction_at").alias("transaction_at"))
+        seen = store.read(progress_table).first()["latest"] if store.exists(progress_table) else None
+        marks = []
+        counts = F.max(F.when(F.col("transaction_at") < F.lit(CALENDAR_END).cast("timestamp_ntz"), F.col("transaction_at")))
+        for file, latest in new.groupBy("delivery_file").agg(counts).orderBy("delivery_file").collect():     # one row per file
+            if seen is not None:
+                marks.append((file, seen - delay))
+            seen = max((x for x in (seen, latest) if x is not None), default=None)
+        watermarks = spark.createDataFrame(marks, "delivery_file string, watermark timestamp_ntz")
+        late = new.join(F.broadcast(watermarks), "delivery_file").where("transaction_at < watermark").withColumn(
+            "seconds_late", F.timestamp_diff("SECOND", "transaction_at", "watermark")).select(*LATE_ROW_SCHEMA.fieldNames())
+        progress = spark.createDataFrame([(seen,)], "latest timestamp_ntz")
+        store.publish([store.stage(f"{table}_batches", late, version=version), store.stage(progress_table, progress, version=version)])
+
+    query = (deliveries.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     return _run(query, until_done)
 
@@ -189,7 +187,7 @@ def start_feed_upsert(feed_stream: DataFrame, store: TableStore, checkpoint: str
     micro-batch or a file delivered twice changes nothing.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
-        version = _batch_version(batch_id)
+        version = _batch_version(checkpoint, batch_id)
         if store.has_version(table, version):
             return
         target = store.read(table) if store.exists(table) else None

@@ -58,7 +58,7 @@ def test_warehouse_load_counts_and_rerun(spark, sf0001):
 def _copy_sources(src: str) -> str:
     dst = scratch()
     for t in RAW_TABLES:
-        shutil.copy(os.path.join(src, f"{t}.parquet"), os.path.join(dst, f"{t}.parquet"))
+        shutil.copyfile(os.path.join(src, f"{t}.parquet"), os.path.join(dst, f"{t}.parquet"))
     return dst
 
 
@@ -186,6 +186,8 @@ def test_csv_export_reads_back(spark, sf0001):
         back = spark.read.options(header=True, inferSchema=False).csv(os.path.join(out_root, "r1", name))
         assert back.count() == written[name] == df.count()
         assert back.columns == df.columns
+        text = df.select(*[F.col(c).cast("string") for c in df.columns if c not in ("flagged_at", "is_fraud")])
+        assert rows_of(back.select(*text.columns).collect()) == rows_of(text.collect())
     wl = spark.read.options(header=True).csv(os.path.join(out_root, "r1", "fraud_watchlist"))
     assert wl.where(F.col("fraud_score").isNull()).count() == frames["fraud_watchlist"].where(
         F.col("fraud_score").isNull()).count()
@@ -196,7 +198,7 @@ def test_feed_upsert_resumes_after_a_stop(spark):
     src = _feed_source(rows)
     raw = RawSource(spark, src)
     whole = TableStore(spark, scratch())
-    jobs.feed_upsert_load(spark, raw, whole, files_per_merge=2)
+    jobs.feed_upsert_load(spark, raw, whole)
     stopped = TableStore(spark, scratch())
     jobs.feed_upsert_load(spark, raw, stopped, files=["f_2023_01.csv"])       # the run stopped after one file
     jobs.feed_upsert_load(spark, raw, stopped)                                 # rerun applies the rest only
@@ -214,4 +216,17 @@ def test_read_published_skips_unpublished_attempts(spark):
     store.publish([second])
     assert sorted(r[0] for r in store.read_published("log").collect()) == [1, 2]
     assert store.has_version("log", "b000000000003") and not store.has_version("log", "b000000000002")
-    assert store.last_version_prefix("log", "b") == "b000000000003"
+
+
+def test_late_files_and_files_after_a_replace_are_merged(spark):
+    rows = _feed_rows()
+    late, all_files = _feed_source([r for r in rows if r["source_file"] != "f_2023_01.csv"]), _feed_source(rows)
+    store, whole = TableStore(spark, scratch()), TableStore(spark, scratch())
+    amounts = lambda s: {r["transaction_id"]: r["transaction_amount"] for r in s.read("trx_sample").collect()}
+    jobs.feed_upsert_load(spark, RawSource(spark, all_files), whole)
+    jobs.feed_upsert_load(spark, RawSource(spark, late), store)
+    jobs.feed_upsert_load(spark, RawSource(spark, all_files), store)      # the first file comes last
+    assert amounts(store) == amounts(whole)
+    jobs.feed_replace_load(spark, RawSource(spark, all_files), store)
+    jobs.feed_upsert_load(spark, RawSource(spark, all_files), store)
+    assert amounts(store) == amounts(whole)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 import tempfile
@@ -79,23 +80,23 @@ def test_feed_stream_upsert_equals_batch_upsert_and_ignores_redelivery(spark, sf
     assert rows_of(got.collect()) == rows_of(batch.collect())
 
 
-def test_late_row_audit_flags_rows_behind_the_watermark(spark):
-    import datetime as dt
+def test_late_row_audit_equals_plain_recomputation(spark, sf0001):
     root = tempfile.mkdtemp(prefix="run-")
-    landing = f"{root}/landing"
-    cols = [f.name for f in sj.RAW_TRANSACTIONS_SCHEMA.fields]
-
-    def row(tid, when):
-        # made-up transactions for the test
-        return (tid, f"TRX{tid:010d}", 1, 1, 1, 1, when[:10], when, "DEBIT", "10", "20", "10", "SUCCESS", None)
-
-    first = [row(1, "2023-01-10 10:00:00"), row(2, "2023-01-12 09:00:00")]
-    second = [row(3, "2023-01-12 10:00:00"), row(4, "2023-01-10 08:00:00"), row(5, "2023-01-11 10:00:00")]
-    for i, rows in enumerate([first, second]):
-        spark.createDataFrame(rows, sj.RAW_TRANSACTIONS_SCHEMA).select(*cols).coalesce(1).write.parquet(
-            f"{landing}/b{i}")
+    raw = spark.read.parquet(f"{sf0001}/raw_deliveries.parquet")
+    names = [r[0] for r in raw.select("delivery_file").distinct().orderBy("delivery_file").collect()]
     store = TableStore(spark, f"{root}/store")
-    sj.start_late_row_audit(txn_stream(spark, landing), store, f"{root}/ckpt", delay=dt.timedelta(days=1))
-    late = {r["transaction_id"] for r in sj.late_rows(store).collect()}
-    # Watermark after the first file: 2023-01-12 09:00 minus one day = 2023-01-11 09:00.
-    assert late == {4}
+    for part in (names[:20], names[20:]):          # the stream stops and goes on
+        for name in part:
+            raw.where(F.col("delivery_file") == name).coalesce(1).write.parquet(f"{root}/landing/{name}")
+        stream = (spark.readStream.schema(sj.RAW_DELIVERIES_SCHEMA).option("maxFilesPerTrigger", 7)
+                  .option("recursiveFileLookup", "true").parquet(f"{root}/landing"))
+        sj.start_late_row_audit(stream, store, f"{root}/ckpt")
+    want, seen = set(), None
+    rows = sorted((r.delivery_file, r.delivery_line, dt.datetime.fromisoformat(r.transaction_at)) for r in raw.where("change_type = 'NEW'").collect())
+    for name in names:
+        own = [(line, at) for file, line, at in rows if file == name]
+        if seen:
+            want |= {(line, int((seen - dt.timedelta(days=7) - at).total_seconds())) for line, at in own if at < seen - dt.timedelta(days=7)}
+        seen = max([at for _, at in own if at.year < 2026] + ([seen] if seen else []), default=None)
+    got = [(r.delivery_line, r.seconds_late) for r in sj.late_rows(store).collect()]
+    assert len(got) == len(set(got)) and set(got) == want and want
