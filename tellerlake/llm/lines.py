@@ -76,15 +76,25 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["line", "doc_id", "line_no", "bands"])
 
 
+def _line_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each line's hash and text; equal lines of a slice once."""
+    for batch in batches:
+        for part in slices(batch.column("text")):
+            starts, ends, line, _ = _lines(part)
+            line, one = np.unique(line, return_index=True)
+            raw = part.data.tobytes()
+            yield pa.RecordBatch.from_arrays([pa.array(line.view(np.int64)), pa.array(
+                [raw[a:b].decode() for a, b in zip(starts[one], ends[one], strict=True)], pa.string())], ["node", "text"])
+
+
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shingles of rows that hold one line each."""
     for batch in batches:
         for part in slices(batch.column("text")):
             starts, ends, line, _ = _lines(part)
-            if len(line):
-                line, one = np.unique(line, return_index=True)
-                hashed, begin = _shingles(part, starts[one], ends[one])
-                yield pa.RecordBatch.from_arrays([pa.array(line.view(np.int64)), pa.ListArray.from_arrays(
-                    pa.array(np.append(begin, len(hashed)), pa.int32()), pa.array(hashed.view(np.int32)))], ["node", "items"])
+            hashed, begin = _shingles(part, starts, ends)
+            yield pa.RecordBatch.from_arrays([pa.array(line.view(np.int64)), pa.ListArray.from_arrays(
+                pa.array(np.append(begin, len(hashed)), pa.int32()), pa.array(hashed.view(np.int32)))], ["node", "items"])
 
 
 def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -98,11 +108,14 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     each = saved(texts.mapInArrow(_sketch, "line bigint, doc_id bigint, line_no bigint, bands array<bigint>"), "lines")
-    members = each.where(F.size("bands") > 0).select(F.explode("bands").alias("bucket"), F.col("line").alias("node")).distinct()
-    crowded = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
-    members = saved(members.join(crowded, "bucket", "left_semi"), "members")
-    sets = saved(texts.mapInArrow(_sets, "node bigint, items array<int>").join(
-        members.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"]).withColumn("items", F.array_distinct("items")), "sets")
+    members = each.where(F.size("bands") > 0).select(F.explode("bands").alias("bucket"), F.col("line").alias("node"))
+    # A line signed by several tasks is still one member, so a crowded bucket is one with two different lines.
+    crowded = members.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("bucket")
+    members = saved(members.join(crowded, "bucket", "left_semi").distinct(), "members")
+    # Only the text of candidates becomes shingles, which take several times its size.
+    wanted = texts.mapInArrow(_line_texts, "node bigint, text string").join(members.select("node").distinct(), "node", "left_semi")
+    sets = saved(wanted.dropDuplicates(["node"]).select("text").mapInArrow(_sets, "node bigint, items array<int>").withColumn(
+        "items", F.array_distinct("items")), "sets")
 
     def confirm(pairs: DataFrame) -> DataFrame:
         full = pairs.join(sets.select(F.col("node").alias("a"), F.col("items").alias("in_a")), "a").join(
