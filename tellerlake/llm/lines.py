@@ -87,14 +87,27 @@ def _line_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 [raw[a:b].decode() for a, b in zip(starts[one], ends[one], strict=True)], pa.string())], ["node", "text"])
 
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The shingles of rows that hold one line each."""
-    for batch in batches:
-        for part in slices(batch.column("text")):
-            starts, ends, line, _ = _lines(part)
-            hashed, begin = _shingles(part, starts, ends)
-            yield pa.RecordBatch.from_arrays([pa.array(line.view(np.int64)), pa.ListArray.from_arrays(
-                pa.array(np.append(begin, len(hashed)), pa.int32()), pa.array(hashed.view(np.int32)))], ["node", "items"])
+def _sets(column: pa.Array) -> list[np.ndarray]:
+    """Distinct shingles of texts that are one line each."""
+    out: list[np.ndarray] = []
+    for part in slices(column):
+        starts, ends, _, _ = _lines(part)
+        hashed, begin = _shingles(part, starts, ends)
+        out += [np.unique(x) for x in np.split(hashed, begin[1:])]
+    return out
+
+
+def _alike(percent: int):
+    """Keep pairs of lines by the exact similarity of their shingle sets."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                keep = []
+                for one, two in zip(_sets(batch.column("in_a")), _sets(batch.column("in_b")), strict=True):
+                    both = len(np.intersect1d(one, two, assume_unique=True))
+                    keep.append(both * 100 >= (len(one) + len(two) - both) * percent)
+                yield batch.select(["a", "b"]).filter(pa.array(keep))
+    return run
 
 
 def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -112,17 +125,14 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     # A line signed by several tasks is still one member, so a crowded bucket is one with two different lines.
     crowded = members.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("bucket")
     members = saved(members.join(crowded, "bucket", "left_semi").distinct(), "members")
-    # Only the text of candidates becomes shingles, which take several times its size.
-    wanted = texts.mapInArrow(_line_texts, "node bigint, text string").join(members.select("node").distinct(), "node", "left_semi")
-    sets = saved(wanted.dropDuplicates(["node"]).select("text").mapInArrow(_sets, "node bigint, items array<int>").withColumn(
-        "items", F.array_distinct("items")), "sets")
+    # Pairs carry the candidates' text; shingles, several times its size, are made where they are compared.
+    candidates = saved(texts.mapInArrow(_line_texts, "node bigint, text string").join(
+        members.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"]), "candidates")
 
     def confirm(pairs: DataFrame) -> DataFrame:
-        full = pairs.join(sets.select(F.col("node").alias("a"), F.col("items").alias("in_a")), "a").join(
-            sets.select(F.col("node").alias("b"), F.col("items").alias("in_b")), "b")
-        both = F.size(F.array_intersect("in_a", "in_b"))
-        return full.select("a", "b", both.alias("both"), (F.size("in_a") + F.size("in_b") - both).alias("either")).where(
-            F.col("both") * 100 >= F.col("either") * percent)
+        full = pairs.join(candidates.select(F.col("node").alias("a"), F.col("text").alias("in_a")), "a").join(
+            candidates.select(F.col("node").alias("b"), F.col("text").alias("in_b")), "b")
+        return full.select("a", "b", "in_a", "in_b").mapInArrow(_alike(percent), "a bigint, b bigint")
 
     found = clusters(members, confirm)
     own = each.select("line", "doc_id", "line_no")
