@@ -27,7 +27,7 @@ from tellerlake.llm.text import Texts, mixed, slices
 #: Bytes before a token that its chance depends on.
 CONTEXT = 4
 #: Bytes of text for each place of the n-gram table, and the bounds of its size as powers of two.
-BYTES_PER_PLACE, LEAST_BITS, MOST_BITS = 64, 14, 22
+BYTES_PER_PLACE, LEAST_BITS, MOST_BITS = 512, 16, 20
 #: Weight of the unigram model against an n-gram's own count.
 BACKOFF = 2.0
 
