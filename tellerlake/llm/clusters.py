@@ -6,8 +6,9 @@ every member is first compared with a single hub, which joins most of a big
 group of near copies in one linear step; the hub is then finished in that
 bucket and leaves it.  Members that are already in one component need no
 comparison, so after a few rounds only pairs that could still join two
-components are left, and those are all compared.  No pair that could change
-the components is skipped.
+components are left, and those are all compared: pair by pair, or, where the
+caller can, bucket by bucket, which sends each member once instead of once for
+every partner.  No pair that could change the components is skipped.
 """
 
 from __future__ import annotations
@@ -49,11 +50,15 @@ def _pairs(live: DataFrame, compare_all: bool) -> DataFrame:
     return hubs.unionByName(rest).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def clusters(members: DataFrame, confirm: Callable[[DataFrame], DataFrame], hub_rounds: int = 2) -> DataFrame | None:
+def clusters(members: DataFrame, confirm: Callable[[DataFrame], DataFrame], hub_rounds: int = 2,
+             finish: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame | None:
     """(node, component) of every linked node; component is its smallest node.  None if nothing is linked.
 
     ``members`` has (bucket, node), both bigint, each row once.  ``confirm``
-    takes pairs (a, b) and returns those that are links.
+    takes pairs (a, b) and returns those that are links.  ``finish`` may take
+    over the last comparison: it gets the members left (bucket, node, component,
+    main) and returns links (a, b) that join every member outside its bucket's
+    ``main`` component with all components it has links to.
     """
     members = members.select("bucket", "node", F.col("node").alias("component"))
     links: DataFrame | None = None
@@ -63,7 +68,8 @@ def clusters(members: DataFrame, confirm: Callable[[DataFrame], DataFrame], hub_
         if live.isEmpty():
             break
         last = turn == hub_rounds
-        found = saved(confirm(_pairs(live, last)).select("a", "b"), "links")
+        fresh = finish(live) if last and finish else confirm(_pairs(live, last))
+        found = saved(fresh.select("a", "b"), "links")
         links = found if links is None else links.unionByName(found)
         if not found.isEmpty():
             joined = components(links)

@@ -12,7 +12,7 @@
    components.
 
 Bucket groups are resolved by ``clusters``, which never emits all pairs of a
-large group.
+large group; what hubs leave open in one is compared inside tasks, block by block.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +34,8 @@ BANDS, ROWS = 32, 5
 #: Signature hashes compared before each look at the posterior.
 BATCH = 32
 MISS = 1e-5
+#: Members of a crowded bucket, and shingles of theirs, that one side of a block comparison holds on average.
+SIDE_MEMBERS, SIDE_SHINGLES = 2000, 1 << 20
 
 _rng = np.random.default_rng(11)
 _FLIP = _rng.integers(0, 2**32, BANDS * ROWS, dtype=np.uint32)
@@ -108,9 +111,14 @@ def _band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 [pa.array(key.reshape(-1).view(np.int64)), pa.array(np.repeat(batch.column("node").to_numpy(), BANDS))], ["bucket", "node"])
 
 
+def _looks(threshold: float, miss: float) -> list[tuple[int, int]]:
+    """After how many hashes the posterior is looked at, and the equal hashes that a pair needs by then."""
+    return [(n, least_matches(n, threshold, miss)) for n in range(BATCH, BANDS * ROWS + 1, BATCH)]
+
+
 def _likely(threshold: float, miss: float):
     """Keep pairs whose posterior still allows the threshold after every batch of hashes."""
-    looks = [(n, least_matches(n, threshold, miss)) for n in range(BATCH, BANDS * ROWS + 1, BATCH)]
+    looks = _looks(threshold, miss)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -125,6 +133,43 @@ def _likely(threshold: float, miss: float):
     return run
 
 
+def _compare_block(percent: int, miss: float):
+    """Links between members outside a bucket's main component (side 0) and any members (side 1), one for each component met."""
+    looks = _looks(percent / 100, miss)
+
+    def run(table: pa.Table) -> pa.Table:
+        sides = []
+        for side in (0, 1):
+            own = table.filter(pc.equal(table.column("side"), side))
+            items = own.column("items").combine_chunks()
+            signed = np.frombuffer(b"".join(own.column("signature").to_pylist()), np.uint32).reshape(own.num_rows, -1)
+            sides.append((own.column("node").to_numpy(), own.column("component").to_numpy(), signed,
+                          pc.list_value_length(items).to_numpy(), pc.list_flatten(items).to_numpy()))
+        (few, of_few, signed_few, size_few, items_few), (many, of_many, signed_many, size_many, items_many) = sides
+        links: list[tuple[np.ndarray, np.ndarray]] = [(few[:0], few[:0])]
+        if len(few) and len(many):
+            known, code = np.unique(items_many, return_inverse=True)
+            begin, ends = np.cumsum(size_many) - size_many, np.cumsum(size_few)
+            for k, node in enumerate(few):
+                alike = np.minimum(size_many, size_few[k]) * 100 >= np.maximum(size_many, size_few[k]) * percent
+                alive = np.flatnonzero((of_many != of_few[k]) & alike)
+                same = np.zeros(len(alive), np.int64)
+                for n, least in looks:
+                    same += (signed_many[alive, n - BATCH:n] == signed_few[k, n - BATCH:n]).sum(1)
+                    alive, same = alive[same >= least], same[same >= least]
+                if len(alive):
+                    own = items_few[ends[k] - size_few[k]:ends[k]]
+                    at = np.minimum(np.searchsorted(known, own), len(known) - 1)
+                    held = np.zeros(len(known), np.int32)
+                    held[at[known[at] == own]] = 1
+                    both = np.add.reduceat(held[code], begin)[alive].astype(np.int64)
+                    linked = alive[both * 100 >= (size_many[alive] + size_few[k] - both) * percent]
+                    other = many[linked[np.unique(of_many[linked], return_index=True)[1]]]
+                    links.append((np.full(len(other), node), other))
+        return pa.table([pa.array(np.concatenate(c), pa.int64()) for c in zip(*links, strict=True)], names=["a", "b"])
+    return run
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80, miss: float = MISS) -> DataFrame:
     """One row per row of ``docs``: doc_id, n_shingles, component_id, kept.
 
@@ -141,7 +186,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     classes = saved(each.where("n_shingles > 0").groupBy("set_a", "set_b", "n_shingles").agg(F.min("doc_id").alias("node")), "classes")
     heads = each.where("signature is not null").join(
         classes.where("node is not null").select("set_a", "set_b", "n_shingles", F.col("node").alias("doc_id")),
-        ["set_a", "set_b", "n_shingles", "doc_id"], "left_semi").select(F.col("doc_id").alias("node"), "signature").dropDuplicates(["node"])
+        ["set_a", "set_b", "n_shingles", "doc_id"], "left_semi").select(F.col("doc_id").alias("node"), "n_shingles", "signature").dropDuplicates(["node"])
     heads = saved(heads, "heads")
     buckets = heads.mapInArrow(_band_keys, "bucket bigint, node bigint")
     crowded = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
@@ -160,7 +205,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
         return full.select("a", "b", both.alias("both"), (F.size("in_a") + F.size("in_b") - both).alias("either")).where(
             F.col("both") * 100 >= F.col("either") * percent)
 
-    found = clusters(members, confirm)
+    def finish(live: DataFrame) -> DataFrame:
+        sizes = live.join(heads.select("node", "n_shingles"), "node").groupBy("bucket").agg(F.ceil(F.greatest(
+            F.count(F.lit(1)) / SIDE_MEMBERS, F.sum("n_shingles") / SIDE_SHINGLES)).cast("int").alias("blocks"))
+        dealt = live.join(sizes, "bucket").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+        others = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+        outside = dealt.where("component != main").select("bucket", F.col("own").alias("row"), others.alias("column"), F.lit(0).alias("side"), "node", "component")
+        whole = dealt.select("bucket", others.alias("row"), F.col("own").alias("column"), F.lit(1).alias("side"), "node", "component")
+        full = outside.unionByName(whole).join(heads.select("node", "signature"), "node").join(sets, "node")
+        return full.groupBy("bucket", "row", "column").applyInArrow(_compare_block(percent, miss), "a bigint, b bigint")
+
+    found = clusters(members, confirm, finish=finish)
     classes = classes.withColumn("component_id", F.col("node")) if found is None else classes.join(found, "node", "left").withColumn(
         "component_id", F.coalesce("component", "node"))
     result = each.select("doc_id", "n_shingles", "set_a", "set_b").join(
