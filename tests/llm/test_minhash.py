@@ -6,6 +6,7 @@ import random
 import re
 from itertools import combinations
 
+from tellerlake.llm import minhash
 from tellerlake.llm.minhash import near_duplicates
 
 
@@ -56,6 +57,18 @@ def test_groups_equal_brute_force(spark):
     assert got == brute(rows, 4)
 
 
+def test_loose_crowd_compared_in_blocks(spark, monkeypatch):
+    """Invented variants of one text, many of which are linked only through others, over several blocks."""
+    monkeypatch.setattr(minhash, "SIDE_MEMBERS", 25)
+    r = random.Random(8)
+    base = [f"w{k}" for k in range(150)]
+    rows = [(i, " ".join(w if r.random() > r.choice((0.01, 0.04)) else f"x{r.random()}" for w in base)) for i in range(160)]
+    want = brute(rows, 4)
+    assert 1 < len({v[2] for v in want.values()}) < 160
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert {x.doc_id: tuple(x) for x in near_duplicates(docs, shingle_words=4).collect()} == want
+
+
 def test_empty_table_and_odd_ids(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string")
     assert near_duplicates(docs).collect() == []
