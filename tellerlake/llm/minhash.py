@@ -142,7 +142,7 @@ def _compare_block(percent: int, miss: float):
         for side in (0, 1):
             own = table.filter(pc.equal(table.column("side"), side))
             items = own.column("items").combine_chunks()
-            signed = np.frombuffer(b"".join(own.column("signature").to_pylist()), np.uint32).reshape(own.num_rows, -1)
+            signed = np.frombuffer(b"".join(own.column("signature").to_pylist()), np.uint32).reshape(own.num_rows, BANDS * ROWS)
             sides.append((own.column("node").to_numpy(), own.column("component").to_numpy(), signed,
                           pc.list_value_length(items).to_numpy(), pc.list_flatten(items).to_numpy()))
         (few, of_few, signed_few, size_few, items_few), (many, of_many, signed_many, size_many, items_many) = sides
