@@ -215,7 +215,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
         full = outside.unionByName(whole).join(heads.select("node", "signature"), "node").join(sets, "node")
         return full.groupBy("bucket", "row", "column").applyInArrow(_compare_block(percent, miss), "a bigint, b bigint")
 
-    found = clusters(members, confirm, finish=finish)
+    found = clusters(members, confirm, hub_rounds=1, finish=finish)
     classes = classes.withColumn("component_id", F.col("node")) if found is None else classes.join(found, "node", "left").withColumn(
         "component_id", F.coalesce("component", "node"))
     result = each.select("doc_id", "n_shingles", "set_a", "set_b").join(
