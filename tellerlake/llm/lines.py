@@ -1,9 +1,9 @@
 """Dropping lines that repeat, exactly or nearly, anywhere in the corpus.
 
 Equal lines collapse to one by hash.  MinHash signatures over character
-shingles put similar lines into common buckets, candidate pairs are confirmed
-by the exact Jaccard similarity of their shingles, and distributed union-find
-joins them.  The first line of each component stays.
+shingles put similar lines into common buckets.  Candidate pairs whose
+signatures differ too much leave, the others are confirmed by the exact Jaccard
+similarity of their shingles, and distributed union-find joins them.  The first line of each component stays.
 """
 
 from __future__ import annotations
@@ -16,12 +16,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tellerlake.llm.clusters import clusters
+from tellerlake.llm.minhash import least_matches
 from tellerlake.llm.storage import saved
 from tellerlake.llm.text import FOLDED, Texts, mixed, running, slices, span_hash, words
 
 SHINGLE = 5
 #: Of two lines with similarity 0.8, a band of 4 hashes agrees with chance 0.41 and one of 10 bands with 0.995.
 BANDS, ROWS = 10, 4
+#: Chance that a pair with the wanted similarity leaves because of its signatures.
+MISS = 1e-5
 _BREAK = np.zeros(256, bool)
 _BREAK[[0x0A, 0x0D]] = True
 _FACTOR = np.random.default_rng(13).integers(0, 2**32, (2, BANDS * ROWS), dtype=np.uint32) | np.uint32(1)
@@ -63,17 +66,20 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             one = np.unique(line, return_index=True)[1]         # equal lines of this slice are signed once
             hashed, begin = _shingles(part, starts[one], ends[one])
             key = np.zeros((len(one), BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
+            signed = np.empty((len(one), BANDS * ROWS), np.uint8)
             for k in range(BANDS * ROWS):
                 least = np.minimum.reduceat((hashed ^ _FACTOR[0, k]) * _FACTOR[1, k], begin)
                 key[:, k // ROWS] = mixed(key[:, k // ROWS] * np.uint64(3) + least)
+                signed[:, k] = least            # the low byte
             text = np.repeat(np.arange(len(first) - 1), np.diff(first))
-            offsets = np.zeros(len(line) + 1, np.int64)
-            offsets[one + 1] = BANDS
-            order = np.argsort(one)
+            new = np.zeros(len(line) + 1, np.int32)
+            new[one + 1] = 1
+            new, order = np.cumsum(new, dtype=np.int32), np.argsort(one)
             yield pa.RecordBatch.from_arrays([
                 pa.array(line.view(np.int64)), ids.take(pa.array(text + part.first)), pa.array(np.arange(len(line)) - first[text], pa.int64()),
-                pa.ListArray.from_arrays(pa.array(np.cumsum(offsets), pa.int32()), pa.array(key[order].reshape(-1).view(np.int64)))],
-                ["line", "doc_id", "line_no", "bands"])
+                pa.ListArray.from_arrays(pa.array(new * np.int32(BANDS)), pa.array(key[order].reshape(-1).view(np.int64))),
+                pa.Array.from_buffers(pa.binary(), len(line), [None, pa.py_buffer(new * np.int32(BANDS * ROWS)), pa.py_buffer(signed[order].tobytes())])],
+                ["line", "doc_id", "line_no", "bands", "signature"])
 
 
 def _line_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,26 +93,42 @@ def _line_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 [raw[a:b].decode() for a, b in zip(starts[one], ends[one], strict=True)], pa.string())], ["node", "text"])
 
 
-def _sets(column: pa.Array) -> list[np.ndarray]:
-    """Distinct shingles of texts that are one line each."""
-    out: list[np.ndarray] = []
+def _sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct shingles of texts that are one line each, as (row << 32 | hash) in ascending order, and the size of each set."""
+    out = [np.zeros(0, np.uint64)]
     for part in slices(column):
         starts, ends, _, _ = _lines(part)
         hashed, begin = _shingles(part, starts, ends)
-        out += [np.unique(x) for x in np.split(hashed, begin[1:])]
-    return out
+        row = np.repeat(np.arange(part.first, part.last, dtype=np.uint64), np.diff(np.append(begin, len(hashed))))
+        both = np.sort(row << np.uint64(32) | hashed)
+        out.append(both[np.r_[True, both[1:] != both[:-1]]])
+    joined = np.concatenate(out)
+    return joined, np.bincount((joined >> np.uint64(32)).astype(np.int64), minlength=len(column))
 
 
-def _alike(percent: int):
-    """Keep pairs of lines by the exact similarity of their shingle sets."""
+def _likely(percent: int):
+    """Keep pairs of lines whose signatures agree in as many places as the similarity lets expect."""
+    least = least_matches(BANDS * ROWS, percent / 100, MISS)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                keep = []
-                for one, two in zip(_sets(batch.column("in_a")), _sets(batch.column("in_b")), strict=True):
-                    both = len(np.intersect1d(one, two, assume_unique=True))
-                    keep.append(both * 100 >= (len(one) + len(two) - both) * percent)
-                yield batch.select(["a", "b"]).filter(pa.array(keep))
+                one, two = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(batch.num_rows, -1) for c in ("of_a", "of_b"))
+                yield batch.select(["a", "b"]).filter(pa.array((one == two).sum(1) >= least))
+    return run
+
+
+def _alike(percent: int):
+    """Keep pairs of lines by the exact similarity of their shingle sets."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for k in range(0, whole.num_rows, 2000):
+                batch = whole.slice(k, 2000)
+                (one, size_one), (two, size_two) = _sets(batch.column("in_a")), _sets(batch.column("in_b"))
+                joined = np.sort(np.concatenate([one, two]))
+                shared = joined[1:][joined[1:] == joined[:-1]]
+                both = np.bincount((shared >> np.uint64(32)).astype(np.int64), minlength=batch.num_rows)
+                yield batch.select(["a", "b"]).filter(pa.array(both * 100 >= (size_one + size_two - both) * percent))
     return run
 
 
@@ -120,17 +142,23 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     doc_id share their line numbers, and equal places stay together.
     """
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    each = saved(texts.mapInArrow(_sketch, "line bigint, doc_id bigint, line_no bigint, bands array<bigint>"), "lines")
+    each = saved(texts.mapInArrow(_sketch, "line bigint, doc_id bigint, line_no bigint, bands array<bigint>, signature binary"), "lines")
     members = each.where(F.size("bands") > 0).select(F.explode("bands").alias("bucket"), F.col("line").alias("node"))
     # A line signed by several tasks is still one member, so a crowded bucket is one with two different lines.
     crowded = members.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("bucket")
     members = saved(members.join(crowded, "bucket", "left_semi").distinct(), "members")
+    wanted = members.select("node").distinct()
+    signed = saved(each.where(F.size("bands") > 0).select(F.col("line").alias("node"), "signature").join(
+        wanted, "node", "left_semi").dropDuplicates(["node"]), "signatures")
     # Pairs carry the candidates' text; shingles, several times its size, are made where they are compared.
     candidates = saved(texts.mapInArrow(_line_texts, "node bigint, text string").join(
-        members.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"]), "candidates")
+        wanted, "node", "left_semi").dropDuplicates(["node"]), "candidates")
 
     def confirm(pairs: DataFrame) -> DataFrame:
-        full = pairs.join(candidates.select(F.col("node").alias("a"), F.col("text").alias("in_a")), "a").join(
+        both = pairs.join(signed.select(F.col("node").alias("a"), F.col("signature").alias("of_a")), "a").join(
+            signed.select(F.col("node").alias("b"), F.col("signature").alias("of_b")), "b")
+        likely = both.select("a", "b", "of_a", "of_b").mapInArrow(_likely(percent), "a bigint, b bigint")
+        full = likely.join(candidates.select(F.col("node").alias("a"), F.col("text").alias("in_a")), "a").join(
             candidates.select(F.col("node").alias("b"), F.col("text").alias("in_b")), "b")
         return full.select("a", "b", "in_a", "in_b").mapInArrow(_alike(percent), "a bigint, b bigint")
 
