@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tellerlake.llm.text import Texts, mixed, slices
+from tellerlake.llm.text import Texts, slices
 
 #: Bytes before a token that its chance depends on.
 CONTEXT = 4
@@ -34,31 +34,34 @@ BACKOFF = 2.0
 
 def _tokens(part: Texts, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Table places of each byte, of the CONTEXT bytes before it in its text, and of both together."""
-    data, lengths = part.data, np.diff(part.bounds)
-    at = np.arange(len(data)) - np.repeat(part.bounds[:-1], lengths)
-    before = np.zeros(len(data), np.uint64)
+    data, bounds = part.data, part.bounds
+    before = np.zeros(len(data), np.uint32)
     for k in range(1, CONTEXT + 1):
-        own = np.zeros(len(data), np.uint64)
-        own[k:] = data[:-k]
-        before = before * np.uint64(257) + np.where(at >= k, own + np.uint64(1), np.uint64(0))
-    before = (before + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
-    pair = (before ^ (before >> np.uint64(31))) + data * np.uint64(0xD6E8FEB86659FD93)
-    shift = np.uint64(64 - bits)
-    return data.astype(np.int64), (before >> shift).astype(np.int64), (mixed(pair) >> shift).astype(np.int64)
+        before[k:] |= data[:-k].astype(np.uint32) << np.uint32(8 * (k - 1))
+    for k in range(CONTEXT):             # the first bytes of a text have fewer before them
+        at = bounds[:-1][np.diff(bounds) > k] + k
+        before[at] &= np.uint32((1 << 8 * k) - 1)
+    before *= np.uint32(0x9E3779B1)
+    before ^= before >> np.uint32(15)
+    pair = (before + data * np.uint32(0x85EBCA6B)) * np.uint32(0xC2B2AE35)
+    pair ^= pair >> np.uint32(13)
+    pair *= np.uint32(0x27D4EB2F)
+    before *= np.uint32(0x165667B1)
+    shift = np.uint32(32 - bits)
+    return data.astype(np.int64), (before >> shift).astype(np.int64), (pair >> shift).astype(np.int64)
 
 
 def _count(bits: int):
     """Counts of this task by place: single tokens first, then contexts, then n-grams."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((4, 3 << bits), np.int32)      # half of the corpus x target or not
+        flat, once = counts.reshape(-1), np.int32(1)
         for batch in batches:
-            kind = batch.column("half").to_numpy() * 2 + batch.column("target").to_numpy()
+            kind = batch.column("half").to_numpy().astype(np.int64) * 2 + batch.column("target").to_numpy()
             for part in slices(batch.column("text")):
-                one, before, pair = _tokens(part, bits)
-                of = np.repeat(kind[part.first:part.last], np.diff(part.bounds))
-                for k in np.unique(of):
-                    for n, place in enumerate((one, before, pair)):
-                        np.add.at(counts[k], place[of == k] + (n << bits), 1)
+                of = np.repeat(kind[part.first:part.last] * (3 << bits), np.diff(part.bounds))
+                for n, place in enumerate(_tokens(part, bits)):
+                    np.add.at(flat, place + of + (n << bits), once)
         used = np.flatnonzero(counts.any(0))
         for k in range(0, len(used), 200_000):
             some = used[k:k + 200_000]
@@ -67,31 +70,27 @@ def _count(bits: int):
     return run
 
 
-def _losses(counts: np.ndarray, bits: int, one: np.ndarray, before: np.ndarray, pair: np.ndarray, scale: float) -> np.ndarray:
+def _score(shared, bits: int):
     size = 1 << bits
-    total = counts[:size].sum(dtype=np.float64) * scale
-    single = (counts[one] * scale + 1) / (total + 256)
-    return -np.log((counts[pair + 2 * size] * scale + BACKOFF * single) / (counts[before + size] * scale + BACKOFF))
 
-
-def _score(shared, bits: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = shared.value
-        totals = counts[:, :1 << bits].sum(1, dtype=np.float64)
+        flat, totals = counts.reshape(-1), counts[:, :size].sum(1, dtype=np.float64)
+        # A text is scored by the other half; its background counts as if it were as large as the target.
+        scale = np.array([[totals[2 * h + 1] / max(totals[2 * h], 1), 1.0] for h in (0, 1)])
+        single = np.stack([[(counts[2 * h + t, :256] * scale[h, t] + 1) / (totals[2 * h + t] * scale[h, t] + 256) for t in (0, 1)] for h in (0, 1)])
+        single, scale = (single * BACKOFF).astype(np.float32), scale.astype(np.float32)
         for batch in batches:
-            half = batch.column("half").to_numpy()
+            other = 1 - batch.column("half").to_numpy().astype(np.int64)
             for part in slices(batch.column("text")):
                 one, before, pair = _tokens(part, bits)
                 first = part.bounds
-                of, loss = np.repeat(half[part.first:part.last], np.diff(first)), np.zeros((2, len(one)))
-                for h in (0, 1):
-                    own, other = of == h, 2 * (1 - h)
-                    for target in (0, 1):
-                        # the background counts as if it were as large as the target
-                        scale = 1.0 if target else totals[other + 1] / max(totals[other], 1)
-                        loss[target, own] = _losses(counts[other + target], bits, one[own], before[own], pair[own], scale)
-                sums = np.zeros((2, len(one) + 1))
-                np.cumsum(loss, axis=1, out=sums[:, 1:])
+                of, sums = np.repeat(other[part.first:part.last], np.diff(first)), np.zeros((2, len(one) + 1))
+                for target in (0, 1):
+                    start, times = (2 * of + target) * (3 * size), scale[of, target]
+                    chance = flat[start + pair + 2 * size] * times + single[of, target, one]
+                    chance /= flat[start + before + size] * times + np.float32(BACKOFF)
+                    np.cumsum(-np.log(chance), dtype=np.float64, out=sums[target, 1:])
                 n = np.diff(first)
                 with np.errstate(invalid="ignore"):
                     mean = (sums[:, first[1:]] - sums[:, first[:-1]]) / np.where(n, n, np.nan)
