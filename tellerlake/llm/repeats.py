@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tellerlake.llm.storage import saved
-from tellerlake.llm.text import Texts, mixed, running, slices, span_hash
+from tellerlake.llm.text import INVERSE, Texts, mixed, powers, running, slices, span_hash
 
 WINDOW, GRAM = 100, 32
 REACH = WINDOW - GRAM          # bytes before an anchor that a window with it can begin
@@ -54,17 +54,19 @@ def anchors(part: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray
     if n < WINDOW:
         none = np.zeros(0, np.int64)
         return none.astype(np.uint64), none.astype(np.uint64), none, none, none
-    start = np.arange(n - GRAM + 1)
-    grams = span_hash(sums, start, start + GRAM)
+    grams = sums[GRAM:] - sums[:-GRAM]
+    grams *= powers(INVERSE, n)[:len(grams)]
+    grams = mixed(grams + np.uint64(GRAM))
     # The low bits tell the place, and so decide between equal hashes.
-    least = _slide((grams & ~_PLACE) | (start.astype(np.uint64) & _PLACE), REACH + 1, np.minimum)
-    text = np.repeat(np.arange(len(part.bounds) - 1), np.diff(part.bounds))[:len(least)]
-    window = np.flatnonzero(part.bounds[text + 1] >= np.arange(len(least)) + WINDOW)         # those inside their text
-    anchor = window + (((least[window] & _PLACE).astype(np.int64) - window) & int(_PLACE))
-    first = np.flatnonzero(np.r_[True, (anchor[1:] != anchor[:-1]) | (text[window[1:]] != text[window[:-1]])][:len(anchor)])
+    least = _slide((grams & ~_PLACE) | (np.arange(len(grams), dtype=np.uint64) & _PLACE), REACH + 1, np.minimum)
+    edges = np.cumsum(np.bincount(part.bounds, minlength=n + 1), dtype=np.int32)
+    window = np.flatnonzero(edges[WINDOW - 1:n] == edges[:len(least)])         # those inside their text
+    least = least[window]
+    first = np.flatnonzero(np.r_[True, least[1:] != least[:-1]][:len(least)])
     begin, end = window[first], np.append(window[first[1:] - 1], window[-1:]) + WINDOW
-    place = anchor[first]
-    return grams[place], mixed(span_hash(sums, begin, end) + (place - begin).astype(np.uint64)), begin, end, text[begin]
+    place = begin + (((least[first] & _PLACE).astype(np.int64) - begin) & int(_PLACE))
+    context = mixed(span_hash(sums, begin, end) + (place - begin).astype(np.uint64))
+    return grams[place], context, begin, end, np.searchsorted(part.bounds, begin, "right") - 1
 
 
 def _only_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
