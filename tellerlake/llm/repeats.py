@@ -99,27 +99,27 @@ def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*made, strict=True)], names)
 
 
-def previous_factors(group: np.ndarray, doc: np.ndarray, begin: np.ndarray, parts: list[bytes]) -> list[tuple[int, int, int]]:
-    """(doc, from, to) of windows that start earlier in another context of the same group."""
+def previous_factors(doc: np.ndarray, begin: np.ndarray, parts: list[bytes]) -> list[tuple[int, int, int]]:
+    """(doc, from, to) of windows of some contexts that start earlier in another one."""
     size = np.fromiter(map(len, parts), np.int64, len(parts))
-    data = np.frombuffer(b"".join(parts) + bytes(2 * WINDOW), np.uint8)
-    first = np.cumsum(size) - size
-    of = np.repeat(np.arange(len(parts)), size)
-    n = len(of)
-    # Order of all suffixes by their first 8, 16, 32, 64 and WINDOW bytes.
-    rank = np.zeros(len(data) - 7, np.uint64)
-    for k in range(8):
-        rank = (rank << np.uint64(8)) | data[k:k + len(rank)]
-    rank = np.unique(rank, return_inverse=True)[1].astype(np.uint64)
-    for step in (8, 16, 32, WINDOW - 64):
-        rank = np.unique((rank[:-step] << np.uint64(32)) | rank[step:], return_inverse=True)[1].astype(np.uint64)
-    whole = np.flatnonzero(first[of] + size[of] - np.arange(n) >= WINDOW)
-    of, place = of[whole], begin[of[whole]] + whole - first[of[whole]]
-    order = np.lexsort((place, doc[of], rank[whole], group[of]))
-    of, place, rank = of[order], place[order], rank[whole][order]
-    new = np.ones(len(of), bool)
-    new[1:] = (rank[1:] != rank[:-1]) | (group[of[1:]] != group[of[:-1]])
-    head = np.maximum.accumulate(np.where(new, np.arange(len(of)), 0))
+    data = np.frombuffer(b"".join(parts), np.uint8)
+    n = np.maximum(0, size - WINDOW + 1)
+    of = np.repeat(np.arange(len(parts)), n)
+    step = np.arange(len(of)) - (np.cumsum(n) - n)[of]
+    at = (np.cumsum(size) - size)[of] + step
+    # A suffix whose first WINDOW bytes occur once has no previous factor; only the others are sorted.
+    _, one, same, times = np.unique(span_hash(running(data), at, at + WINDOW), return_index=True, return_inverse=True, return_counts=True)
+    twice = np.flatnonzero(times > 1)
+    if not len(twice):
+        return []
+    heads = np.lib.stride_tricks.sliding_window_view(data, WINDOW)[at[one[twice]]]
+    rank = np.full(len(times), -1)
+    rank[twice[np.argsort(np.ascontiguousarray(heads).view(f"S{WINDOW}")[:, 0])]] = np.arange(len(twice))
+    again = np.flatnonzero(rank[same] >= 0)
+    of, place, rank = of[again], begin[of[again]] + step[again], rank[same[again]]
+    order = np.lexsort((place, doc[of], rank))
+    of, place, rank = of[order], place[order], rank[order]
+    head = np.maximum.accumulate(np.where(np.r_[True, rank[1:] != rank[:-1]], np.arange(len(of)), 0))
     later = (doc[of] != doc[of[head]]) | (place != place[head])
     of, place = of[later], place[later]
     order = np.lexsort((place, of))
@@ -134,7 +134,7 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     waiting: list[pa.RecordBatch] = []
 
     def found(table: pa.Table) -> pa.RecordBatch:
-        spans = previous_factors(*(table.column(c).to_numpy() for c in ("anchor", "doc_id", "begin")), table.column("bytes").to_pylist())
+        spans = previous_factors(*(table.column(c).to_numpy() for c in ("doc_id", "begin")), table.column("bytes").to_pylist())
         return pa.RecordBatch.from_arrays([pa.array([s[k] for s in spans], pa.int64()) for k in range(3)], ["doc_id", "begin", "end"])
     for batch in batches:
         waiting.append(batch)
