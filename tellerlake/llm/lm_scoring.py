@@ -114,7 +114,8 @@ def cross_entropy_difference(docs: DataFrame, labels: DataFrame) -> DataFrame:
                        F.pmod(F.xxhash64("doc_id"), F.lit(2)).cast("int").alias("half"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = min(MOST_BITS, max(LEAST_BITS, math.ceil(math.log2(size / BYTES_PER_PLACE + 1))))
-    marked = rows.join(good, "doc_id", "left").select("text", "half", F.coalesce("target", F.lit(0)).alias("target"))
+    # Labels grow with the corpus, so they are dealt like the texts at every size; hashing them spares sorting the texts.
+    marked = rows.join(good.hint("shuffle_hash"), "doc_id", "left").select("text", "half", F.coalesce("target", F.lit(0)).alias("target"))
     found = marked.mapInArrow(_count(bits), "place int, c0 bigint, c1 bigint, c2 bigint, c3 bigint").groupBy("place").agg(
         *[F.sum(f"c{k}").cast("float").alias(f"c{k}") for k in range(4)])
     counts = np.zeros((4, 3 << bits), np.float32)
