@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import random
 import zlib
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -60,3 +62,27 @@ def test_good_documents_score_lower(spark):
     unlabelled = [(score[a] < score[b]) for a in range(151, 300, 2) for b in range(150, 300, 2)]
     assert np.mean(unlabelled) > 0.95
     assert cross_entropy_difference(docs.limit(0), labels).collect() == []
+
+
+def test_scores_use_exact_counts(spark):
+    r = random.Random(5)
+    texts = {i: "".join(r.choice("abcdefghijklmnopé") for _ in range(400)) for i in range(200)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string").repartition(3)
+    labels = spark.createDataFrame([(i, 1) for i in range(0, 200, 3)], "doc_id bigint, quality int")
+    half = {x.doc_id: x.half for x in docs.selectExpr("doc_id", "pmod(xxhash64(doc_id), 2) as half").collect()}
+    single, before, whole = Counter(), Counter(), Counter()
+    tokens = {i: [(t.encode()[max(0, k - 4):k], b) for k, b in enumerate(t.encode())] for i, t in texts.items()}
+    for i, own in tokens.items():
+        for context, byte in own:
+            kind = half[i], i % 3 == 0
+            single[kind, byte] += 1
+            single[kind] += 1
+            before[kind, len(context), context] += 1
+            whole[kind, len(context), context, byte] += 1
+    for row in cross_entropy_difference(docs, labels).collect():
+        for target, got in ((True, row.target_loss), (False, row.background_loss)):
+            kind = 1 - half[row.doc_id], target
+            scale = 1 if target else single[kind[0], True] / single[kind]
+            want = [-math.log((whole[kind, len(c), c, b] * scale + 2 * (single[kind, b] * scale + 1) / (single[kind] * scale + 256))
+                              / (before[kind, len(c), c] * scale + 2)) for c, b in tokens[row.doc_id]]
+            assert got == pytest.approx(sum(want) / len(want), rel=1e-5)
