@@ -1,16 +1,17 @@
-"""Sharding by balanced label propagation.
+"""Even shards that keep linked documents together.
 
-Documents that share a link value (by default: equal texts) are neighbours and
+Documents that share a link value (by default: equal texts) are a group and
 should lie in one shard, while all shards hold the same number of documents.
-Documents start spread over the shards.  In each round the members of a group
-move towards the shard that can hold most of it, as far as that shard has room;
-when several groups want the same room, each gets its part.  A group is held as
-one count per shard, never as pairs.  At the end documents without neighbours
-fill every shard up to its exact size.
+Groups are packed by their size alone.  The few that take a good part of a shard
+are placed one by one, largest first; all others fill what is left in hash
+order, and those that would cross the end of a shard go where they fit whole.
+Documents without neighbours then fill every shard up to its exact size.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,50 +23,55 @@ def _pick(values: list, index: Column) -> Column:
     return F.element_at(F.array(*[F.lit(int(v)) for v in values]), index + 1)
 
 
-def propagate(cells: DataFrame, shards: int, capacity: int, rounds: int) -> DataFrame:
-    """Move group members between shards; ``cells`` has (link, shard, n), one row for each shard that a group is in.
+def _ends(sizes: Sequence[int]) -> Column:
+    """The first of consecutive ranges of these sizes that ends after ``before``."""
+    ends, end = [], 0
+    for size in sizes:
+        end += size
+        ends.append(end)
+    return F.size(F.filter(F.array(*[F.lit(e) for e in ends]), lambda e: e <= F.col("before")))
+
+
+def pack(groups: DataFrame, wanted: Sequence[int]) -> DataFrame:
+    """How many members of each group go to which shard: (link, shard, n).
 
-    A group's homes are the shards that can hold most of it, as few as take all
-    its members; members elsewhere ask to move there.  A shard that is asked
-    for more than its room grants every request the same part.
+    ``groups`` is a stored table of (link, members), ``wanted`` the size of each
+    shard, together at least all members.  Groups larger than a shard fill whole
+    shards; of the others fewer than there are shards can be cut, where no shard
+    has room left for all their members.
     """
-    for turn in range(rounds):
-        cells = saved(cells, "cells")
-        load = dict(cells.groupBy("shard").agg(F.sum("n")).collect())   # one row per shard
-        room = [max(0, capacity - load.get(s, 0)) for s in range(shards)]
-        # At most one entry per shard in each list.
-        groups = cells.withColumn("hold", F.col("n") + _pick(room, F.col("shard"))).groupBy("link").agg(
-            F.sum("n").alias("members"), F.collect_list(F.struct("hold", "n", "shard")).alias("at"))
-        groups = groups.withColumn("at", F.reverse(F.sort_array(F.transform("at", lambda x: F.struct(
-            F.least(x["hold"], F.col("members")).alias("hold"), x["n"].alias("n"), x["shard"].alias("shard"))))))
-        homes = F.aggregate("at", F.struct(F.lit(0).cast("bigint").alias("held"), F.lit(0).alias("homes")), lambda done, x: F.when(
-            done["held"] >= F.col("members"), done).otherwise(F.struct(
-                (done["held"] + x["hold"]).alias("held"), (done["homes"] + 1).alias("homes"))))["homes"]
-        wishes = groups.withColumn("homes", homes).select("link", "homes", "at", F.posexplode("at").alias("k", "x")).select(
-            "link", "x.n", "x.shard", F.when(F.col("k") >= F.col("homes"), F.element_at("at", F.col("k") % F.col("homes") + 1)["shard"]).alias("to"))
-        wishes = saved(wishes, "wishes")
-        asked = dict(wishes.where("to is not null").groupBy("to").agg(F.sum("n")).collect())
-        if not any(room[s] for s in asked):
-            break
-        granted = [min(1.0, room[s] / asked[s]) if asked.get(s) else 0.0 for s in range(shards)]
-        part = F.element_at(F.array(*[F.lit(g) for g in granted]), F.col("to") + 1)
-        moved = F.when(F.col("to").isNull(), 0).otherwise(
-            F.least("n", F.floor(F.col("n") * part + unit_hash("link", "shard", F.lit(turn)))))
-        cells = wishes.withColumn("moved", moved.cast("bigint")).select("link", F.explode(F.array(
-            F.struct("shard", (F.col("n") - F.col("moved")).alias("n")),
-            F.struct(F.coalesce("to", "shard").alias("shard"), F.col("moved").alias("n")))).alias("x")).select("link", "x.*").where(
-            "n > 0").groupBy("link", "shard").agg(F.sum("n").alias("n"))
-    return cells
-
-
-def shard_documents(docs: DataFrame, shards: int = 24, rounds: int = 4) -> DataFrame:
+    free, cells = list(wanted), []
+
+    def place(rows: list) -> None:
+        for link, left in sorted(rows, key=lambda r: (-r[1], r[0])):
+            while left:
+                whole = [s for s, room in enumerate(free) if room >= left]
+                shard = min(whole, key=free.__getitem__) if whole else free.index(max(free))
+                n = min(left, free[shard])
+                cells.append((link, shard, n))
+                free[shard] -= n
+                left -= n
+
+    large = F.col("members") * (8 * len(free)) > sum(free)
+    place([tuple(r) for r in groups.where(large).select("link", "members").collect()])      # fewer than 8 for each shard
+    small = saved(groups.where(~large).withColumn("at", unit_hash("link")), "small-groups")
+    starts = [sum(free[:s]) for s in range(len(free))]
+    ranged = running_total(small, [], "at", ["link"], F.col("members"), small.count()).withColumn("shard", _ends(free))
+    fits = F.col("before") + F.col("members") <= _pick(starts, F.col("shard")) + _pick(free, F.col("shard"))
+    ranged = saved(ranged.select("link", "shard", F.col("members").alias("n"), fits.alias("fits")), "packed")
+    for shard, n in ranged.where("fits").groupBy("shard").agg(F.sum("n")).collect():      # one row per shard
+        free[shard] -= n
+    place([tuple(r) for r in ranged.where("not fits").select("link", "n").collect()])     # at most one for each end of a shard
+    return ranged.where("fits").select("link", "shard", "n").unionByName(
+        groups.sparkSession.createDataFrame(cells, "link string, shard int, n bigint"))
+
+
+def shard_documents(docs: DataFrame, shards: int = 24) -> DataFrame:
     """One row per row of ``docs``: doc_id, size, text_crc32, law, shard, slot, grown_shard.
 
     The law is ``rows``: document counts of any two shards differ by at most
     one.  ``size`` is the text's UTF-8 bytes plus 8; a NULL text counts as empty
-    and has no neighbours.  ``slot`` numbers a shard's documents from 0.  Groups
-    that fit a shard stay whole as long as there is room; a larger one fills
-    whole shards.
+    and has no neighbours.  ``slot`` numbers a shard's documents from 0.
     """
     text = F.col("text")
     rows = saved(docs.select(
@@ -74,10 +80,9 @@ def shard_documents(docs: DataFrame, shards: int = 24, rounds: int = 4) -> DataF
         unit_hash("doc_id", "text").alias("at")), "sizes")
     total = rows.count()
     wanted = [total // shards + (s < total % shards) for s in range(shards)]
-    groups = rows.where("link is not null").groupBy("link").agg(F.count(F.lit(1)).alias("members")).where("members > 1").select("link")
-    linked = saved(rows.join(groups, "link"), "linked")
-    start = linked.groupBy("link", F.floor(F.col("at") * shards).cast("int").alias("shard")).agg(F.count(F.lit(1)).alias("n"))
-    cells = propagate(start, shards, total // shards, rounds)
+    groups = saved(rows.where("link is not null").groupBy("link").agg(F.count(F.lit(1)).alias("members")).where("members > 1"), "groups")
+    linked = saved(rows.join(groups.select("link"), "link"), "linked")
+    cells = pack(groups, wanted)
 
     # Each group's members, in hash order, go to its cells in turn.
     cells = cells.groupBy("link").agg(F.sort_array(F.collect_list(F.struct("shard", "n"))).alias("cells"))   # at most one per shard
@@ -88,21 +93,15 @@ def shard_documents(docs: DataFrame, shards: int = 24, rounds: int = 4) -> DataF
     placed = saved(placed.withColumn("shard", shard).drop("before", "cells"), "placed")
     placed = saved(running_total(placed, ["shard"], "at", ["doc_id"], F.lit(1), total), "placed")
 
-    # What is over a shard's size joins the documents without neighbours, which fill up all shards.
-    fits = F.col("before") < _pick(wanted, F.col("shard"))
-    stay = placed.where(fits).select("doc_id", "size", "text_crc32", "shard", F.col("before").alias("slot"))
+    # Documents without neighbours fill up all shards.
+    stay = placed.select("doc_id", "size", "text_crc32", "shard", F.col("before").alias("slot"))
     taken = dict(stay.groupBy("shard").count().collect())
-    columns = ["doc_id", "size", "text_crc32", "at"]
-    pool = saved(rows.join(groups, "link", "left_anti").select(*columns).unionByName(placed.where(~fits).select(*columns)), "pool")
-    ends, end = [], 0
-    for s in range(shards):
-        end += wanted[s] - taken.get(s, 0)
-        ends.append(end)
-    starts = [0, *ends[:-1]]
-    filled = running_total(pool, [], "at", ["doc_id"], F.lit(1), total).withColumn(
-        "shard", F.size(F.filter(F.array(*[F.lit(e) for e in ends]), lambda e: e <= F.col("before"))))
-    filled = filled.select("doc_id", "size", "text_crc32", "shard", (
-        F.col("before") - _pick(starts, F.col("shard")) + _pick([taken.get(s, 0) for s in range(shards)], F.col("shard"))).alias("slot"))
+    taken, columns = [taken.get(s, 0) for s in range(shards)], ["doc_id", "size", "text_crc32"]
+    room = [w - t for w, t in zip(wanted, taken, strict=True)]
+    single = saved(rows.join(groups, "link", "left_anti").select(*columns, "at"), "single")
+    filled = running_total(single, [], "at", ["doc_id"], F.lit(1), total).withColumn("shard", _ends(room))
+    filled = filled.select(*columns, "shard", (
+        F.col("before") - _pick([sum(room[:s]) for s in range(shards)], F.col("shard")) + _pick(taken, F.col("shard"))).alias("slot"))
     return stay.unionByName(filled).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), F.col("shard").cast("int").alias("shard"),
         F.col("slot").cast("bigint").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))

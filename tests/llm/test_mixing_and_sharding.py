@@ -71,6 +71,17 @@ def test_shards_are_even_and_keep_groups(spark):
     assert sum(len(where[f"copy {k}"]) > 1 for k in range(50)) <= 5 and len(where["very common é"]) <= 12
 
 
+def test_groups_stay_whole_without_free_room(spark):
+    texts = {i: f"pair {i // 2}" for i in range(1600)} | {2000 + i: "very common" for i in range(800)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    where, sizes = defaultdict(set), Counter()
+    for r in shard_documents(docs).collect():
+        where[texts[r.doc_id]].add(r.shard)
+        sizes[r.shard] += 1
+    assert set(sizes.values()) == {100} and len(where.pop("very common")) == 8
+    assert all(len(shards) == 1 for shards in where.values())
+
+
 def test_shards_of_few_rows(spark):
     docs = spark.createDataFrame([(1, "a"), (1, "a"), (None, None)], "doc_id bigint, text string")
     assert sorted((r.shard, r.slot) for r in shard_documents(docs).collect()) == [(0, 0), (1, 0), (2, 0)]
