@@ -1,7 +1,8 @@
 """Finding benchmark items in documents, also re-parameterised ones.
 
 Texts are reduced to templates: numbers, names and units become typed
-placeholders, other words are lower-cased.  Windows of a few template tokens
+placeholders, other words are lower-cased.  A capitalised word that opens a
+sentence may be a name or not, so its windows are read both ways.  Windows of a few template tokens
 are hashed and joined with those of the benchmark.  Matches count where they
 line up (same distance between the places in document and item) and where the
 placeholders are filled consistently: one value of the item always stands for
@@ -42,24 +43,29 @@ def _unit_hashes() -> np.ndarray:
     return span_hash(running(data, FOLDED), starts, ends)
 
 
-def templates(part: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Template tokens, the value behind each placeholder (0 for words), and the first token of each text."""
+def templates(part: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Template tokens, the value behind each possible placeholder (0 for others), words that may be names, and the first token of each text."""
     starts, ends, first = words(part, _GAP)
     value = span_hash(running(part.data, FOLDED), starts, ends)
     initial = part.data[starts]
+    number = (initial >= ord("0")) & (initial <= ord("9"))
     stops = np.concatenate([[0], np.cumsum(_STOP[part.data])])
     opens = np.ones(len(starts), bool)
     opens[1:] = stops[starts[1:]] > stops[ends[:-1]]
     opens[first[:-1][np.diff(first) > 0]] = True
-    number = (initial >= ord("0")) & (initial <= ord("9"))
-    name = (initial >= ord("A")) & (initial <= ord("Z")) & ~opens
+    capital = (initial >= ord("A")) & (initial <= ord("Z"))
+    # A word that opens a sentence is a name if the same text has it capitalised inside a sentence; else it may be one.
+    own = mixed(value + np.repeat(np.arange(len(first) - 1), np.diff(first)).astype(np.uint64))
+    name = capital & ~opens
+    name[capital & opens] = np.isin(own[capital & opens], own[name])
+    maybe = capital & ~name
     unit = np.isin(value, _unit_hashes()) & np.r_[False, number[:-1]][:len(number)]
     token = np.select([number, unit, name], [NUMBER, UNIT, NAME], value)
     # several numbers or names in a row (1,200 or a full name) are one placeholder
     again = np.zeros(len(token), bool)
     again[1:] = (token[1:] == token[:-1]) & (token[1:] <= NAME) & ~opens[1:]
     keep = ~again
-    return token[keep], np.where(token <= UNIT, value, np.uint64(0))[keep], np.concatenate([[0], np.cumsum(keep)])[first]
+    return token[keep], np.where((token <= NAME) | maybe, value, np.uint64(0))[keep], maybe[keep], np.concatenate([[0], np.cumsum(keep)])[first]
 
 
 def _windows(size: int, wanted: np.ndarray | None):
@@ -68,24 +74,35 @@ def _windows(size: int, wanted: np.ndarray | None):
         for batch in batches:
             ids = batch.column(0).cast(pa.int64())
             for part in slices(batch.column(1)):
-                token, value, first = templates(part)
+                token, value, maybe, first = templates(part)
+                as_name = np.where(maybe, NAME, token)
+                every = np.repeat(np.arange(len(first) - 1), np.diff(first))
                 n = max(0, len(token) - size + 1)
-                hashed, plain = np.zeros(n, np.uint64), np.zeros(n, np.int64)
+                hashed, plain, either = np.zeros(n, np.uint64), np.zeros(n, np.int64), np.zeros(n, bool)
                 for k in range(size):
                     hashed = mixed(hashed * np.uint64(5) + token[k:k + n])
-                    plain += token[k:k + n] > UNIT
-                text = np.repeat(np.arange(len(first) - 1), np.diff(first))[:n]
-                good = (np.arange(n) + size <= first[text + 1]) & (plain >= min(LEAST_WORDS, size))
+                    plain += token[k:k + n] > NAME
+                    either |= maybe[k:k + n]
+                text = every[:n]
+                good = np.arange(n) + size <= first[text + 1]
+                good &= plain >= min(LEAST_WORDS, size)
                 total = np.bincount(text[good], minlength=len(first) - 1)
-                if wanted is not None:
-                    good &= wanted[hashed >> np.uint64(64 - _BITS)]
-                at = np.flatnonzero(good)
-                slots = value[at[:, None] + np.arange(size)].view(np.int64)
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(hashed[at].view(np.int64)), ids.take(pa.array(text[at] + part.first)), pa.array(at - first[text[at]], pa.int64()),
-                    pa.array(total[text[at]], pa.int64()),
-                    pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1) * size, pa.int32()), pa.array(slots.reshape(-1)))],
-                    ["window", "id", "place", "windows", "slots"])
+                for names in (False, True):          # words that may be names as words, then as names
+                    at = np.flatnonzero(good & either if names else good)
+                    found = hashed[at]
+                    if names:
+                        found = np.zeros(len(at), np.uint64)
+                        for k in range(size):
+                            found = mixed(found * np.uint64(5) + as_name[at + k])
+                    if wanted is not None:
+                        held = wanted[found >> np.uint64(64 - _BITS)]
+                        at, found = at[held], found[held]
+                    slots = (value if names else np.where(maybe, np.uint64(0), value))[at[:, None] + np.arange(size)].view(np.int64)
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array(found.view(np.int64)), ids.take(pa.array(text[at] + part.first)), pa.array(at - first[text[at]], pa.int64()),
+                        pa.array(total[text[at]], pa.int64()),
+                        pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1) * size, pa.int32()), pa.array(slots.reshape(-1)))],
+                        ["window", "id", "place", "windows", "slots"])
     return run
 
 

@@ -28,6 +28,20 @@ def test_leaks_are_found_with_other_numbers_and_names(spark):
     assert find_leaks(docs.limit(0), benchmark).collect() == find_leaks(docs, benchmark.limit(0)).collect() == []
 
 
+def leaks(spark, items: list[str], texts: list[str]) -> dict:
+    found = find_leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"),
+                       spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string"))
+    return {(r.doc_id, r.item_id): r.changed for r in found.collect()}
+
+
+def test_names_that_open_sentences_may_change(spark):
+    items = ["Tom has 5 apples. Tom gives 2 apples to Mary. Mary eats 1 apple. How many apples does Tom have now?",
+             "Sara keeps 9 hens in the yard. Foxes take 3 hens at night. Count the hens that are left in the morning."]
+    other = [items[0].replace("Tom", "Ali").replace("Mary", "Eve").replace("5", "8").replace("2", "4"),
+             items[1].replace("Sara", "Omar").replace("Foxes", "Wolves").replace("9", "7"), items[1].lower()]
+    assert leaks(spark, items, other) == {(0, 0): True, (1, 1): True, (2, 1): False}
+
+
 def test_permutation_is_one_to_one():
     for n in (1, 2, 3, 5, 64, 1000, 4097):
         assert sorted(permuted(np.arange(n), n, 3)) == list(range(n))
