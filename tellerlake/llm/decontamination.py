@@ -4,7 +4,8 @@ Texts are reduced to templates: numbers, names and units become typed
 placeholders, other words are lower-cased.  A capitalised word that opens a
 sentence may be a name or not, so its windows are read both ways.  Windows of a few template tokens
 are hashed and joined with those of the benchmark.  Matches count where they
-line up (same distance between the places in document and item) and where the
+line up (about the same distance between the places in document and item, so
+that a token more or less does no harm) and where the
 placeholders are filled consistently: one value of the item always stands for
 one value of the document.
 """
@@ -52,6 +53,7 @@ def templates(part: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
     stops = np.concatenate([[0], np.cumsum(_STOP[part.data])])
     opens = np.ones(len(starts), bool)
     opens[1:] = stops[starts[1:]] > stops[ends[:-1]]
+    opens[1:] &= ~(number[1:] & number[:-1] & (starts[1:] == ends[:-1] + 1))      # 3.5 and 10:30 are one number
     opens[first[:-1][np.diff(first) > 0]] = True
     capital = (initial >= ord("A")) & (initial <= ord("Z"))
     # A word that opens a sentence is a name if the same text has it capitalised inside a sentence; else it may be one.
@@ -65,7 +67,9 @@ def templates(part: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
     again = np.zeros(len(token), bool)
     again[1:] = (token[1:] == token[:-1]) & (token[1:] <= NAME) & ~opens[1:]
     keep = ~again
-    return token[keep], np.where((token <= NAME) | maybe, value, np.uint64(0))[keep], maybe[keep], np.concatenate([[0], np.cumsum(keep)])[first]
+    value = np.add.reduceat(value, np.flatnonzero(keep)) if len(value) else value
+    token, maybe = token[keep], maybe[keep]
+    return token, np.where((token <= NAME) | maybe, value, np.uint64(0)), maybe, np.concatenate([[0], np.cumsum(keep)])[first]
 
 
 def _windows(size: int, wanted: np.ndarray | None):
@@ -123,7 +127,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, cove
     both = seen.select("window", F.col("id").alias("doc_id"), "place", "slots").join(items.select(
         "window", F.col("id").alias("item_id"), F.col("place").alias("item_place"), "windows", F.col("slots").alias("item_slots")), "window")
     pairs = F.filter(F.arrays_zip("item_slots", "slots"), lambda x: x["item_slots"] != 0)
-    lined = both.groupBy("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift")).agg(
+    # Matches count together at one exact shift, and where shifts differ by at most a quarter of the item: those share one of two overlapping bands.
+    shift, band = F.col("place") - F.col("item_place"), F.greatest(F.lit(4), F.ceil(F.col("windows") / 2))
+    lined = both.withColumn("shift", F.explode(F.array(
+        F.struct(F.lit(0).alias("kind"), shift.alias("at")), F.struct(F.lit(1).alias("kind"), F.floor(shift / band).alias("at")),
+        F.struct(F.lit(2).alias("kind"), F.floor(shift / band + 0.5).alias("at"))))).groupBy("doc_id", "item_id", "shift").agg(
         F.count_distinct("item_place").alias("found_windows"), F.max("windows").alias("item_windows"),
         F.array_distinct(F.flatten(F.collect_set(pairs))).alias("filled"))          # bounded by the item's length
     consistent = F.size(F.array_distinct(F.transform("filled", lambda x: x["item_slots"]))) == F.size("filled")

@@ -42,6 +42,14 @@ def test_names_that_open_sentences_may_change(spark):
     assert leaks(spark, items, other) == {(0, 0): True, (1, 1): True, (2, 1): False}
 
 
+def test_a_token_more_or_less_hides_no_leak(spark):
+    item = ("the baker puts 3 loaves on the long shelf near the door and then waits until 10 before she sells "
+            "the first warm one to a child that has come down from its small house on a hill with nothing but an old coin in its hand")
+    texts = [item.replace("near the door", "very near the door"), item.replace("long shelf", "long oak shelf").replace("she sells", "she gladly sells"),
+             item.replace("3", "3.5").replace("10", "10:30")]
+    assert leaks(spark, [item], texts) == {(0, 0): False, (1, 0): False, (2, 0): True}
+
+
 def test_permutation_is_one_to_one():
     for n in (1, 2, 3, 5, 64, 1000, 4097):
         assert sorted(permuted(np.arange(n), n, 3)) == list(range(n))
