@@ -7,12 +7,13 @@ are hashed and joined with those of the benchmark.  Matches count where they
 line up (about the same distance between the places in document and item, so
 that a token more or less does no harm) and where the
 placeholders are filled consistently: one value of the item always stands for
-one value of the document.
+one value of the document.  Items shorter than a window have one of their own
+length, and count only with their own values.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -72,8 +73,12 @@ def templates(part: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
     return token, np.where((token <= NAME) | maybe, value, np.uint64(0)), maybe, np.concatenate([[0], np.cumsum(keep)])[first]
 
 
-def _windows(size: int, wanted: np.ndarray | None):
-    """Windows of each text: hash, place, and placeholder values; only those that ``wanted`` may hold."""
+def _windows(size: int, wanted: np.ndarray | None, lengths: Sequence[int]):
+    """Windows of each text: hash, place, and placeholder values; only those that ``wanted`` may hold.
+
+    Of the ``lengths``, those below ``size`` are for shorter items: without
+    ``wanted`` they apply to whole texts only, and so do the shortest always.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).cast(pa.int64())
@@ -81,32 +86,36 @@ def _windows(size: int, wanted: np.ndarray | None):
                 token, value, maybe, first = templates(part)
                 as_name = np.where(maybe, NAME, token)
                 every = np.repeat(np.arange(len(first) - 1), np.diff(first))
-                n = max(0, len(token) - size + 1)
-                hashed, plain, either = np.zeros(n, np.uint64), np.zeros(n, np.int64), np.zeros(n, bool)
-                for k in range(size):
-                    hashed = mixed(hashed * np.uint64(5) + token[k:k + n])
-                    plain += token[k:k + n] > NAME
-                    either |= maybe[k:k + n]
-                text = every[:n]
-                good = np.arange(n) + size <= first[text + 1]
-                good &= plain >= min(LEAST_WORDS, size)
-                total = np.bincount(text[good], minlength=len(first) - 1)
-                for names in (False, True):          # words that may be names as words, then as names
-                    at = np.flatnonzero(good & either if names else good)
-                    found = hashed[at]
-                    if names:
-                        found = np.zeros(len(at), np.uint64)
-                        for k in range(size):
-                            found = mixed(found * np.uint64(5) + as_name[at + k])
-                    if wanted is not None:
-                        held = wanted[found >> np.uint64(64 - _BITS)]
-                        at, found = at[held], found[held]
-                    slots = (value if names else np.where(maybe, np.uint64(0), value))[at[:, None] + np.arange(size)].view(np.int64)
-                    yield pa.RecordBatch.from_arrays([
-                        pa.array(found.view(np.int64)), ids.take(pa.array(text[at] + part.first)), pa.array(at - first[text[at]], pa.int64()),
-                        pa.array(total[text[at]], pa.int64()),
-                        pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1) * size, pa.int32()), pa.array(slots.reshape(-1)))],
-                        ["window", "id", "place", "windows", "slots"])
+                for length in lengths:
+                    n = max(0, len(token) - length + 1)
+                    hashed, plain, either = np.full(n, size - length, np.uint64), np.zeros(n, np.int64), np.zeros(n, bool)
+                    for k in range(length):
+                        hashed = mixed(hashed * np.uint64(5) + token[k:k + n])
+                        plain += token[k:k + n] > NAME
+                        either |= maybe[k:k + n]
+                    text = every[:n]
+                    good = np.arange(n) + length <= first[text + 1]
+                    if length == size:
+                        good &= plain >= min(LEAST_WORDS, size)
+                    elif wanted is None or length < LEAST_WORDS:
+                        good &= np.diff(first)[text] == length
+                    total = np.bincount(text[good], minlength=len(first) - 1)
+                    for names in (False, True):          # words that may be names as words, then as names
+                        at = np.flatnonzero(good & either if names else good)
+                        found = hashed[at]
+                        if names:
+                            found = np.full(len(at), size - length, np.uint64)
+                            for k in range(length):
+                                found = mixed(found * np.uint64(5) + as_name[at + k])
+                        if wanted is not None:
+                            held = wanted[found >> np.uint64(64 - _BITS)]
+                            at, found = at[held], found[held]
+                        slots = (value if names else np.where(maybe, np.uint64(0), value))[at[:, None] + np.arange(length)].view(np.int64)
+                        yield pa.RecordBatch.from_arrays([
+                            pa.array(found.view(np.int64)), ids.take(pa.array(text[at] + part.first)), pa.array(at - first[text[at]], pa.int64()),
+                            pa.array(total[text[at]], pa.int64()),
+                            pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1) * length, pa.int32()), pa.array(slots.reshape(-1)))],
+                            ["window", "id", "place", "windows", "slots"])
     return run
 
 
@@ -114,16 +123,20 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, cove
     """Pairs of a document and a benchmark item it holds: doc_id, item_id, found_windows, item_windows, changed.
 
     ``changed`` tells that placeholders are filled differently than in the
-    item.  Documents without a leak have no row.  Items and documents with
-    fewer than ``window`` template tokens, and NULL texts or ids, match nothing.
+    item.  Documents without a leak have no row.  Items with fewer than
+    ``window`` template tokens are common with other values, so they match
+    unchanged only, and those with fewer than LEAST_WORDS only a whole document.
+    NULL texts or ids match nothing.
     """
     schema = "window bigint, id bigint, place bigint, windows bigint, slots array<bigint>"
     text = lambda df, key: df.where(F.col(key).isNotNull()).select(F.col(key), F.col("text").cast("string").alias("text"))
-    items = text(benchmark, "item_id").mapInArrow(_windows(window, None), schema).dropDuplicates(["window", "id", "place"])
+    items = text(benchmark, "item_id").mapInArrow(_windows(window, None, range(1, window + 1)), schema).dropDuplicates(["window", "id", "place"])
     # A filter of fixed size: at most 2**_BITS prefixes, however large the benchmark.
     wanted = np.zeros(1 << _BITS, bool)
-    wanted[items.select(F.shiftrightunsigned("window", 64 - _BITS).alias("p")).distinct().toArrow().column("p").to_numpy()] = True
-    seen = text(docs, "doc_id").mapInArrow(_windows(window, wanted), schema)
+    prefixes = items.select(F.shiftrightunsigned("window", 64 - _BITS).alias("p"), F.size("slots").alias("length")).distinct().toArrow()
+    wanted[prefixes.column("p").to_numpy()] = True
+    lengths = np.unique(prefixes.column("length").to_numpy()).tolist()
+    seen = text(docs, "doc_id").mapInArrow(_windows(window, wanted, lengths), schema)
     both = seen.select("window", F.col("id").alias("doc_id"), "place", "slots").join(items.select(
         "window", F.col("id").alias("item_id"), F.col("place").alias("item_place"), "windows", F.col("slots").alias("item_slots")), "window")
     pairs = F.filter(F.arrays_zip("item_slots", "slots"), lambda x: x["item_slots"] != 0)
@@ -132,10 +145,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, cove
     lined = both.withColumn("shift", F.explode(F.array(
         F.struct(F.lit(0).alias("kind"), shift.alias("at")), F.struct(F.lit(1).alias("kind"), F.floor(shift / band).alias("at")),
         F.struct(F.lit(2).alias("kind"), F.floor(shift / band + 0.5).alias("at"))))).groupBy("doc_id", "item_id", "shift").agg(
-        F.count_distinct("item_place").alias("found_windows"), F.max("windows").alias("item_windows"),
+        F.count_distinct("item_place").alias("found_windows"), F.max(F.size("item_slots")).alias("length"), F.max("windows").alias("item_windows"),
         F.array_distinct(F.flatten(F.collect_set(pairs))).alias("filled"))          # bounded by the item's length
     consistent = F.size(F.array_distinct(F.transform("filled", lambda x: x["item_slots"]))) == F.size("filled")
     leaks = lined.where(consistent & (F.col("found_windows") >= F.col("item_windows") * covered)).withColumn(
-        "changed", F.exists("filled", lambda x: x["item_slots"] != x["slots"]))
+        "changed", F.exists("filled", lambda x: x["item_slots"] != x["slots"])).where(
+        (F.col("length") == window) | ~F.col("changed"))
     return leaks.groupBy("doc_id", "item_id").agg(F.max("found_windows").alias("found_windows"), F.max("item_windows").alias("item_windows"),
                                                   F.min("changed").alias("changed"))

@@ -50,6 +50,11 @@ def test_a_token_more_or_less_hides_no_leak(spark):
     assert leaks(spark, [item], texts) == {(0, 0): False, (1, 0): False, (2, 0): True}
 
 
+def test_short_items_are_found_with_their_own_values(spark):
+    texts = ["They asked: What is the capital of France? Nobody knew.", "They asked: What is the capital of Norway? Nobody knew.", "Name it!", "Name it! Or not."]
+    assert leaks(spark, ["What is the capital of France?", "Name it", ""], texts) == {(0, 0): False, (2, 1): False}
+
+
 def test_permutation_is_one_to_one():
     for n in (1, 2, 3, 5, 64, 1000, 4097):
         assert sorted(permuted(np.arange(n), n, 3)) == list(range(n))
