@@ -20,10 +20,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tellerlake.llm.ranks import unit_hash
 from tellerlake.llm.text import running, slices, span_hash, words
 
-#: Labelled documents that the piece probabilities are fitted on, about.
-SAMPLE = 4000
+#: Labelled documents that the piece probabilities are fitted on, about, and how many of them each language has at least, if there are so many.
+SAMPLE, LEAST_SAMPLE = 4000, 200
 #: A word is scored in stretches of so many characters; pieces are at most LONGEST long.
 STRETCH, LONGEST = 24, 8
 #: Probability of a character that no piece covers, in every language.
@@ -202,7 +203,8 @@ def identify_language(docs: DataFrame, vocabulary_path: str | None = None, sampl
 
     ``lang_pred`` is one of the values of ``lang`` in the training rows, those
     whose crc32 of doc_id (as text) does not divide by 5; about ``sample`` of
-    them, chosen by hash, are used.  ``score`` is its posterior probability
+    them, chosen by hash, are used, and of each language at least about
+    LEAST_SAMPLE or all it has, so none is left out for being rare.  ``score`` is its posterior probability
     with equal priors.  A text that is NULL or has no letter is ``und`` with
     score 0, and so is every text if no row is labelled.  ``held_out`` marks
     rows never learned from because of their remainder or a missing doc_id.
@@ -211,14 +213,19 @@ def identify_language(docs: DataFrame, vocabulary_path: str | None = None, sampl
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"), "lang", (~learn).alias("held_out"),
                        F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("letters"))
     labelled = rows.where("not held_out and lang is not null and letters")
-    part = sample / max(sample, labelled.count())
-    chosen = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < part * 1_000_000)
+    sizes = dict(labelled.groupBy("lang").count().collect())      # one row per language
+    none = rows.select("doc_id", "held_out", F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"))
+    if not sizes:
+        return none
+    part = sample / max(sample, sum(sizes.values()))
+    parts = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, max(part, LEAST_SAMPLE / n))])
+    chosen = labelled.where(unit_hash("doc_id") < parts[F.col("lang")])
     counts: dict[str, dict[str, int]] = {}
     # Bounded by the words of the sample.
     for lang, word, n in chosen.select("text", "lang").mapInArrow(_count, "lang string, word string").groupBy("lang", "word").count().toLocalIterator():
         counts.setdefault(lang, {})[word] = n
     if not counts:
-        return rows.select("doc_id", "held_out", F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"))
+        return none
     model = fit(counts, read_vocabulary(vocabulary_path))
     return rows.select("doc_id", "text", "held_out", "letters").mapInArrow(
         _score(model), "doc_id bigint, held_out boolean, lang_pred string, score double")

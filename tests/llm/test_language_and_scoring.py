@@ -51,6 +51,15 @@ def test_language_of_held_out_rows(spark):
     assert identify_language(docs.limit(0)).collect() == []
 
 
+def test_rare_languages_are_learned(spark):
+    r = random.Random(8)
+    kinds = {"en": "the ing and ther sh ow", "de": "der und sch ein ung ü", "fr": "le eau que é oui ux"}
+    rows = [(i, invented(kinds[lang], r, 20), lang) for i, lang in enumerate((["en", "de"] * 400) + ["fr"] * 12)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    got = {x.doc_id: x.lang_pred for x in identify_language(docs, sample=20).collect()}
+    assert all(got[i] == "fr" for i in range(800, 812))
+
+
 def test_good_documents_score_lower(spark):
     r = random.Random(3)
     rows = [(i, invented("ka lo mi ra" if i % 2 else "ka lo zu pe", r, 60)) for i in range(300)] + [(900, None), (901, ""), (901, "")]
