@@ -9,6 +9,8 @@ Everything is built from DataFrame functions.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,16 +44,17 @@ def source_targets(sources: DataFrame, most_epochs: int = 3, weights: tuple[int,
     return sources.select("source", "source_size", F.least("most", open_share * F.col("weight")).alias("target"))
 
 
-def mix_sources(docs: DataFrame, labels: DataFrame | None = None, seed: int = 1) -> DataFrame:
+def mix_sources(docs: DataFrame, labels: DataFrame | None = None, seed: int = 1, keep: Sequence[str] = ()) -> DataFrame:
     """One row per row of ``docs``: doc_id, size, source_size, target, taken.
 
     ``size`` is the number of words (0 for NULL), ``taken`` how many words the
     mix takes of the document, repeats counted, at most three times its size.
     Each source's budget is met to the word: of the last document taken, only
     the first words count.  ``labels`` (doc_id, quality) raises or lowers a
-    document's chance; the best label counts if there are several.
+    document's chance; the best label counts if there are several.  The result
+    has the columns ``keep`` of ``docs`` too.
     """
-    rows = docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint").alias("size"),
+    rows = docs.select(*keep, "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint").alias("size"),
                        unit_hash(F.lit(seed), "doc_id", "text").alias("u"))
     if labels is None:
         rows = rows.withColumn("weight", F.lit(1.0))
@@ -69,4 +72,4 @@ def mix_sources(docs: DataFrame, labels: DataFrame | None = None, seed: int = 1)
     left = F.col("target") - epochs * F.col("source_size")
     again = F.greatest(F.lit(0), F.least("size", F.round(left).cast("bigint") - F.col("before")))
     return ordered.join(targets, "source_id").select(
-        "doc_id", "size", "source_size", F.col("target").cast("double").alias("target"), (F.col("size") * epochs + again).cast("bigint").alias("taken"))
+        *keep, "doc_id", "size", "source_size", F.col("target").cast("double").alias("target"), (F.col("size") * epochs + again).cast("bigint").alias("taken"))

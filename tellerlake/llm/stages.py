@@ -2,6 +2,8 @@
 
 A stage takes (spark, docs, sf_dir) and works on all rows of ``docs``; companion
 tables come from ``sf_dir``.  All but the last return the columns of ``docs``.
+Decisions are made for rows, not ids: rows without a doc_id, and different texts
+that share one, are documents of their own.
 """
 
 from __future__ import annotations
@@ -10,24 +12,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellerlake.llm import decontamination, language, minhash, mixing, sharding
+from tellerlake.llm.storage import saved
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number of its own for each row, stored so that it stays the same."""
+    return saved(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+
+
+def _by_row(rows: DataFrame) -> DataFrame:
+    """The same documents with the row's number as doc_id."""
+    return rows.withColumn("doc_id", F.col("_row")).drop("_row")
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a letter, whose language nothing can tell; all others stay."""
-    known = language.identify_language(docs).where("lang_pred != 'und'").select("doc_id").distinct()
-    return docs.join(known, "doc_id", "left_semi").select(*docs.columns)
+    rows = _numbered(docs)
+    known = language.identify_language(_by_row(rows)).where("lang_pred != 'und'").select(F.col("doc_id").alias("_row"))
+    return rows.join(known, "_row", "left_semi").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies; documents without words all stay."""
-    kept = minhash.near_duplicates(docs).where("kept and doc_id is not null").select("doc_id").distinct()
-    return docs.dropDuplicates(["doc_id"]).join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """Keep the document with the smallest doc_id of each group of near copies; documents without words all stay."""
+    rows = _numbered(docs)
+    groups = minhash.near_duplicates(_by_row(rows)).select(F.col("doc_id").alias("_row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"]
+    kept = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(first.alias("_row"))
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold an item of ``benchmark``."""
-    leaks = decontamination.find_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    rows = _numbered(docs)
+    leaks = decontamination.find_leaks(_by_row(rows), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return rows.join(leaks.select(F.col("doc_id").alias("_row")), "_row", "left_anti").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,9 +53,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     The last document of a source's budget is taken whole.
     """
-    taken = mixing.mix_sources(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    times = taken.where("taken > 0").groupBy("doc_id").agg(F.max(F.ceil(F.col("taken") / F.col("size"))).cast("int").alias("_times"))
-    repeated = docs.join(times, "doc_id").withColumn("_turn", F.explode(F.sequence(F.lit(1), F.col("_times"))))
+    rows = _numbered(docs)
+    taken = mixing.mix_sources(rows, spark.read.parquet(f"{sf_dir}/labels.parquet"), keep=["_row"])
+    times = taken.where("taken > 0").select("_row", F.ceil(F.col("taken") / F.col("size")).cast("int").alias("_times"))
+    repeated = rows.join(times, "_row").withColumn("_turn", F.explode(F.sequence(F.lit(1), F.col("_times"))))
     return repeated.select(*docs.columns)
 
 
