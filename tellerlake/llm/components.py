@@ -2,9 +2,10 @@
 
 Every task joins the links it happens to hold and names each of its nodes after
 the smallest node it can reach.  Names of the same node from different tasks
-meet in one shuffle: where they differ, they are links for the next round.
-When every node has one name left, the names are the components.  A node has at
-most one name from each task, so no group grows with the data.
+meet in one shuffle; where they differ, they belong together.  These links
+between names form a graph of their own, whose components rename the names.  It
+is joined in one task if it is small enough for any task, and by rounds of
+large and small stars otherwise; both end for every graph.
 """
 
 from __future__ import annotations
@@ -17,6 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tellerlake.llm.storage import saved
+from tellerlake.operators.graph import connected_components
+from tellerlake.operators.joins import salted_join
+
+#: Links between names that one task may join; more are joined by rounds over all tasks.
+ONE_TASK = 1 << 20
 
 
 def smallest_reachable(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -43,11 +49,16 @@ def _join_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.RecordBatch.from_arrays([pa.array(nodes[k:k + 100_000]), pa.array(names[k:k + 100_000])], ["node", "name"])
 
 
-def components(links: DataFrame) -> DataFrame:
+def components(links: DataFrame, one_task: int = ONE_TASK) -> DataFrame:
     """(node, component) for every node of the links (a, b), both bigint; component is the smallest node reachable."""
-    while True:
-        names = links.select("a", "b").mapInArrow(_join_locally, "node bigint, name bigint")
-        met = saved(names.groupBy("node").agg(F.collect_set("name").alias("names")), "names")
-        if met.where(F.size("names") > 1).isEmpty():
-            return met.select("node", F.col("names")[0].alias("component"))
-        links = met.select(F.explode(F.array_append("names", F.col("node"))).alias("a"), F.array_min("names").alias("b"))
+    names = links.select("a", "b").mapInArrow(_join_locally, "node bigint, name bigint")
+    met = saved(names.groupBy("node").agg(F.collect_set("name").alias("names")), "names").withColumn("name", F.array_min("names"))
+    between = saved(met.where(F.size("names") > 1).select(F.explode("names").alias("a"), F.col("name").alias("b")).where(
+        "a != b").distinct(), "between")
+    n = between.count()
+    if not n:
+        return met.select("node", F.col("name").alias("component"))
+    joined = (between.coalesce(1).mapInArrow(_join_locally, "node bigint, name bigint").toDF("name", "component") if n <= one_task
+              else connected_components(between.toDF("src", "dst")).withColumnRenamed("node", "name"))
+    return salted_join(met.select("node", "name"), joined, "name", "node", "left").select(
+        "node", F.coalesce("component", "name").alias("component"))
