@@ -165,12 +165,13 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _score(model: Model):
-    schema = pa.schema([("doc_id", pa.int64()), ("held_out", pa.bool_()), ("lang_pred", pa.string()), ("score", pa.float64())])
+    names = ["doc_id", "held_out", "lang_pred", "score"]
     width = len(model.languages)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, scores = np.zeros(0, np.uint64), np.zeros((0, width))     # words scored by this task so far
         for batch in batches:
+            keep = ["whole"] if "whole" in batch.schema.names else []
             for part in slices(_words_of(batch.column("text"))):
                 starts, ends, first = words(part, NOT_LETTER)
                 each, one, at = np.unique(span_hash(running(part.data), starts, ends), return_index=True, return_inverse=True)
@@ -194,12 +195,13 @@ def _score(model: Model):
                 yield pa.RecordBatch.from_arrays([
                     own("doc_id").cast(pa.int64()), own("held_out"),
                     pa.array(np.where(letters, np.array(model.languages, object)[total.argmax(1)], "und"), pa.string()),
-                    pa.array(np.where(letters, chance.max(1), 0.0))], schema=schema)
+                    pa.array(np.where(letters, chance.max(1), 0.0)), *map(own, keep)], [*names, *keep])
     return run
 
 
-def identify_language(docs: DataFrame, vocabulary_path: str | None = None, sample: int = SAMPLE) -> DataFrame:
-    """One row per row of ``docs``: doc_id, held_out, lang_pred, score.
+def identify_language(docs: DataFrame, vocabulary_path: str | None = None, sample: int = SAMPLE,
+                      whole: bool = False) -> DataFrame:
+    """One row per row of ``docs``: doc_id, held_out, lang_pred, score, and the row itself as ``whole`` if asked for.
 
     ``lang_pred`` is one of the values of ``lang`` in the training rows, those
     whose crc32 of doc_id (as text) does not divide by 5; about ``sample`` of
@@ -211,10 +213,11 @@ def identify_language(docs: DataFrame, vocabulary_path: str | None = None, sampl
     """
     learn = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 != 0, F.lit(False))
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"), "lang", (~learn).alias("held_out"),
-                       F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("letters"))
+                       F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("letters"),
+                       *([F.struct(*docs.columns).alias("whole")] if whole else []))
     labelled = rows.where("not held_out and lang is not null and letters")
     sizes = dict(labelled.groupBy("lang").count().collect())      # one row per language
-    none = rows.select("doc_id", "held_out", F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"))
+    none = rows.select("doc_id", "held_out", F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"), *(["whole"] if whole else []))
     if not sizes:
         return none
     part = sample / max(sample, sum(sizes.values()))
@@ -227,5 +230,6 @@ def identify_language(docs: DataFrame, vocabulary_path: str | None = None, sampl
     if not counts:
         return none
     model = fit(counts, read_vocabulary(vocabulary_path))
-    return rows.select("doc_id", "text", "held_out", "letters").mapInArrow(
-        _score(model), "doc_id bigint, held_out boolean, lang_pred string, score double")
+    rows = rows.drop("lang")
+    result = none.schema
+    return rows.mapInArrow(_score(model), result)

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tellerlake.llm.clusters import clusters
-from tellerlake.llm.storage import saved
+from tellerlake.llm.storage import saved, tidy
 from tellerlake.llm.text import mixed, shingles, slices
 
 BANDS, ROWS = 32, 5
@@ -170,6 +170,7 @@ def _compare_block(percent: int, miss: float):
     return run
 
 
+@tidy
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80, miss: float = MISS) -> DataFrame:
     """One row per row of ``docs``: doc_id, n_shingles, component_id, kept.
 

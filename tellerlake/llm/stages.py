@@ -8,6 +8,9 @@ that share one, are documents of their own.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +19,16 @@ from tellerlake.llm.storage import saved
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a number of its own for each row, stored so that it stays the same."""
-    return saved(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    """``docs`` with a number of its own for each row, the same whenever it is read.
+
+    A stored table is always read in the same pieces, so its rows can be counted
+    as they are read; anything else is stored first.
+    """
+    try:
+        docs.select("_metadata.file_path")
+    except AnalysisException:
+        docs = saved(docs, "documents")
+    return docs.withColumn("_row", F.monotonically_increasing_id())
 
 
 def _by_row(rows: DataFrame) -> DataFrame:
@@ -25,11 +36,18 @@ def _by_row(rows: DataFrame) -> DataFrame:
     return rows.withColumn("doc_id", F.col("_row")).drop("_row")
 
 
-def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter, whose language nothing can tell; all others stay."""
-    rows = _numbered(docs)
-    known = language.identify_language(_by_row(rows)).where("lang_pred != 'und'").select(F.col("doc_id").alias("_row"))
-    return rows.join(known, "_row", "left_semi").select(*docs.columns)
+def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str, languages: Sequence[str] | None = None) -> DataFrame:
+    """Drop documents without a letter, and those whose language is doubtful or not one of ``languages``.
+
+    A language is doubtful if all others together are more likely.  Without any
+    labelled document no language is known, and only those without a letter go.
+    """
+    found = language.identify_language(docs, whole=True)
+    wanted = F.col("score") > 0.5
+    if languages is not None:
+        wanted &= F.col("lang_pred").isin(list(languages))
+    told = found.where(F.col("whole.text").rlike(r"\p{L}") & ((F.col("lang_pred") == "und") | wanted))
+    return told.select(*[F.col("whole")[c].alias(c) for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,7 +63,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop documents that hold an item of ``benchmark``."""
     rows = _numbered(docs)
     leaks = decontamination.find_leaks(_by_row(rows), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return rows.join(leaks.select(F.col("doc_id").alias("_row")), "_row", "left_anti").select(*docs.columns)
+    # Stored, the list of leaks has a known size; while it is small, Spark need not move the documents to drop them.
+    leaks = saved(leaks.select(F.col("doc_id").alias("_row")).distinct(), "leaks")
+    return rows.join(leaks, "_row", "left_anti").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -19,3 +19,10 @@ def test_rows_without_an_id_of_their_own_stay(spark):
         docs = stage(spark, docs, folder)
     want = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (5, texts[4])]
     assert sorted(((r.doc_id, r.text) for r in docs.collect()), key=str) == sorted(want, key=str)
+
+
+def test_documents_without_labels_stay(spark):
+    rows = [(k, f"some words about number {k}", None, "web") for k in range(9)] + [(9, "12 + 3", None, "web"), (10, None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string")
+    kept = stages.keep_identified_languages(spark, docs, "")
+    assert sorted(r.doc_id for r in kept.collect()) == list(range(9)) and kept.columns == docs.columns
