@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tellerlake.llm.clusters import clusters
-from tellerlake.llm.minhash import least_matches
-from tellerlake.llm.storage import saved
+from tellerlake.llm.minhash import least_matches, links_in_blocks
+from tellerlake.llm.storage import saved, tidy
 from tellerlake.llm.text import FOLDED, Texts, mixed, running, slices, span_hash, words
 
 SHINGLE = 5
@@ -132,6 +132,17 @@ def _alike(percent: int):
     return run
 
 
+def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Lines with the set of their shingles."""
+    for whole in batches:
+        for k in range(0, whole.num_rows, 2000):
+            batch = whole.slice(k, 2000)
+            joined, size = _sets(batch.column("text"))
+            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.ListArray.from_arrays(
+                pa.array(np.cumsum([0, *size]), pa.int32()), pa.array((joined & np.uint64(0xFFFFFFFF)).view(np.int64)))], ["node", "items"])
+
+
+@tidy
 def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """Every line to drop: doc_id, line_no (of the lines that are not empty, from 0), kept_doc_id, kept_line_no.
 
@@ -162,7 +173,13 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
             candidates.select(F.col("node").alias("b"), F.col("text").alias("in_b")), "b")
         return full.select("a", "b", "in_a", "in_b").mapInArrow(_alike(percent), "a bigint, b bigint")
 
-    found = clusters(members, confirm)
+    def finish(live: DataFrame) -> DataFrame:
+        crowd = live.select("node").distinct()
+        sets = saved(candidates.join(crowd, "node", "left_semi").mapInArrow(_shingle_sets, "node bigint, items array<bigint>"), "sets")
+        sized = signed.join(sets.select("node", F.size("items").alias("n_shingles")), "node")
+        return links_in_blocks(live, sized, sets, percent, [(BANDS * ROWS, least_matches(BANDS * ROWS, percent / 100, MISS))], np.uint8)
+
+    found = clusters(members, confirm, finish=finish)
     own = each.select("line", "doc_id", "line_no")
     own = own.withColumn("component", F.col("line")) if found is None else own.join(
         found.withColumnRenamed("node", "line"), "line", "left").withColumn("component", F.coalesce("component", "line"))

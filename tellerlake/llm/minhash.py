@@ -18,6 +18,7 @@ large group; what hubs leave open in one is compared inside tasks, block by bloc
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 from math import comb
 
 import numpy as np
@@ -133,16 +134,14 @@ def _likely(threshold: float, miss: float):
     return run
 
 
-def _compare_block(percent: int, miss: float):
+def _compare_block(percent: int, looks: list[tuple[int, int]], kind: type):
     """Links between members outside a bucket's main component (side 0) and any members (side 1), one for each component met."""
-    looks = _looks(percent / 100, miss)
-
     def run(table: pa.Table) -> pa.Table:
         sides = []
         for side in (0, 1):
             own = table.filter(pc.equal(table.column("side"), side))
             items = own.column("items").combine_chunks()
-            signed = np.frombuffer(b"".join(own.column("signature").to_pylist()), np.uint32).reshape(own.num_rows, BANDS * ROWS)
+            signed = np.frombuffer(b"".join(own.column("signature").to_pylist()), kind).reshape(own.num_rows, looks[-1][0])
             sides.append((own.column("node").to_numpy(), own.column("component").to_numpy(), signed,
                           pc.list_value_length(items).to_numpy(), pc.list_flatten(items).to_numpy()))
         (few, of_few, signed_few, size_few, items_few), (many, of_many, signed_many, size_many, items_many) = sides
@@ -154,8 +153,8 @@ def _compare_block(percent: int, miss: float):
                 alike = np.minimum(size_many, size_few[k]) * 100 >= np.maximum(size_many, size_few[k]) * percent
                 alive = np.flatnonzero((of_many != of_few[k]) & alike)
                 same = np.zeros(len(alive), np.int64)
-                for n, least in looks:
-                    same += (signed_many[alive, n - BATCH:n] == signed_few[k, n - BATCH:n]).sum(1)
+                for (before, _), (n, least) in pairwise([(0, 0), *looks]):
+                    same += (signed_many[alive, before:n] == signed_few[k, before:n]).sum(1)
                     alive, same = alive[same >= least], same[same >= least]
                 if len(alive):
                     own = items_few[ends[k] - size_few[k]:ends[k]]
@@ -170,6 +169,25 @@ def _compare_block(percent: int, miss: float):
     return run
 
 
+def links_in_blocks(live: DataFrame, signed: DataFrame, sets: DataFrame, percent: int, looks: list[tuple[int, int]], kind: type) -> DataFrame:
+    """Links (a, b) inside crowded buckets, for ``clusters`` to finish with.
+
+    ``signed`` has (node, n_shingles, signature) with hashes of the numpy type
+    ``kind``, ``sets`` the full sets (node, items); ``looks`` says how many of
+    the first hashes have to be equal for a pair to stay.  Members are dealt to
+    blocks of bounded size, and every block of a bucket meets every other in a
+    task of its own, so a member is sent once for each block, not each partner.
+    """
+    sizes = live.join(signed.select("node", "n_shingles"), "node").groupBy("bucket").agg(F.ceil(F.greatest(
+        F.count(F.lit(1)) / SIDE_MEMBERS, F.sum("n_shingles") / SIDE_SHINGLES)).cast("int").alias("blocks"))
+    dealt = live.join(sizes, "bucket").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    others = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    outside = dealt.where("component != main").select("bucket", F.col("own").alias("row"), others.alias("column"), F.lit(0).alias("side"), "node", "component")
+    whole = dealt.select("bucket", others.alias("row"), F.col("own").alias("column"), F.lit(1).alias("side"), "node", "component")
+    full = outside.unionByName(whole).join(signed.select("node", "signature"), "node").join(sets, "node")
+    return full.groupBy("bucket", "row", "column").applyInArrow(_compare_block(percent, looks, kind), "a bigint, b bigint")
+
+
 @tidy
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80, miss: float = MISS) -> DataFrame:
     """One row per row of ``docs``: doc_id, n_shingles, component_id, kept.
@@ -207,14 +225,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
             F.col("both") * 100 >= F.col("either") * percent)
 
     def finish(live: DataFrame) -> DataFrame:
-        sizes = live.join(heads.select("node", "n_shingles"), "node").groupBy("bucket").agg(F.ceil(F.greatest(
-            F.count(F.lit(1)) / SIDE_MEMBERS, F.sum("n_shingles") / SIDE_SHINGLES)).cast("int").alias("blocks"))
-        dealt = live.join(sizes, "bucket").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-        others = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-        outside = dealt.where("component != main").select("bucket", F.col("own").alias("row"), others.alias("column"), F.lit(0).alias("side"), "node", "component")
-        whole = dealt.select("bucket", others.alias("row"), F.col("own").alias("column"), F.lit(1).alias("side"), "node", "component")
-        full = outside.unionByName(whole).join(heads.select("node", "signature"), "node").join(sets, "node")
-        return full.groupBy("bucket", "row", "column").applyInArrow(_compare_block(percent, miss), "a bigint, b bigint")
+        return links_in_blocks(live, heads, sets, percent, _looks(percent / 100, miss), np.uint32)
 
     found = clusters(members, confirm, hub_rounds=1, finish=finish)
     classes = classes.withColumn("component_id", F.col("node")) if found is None else classes.join(found, "node", "left").withColumn(
