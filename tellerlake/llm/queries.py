@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tellerlake.llm import decontamination, language, lines, lm_scoring, minhash, mixing, repeats, sharding, token_shards, vectors
+from tellerlake.llm import (
+    decontamination, language, lines, lm_scoring, minhash, mixing, repeats, search, secrets, sharding, token_shards, vectors, whitening,
+)
 from tellerlake.llm.storage import new_folder
 
 
@@ -66,3 +68,23 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of every document without the passages of 100 bytes or more that occur earlier."""
     left = repeats.remove_repeats(_table(spark, sf_dir, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def credential_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where every document holds secrets, with a digest of those told by their form alone."""
+    found = secrets.find_secrets(_table(spark, sf_dir, "documents"))
+    base = F.filter("spans", lambda s: s["kind"].isin(*secrets.BASE))
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, secrets.BASE), F.sha2(joined(base), 256).alias("base_sha256"), joined("spans").alias("spans"))
+
+
+def whitened_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding on the four components with the largest variance, without correlation and scaled to variance 1."""
+    found = whitening.whiten(_table(spark, sf_dir, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").cast("bigint"))
+
+
+def benchmark_search(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search.search(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
