@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tellerlake.functions import lenient_decimal, lenient_timestamp, lenient_whole_number
@@ -67,39 +67,40 @@ def feed_clean(raw_feed: DataFrame, loaded_at: dt.datetime | None = None) -> Dat
 
 
 def feed_updates(raw_feed: DataFrame, loaded_at: dt.datetime | None = None) -> DataFrame:
-    """One candidate row per transaction_id for an upsert: the first row of the last file carrying it.
+    """What each delivered file brings to an upsert: its first row per transaction_id.
 
-    Rows keep ``source_file`` and ``source_line`` so that a merge can tell a
-    newer delivery from an older or repeated one.
+    Rows keep ``source_file`` and ``source_line``, so that a later delivery can
+    be told from an older one.
     """
     parsed = drop_null_keys(parse_feed(raw_feed), ["transaction_id"])
-    rest = [c for c in parsed.columns if c != "transaction_id"]
-    rank = F.struct(F.col("source_file"), (-F.col("source_line")).alias("neg_line"))
-    picked = parsed.groupBy("transaction_id").agg(F.max_by(F.struct(*rest), rank).alias("_row"))
-    return picked.select("transaction_id", *[F.col(f"_row.{c}").alias(c) for c in rest]).withColumn(
-        "etl_loaded_at", load_time(loaded_at))
+    return first_per_key(parsed, ["source_file", "transaction_id"], "source_line").withColumn("etl_loaded_at", load_time(loaded_at))
 
 
-def merge_feed(target: DataFrame | None, updates: DataFrame) -> DataFrame:
-    """Upsert ``updates`` into ``target`` by transaction_id.
+def feed_file_counts(raw_feed: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """What each file does to the stored table when it is merged, one file after another in name order.
 
-    A row from a later file replaces the stored one; a row from the same or an
-    earlier delivery leaves the stored row as it is, so re-delivered files
-    change nothing and merges may be repeated.  Both inputs carry
-    ``source_file`` and ``source_line``.  The merge is one aggregation keyed
-    on transaction_id, combined map-side before the shuffle.
+    ``stored`` is the table before the first of them.  An id is inserted by the
+    first file that carries it and replaced by all later ones; lines are
+    counted per file and id first, so no id or file is gathered in one task.
     """
-    incoming = updates.withColumn("_incoming", F.lit(1))
-    if target is None:
-        union = incoming
+    lines = raw_feed.groupBy("source_file", F.col("TransactionID").alias("transaction_id")).agg(F.count(F.lit(1)).alias("n"))
+    known = lines.where("transaction_id is not null")
+    if stored is None:
+        known = known.withColumn("stored", F.lit(False))
     else:
-        union = target.withColumn("_incoming", F.lit(0)).unionByName(incoming)
-    rest = [c for c in union.columns if c not in ("transaction_id",)]
-    # Newer file first, then smaller line; on an exact tie the stored row (0) wins.
-    rank = F.struct(F.col("source_file"), (-F.col("source_line")).alias("neg_line"),
-                    (-F.col("_incoming")).alias("stored_first"))
-    picked = union.groupBy("transaction_id").agg(F.max_by(F.struct(*rest), rank).alias("_row"))
-    return picked.select("transaction_id", *[F.col(f"_row.{c}").alias(c) for c in rest if c != "_incoming"])
+        known = known.join(stored.select("transaction_id", F.lit(True).alias("found")), "transaction_id", "left").withColumn(
+            "stored", F.col("found").isNotNull())
+    first = F.min("source_file").over(Window.partitionBy("transaction_id"))     # an id's rows: one per file that has it
+    new = ~F.col("stored") & (F.col("source_file") == first)
+    known = known.select("source_file", "n", new.alias("new"))
+    every = known.unionByName(lines.where("transaction_id is null").select("source_file", "n", F.lit(None).cast("boolean").alias("new")))
+    per_file = every.groupBy("source_file").agg(
+        F.sum("n").alias("rows_read"), F.coalesce(F.sum(F.when(F.col("new").isNull(), F.col("n"))), F.lit(0)).alias("null_ids"),
+        F.coalesce(F.sum(F.when(F.col("new").isNotNull(), F.col("n") - 1)), F.lit(0)).alias("repeats_removed"),
+        F.count_if("new").alias("rows_inserted"), F.count_if(~F.col("new")).alias("rows_replaced"))
+    before = stored.count() if stored is not None else 0
+    total = F.sum("rows_inserted").over(Window.orderBy("source_file")) + F.lit(before)      # one row per file
+    return per_file.withColumn("rows_in_target", total)
 
 
 def feed_rejected_rows(raw_feed: DataFrame) -> DataFrame:

@@ -123,41 +123,50 @@ def feed_replace_load(spark: SparkSession, raw: RawSource, store: TableStore,
             "rows_loaded": staged.rows, "target_table": "trx_sample"}
 
 
-def feed_files(raw_feed: DataFrame) -> list[str]:
-    """Delivered file names in delivery (name) order; one small row per file reaches the driver."""
-    return [r[0] for r in raw_feed.select("source_file").distinct().orderBy("source_file").collect()]
+#: Changes of trx_sample that readers resolve before they are folded into a whole version.
+MOST_CHANGES = 100
 
 
-def feed_upsert_load(spark: SparkSession, raw: RawSource, store: TableStore,
-                     files: Sequence[str] | None = None) -> StagedTable | None:
-    """Merge the feed into trx_sample file by file, in name order; later deliveries win.
+def feed_upsert_load(spark: SparkSession, raw: RawSource, store: TableStore, files: Sequence[str] | None = None) -> int:
+    """Merge delivered feed files into trx_sample, later names over earlier ones; returns how many were merged.
 
-    Each merge is checked and published as its own version, named after its
-    file, so a stop between merges loses nothing: a rerun applies exactly the
-    files that have not been merged since the table was last replaced, also
-    one that arrives after files with later names.  Applying a file again
-    leaves every row as it is, because the merge keeps the stored row on a tie.
+    Each file is published as a change of its own, which holds its rows only:
+    what a merge writes follows the size of the files, not that of the table.
+    Without ``files``, exactly those are merged that were not since the table
+    was last replaced, also one that arrives after files with later names.
+    A file merged again leaves every row as it is.  What every file did is
+    recorded with it (see ``feed_upsert_counts``); a stop publishes nothing.
     """
     raw_feed = raw.table("raw_feed")
-    names = list(files) if files is not None else feed_files(raw_feed)
-    if files is None:
-        done = store.merged_since_replaced("trx_sample", "f-")
-        names = [n for n in names if n not in done]
-    entry = store.current("trx_sample")
-    target_path = entry["path"] if entry else None
-    staged = None
-    for name in names:
-        target = spark.read.parquet(target_path) if target_path else None
-        if target is not None and "source_file" not in target.columns:
-            # Rows stored without their delivery count as older than any file.
-            target = target.withColumns({"source_file": F.lit(""), "source_line": F.lit(0).cast("bigint")})
-        updates = feedplan.feed_updates(raw_feed.where(F.col("source_file") == name), _now())
-        staged = stage_checked(store, "trx_sample", feedplan.merge_feed(target, updates), f"f-{name}")
-        store.publish([staged])
-        target_path = staged.path
+    done = store.merged_since_replaced("trx_sample", "f-")
+    pending = raw_feed.where(F.col("source_file").isin(list(files)) if files is not None else ~F.col("source_file").isin(sorted(done)))
+    before = store.read("trx_sample") if store.exists("trx_sample") else None
+    staged = stage_feed(store, pending)
+    if staged:
+        new = pending.where(~F.col("source_file").isin(sorted(done))) if files is not None else pending
+        counts = feedplan.feed_file_counts(new, before)
+        store.publish([*staged, store.stage("trx_sample_counts", counts)])
+        if len(done) % MOST_CHANGES + len(staged) >= MOST_CHANGES:
+            store.compact("trx_sample")
+    return len(staged)
+
+
+def stage_feed(store: TableStore, raw_feed: DataFrame, marker: str = "f-") -> list[StagedTable]:
+    """Stage what feed files bring to trx_sample, one change per file, after checking its texts."""
+    staged = store.stage_changes("trx_sample", feedplan.feed_updates(raw_feed, _now()), TABLE_KEYS["trx_sample"], ["source_file"],
+                                 "source_file", marker, _metrics("trx_sample"))
+    check_observed_lengths((staged[0].metrics or {}) if staged else {})
     return staged
 
 
+def feed_upsert_counts(store: TableStore) -> DataFrame:
+    """Per merged feed file: rows read, skipped, inserted and replaced, and the table's rows afterwards."""
+    counts = store.read_published("trx_sample_counts")
+    if counts is None:
+        raise LookupError("no feed file has been merged yet")
+    return counts
+
+
 def nightly_refresh(spark: SparkSession, raw: RawSource, store: TableStore,
                     as_of: dt.date | None = None) -> DataFrame:
     """Rebuild the star, dim_customers, churn_clean and trx_sample; returns rows loaded per table.

@@ -478,6 +478,13 @@ def feed_upsert_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return store.read("trx_sample").select(*FEED_COLUMNS)
 
 
+def feed_upsert_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each feed file did to trx_sample in the upsert load: rows read, skipped, inserted and replaced."""
+    store = fresh_store(spark, "feed-counts")
+    jobs.feed_upsert_load(spark, RawSource(spark, source_dir), store)
+    return jobs.feed_upsert_counts(store)
+
+
 def nightly_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild the star, dim_customers, churn_clean and trx_sample; returns rows loaded per table."""
     return jobs.nightly_refresh(spark, RawSource(spark, source_dir), fresh_store(spark, "nightly"),

@@ -11,6 +11,11 @@ version, never a partial one, and a failed or interrupted write leaves the
 previous version current.  Publishing several tables in one manifest append
 makes them change together.
 
+A table that is updated by key need not be written anew for every update.
+``stage_changes`` writes only the rows that an update adds or replaces; readers
+get the latest row of each key from the last whole version and all changes
+since, and ``compact`` folds them into a new whole version.
+
 Old versions stay on storage; pruning them is left to the operator's
 retention policy.
 """
@@ -22,7 +27,7 @@ import uuid
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,8 +39,16 @@ MANIFEST_SCHEMA = T.StructType([
     T.StructField("path", T.StringType(), False),
     T.StructField("rows", T.LongType(), False),
     T.StructField("committed_at", T.TimestampNTZType(), False),
+    # Only for changes: the table's key columns and the columns whose largest values mark its latest row.
+    T.StructField("keys", T.StringType(), True),
+    T.StructField("latest_by", T.StringType(), True),
 ])
 
+#: Column of stored changes that tells which were published first; readers never see it.
+APPLIED = "_applied"
+#: Version prefix of a whole version that only folds in earlier changes.
+COMPACTED = "compacted"
+
 Check = Callable[[DataFrame], None]
 
 
@@ -52,6 +65,8 @@ class StagedTable:
     path: str
     rows: int
     metrics: dict | None = None
+    keys: str | None = None
+    latest_by: str | None = None
 
 
 class TableStore:
@@ -84,6 +99,31 @@ class TableStore:
         got = dict(obs.get)
         return StagedTable(name, version, path, int(got.pop("rows")), got)
 
+    def stage_changes(self, name: str, df: DataFrame, keys: Sequence[str], latest_by: Sequence[str], piece: str, marker: str,
+                      metrics: dict[str, Column] | None = None) -> list[StagedTable]:
+        """Write rows that add to or replace those of ``name`` with the same keys; one staged change per value of ``piece``.
+
+        ``df`` has each key once per piece (a delivered file, say), and every
+        piece becomes a version named ``marker`` + its value.  Of several rows
+        with one key, readers take the one with the largest ``latest_by``, and
+        the one published first if they are equal.
+        """
+        applied = int(dt.datetime.now(dt.timezone.utc).timestamp() * 1e6)
+        # Rebalancing gives each piece files of a fair size, however many tasks hold some of its rows.
+        df = df.withColumns({"_piece": F.coalesce(F.col(piece).cast("string"), F.lit("")), APPLIED: F.lit(applied)}).hint("rebalance", "_piece")
+        whole = self.stage(name, df, ["_piece"], version=marker, metrics=metrics)
+        stored = self.spark.read.parquet(whole.path) if whole.rows else df.limit(0)
+        path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+        folder = F.regexp_extract(path, r"(_piece=[^/]*)/[^/]*$", 1)
+        pieces = stored.groupBy(folder.alias("folder"), piece).agg(F.count(F.lit(1)).alias("n")).collect() if whole.rows else []     # one row per piece
+        return [StagedTable(name, f"{marker}{p[piece]}-{uuid.uuid4().hex[:8]}", f"{whole.path}/{p['folder']}", p["n"], whole.metrics,
+                            ",".join(keys), ",".join(latest_by)) for p in sorted(pieces, key=lambda p: str(p[piece]))]
+
+    def compact(self, name: str) -> None:
+        """Fold all published changes of ``name`` into one whole version with the same rows."""
+        if self._since_whole(name)[1:]:
+            self.write(name, self.read(name), version=COMPACTED)
+
     def check(self, staged: StagedTable, checks: Iterable[Check]) -> None:
         """Run checks against the written data; any failure raises LoadCheckError."""
         written = self.spark.read.parquet(staged.path)
@@ -93,7 +133,7 @@ class TableStore:
     def publish(self, staged: Sequence[StagedTable]) -> None:
         """Make staged versions current, all in one manifest commit."""
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        rows = [(s.name, s.version, s.path, s.rows, now) for s in staged]
+        rows = [(s.name, s.version, s.path, s.rows, now, s.keys, s.latest_by) for s in staged]
         (self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1)
          .write.mode("append").parquet(f"{self.root}/{MANIFEST}"))
 
@@ -144,19 +184,19 @@ class TableStore:
         manifest = self._manifest()
         if manifest is None:
             return False
-        hit = manifest.where((F.col("table_name") == name) & (self._prefix(F.col("version")) == prefix))
+        hit = manifest.where((F.col("table_name") == name) & F.col("version").startswith(f"{prefix}-"))
         return bool(hit.limit(1).count())
 
     def merged_since_replaced(self, name: str, marker: str) -> set[str]:
-        """What the versions named ``marker`` + something were made from, since the last version of another kind.
+        """What the changes named ``marker`` + something were made from, since the table was last replaced as a whole.
 
         One short name per merge reaches the driver.
         """
         manifest = self._manifest()
         if manifest is None:
             return set()
-        own = manifest.where(F.col("table_name") == name).select(self._prefix(F.col("version")).alias("prefix"), "committed_at")
-        replaced = own.where(~F.col("prefix").startswith(marker)).agg(F.max("committed_at")).first()[0]
+        own = manifest.where(F.col("table_name") == name).select(self._prefix(F.col("version")).alias("prefix"), "committed_at", "keys")
+        replaced = own.where(F.col("keys").isNull() & (F.col("prefix") != COMPACTED)).agg(F.max("committed_at")).first()[0]
         merges = own.where(F.col("prefix").startswith(marker))
         if replaced is not None:
             merges = merges.where(F.col("committed_at") > F.lit(replaced))
@@ -180,12 +220,34 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return self.current(name) is not None
 
+    def _since_whole(self, name: str) -> list[Row]:
+        """Manifest rows of the last whole version of ``name``, if any, and of all changes since: one per change until compaction."""
+        manifest = self._manifest()
+        if manifest is None:
+            return []
+        own = manifest.where(F.col("table_name") == name)
+        whole = own.where("keys is null").orderBy(F.desc("committed_at"), F.desc("version")).limit(1)
+        since = own.join(F.broadcast(whole.select(F.col("committed_at").alias("_from"))), F.lit(True), "left").where(
+            "keys is not null and (_from is null or committed_at > _from)").drop("_from")
+        return sorted(whole.unionByName(since).collect(), key=lambda r: (r["keys"] is not None, r["committed_at"]))
+
     def read(self, name: str) -> DataFrame:
-        entry = self.current(name)
-        if entry is None:
+        entries = self._since_whole(name)
+        if not entries:
             raise LookupError(f"table {name!r} has no published version under {self.root}")
-        return self.spark.read.parquet(entry["path"])
+        wholes = [self.spark.read.parquet(e["path"]) for e in entries if e["keys"] is None]
+        changes = [e for e in entries if e["keys"] is not None]
+        if not changes:
+            return wholes[0]
+        rows = self.spark.read.option("recursiveFileLookup", "true").parquet(*[e["path"] for e in changes])
+        columns = [c for c in rows.columns if c != APPLIED]
+        keys, latest_by = changes[-1]["keys"].split(","), changes[-1]["latest_by"].split(",")
+        for whole in wholes:        # its rows came first; a column it lacks is NULL and counts as the oldest
+            rows = rows.unionByName(whole.withColumn(APPLIED, F.lit(0).cast("bigint")), allowMissingColumns=True)
+        rest = [c for c in columns if c not in keys]
+        latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*rest), F.struct(*latest_by, -F.col(APPLIED))).alias("_row"))
+        return latest.select(*keys, *[F.col("_row")[c].alias(c) for c in rest]).select(*columns)
 
     def rows(self, name: str) -> int:
-        entry = self.current(name)
-        return 0 if entry is None else int(entry["rows"])
+        entries = self._since_whole(name)
+        return self.read(name).count() if entries[1:] or (entries and entries[0]["keys"]) else int(entries[0]["rows"]) if entries else 0

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tellerlake.functions import strict_timestamp
 from tellerlake.plans import feed as feedplan
 from tellerlake.plans import reports, star
+from tellerlake.plans.jobs import stage_feed
 from tellerlake.sources.store import TableStore
 
 RAW_TRANSACTIONS_SCHEMA = T.StructType([
@@ -178,21 +179,26 @@ def late_rows(store: TableStore, table: str = "late_rows") -> DataFrame:
 
 # -- feed upsert ----------------------------------------------------------------
 
-def start_feed_upsert(feed_stream: DataFrame, store: TableStore, checkpoint: str, table: str = "trx_sample",
+#: Micro-batches whose changes are folded into one whole version.
+COMPACT_EVERY = 50
+
+
+def start_feed_upsert(feed_stream: DataFrame, store: TableStore, checkpoint: str,
                       until_done: bool = True) -> StreamingQuery:
     """Keep trx_sample current by upserting each delivered feed file.
 
-    The merge keeps the row of the latest delivery per transaction id and
-    leaves the stored row on a tie, so it is idempotent: a replayed
-    micro-batch or a file delivered twice changes nothing.
+    A micro-batch publishes only its own rows; readers take those of the latest
+    delivery per transaction id, and the stored row on a tie.  A replayed batch
+    is recognised, and a file delivered twice changes nothing.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
         version = _batch_version(checkpoint, batch_id)
-        if store.has_version(table, version):
+        if store.has_version("trx_sample", version):
             return
-        target = store.read(table) if store.exists(table) else None
-        merged = feedplan.merge_feed(target, feedplan.feed_updates(batch))
-        store.write(table, merged, version=version)
+        if staged := stage_feed(store, batch, f"{version}-"):
+            store.publish(staged)
+        if (batch_id + 1) % COMPACT_EVERY == 0:
+            store.compact("trx_sample")
 
     query = (feed_stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())

@@ -230,3 +230,36 @@ def test_late_files_and_files_after_a_replace_are_merged(spark):
     jobs.feed_replace_load(spark, RawSource(spark, all_files), store)
     jobs.feed_upsert_load(spark, RawSource(spark, all_files), store)
     assert amounts(store) == amounts(whole)
+
+
+def test_changes_are_small_and_compaction_keeps_the_rows(spark):
+    store = TableStore(spark, scratch())
+    rows = lambda *r: spark.createDataFrame(r, "k bigint, file string, v int")
+    store.write("t", rows((1, "a", 1), (2, "a", 1), (3, "a", 1)))
+    for _ in range(2):      # the second time the same changes are equal in every way
+        store.publish(store.stage_changes("t", rows((2, "b", 2), (4, "b", 2), (2, "c+ d", 3)), ["k"], ["file"], "file", "f-"))
+    want = [(1, "a", 1), (2, "c+ d", 3), (3, "a", 1), (4, "b", 2)]
+    assert sorted(map(tuple, store.read("t").collect())) == want and store.rows("t") == 4
+    assert store.merged_since_replaced("t", "f-") == {"b", "c+ d"}
+    store.publish(store.stage_changes("t", rows((2, "b", 9)), ["k"], ["file"], "file", "g-"))        # an older file changes nothing
+    assert spark.read.parquet(store.current("t")["path"]).count() == 1                               # only its own rows were written
+    store.compact("t")
+    assert sorted(map(tuple, store.read("t").collect())) == want and store.merged_since_replaced("t", "f-") == {"b", "c+ d"}
+    assert spark.read.parquet(store.current("t")["path"]).count() == 4
+    store.write("t", rows((7, "a", 1)))
+    assert store.rows("t") == 1 and store.merged_since_replaced("t", "f-") == set()
+
+
+def test_feed_counts_of_every_file(spark, sf0001):
+    raw = RawSource(spark, sf0001)
+    feed = [(r.source_file, r.source_line, r.TransactionID) for r in raw.table("raw_feed").select("source_file", "source_line", "TransactionID").collect()]
+    want, target = [], set()
+    for file in sorted({f for f, _, _ in feed}):
+        ids = [i for f, _, i in sorted(feed) if f == file]
+        own = {i for i in ids if i is not None}
+        want.append((file, len(ids), ids.count(None), len(ids) - ids.count(None) - len(own), len(own - target), len(own & target), len(target | own)))
+        target |= own
+    store, files = TableStore(spark, scratch()), [w[0] for w in want]
+    jobs.feed_upsert_load(spark, raw, store, files=files[:9])          # in two runs, the second over what is left
+    jobs.feed_upsert_load(spark, raw, store)
+    assert sorted(map(tuple, jobs.feed_upsert_counts(store).collect())) == want and store.rows("trx_sample") == len(target)
