@@ -9,6 +9,7 @@ handful of rows, taken with a limit) ever reach the driver.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,6 +58,15 @@ def length_metrics(limits: Mapping[str, int]) -> dict[str, Column]:
     return {f"over_limit__{c}": F.count_if(F.char_length(F.col(c)) > n) for c, n in limits.items()}
 
 
+def control_totals(df: DataFrame, leave_out: Sequence[str] = ("etl_loaded_at",)) -> dict[str, Column]:
+    """Aggregate columns that prove a copy is complete: NULLs in all columns, and characters in all text columns."""
+    fields = [f for f in df.schema.fields if f.name not in leave_out]
+    total = lambda each: F.coalesce(F.sum(reduce(Column.__add__, each)), F.lit(0)).cast("bigint") if each else F.lit(0).cast("bigint")
+    return {"null_values": total([F.col(f.name).isNull().cast("bigint") for f in fields]),
+            "text_characters": total([F.coalesce(F.char_length(F.col(f.name)), F.lit(0)).cast("bigint")
+                                      for f in fields if isinstance(f.dataType, T.StringType)])}
+
+
 def check_observed_lengths(metrics: Mapping[str, int]) -> None:
     """Fail when the observed over-limit counts of a written table are not all zero."""
     over = {k.split("__", 1)[1]: v for k, v in metrics.items() if k.startswith("over_limit__") and v}

@@ -518,3 +518,23 @@ def monthly_active_customers(facts: DataFrame, calendar: DataFrame) -> DataFrame
         F.count_distinct("customer_id").alias("active_customers"),
         F.sum("n").cast("bigint").alias("transactions"))
     return sorted_bounded(out, "year", "month")
+
+
+#: Transaction types that take money out of the account; all others bring it in.
+MONEY_OUT = ["DEBIT", "TRANSFER_OUT", "TARIK_TUNAI", "PEMBAYARAN"]
+
+
+def monthly_account_statements(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Per account and month of booking: successful rows, money in and out, and the balance before the first and after the last row.
+
+    First and last go by event time, then id.  They are found while rows are
+    added up, so an account with a tenth of all rows is never sorted in one task.
+    """
+    order = F.struct("transaction_at", "transaction_id")
+    out = F.col("transaction_type").isin(MONEY_OUT)
+    total = lambda wanted: F.coalesce(F.sum(F.when(wanted, F.col("amount"))), F.lit(0)).cast("decimal(28,2)")
+    months = successful(transactions).groupBy("account_id", F.trunc("transaction_date", "month").alias("month_start")).agg(
+        F.count(F.lit(1)).alias("transactions"), total(~out).alias("money_in"), total(out).alias("money_out"),
+        F.min_by("balance_before", order).alias("opening_balance"), F.max_by("balance_after", order).alias("closing_balance"))
+    return months.join(accounts.select("account_id", "account_no", "currency"), "account_id").select(
+        "account_id", "month_start", "account_no", "currency", "transactions", "money_in", "money_out", "opening_balance", "closing_balance")

@@ -18,16 +18,20 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tellerlake.operators.quality import check_observed_lengths, check_primary_key, length_metrics
+from tellerlake.operators.quality import check_observed_lengths, check_primary_key, control_totals, length_metrics
 from tellerlake.plans import customers as cust
 from tellerlake.plans import feed as feedplan
-from tellerlake.plans import star
+from tellerlake.plans import reports, restatements, star
 from tellerlake.schemas import TABLE_COLUMN_LIMITS, TABLE_KEYS
+from tellerlake.sources.csv import CsvSource
 from tellerlake.sources.raw import RawSource
 from tellerlake.sources.store import StagedTable, TableStore
 
 WAREHOUSE_TABLES = ["dim_channels", "dim_branches", "dim_accounts", "dim_date", "fact_transaction"]
 
+#: Column that divides a fact stored by month.
+BOOKING_MONTH = "booking_month"
+
 LOAD_RESULT_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType(), False),
     T.StructField("rows_loaded", T.LongType(), False),
@@ -48,8 +52,11 @@ def _result(spark: SparkSession, staged: Sequence[StagedTable]) -> DataFrame:
     return spark.createDataFrame([(s.name, s.rows) for s in staged], LOAD_RESULT_SCHEMA)
 
 
-def stage_checked(store: TableStore, name: str, df: DataFrame, version: str | None = None) -> StagedTable:
-    staged = store.stage(name, df, version=version, metrics=_metrics(name))
+def stage_checked(store: TableStore, name: str, df: DataFrame, totals: bool = False, partition_by: Sequence[str] = ()) -> StagedTable:
+    """Write a table aside and check its texts and keys; control totals, if asked for, are counted in the same pass."""
+    # How the feed was delivered is kept with trx_sample, but is no part of it.
+    counted = control_totals(df, ("etl_loaded_at", "source_file", "source_line")) if totals else {}
+    staged = store.stage(name, df, partition_by, metrics=_metrics(name) | counted)
     check_observed_lengths(staged.metrics or {})
     store.check(staged, _checks(name))
     return staged
@@ -73,16 +80,21 @@ def build_warehouse_tables(spark: SparkSession, raw: RawSource,
     }
 
 
-def stage_warehouse(spark: SparkSession, raw: RawSource, store: TableStore,
-                    loaded_at: dt.datetime | None = None) -> list[StagedTable]:
-    return [stage_checked(store, name, df)
-            for name, df in build_warehouse_tables(spark, raw, loaded_at).items()]
+def stage_warehouse(spark: SparkSession, raw: RawSource, store: TableStore, loaded_at: dt.datetime | None = None,
+                    totals: bool = False, by_month: bool = False) -> list[StagedTable]:
+    """Stage the five star tables; ``by_month`` divides the fact by booking month (a column of its own, as yyyymm)."""
+    tables = build_warehouse_tables(spark, raw, loaded_at)
+    if by_month:
+        month = F.floor(F.col("date_id") / 100).cast("int")
+        # Rebalancing writes each month as files of a fair size instead of one per task.
+        tables["fact_transaction"] = tables["fact_transaction"].withColumn(BOOKING_MONTH, month).hint("rebalance", BOOKING_MONTH)
+    return [stage_checked(store, name, df, totals, [c for c in (BOOKING_MONTH,) if c in df.columns]) for name, df in tables.items()]
 
 
 def warehouse_load(spark: SparkSession, raw: RawSource, store: TableStore,
-                   loaded_at: dt.datetime | None = None) -> DataFrame:
+                   loaded_at: dt.datetime | None = None, by_month: bool = False) -> DataFrame:
     """Build, check and publish the five star tables together; returns rows loaded per table."""
-    staged = stage_warehouse(spark, raw, store, loaded_at)
+    staged = stage_warehouse(spark, raw, store, loaded_at, by_month=by_month)
     store.publish(staged)
     return _result(spark, staged)
 
@@ -169,20 +181,116 @@ def feed_upsert_counts(store: TableStore) -> DataFrame:
 
 def nightly_refresh(spark: SparkSession, raw: RawSource, store: TableStore,
                     as_of: dt.date | None = None) -> DataFrame:
-    """Rebuild the star, dim_customers, churn_clean and trx_sample; returns rows loaded per table.
+    """Rebuild the star, dim_customers, churn_clean and trx_sample; returns rows loaded per table."""
+    return _result(spark, refresh_all(spark, raw, store, as_of))
+
+
+def csv_extract_load(spark: SparkSession, extracts: CsvSource, store: TableStore, as_of: dt.date | None = None) -> DataFrame:
+    """Load all eight tables from CSV extracts; returns rows, NULLs and characters of text per table.
+
+    The totals leave out the load time.  They depend on the values alone, not on
+    how an extract is cut into files or orders its columns.
+    """
+    staged = refresh_all(spark, extracts, store, as_of, totals=True)
+    rows = [(s.name, s.rows, s.metrics["null_values"], s.metrics["text_characters"]) for s in staged]
+    return spark.createDataFrame(rows, "table_name string, rows_loaded bigint, null_values bigint, text_characters bigint")
+
+
+def refresh_all(spark: SparkSession, raw: RawSource, store: TableStore, as_of: dt.date | None = None,
+                totals: bool = False) -> list[StagedTable]:
+    """Stage, check and publish all eight tables.
 
     All eight tables are staged and checked first and then published in one
     manifest commit: a failed check publishes nothing, and a rerun after a
     stop starts over from the same inputs and yields the same tables.
     """
     loaded_at = _now()
-    staged = stage_warehouse(spark, raw, store, loaded_at)
-    staged.append(stage_checked(store, "dim_customers",
-                                 cust.dim_customers(raw.table("raw_customers"), as_of, loaded_at)))
-    staged.append(stage_checked(store, "churn_clean", cust.churn_clean(raw.table("raw_churn"), loaded_at)))
-    staged.append(stage_checked(store, "trx_sample", _feed_with_lineage(raw.table("raw_feed"), loaded_at)))
+    staged = stage_warehouse(spark, raw, store, loaded_at, totals)
+    staged.append(stage_checked(store, "dim_customers", cust.dim_customers(raw.table("raw_customers"), as_of, loaded_at), totals))
+    staged.append(stage_checked(store, "churn_clean", cust.churn_clean(raw.table("raw_churn"), loaded_at), totals))
+    staged.append(stage_checked(store, "trx_sample", _feed_with_lineage(raw.table("raw_feed"), loaded_at), totals))
     store.publish(staged)
-    return _result(spark, staged)
+    return staged
+
+
+# -- reports from stored tables ---------------------------------------------
+
+#: Standing reports of a year, with the columns that hold each one's transactions and value (None: its rows).
+YEARLY_REPORTS = {
+    "daily_transactions": ("total_volume", "total_value"),
+    "top_customers": ("transaction_frequency", "total_transaction_value"),
+    "segment_distribution": ("total_transactions", "total_transaction_value"),
+    "branch_performance": ("total_transactions", "total_transaction_value"),
+    "channel_usage": ("total_volume", "total_value"),
+    "digital_trend": ("total_transactions", "total_value"),
+    "product_performance": ("total_transactions", "total_transaction_value"),
+    "fraud_watchlist": (None, "amount"),
+}
+
+
+def yearly_reports(store: TableStore, year: int) -> dict[str, DataFrame]:
+    """The standing reports over the stored fact rows booked in ``year``; only that year's months are read."""
+    month = F.col(BOOKING_MONTH)
+    facts = store.read("fact_transaction").where((month >= year * 100 + 1) & (month <= year * 100 + 12))
+    customers, channels, calendar = store.read("dim_customers"), store.read("dim_channels"), store.read("dim_date")
+    return {
+        "daily_transactions": reports.daily_transactions(facts, calendar),
+        "top_customers": reports.top_customers(facts, customers),
+        "segment_distribution": reports.segment_distribution(facts, customers),
+        "branch_performance": reports.branch_performance(facts, store.read("dim_branches")),
+        "channel_usage": reports.channel_usage(facts, channels),
+        "digital_trend": reports.digital_trend(facts, channels, calendar),
+        "product_performance": reports.product_performance(facts, store.read("dim_accounts")),
+        "fraud_watchlist": reports.fraud_watchlist_of_facts(facts, customers, channels),
+    }
+
+
+def archive_reports(store: TableStore, years: Sequence[int]) -> DataFrame:
+    """Store each year's reports as tables ``<report>_<year>``; returns their rows, transactions and value.
+
+    The warehouse has to be stored with its fact by month.  All reports are
+    published together, and their totals are counted while they are written.
+    """
+    staged, totals = [], []
+    for year in years:
+        for name, df in yearly_reports(store, year).items():
+            count, value = YEARLY_REPORTS[name]
+            metrics = {"transactions": F.coalesce(F.sum(count) if count else F.count(F.lit(1)), F.lit(0)).cast("bigint"),
+                       "total_value": F.sum(value).cast("decimal(38,2)")}
+            staged.append(store.stage(f"{name}_{year}", df, metrics=metrics))
+            totals.append((year, name, staged[-1].rows, staged[-1].metrics["transactions"], staged[-1].metrics["total_value"]))
+    store.publish(staged)
+    return store.spark.createDataFrame(totals, "year int, report_name string, rows_written bigint, transactions bigint, total_value decimal(38,2)")
+
+
+# -- transaction deliveries -------------------------------------------------
+
+def apply_deliveries(store: TableStore, deliveries: DataFrame) -> int:
+    """Apply delivery files that are new to the stored transactions, and record the months that each restates.
+
+    Every file becomes a change of its own, so the table can be read as it
+    stood after any of them, and a run over many files writes what many runs
+    over one would.  Rows and restated months are published together: after a
+    stop nothing is half applied, and a rerun goes on with the files left.
+    Returns how many files were applied.
+    """
+    done = store.merged_since_replaced("transactions", "d-")
+    before = store.read("transactions") if done else None
+    updates = restatements.delivered_versions(deliveries.where(~F.col("delivery_file").isin(sorted(done))))
+    staged = store.stage_changes("transactions", updates, ["transaction_id"], ["delivery_file"], "delivery_file", "d-")
+    if staged:
+        applied = store.spark.read.option("recursiveFileLookup", "true").parquet(*[s.path for s in staged])
+        restated = restatements.restated_months(applied, before, restated_months(store) if done else None)
+        store.publish([*staged, store.stage("restated_months", restated)])
+    return len(staged)
+
+
+def restated_months(store: TableStore) -> DataFrame:
+    """Every month that a delivery file restated, with its totals after the file and their change."""
+    found = store.read_published("restated_months")
+    if found is None:
+        raise LookupError("no delivery has been applied yet")
+    return found
 
 
 # -- exports ---------------------------------------------------------------

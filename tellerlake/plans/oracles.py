@@ -477,7 +477,21 @@ MONTHLY_ACTIVE_CUSTOMERS_SQL = _with(_TXN, _CAL) + """
 SELECT cal.year, cal.month, count(DISTINCT customer_id) AS active_customers, count(*) AS transactions
 FROM ok JOIN cal USING (date_id) GROUP BY cal.year, cal.month"""
 
+MONTHLY_ACCOUNT_STATEMENTS_SQL = f"""
+WITH {_TXN},
+r AS (
+  SELECT *, CAST(date_trunc('month', transaction_date) AS DATE) AS month_start,
+         transaction_type IN ('DEBIT', 'TRANSFER_OUT', 'TARIK_TUNAI', 'PEMBAYARAN') AS is_out FROM ok),
+n AS (
+  SELECT *, row_number() OVER (PARTITION BY account_id, month_start ORDER BY transaction_at, transaction_id) AS up,
+         row_number() OVER (PARTITION BY account_id, month_start ORDER BY transaction_at DESC, transaction_id DESC) AS down FROM r)
+SELECT account_id, month_start, any_value(account_no) AS account_no, any_value(currency) AS currency, count(*) AS transactions,
+       coalesce(sum(amount) FILTER (NOT is_out), 0) AS money_in, coalesce(sum(amount) FILTER (is_out), 0) AS money_out,
+       max(balance_before) FILTER (up = 1) AS opening_balance, max(balance_after) FILTER (down = 1) AS closing_balance
+FROM n JOIN raw_accounts USING (account_id) GROUP BY account_id, month_start"""
+
 ORACLES: dict[str, str] = {
+    "monthly_account_statements": MONTHLY_ACCOUNT_STATEMENTS_SQL,
     "daily_transactions": DAILY_TRANSACTIONS_SQL,
     "top_customers": TOP_CUSTOMERS_SQL,
     "segment_distribution": SEGMENT_DISTRIBUTION_SQL,

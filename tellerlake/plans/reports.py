@@ -120,19 +120,26 @@ def fraud_watchlist(transactions: DataFrame, labels: DataFrame, customers: DataF
     by a left join to the labels (a failed row keeps its label details even
     when the label is not a true one).  A row in both arms is kept once.
     """
-    label_cols = ["fraud_type", "fraud_score", "flagged_at"]
     fraud = fraud_transactions(transactions, labels)
     failed = (transactions.where((F.col("status") == "FAILED") & (F.col("amount") > F.lit(threshold)))
               .join(labels, "transaction_id", "left")
               .where(~F.coalesce(F.col("_label_is_fraud"), F.lit(False)))
               .withColumn("is_fraud", F.lit(False)).drop("_label_is_fraud"))
-    risky = fraud.unionByName(failed.select(*fraud.columns))
+    return _watchlist(fraud.unionByName(failed.select(*fraud.columns)), customers, channels)
+
+
+def fraud_watchlist_of_facts(facts: DataFrame, customers: DataFrame, channels: DataFrame, threshold: int = FRAUD_THRESHOLD) -> DataFrame:
+    """The same watchlist from facts that carry their fraud label already."""
+    return _watchlist(facts.where(F.col("is_fraud") | ((F.col("status") == "FAILED") & (F.col("amount") > F.lit(threshold)))), customers, channels)
+
+
+def _watchlist(risky: DataFrame, customers: DataFrame, channels: DataFrame) -> DataFrame:
     joined = (risky
               .join(customers.select("customer_id", "full_name"), "customer_id")
               .join(small_dimension(channels.select("channel_id", "channel_name")), "channel_id"))
     return joined.select(
         "transaction_id", "transaction_code", "full_name", "channel_name", "amount", "status",
-        "is_fraud", *label_cols,
+        "is_fraud", "fraud_type", "fraud_score", "flagged_at",
     ).orderBy(F.col("fraud_score").desc_nulls_last(), F.col("amount").desc_nulls_first(), "transaction_id")
 
 

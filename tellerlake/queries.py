@@ -491,6 +491,27 @@ def nightly_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
                                 as_of=DEFAULT_AS_OF)
 
 
+def month_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Apply all transaction deliveries to a stored table; returns every month that a delivery restated."""
+    store = fresh_store(spark, "deliveries")
+    jobs.apply_deliveries(store, spark.read.parquet(RawSource(spark, source_dir).path("raw_deliveries")))
+    return jobs.restated_months(store)
+
+
+def yearly_report_archive(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the star, then archive the standing reports of each business year from the stored tables."""
+    raw, store = RawSource(spark, source_dir), fresh_store(spark, "archive")
+    jobs.warehouse_load(spark, raw, store, by_month=True)
+    jobs.customer_dimension_load(spark, raw, store, as_of=DEFAULT_AS_OF)
+    return jobs.archive_reports(store, [2023, 2024, 2025])
+
+
+def monthly_account_statements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every account's monthly statement: opening and closing balance, money in and out."""
+    wh = _wh(spark, source_dir)
+    return analytics.monthly_account_statements(wh.transactions, wh.accounts)
+
+
 def fraud_label_sample(spark: SparkSession, source_dir: str) -> DataFrame:
     """The reproducible share of successful transactions sent to fraud review, with code and event time."""
     return star.fraud_label_sample(RawSource(spark, source_dir).table("raw_transactions"))

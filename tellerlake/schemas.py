@@ -6,6 +6,29 @@ fail on longer text, and the audit measures every listed column against them.
 
 from __future__ import annotations
 
+# Columns of the raw extracts and their types, for sources that carry text only.
+RAW_SCHEMAS: dict[str, str] = {
+    "raw_branches": "branch_id bigint, branch_code string, branch_name string, city string, province string, region string, "
+                    "branch_type string, open_date string, is_active string",
+    "raw_channels": "channel_id bigint, channel_code string, channel_name string, channel_category string, is_digital string, description string",
+    "raw_holidays": "holiday_date date, holiday_name string",
+    "raw_customers": "customer_id bigint, customer_code string, full_name string, gender string, birth_date string, email string, phone string, "
+                     "segment string, job_segment string, city string, province string, registration_date string, branch_id bigint, "
+                     "is_active string, credit_score smallint, estimated_salary decimal(18,2), source_line bigint",
+    "raw_accounts": "account_id bigint, account_no string, account_type string, product_name string, currency string, open_date string, "
+                    "close_date string, status string, interest_rate string, customer_id bigint, branch_id bigint",
+    "raw_transactions": "transaction_id bigint, transaction_code string, account_id bigint, customer_id bigint, branch_id bigint, channel_id bigint, "
+                        "transaction_date string, transaction_at string, transaction_type string, amount string, balance_before string, "
+                        "balance_after string, status string, reference_no string",
+    "raw_fraud_labels": "transaction_id bigint, transaction_code string, is_fraud string, fraud_type string, fraud_score string, flagged_at string",
+    "raw_churn": "RowNumber bigint, CustomerId bigint, Surname string, CreditScore bigint, Geography string, Gender string, Age bigint, Tenure bigint, "
+                 "Balance decimal(18,2), NumOfProducts bigint, HasCrCard bigint, IsActiveMember bigint, EstimatedSalary decimal(18,2), Exited bigint",
+    "raw_feed": "TransactionID string, AccountID string, TransactionAmount string, TransactionDate string, TransactionType string, Location string, "
+                "DeviceID string, IPAddress string, MerchantID string, Channel string, CustomerAge string, CustomerOccupation string, "
+                "TransactionDuration string, LoginAttempts string, AccountBalance string, PreviousTransactionDate string, source_file string, "
+                "source_line bigint",
+}
+
 # Character limits of the length-limited text columns, per raw source.
 RAW_COLUMN_LIMITS: dict[str, dict[str, int]] = {
     "raw_customers": {

@@ -1,21 +1,25 @@
 """CSV extracts: ad hoc scans and staging by header name.
 
-Staging reads every field as text and binds columns by their header name,
-not by position, so a reordered extract cannot swap columns; an expected
-column missing from the header becomes NULL and an unexpected one is an
-error.  Quoted fields with doubled quotes are read as one field, leading zeros
+Staging reads every field as text and binds columns by the header of each
+file, not by position, so files that order their columns differently can be
+mixed; an expected column missing from a header becomes NULL and an unexpected
+one is an error.  Quoted fields with doubled quotes are read as one field, leading zeros
 of identifiers are kept, and the usual missing-value tokens become NULL.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tellerlake.functions import lenient_whole_number, strict_date, strict_decimal, strict_timestamp
+from tellerlake.schemas import RAW_SCHEMAS
+from tellerlake.sources.raw import RAW_TABLES, RawSource
 
 # Text read as missing by default: the empty string and the common NA spellings.
 NULL_TOKENS = ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
@@ -36,16 +40,39 @@ def _missing_to_null(c: Column, tokens: Sequence[str]) -> Column:
     return F.when(~c.isin(list(tokens)), c)
 
 
+def headers(spark: SparkSession, path: str | Sequence[str], multi_line: bool = False) -> dict[tuple[str, ...], list[str]]:
+    """The files of an extract by their header.
+
+    Only names and headers reach the caller: one small read per file, several at a time.
+    """
+    files = [r[0] for r in spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).where("length > 0").select("path").collect()]
+    reader = _reader(spark, multi_line).option("inferSchema", "false")
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    with ThreadPoolExecutor(16) as pool:
+        for file, names in zip(files, pool.map(lambda f: tuple(reader.csv(f).columns), files), strict=True):
+            by_header.setdefault(names, []).append(file)
+    return by_header
+
+
 def stage_text(spark: SparkSession, path: str | Sequence[str], columns: Sequence[str],
                multi_line: bool = False, null_tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
-    """Land a CSV as text columns bound by header name, with missing-value tokens as NULL."""
-    df = _reader(spark, multi_line).option("inferSchema", "false").csv(path)
-    unknown = [c for c in df.columns if c not in columns]
-    if unknown:
-        raise ValueError(f"unexpected columns in {path}: {unknown}")
-    return df.select(*[
-        (_missing_to_null(F.col(c), null_tokens) if c in df.columns else F.lit(None).cast("string")).alias(c)
-        for c in columns])
+    """Land a CSV extract as text columns bound by header name, with missing-value tokens as NULL.
+
+    ``multi_line`` allows line breaks inside quoted fields.  Such a file is read
+    by one task, so large extracts should then come in several files.
+    """
+    parts = []
+    for names, files in headers(spark, path, multi_line).items():
+        unknown = [c for c in names if c not in columns]
+        if unknown:
+            raise ValueError(f"unexpected columns in {files[0]}: {unknown}")
+        schema = T.StructType([T.StructField(c, T.StringType()) for c in names])
+        df = _reader(spark, multi_line).schema(schema).csv(files)
+        parts.append(df.select(*[
+            (_missing_to_null(F.col(c), null_tokens) if c in names else F.lit(None).cast("string")).alias(c) for c in columns]))
+    if not parts:
+        return spark.createDataFrame([], T.StructType([T.StructField(c, T.StringType()) for c in columns]))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def stage_typed(spark: SparkSession, path: str | Sequence[str], schema: T.StructType,
@@ -74,3 +101,15 @@ def stage_typed(spark: SparkSession, path: str | Sequence[str], schema: T.Struct
             v = c.cast(t)
         cols.append(v.alias(f.name))
     return text.select(*cols)
+
+
+class CsvSource(RawSource):
+    """The raw extracts as CSV: for each table a folder ``<name>`` of files with header lines."""
+
+    def path(self, name: str) -> str:
+        return f"{self.root}/{name}"
+
+    def table(self, name: str) -> DataFrame:
+        if name not in RAW_TABLES:
+            raise KeyError(f"unknown raw table {name!r}")
+        return stage_typed(self.spark, self.path(name), T.StructType.fromDDL(RAW_SCHEMAS[name]), multi_line=True)
