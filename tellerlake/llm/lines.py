@@ -139,7 +139,7 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             batch = whole.slice(k, 2000)
             joined, size = _sets(batch.column("text"))
             yield pa.RecordBatch.from_arrays([batch.column("node"), pa.ListArray.from_arrays(
-                pa.array(np.cumsum([0, *size]), pa.int32()), pa.array((joined & np.uint64(0xFFFFFFFF)).view(np.int64)))], ["node", "items"])
+                pa.array(np.cumsum([0, *size]), pa.int32()), pa.array(joined.astype(np.uint32).view(np.int32)))], ["node", "items"])
 
 
 @tidy
@@ -175,7 +175,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     def finish(live: DataFrame) -> DataFrame:
         crowd = live.select("node").distinct()
-        sets = saved(candidates.join(crowd, "node", "left_semi").mapInArrow(_shingle_sets, "node bigint, items array<bigint>"), "sets")
+        sets = saved(candidates.join(crowd, "node", "left_semi").mapInArrow(_shingle_sets, "node bigint, items array<int>"), "sets")
         sized = signed.join(sets.select("node", F.size("items").alias("n_shingles")), "node")
         return links_in_blocks(live, sized, sets, percent, [(BANDS * ROWS, least_matches(BANDS * ROWS, percent / 100, MISS))], np.uint8)
 
