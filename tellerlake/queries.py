@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellerlake.operators.graph import components_of
-from tellerlake.plans import analytics, audits, jobs, models, reports, star
+from tellerlake.plans import activity, analytics, audits, jobs, models, reports, star
 from tellerlake.plans import feed as feedplan
 from tellerlake.plans.feed import FEED_COLUMNS
 from tellerlake.plans.warehouse import DEFAULT_AS_OF, Warehouse
@@ -379,6 +379,12 @@ def fraud_model(spark: SparkSession, source_dir: str) -> DataFrame:
     return models.fraud_model(wh.facts, wh.accounts, wh.customers, wh.channels, wh.calendar)
 
 
+def branch_volume_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every branch's expected daily transactions for the four weeks after 3 December 2025."""
+    wh = _wh(spark, source_dir)
+    return models.branch_volume_forecast(wh.transactions, wh.branches, wh.calendar)
+
+
 def customer_kmeans_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Behavioural clusters of customers from standardised, log-scaled activity features."""
     wh = _wh(spark, source_dir)
@@ -512,6 +518,13 @@ def monthly_account_statements(spark: SparkSession, source_dir: str) -> DataFram
     return analytics.monthly_account_statements(wh.transactions, wh.accounts)
 
 
+def active_customers_by_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store each day's active customers, then count them for weeks, months, years and every 30-day span."""
+    store = fresh_store(spark, "active-days")
+    activity.store_days(store, _wh(spark, source_dir).transactions)
+    return activity.active_customers_by_period(spark, store)
+
+
 def fraud_label_sample(spark: SparkSession, source_dir: str) -> DataFrame:
     """The reproducible share of successful transactions sent to fraud review, with code and event time."""
     return star.fraud_label_sample(RawSource(spark, source_dir).table("raw_transactions"))
