@@ -10,13 +10,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tellerlake.functions import INFLOW_TYPES, age_group, iso_day_of_week, pending_age_band
+from tellerlake.functions import INFLOW_TYPES, OUTFLOW_TYPES, age_group, iso_day_of_week, pending_age_band
 from tellerlake.operators.joins import salted_join
 from tellerlake.operators.ranking import exact_median, value_positions
-from tellerlake.plans.star import small_dimension, sorted_bounded, successful
+from tellerlake.plans.star import CALENDAR_END, CALENDAR_START, small_dimension, sorted_bounded, successful
 
 DEFAULT_AS_OF = dt.date(2026, 1, 1)
 
@@ -520,9 +520,6 @@ def monthly_active_customers(facts: DataFrame, calendar: DataFrame) -> DataFrame
     return sorted_bounded(out, "year", "month")
 
 
-#: Transaction types that take money out of the account; all others bring it in.
-MONEY_OUT = ["DEBIT", "TRANSFER_OUT", "TARIK_TUNAI", "PEMBAYARAN"]
-
 
 def monthly_account_statements(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     """Per account and month of booking: successful rows, money in and out, and the balance before the first and after the last row.
@@ -531,10 +528,61 @@ def monthly_account_statements(transactions: DataFrame, accounts: DataFrame) ->
     added up, so an account with a tenth of all rows is never sorted in one task.
     """
     order = F.struct("transaction_at", "transaction_id")
-    out = F.col("transaction_type").isin(MONEY_OUT)
+    out = F.col("transaction_type").isin(OUTFLOW_TYPES)
     total = lambda wanted: F.coalesce(F.sum(F.when(wanted, F.col("amount"))), F.lit(0)).cast("decimal(28,2)")
     months = successful(transactions).groupBy("account_id", F.trunc("transaction_date", "month").alias("month_start")).agg(
         F.count(F.lit(1)).alias("transactions"), total(~out).alias("money_in"), total(out).alias("money_out"),
         F.min_by("balance_before", order).alias("opening_balance"), F.max_by("balance_after", order).alias("closing_balance"))
     return months.join(accounts.select("account_id", "account_no", "currency"), "account_id").select(
         "account_id", "month_start", "account_no", "currency", "transactions", "money_in", "money_out", "opening_balance", "closing_balance")
+
+
+def _rounded_cents(total: Column, parts: Column) -> Column:
+    """``total`` / ``parts`` (whole numbers, ``parts`` above 0), rounded once with ties away from zero, as an amount with 2 places."""
+    whole = F.call_function("div", 2 * F.abs(total) + parts, 2 * parts)
+    return (F.signum(total.cast("double")).cast("int") * whole).cast("decimal(38,0)") / F.lit(100).cast("decimal(3,0)")
+
+
+def monthly_interest(transactions: DataFrame, accounts: DataFrame, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END) -> DataFrame:
+    """Per account and month: days with a balance, its mean over them, and the interest earned.
+
+    A balance holds from the day of its transaction until the next day with
+    one, or until the account is closed.  Each such stretch is cut at month
+    ends and counts with its days, so no row per day is made.  Negative
+    balances earn nothing.  Sums are whole numbers and rounded once.
+    """
+    last = F.max_by("balance_after", F.struct("transaction_at", "transaction_id"))
+    per_day = successful(transactions).groupBy("account_id", F.col("transaction_date").alias("day")).agg(last.alias("balance"))
+    until = F.lead("day").over(Window.partitionBy("account_id").orderBy("day"))         # at most one row per day
+    held = per_day.withColumn("until", until).join(accounts.select("account_id", "currency", "close_date", "interest_rate"), "account_id")
+    held = held.withColumns({"from": F.greatest("day", F.lit(start)), "to": F.least(F.coalesce("until", F.lit(end + dt.timedelta(days=1))), F.lit(end + dt.timedelta(days=1)), "close_date")})
+    months = F.explode(F.sequence(F.trunc("from", "month"), F.trunc(F.date_sub("to", 1), "month"), F.expr("INTERVAL 1 MONTH")))
+    cut = held.where(F.col("from") < F.col("to")).withColumn("month_start", months)
+    days = F.datediff(F.least("to", F.add_months("month_start", 1)), F.greatest("from", "month_start"))
+    cents = (F.col("balance") * 100).cast("decimal(20,0)")
+    sums = cut.groupBy("account_id", "month_start", "currency", "interest_rate").agg(
+        F.sum(days).alias("days"), F.sum(cents * days).alias("total"), F.sum(F.greatest(cents, F.lit(0).cast("decimal(20,0)")) * days).alias("earning"))
+    rate = (F.col("interest_rate") * 100).cast("decimal(18,0)")         # in hundredths of a percent
+    return sums.select(
+        "account_id", "month_start", "currency", F.col("days").cast("int").alias("balance_days"),
+        _rounded_cents(F.col("total"), F.col("days")).cast("decimal(18,2)").alias("average_balance"),
+        _rounded_cents((F.col("earning").cast("decimal(28,0)") * rate.cast("decimal(9,0)")), F.lit(100 * 100 * 365)).cast("decimal(28,2)").alias("interest"))
+
+
+def channel_migration(transactions: DataFrame, customers: DataFrame, channels: DataFrame, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END) -> DataFrame:
+    """How many customers go from each channel habit to each other one, quarter by quarter.
+
+    A habit is DIGITAL or PHYSICAL if more than half of a quarter's successful
+    transactions are, MIXED at exactly half and IDLE without any.  Every
+    customer counts in every quarter.
+    """
+    quarters = [dt.date(y, m, 1) for y in range(start.year, end.year + 1) for m in (1, 4, 7, 10)]
+    used = successful(transactions).groupBy("customer_id", F.trunc("transaction_date", "quarter").alias("quarter"), "channel_id").agg(F.count(F.lit(1)).alias("n"))
+    used = used.join(small_dimension(channels.select("channel_id", "is_digital")), "channel_id")
+    signed = F.when(F.col("is_digital"), F.col("n")).otherwise(-F.col("n"))
+    own = used.groupBy("customer_id").agg(*[F.sum(F.when(F.col("quarter") == F.lit(q), signed)).alias(f"q{k}") for k, q in enumerate(quarters)])
+    habit = lambda c: F.when(c > 0, "DIGITAL").when(c < 0, "PHYSICAL").when(c == 0, "MIXED").otherwise("IDLE")
+    each = customers.select("customer_id").join(own, "customer_id", "left")
+    steps = F.explode(F.array(*[F.struct(F.lit(q).alias("quarter_start"), habit(F.col(f"q{k}")).alias("from_habit"), habit(F.col(f"q{k + 1}")).alias("to_habit"))
+                                for k, q in enumerate(quarters[1:])]))
+    return each.select(steps.alias("s")).groupBy("s.quarter_start", "s.from_habit", "s.to_habit").agg(F.count(F.lit(1)).alias("customers"))

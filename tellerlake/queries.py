@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellerlake.operators.graph import components_of
-from tellerlake.plans import activity, analytics, audits, jobs, models, reports, star
+from tellerlake.plans import activity, analytics, audits, history, jobs, models, reports, star, synthetic
 from tellerlake.plans import feed as feedplan
 from tellerlake.plans.feed import FEED_COLUMNS
 from tellerlake.plans.warehouse import DEFAULT_AS_OF, Warehouse
@@ -525,6 +525,30 @@ def active_customers_by_period(spark: SparkSession, source_dir: str) -> DataFram
     return activity.active_customers_by_period(spark, store)
 
 
+def monthly_interest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Average daily balance of each account and the interest it earns, month by month."""
+    wh = _wh(spark, source_dir)
+    return analytics.monthly_interest(wh.transactions, wh.accounts)
+
+
+def channel_migration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How customers move between physical and digital channels from one quarter to the next."""
+    wh = _wh(spark, source_dir)
+    return analytics.channel_migration(wh.transactions, wh.customers, wh.channels)
+
+
+def customer_history_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store every version of each customer's master data; returns the history."""
+    store = fresh_store(spark, "history")
+    history.load_history(store, RawSource(spark, source_dir).table("raw_customers"))
+    return history.customer_history(store)
+
+
+def synthetic_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Made-up transactions for the active accounts, 20 for each on average."""
+    return synthetic.synthetic_transactions(RawSource(spark, source_dir).table("raw_accounts"))
+
+
 def fraud_label_sample(spark: SparkSession, source_dir: str) -> DataFrame:
     """The reproducible share of successful transactions sent to fraud review, with code and event time."""
     return star.fraud_label_sample(RawSource(spark, source_dir).table("raw_transactions"))
