@@ -8,7 +8,9 @@ to level, down to balls so small that all their members are links.
 Pairs of blocks are then compared by walking both trees from the top.  Two
 balls whose distance exceeds the threshold plus both covering radii hold no
 link and leave; two that are close enough link all their members at once; only
-what is left between the smallest balls is compared vector by vector.  A crowd
+what is left between the smallest balls is compared vector by vector.  Most
+smallest balls are told apart by their centres' first components alone, whose
+distance never exceeds the full one.  A crowd
 of near copies is therefore counted without listing its pairs.
 """
 
@@ -20,15 +22,17 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tellerlake.llm.components import components, smallest_reachable
-from tellerlake.llm.storage import saved
+from tellerlake.llm.storage import saved, tidy
 
 #: Vectors in a block, and those that pivots are chosen from.
 BLOCK, SAMPLE = 8192, 4096
 LEVELS = 4
+#: First components that tell most balls apart, and the slack for their single precision.
+HEAD, HEAD_SLACK = 16, 1e-5
 #: Slack for rounding where whole balls are linked or left out.
 SLACK = 1e-9
 
@@ -89,61 +93,82 @@ class Tree:
         far = np.zeros(len(centre))
         np.maximum.at(far, member, np.sqrt(np.maximum(0, ((x - x[centre[member]])**2).sum(1))))
         self.levels.append((x[centre], far, None))
+        centres = self.levels[0][0]
+        # Of length 1 like the vectors: the first components and the length of the rest.
+        rest = np.sqrt(np.maximum(0, 1 - (centres[:, :HEAD]**2).sum(1)))
+        self.heads = np.concatenate([centres[:, :HEAD], rest[:, None]], axis=1).astype(np.float32)
 
 
-def walk(a: Tree, b: Tree, reach: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For runs of smallest balls of ``a``: the balls, which balls of ``b`` are linked as a whole, and which are still open."""
+def walk(a: Tree, b: Tree, reach: float) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each smallest ball of ``a`` with any: the balls of ``b`` that are linked as a whole, and those still open."""
     allowed = apart(a.levels[-1][0], b.levels[-1][0]) <= a.levels[-1][1][:, None] + b.levels[-1][1] + reach + SLACK
-    for level in range(LEVELS - 1, -1, -1):
+    for level in range(LEVELS - 1, 0, -1):
         (of_a, far_a, up_a), (of_b, far_b, up_b) = a.levels[level], b.levels[level]
-        if level and len(of_a) * len(of_b) > 0.5 * len(a.levels[0][0]) * len(b.levels[0][0]):
+        if len(of_a) * len(of_b) > 0.5 * len(a.levels[0][0]) * len(b.levels[0][0]):
             allowed = allowed[up_a][:, up_b]         # hardly fewer balls than below: nothing to gain here
             continue
-        below = np.zeros((len(of_a), len(of_b)), bool) if level else None
-        order = np.argsort(up_a, kind="stable")      # balls with one parent share what it left open
-        for k in range(0, len(order), 512):
-            rows = order[k:k + 512]
-            open_b = np.flatnonzero(allowed[np.unique(up_a[rows])].any(0)[up_b])
-            distance = apart(of_a[rows], of_b[open_b])
-            both = far_a[rows, None] + far_b[open_b]
-            near = distance <= both + reach + SLACK
-            if level:
-                below[rows[:, None], open_b] = near
-            else:
-                whole = distance + both <= reach - SLACK
-                yield rows, open_b, np.where(whole, 2, near.astype(np.int8))
+        below = np.zeros((len(of_a), len(of_b)), bool)
+        for rows, open_b in _families(allowed, up_a, up_b):
+            below[rows[:, None], open_b] = apart(of_a[rows], of_b[open_b]) <= far_a[rows, None] + far_b[open_b] + reach + SLACK
         allowed = below
+    (of_a, far_a, up_a), (of_b, far_b, up_b) = a.levels[0], b.levels[0]
+    for rows, open_b in _families(allowed, up_a, up_b):
+        found = [(rows[:0], rows[:0], rows[:0] > 0)]
+        for some in (open_b[far_b[open_b] == 0], open_b[far_b[open_b] > 0]):       # single vectors allow the closest bound
+            if len(some):
+                limit = far_a[rows] + far_b[some].max() + reach + SLACK
+                i, j = np.nonzero(a.heads[rows] @ b.heads[some].T >= (1 - limit**2 / 2 - HEAD_SLACK).astype(np.float32)[:, None])
+                if len(i) > 0.02 * len(rows) * len(some):
+                    distance = apart(of_a[rows], of_b[some])[i, j]
+                else:
+                    distance = np.sqrt(((of_a[rows[i]] - of_b[some[j]])**2).sum(1))
+                both = far_a[rows[i]] + far_b[some[j]]
+                near = distance <= both + reach + SLACK
+                found.append((i[near], some[j[near]], (distance + both <= reach - SLACK)[near]))
+        i, j, whole = (np.concatenate(f) for f in zip(*found, strict=True))
+        order = np.argsort(i, kind="stable")
+        for own in np.split(order, np.flatnonzero(np.diff(i[order])) + 1):
+            if len(own):
+                yield int(rows[i[own[0]]]), j[own[whole[own]]], j[own[~whole[own]]]
+
+
+def _families(allowed: np.ndarray, up_a: np.ndarray, up_b: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Runs of balls whose parents lie together, with the other side's balls that their parents left open."""
+    order = np.argsort(up_a, kind="stable")
+    for k in range(0, len(order), 512):
+        rows = order[k:k + 512]
+        yield rows, np.flatnonzero(allowed[np.unique(up_a[rows])].any(0)[up_b])
 
 
 def compare(a: Tree, ids_a: np.ndarray, b: Tree, ids_b: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Vectors with links between the two blocks: id, number of links, smallest id connected here."""
     reach, same = math.sqrt(2 - 2 * cosine), a is b
     count_a, count_b = np.zeros(len(ids_a), np.int64), np.zeros(len(ids_b), np.int64)
+    if same:        # members of one smallest ball are all links
+        count_a += a.size[a.leaf]
     least = lambda tree, ids: np.minimum.reduceat(ids[np.argsort(tree.leaf, kind="stable")], np.cumsum(tree.size) - tree.size)
     name_a, name_b = least(a, ids_a), least(b, ids_b)
     rows_a, rows_b = (np.split(np.argsort(t.leaf, kind="stable"), np.cumsum(t.size)[:-1]) for t in (a, b))
     edges: list[tuple[np.ndarray, np.ndarray]] = [(ids_a, name_a[a.leaf]), (ids_b, name_b[b.leaf])]
-    for balls, open_b, state in walk(a, b, reach):
-        for k, ball in enumerate(balls):
-            own = rows_a[ball]
-            whole, some = open_b[state[k] == 2], open_b[state[k] == 1]
-            if same:        # members of one smallest ball are all links
-                whole, some = np.union1d(whole, [ball]), some[some != ball]
-            if len(whole):
-                count_a[own] += b.size[whole].sum()
-                for other in whole:
-                    count_b[rows_b[other]] += len(own)
-                edges.append((np.full(len(whole), name_a[ball]), name_b[whole]))
-            if len(some):
-                other = np.concatenate([rows_b[s] for s in some])
-                for part in np.split(own, range(1024, len(own), 1024)):
-                    near = a.x[part] @ b.x[other].T >= cosine
-                    if near.any():
-                        count_a[part] += near.sum(1)
-                        count_b[other] += near.sum(0)
-                        i, j = np.nonzero(near)
-                        link = np.unique(np.stack([ids_a[part[i]], name_b[b.leaf[other[j]]]]), axis=1)
-                        edges.append((link[0], link[1]))
+    for ball, whole, some in walk(a, b, reach):
+        own = rows_a[ball]
+        if same:
+            whole, some = whole[whole != ball], some[some != ball]
+        if len(whole):
+            count_a[own] += b.size[whole].sum()
+            for other in whole:
+                count_b[rows_b[other]] += len(own)
+            edges.append((np.full(len(whole), name_a[ball]), name_b[whole]))
+        if len(some):
+            other = np.concatenate([rows_b[s] for s in some])
+            for part in np.split(own, range(1024, len(own), 1024)):
+                near = a.x[part] @ b.x[other].T >= cosine
+                if near.any():
+                    count_a[part] += near.sum(1)
+                    count_b[other] += near.sum(0)
+                    i, j = np.nonzero(near)
+                    link = np.unique(np.stack([ids_a[part[i]], name_b[b.leaf[other[j]]]]), axis=1)
+                    edges.append((link[0], link[1]))
     if same:
         ids, count = ids_a, count_a - 1
     else:
@@ -180,6 +205,7 @@ def _compare_blocks(cosine: float):
     return run
 
 
+@tidy
 def near_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
     """One row per row of ``vectors``: vec_id, n_links, component_id, kept.
 
@@ -209,18 +235,25 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
         nearest = np.minimum(nearest, apart(x, x[pivots[-1:]])[:, 0])
     placed = saved(one.mapInArrow(_place(x[pivots]), "vec_id bigint, cell int, distance double, x array<double>"), "vectors")
 
-    cells = placed.groupBy("cell").agg(F.count(F.lit(1)).alias("n"), F.max("distance").alias("far")).collect()      # one row per pivot
-    blocks = [(c.cell, k, -(-c.n // BLOCK), c.far) for c in cells for k in range(-(-c.n // BLOCK))]
-    reach = math.sqrt(2 - 2 * cosine)
+    # Cells are as few as the pivots; they are cut into blocks, which grow with the vectors.
+    cells = placed.groupBy("cell").agg(F.max("distance").alias("far"), F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks")).withColumn(
+        "before", F.coalesce(F.sum("blocks").over(Window.orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    cells = saved(cells, "cells")
+    many = cells.agg(F.sum("blocks")).first()[0] or 0
+    blocks = cells.select("cell", "far", (F.explode(F.sequence(F.col("before"), F.col("before") + F.col("blocks") - 1))).alias("block"))
     between = apart(x[pivots], x[pivots])
-    pairs = [(p * len(blocks) + q, side, *blocks[own][:3]) for p in range(len(blocks)) for q in range(p, len(blocks))
-             if blocks[p][0] == blocks[q][0] or between[blocks[p][0], blocks[q][0]] <= blocks[p][3] + blocks[q][3] + reach + SLACK
-             for side, own in ((0, p), (1, q))[:1 + (p != q)]]
-    wanted = vectors.sparkSession.createDataFrame(pairs, "pair bigint, side int, cell int, block int, blocks int")
-    parts = {c.cell: -(-c.n // BLOCK) for c in cells}
-    many = F.element_at(F.create_map(*[F.lit(v) for item in parts.items() for v in item]), F.col("cell"))
-    found = saved(placed.withColumn("block", F.pmod(F.xxhash64("vec_id"), many).cast("int")).join(wanted, ["cell", "block"]).select(
-        "pair", "side", "vec_id", "x").groupBy("pair").applyInArrow(_compare_blocks(cosine), "vec_id bigint, n_links bigint, name bigint"), "links")
+    apart_by = vectors.sparkSession.createDataFrame(
+        [(i, j, float(between[i, j])) for i in range(len(pivots)) for j in range(len(pivots))], "cell int, cell_b int, apart double")     # 256 * 256 rows at most
+    close = (F.col("cell") == F.col("cell_b")) | (F.col("apart") <= F.col("far") + F.col("far_b") + math.sqrt(2 - 2 * cosine) + SLACK)
+    pairs = blocks.withColumn("block_b", F.explode(F.sequence(F.col("block"), F.lit(many - 1)))).join(
+        blocks.toDF("cell_b", "far_b", "block_b"), "block_b").join(F.broadcast(apart_by), ["cell", "cell_b"]).where(close)
+    sides = F.array(F.struct(F.lit(0).alias("side"), F.col("block")), F.struct(F.lit(1).alias("side"), F.col("block_b").alias("block")))
+    wanted = pairs.select((F.col("block") * F.lit(many) + F.col("block_b")).alias("pair"), F.explode(
+        F.when(F.col("block") == F.col("block_b"), F.slice(sides, 1, 1)).otherwise(sides)).alias("s")).select("pair", "s.side", "s.block")
+    dealt = placed.join(F.broadcast(cells.select("cell", "before", "blocks")), "cell").withColumn(
+        "block", F.col("before") + F.pmod(F.xxhash64("vec_id"), F.col("blocks")))
+    found = saved(dealt.join(wanted, "block").select("pair", "side", "vec_id", "x").groupBy("pair").applyInArrow(
+        _compare_blocks(cosine), "vec_id bigint, n_links bigint, name bigint"), "links")
     counts = found.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
     joined = components(found.select(F.col("vec_id").alias("a"), F.col("name").alias("b"))).withColumnRenamed("node", "vec_id")
     component = F.coalesce("component", "vec_id")
