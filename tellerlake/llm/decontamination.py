@@ -38,6 +38,13 @@ _GAP[[*range(ord("0"), ord("9") + 1), *range(ord("a"), ord("z") + 1), *range(ord
 _STOP = np.zeros(256, bool)
 _STOP[[ord(c) for c in ".!?:;\n"]] = True
 
+#: Whether a word that begins with these two bytes begins with a capital letter (of Latin, Greek, Cyrillic and so on).
+_CAPITAL = np.zeros(1 << 16, bool)
+for _letter in map(chr, range(0x800)):
+    if _letter.isupper():
+        _first, *_second = _letter.encode()
+        _CAPITAL[[_first << 8 | k for k in _second or range(256)]] = True
+
 
 def _unit_hashes() -> np.ndarray:
     data = np.frombuffer(" ".join(UNITS).encode(), np.uint8)
@@ -56,7 +63,7 @@ def templates(part: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
     opens[1:] = stops[starts[1:]] > stops[ends[:-1]]
     opens[1:] &= ~(number[1:] & number[:-1] & (starts[1:] == ends[:-1] + 1))      # 3.5 and 10:30 are one number
     opens[first[:-1][np.diff(first) > 0]] = True
-    capital = (initial >= ord("A")) & (initial <= ord("Z"))
+    capital = _CAPITAL[initial.astype(np.uint16) << 8 | np.append(part.data, np.uint8(0))[starts + 1]]
     # A word that opens a sentence is a name if the same text has it capitalised inside a sentence; else it may be one.
     own = mixed(value + np.repeat(np.arange(len(first) - 1), np.diff(first)).astype(np.uint64))
     name = capital & ~opens

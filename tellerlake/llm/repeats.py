@@ -223,8 +223,25 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     smaller doc_id, or earlier in the same text) is removed; ``kept`` joins the
     rest, which may cut a character.  ``n_spans`` counts removed runs.  NULL
     texts count as empty.  A row without doc_id is left whole and removes
-    nothing; rows that share a doc_id and text are the same place.
+    nothing; rows that share a doc_id and text are the same place, and those
+    that share a doc_id only are texts of their own, in an order that depends
+    on the text.
     """
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    shared = docs.where("doc_id is not null").groupBy("doc_id").agg(F.min(F.xxhash64("text")).alias("low"), F.max(F.xxhash64("text")).alias("high"))
+    if shared.where("low != high").isEmpty():
+        return _without_repeats(docs)
+    # Range partitions number the texts in the order of their ids.
+    texts = docs.where("doc_id is not null").distinct()
+    own = saved(texts.repartitionByRange("doc_id", F.xxhash64("text")).sortWithinPartitions("doc_id", F.xxhash64("text")).withColumn(
+        "place", F.monotonically_increasing_id()), "places")
+    left = _without_repeats(own.select(F.col("place").alias("doc_id"), "text")).withColumnRenamed("doc_id", "place")
+    rows = docs.withColumn("of", F.xxhash64("text")).drop("text")
+    named = own.select("place", "doc_id", F.xxhash64("text").alias("of")).join(left, "place")
+    every = rows.where("doc_id is not null").join(named, ["doc_id", "of"]).select("doc_id", *left.columns[1:])
+    return every.unionByName(_without_repeats(docs.where("doc_id is null")))
+
+
+def _without_repeats(docs: DataFrame) -> DataFrame:
     spans = repeated_spans(docs).distinct().groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
     return docs.join(spans, "doc_id", "left").mapInArrow(_remove, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")

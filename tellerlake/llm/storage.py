@@ -29,7 +29,7 @@ def new_folder(spark: SparkSession, name: str) -> str:
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared folder and return it as read back."""
     path = new_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     if (written := _written.get()) is not None:
         written.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -6,13 +6,15 @@ import glob
 import os
 import random
 import tempfile
+import zlib
 from itertools import combinations
 
 import numpy as np
 
+from tellerlake.llm import token_shards
 from tellerlake.llm.decontamination import find_leaks
 from tellerlake.llm.lines import repeated_lines
-from tellerlake.llm.token_shards import SHARD, Encoder, permuted, write_shards
+from tellerlake.llm.token_shards import Encoder, permuted, write_shards
 
 
 def test_leaks_are_found_with_other_numbers_and_names(spark):
@@ -42,6 +44,12 @@ def test_names_that_open_sentences_may_change(spark):
     assert leaks(spark, items, other) == {(0, 0): True, (1, 1): True, (2, 1): False}
 
 
+def test_names_with_accents_may_change(spark):
+    item = "The tall man sells bread to Anna for 3 dollars and milk to Anna for 4 dollars, so what does she pay on the way home?"
+    texts = [item.replace("Anna", name) for name in ("Bertha", "Élodie", "Öznur", "Ольга")] + [item.replace("Anna", "élodie")]
+    assert set(leaks(spark, [item], texts)) == {(k, 0) for k in range(4)}
+
+
 def test_a_token_more_or_less_hides_no_leak(spark):
     item = ("the baker puts 3 loaves on the long shelf near the door and then waits until 10 before she sells "
             "the first warm one to a child that has come down from its small house on a hill with nothing but an old coin in its hand")
@@ -61,7 +69,9 @@ def test_permutation_is_one_to_one():
     assert list(permuted(np.arange(1000), 1000, 3)) != list(permuted(np.arange(1000), 1000, 4))
 
 
-def test_shards_hold_all_tokens(spark):
+def test_shards_hold_all_tokens(spark, monkeypatch):
+    monkeypatch.setattr(token_shards, "SHARD", 50)
+    shard = 50
     r = random.Random(4)
     texts = [" ".join(r.choice(["the", "Élan", "can't", "x1,", "a\nb", "", "\t"]) for _ in range(r.randint(0, 90))) for _ in range(80)] + [None, "", " end "]
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id bigint, text string, part int").repartition(3)
@@ -69,11 +79,13 @@ def test_shards_hold_all_tokens(spark):
     index = write_shards(docs, folder, length=16).collect()
     assert sorted(x.slot for x in index) == list(range(len(index)))
     records = []
-    for k in range(-(-len(index) // SHARD)):
+    for k in range(-(-len(index) // shard)):
         (name,) = glob.glob(f"{folder}/shard={k}/part-*")
         records.append(np.fromfile(name, "<u2").reshape(-1, 17))
     records = np.concatenate(records)
-    assert len(records) == len(index) and (records[:, 16] == 0x0A0A).all()
+    assert len(records) == len(index) > 2 * shard and (records[:, 16] == 0x0A0A).all()
+    for x in index:         # every record lies in its slot
+        assert (x.shard, x.position) == divmod(x.slot, shard) and zlib.crc32(records[x.slot, :16].tobytes()) == x.tokens_crc32
     encoder = Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     want = sorted(t for x in texts if x is not None for t in encoder.encode(x))
     assert sorted(t for t in records[:, :16].reshape(-1).tolist() if t != encoder.end) == want

@@ -35,3 +35,14 @@ def test_removed_bytes_equal_brute_force(spark, monkeypatch):
     assert repeats.remove_repeats(docs.limit(0)).collect() == []
     odd = spark.createDataFrame([(None, "x" * 300), (1, "y" * 99), (1, "y" * 99)], "doc_id bigint, text string")
     assert sorted(x.n_removed for x in repeats.remove_repeats(odd).collect()) == [0, 0, 0]
+
+
+def test_texts_that_share_an_id_are_texts_of_their_own(spark):
+    r = random.Random(5)
+    text = lambda n: "".join(r.choice("abcdefghijklmnop") for _ in range(n))
+    one, two = text(150), text(150)
+    rows = [(1, one + text(50)), (2, text(300)), (2, two), (3, one), (3, text(40) + two), (None, one), (4, None), (4, "a")]
+    got = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert len(got) == len(rows)
+    assert sorted((x.doc_id or 0, x.n_bytes, x.n_removed) for x in got) == [
+        (0, 150, 0), (1, 200, 0), (2, 150, 0), (2, 300, 0), (3, 150, 150), (3, 190, 150), (4, 0, 0), (4, 1, 0)]
