@@ -32,7 +32,7 @@ from tellerlake.llm.storage import saved, tidy
 BLOCK, SAMPLE = 8192, 4096
 LEVELS = 4
 #: First components that tell most balls apart, and the slack for their single precision.
-HEAD, HEAD_SLACK = 16, 1e-5
+HEAD, HEAD_SLACK = 32, 1e-5
 #: Slack for rounding where whole balls are linked or left out.
 SLACK = 1e-9
 
@@ -52,25 +52,38 @@ def apart(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(0, 2 - 2 * (a @ b.T)))
 
 
+def heads(x: np.ndarray) -> np.ndarray:
+    """The first components and the length of the rest: of length 1 like the vectors, and never farther apart than they are."""
+    rest = np.sqrt(np.maximum(0, 1 - (x[:, :HEAD]**2).sum(1)))
+    return np.concatenate([x[:, :HEAD], rest[:, None]], axis=1).astype(np.float32)
+
+
+def close(a: np.ndarray, head_a: np.ndarray, b: np.ndarray, head_b: np.ndarray, limit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs of rows at most ``limit`` (one value for each row of ``a``) apart, and their distances."""
+    i, j = np.divmod(np.flatnonzero(head_a @ head_b.T >= (1 - limit**2 / 2 - HEAD_SLACK).astype(np.float32)[:, None]), max(1, len(b)))
+    distance = apart(a, b)[i, j] if len(i) > 0.02 * len(a) * len(b) else np.sqrt(((a[i] - b[j])**2).sum(1))
+    near = distance <= limit[i]
+    return i[near], j[near], distance[near]
+
+
 def cover(x: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
     """Centres such that every row is within ``radius`` of one and no centre of another; and each row's centre."""
     centres: list[int] = []
-    of, left = np.full(len(x), -1), np.arange(len(x))
+    of, left, head = np.full(len(x), -1), np.arange(len(x)), heads(x)
     while len(left):
         some = left[:256]
         near = apart(x[some], x[some]) <= radius
-        new: list[int] = []
-        for k in range(len(some)):
-            if not near[k, new].any():
-                new.append(k)
-        distance = apart(x[left], x[some[new]])
-        best = distance.argmin(1)
-        best[np.searchsorted(left, some[new])] = np.arange(len(new))
-        inside = distance[np.arange(len(left)), best] <= radius
-        inside[np.searchsorted(left, some[new])] = True
-        of[left[inside]] = best[inside] + len(centres)
-        centres += some[new].tolist()
-        left = left[~inside]
+        new = near.sum(1) == 1          # rows near no other
+        for k in np.flatnonzero(~new):
+            new[k] = not (near[k] & new).any()
+        own = some[new]
+        i, j, distance = close(x[left], head[left], x[own], head[own], np.full(len(left), radius))
+        order = np.lexsort((distance, i))           # each row's nearest centre comes first
+        i, first = np.unique(i[order], return_index=True)
+        of[left[i]] = j[order][first] + len(centres)
+        of[own] = np.arange(len(own)) + len(centres)
+        centres += own.tolist()
+        left = left[of[left] < 0]
     return np.array(centres, np.int64), of
 
 
@@ -93,35 +106,29 @@ class Tree:
         far = np.zeros(len(centre))
         np.maximum.at(far, member, np.sqrt(np.maximum(0, ((x - x[centre[member]])**2).sum(1))))
         self.levels.append((x[centre], far, None))
-        centres = self.levels[0][0]
-        # Of length 1 like the vectors: the first components and the length of the rest.
-        rest = np.sqrt(np.maximum(0, 1 - (centres[:, :HEAD]**2).sum(1)))
-        self.heads = np.concatenate([centres[:, :HEAD], rest[:, None]], axis=1).astype(np.float32)
+        self.heads = heads(self.levels[0][0])
 
 
 def walk(a: Tree, b: Tree, reach: float) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each smallest ball of ``a`` with any: the balls of ``b`` that are linked as a whole, and those still open."""
     allowed = apart(a.levels[-1][0], b.levels[-1][0]) <= a.levels[-1][1][:, None] + b.levels[-1][1] + reach + SLACK
+    above_a, above_b = np.arange(len(a.levels[-1][0])), np.arange(len(b.levels[-1][0]))      # where a level's balls lie in ``allowed``
     for level in range(LEVELS - 1, 0, -1):
         (of_a, far_a, up_a), (of_b, far_b, up_b) = a.levels[level], b.levels[level]
+        up_a, up_b = above_a[up_a], above_b[up_b]
         if len(of_a) * len(of_b) > 0.5 * len(a.levels[0][0]) * len(b.levels[0][0]):
-            allowed = allowed[up_a][:, up_b]         # hardly fewer balls than below: nothing to gain here
+            above_a, above_b = up_a, up_b         # hardly fewer balls than below: nothing to gain here
             continue
         below = np.zeros((len(of_a), len(of_b)), bool)
         for rows, open_b in _families(allowed, up_a, up_b):
             below[rows[:, None], open_b] = apart(of_a[rows], of_b[open_b]) <= far_a[rows, None] + far_b[open_b] + reach + SLACK
-        allowed = below
+        allowed, above_a, above_b = below, np.arange(len(of_a)), np.arange(len(of_b))
     (of_a, far_a, up_a), (of_b, far_b, up_b) = a.levels[0], b.levels[0]
-    for rows, open_b in _families(allowed, up_a, up_b):
+    for rows, open_b in _families(allowed, above_a[up_a], above_b[up_b]):
         found = [(rows[:0], rows[:0], rows[:0] > 0)]
         for some in (open_b[far_b[open_b] == 0], open_b[far_b[open_b] > 0]):       # single vectors allow the closest bound
             if len(some):
-                limit = far_a[rows] + far_b[some].max() + reach + SLACK
-                i, j = np.nonzero(a.heads[rows] @ b.heads[some].T >= (1 - limit**2 / 2 - HEAD_SLACK).astype(np.float32)[:, None])
-                if len(i) > 0.02 * len(rows) * len(some):
-                    distance = apart(of_a[rows], of_b[some])[i, j]
-                else:
-                    distance = np.sqrt(((of_a[rows[i]] - of_b[some[j]])**2).sum(1))
+                i, j, distance = close(of_a[rows], a.heads[rows], of_b[some], b.heads[some], far_a[rows] + far_b[some].max() + reach + SLACK)
                 both = far_a[rows[i]] + far_b[some[j]]
                 near = distance <= both + reach + SLACK
                 found.append((i[near], some[j[near]], (distance + both <= reach - SLACK)[near]))
