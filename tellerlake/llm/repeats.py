@@ -8,10 +8,9 @@ A byte goes when a string of WINDOW bytes covers it that also starts earlier.
   the windows that it is the smallest stretch of.
 * Anchors with equal contexts are copies as a whole: all but the first lose
   every window, without looking at the text.
-* Contexts that differ, at the edges of copied passages, go through a
-  longest-previous-factor search: their suffixes are sorted by their first
-  WINDOW bytes and then by position, so a suffix's previous smaller position
-  that shares WINDOW bytes is its neighbour, if there is one.
+* Contexts that differ, at the edges of copied passages, have their suffixes
+  sorted by the first WINDOW bytes and then by position, so of equal windows
+  the earliest comes first and all others go.
 * An anchor with very many different contexts is not gathered in one task; its
   windows are compared by fingerprint across the cluster instead.
 """
@@ -228,7 +227,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     on the text.
     """
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    shared = docs.where("doc_id is not null").groupBy("doc_id").agg(F.min(F.xxhash64("text")).alias("low"), F.max(F.xxhash64("text")).alias("high"))
+    hashed = docs.where("doc_id is not null").select("doc_id", F.xxhash64("text").alias("of"))
+    shared = hashed.groupBy("doc_id").agg(F.min("of").alias("low"), F.max("of").alias("high"))
     if shared.where("low != high").isEmpty():
         return _without_repeats(docs)
     # Range partitions number the texts in the order of their ids.
