@@ -26,6 +26,7 @@ from tellerlake.functions.calendar import (
     day_name,
     iso_day_of_week,
     month_name,
+    seconds_of,
 )
 from tellerlake.functions.codes import (
     OUTFLOW_TYPES,
@@ -41,7 +42,7 @@ __all__ = [
     "lenient_whole_number", "strict_date", "strict_decimal", "strict_timestamp",
     "text_to_bool", "timestamp_from_text",
     "age_group", "balance_segment", "credit_score_segment", "pending_age_band", "salary_segment",
-    "DAY_NAMES", "MONTH_NAMES", "date_key", "day_name", "iso_day_of_week", "month_name",
+    "DAY_NAMES", "MONTH_NAMES", "date_key", "day_name", "iso_day_of_week", "month_name", "seconds_of",
     "OUTFLOW_TYPES", "INFLOW_TYPES", "expected_balance_after", "padded_code", "name_slug",
     "reference_code",
 ]

@@ -45,3 +45,10 @@ def event_timestamp(date_col: str | Column, hour: str | Column, minute: str | Co
 def timestamp_text(c: str | Column) -> Column:
     """Render a timestamp to the second, yyyy-MM-dd HH:mm:ss."""
     return F.date_format(_col(c), "yyyy-MM-dd HH:mm:ss")
+
+
+def seconds_of(c: str | Column) -> Column:
+    """Seconds from 1970-01-01 00:00:00 to a TIMESTAMP_NTZ, whatever the session's time zone."""
+    t = _col(c)
+    day = F.unix_date(t.cast("date")).cast("bigint")
+    return day * 86_400 + F.hour(t) * 3_600 + F.minute(t) * 60 + F.second(t)

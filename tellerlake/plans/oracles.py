@@ -244,6 +244,22 @@ SELECT ch.channel_name, cal.year, cal.month, count(*) AS transactions, count(*)
        count(*) FILTER (WHERE f.is_fraud) / count(*) AS fraud_rate
 FROM fact f JOIN chan ch USING (channel_id) JOIN cal USING (date_id) WHERE f.status = 'SUCCESS' GROUP BY ALL"""
 
+FRAUD_TRAINING_FEATURES_SQL = _with(_FACT) + """,
+known AS (
+  SELECT f.transaction_id, count(*) AS known_frauds
+  FROM fact f JOIN fact e ON e.account_id = f.account_id AND e.is_fraud
+       AND e.transaction_at < f.transaction_at AND e.flagged_at < f.transaction_at GROUP BY ALL)
+SELECT transaction_id, is_fraud, count(*) OVER last_day AS transactions_24h,
+       count(*) FILTER (WHERE status = 'FAILED') OVER last_day AS failed_24h,
+       CAST(coalesce(sum(amount) FILTER (WHERE status = 'SUCCESS') OVER last_month, 0) AS DECIMAL(28,2)) AS success_value_30d,
+       date_diff('second', max(transaction_at) OVER (PARTITION BY account_id ORDER BY transaction_at
+         RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 SECOND PRECEDING), transaction_at) AS seconds_since_last,
+       transaction_at = min(transaction_at) OVER (PARTITION BY account_id, channel_id) AS new_channel,
+       coalesce(known_frauds, 0) AS known_frauds
+FROM fact LEFT JOIN known USING (transaction_id)
+WINDOW last_day AS (PARTITION BY account_id ORDER BY transaction_at RANGE BETWEEN INTERVAL 24 HOURS PRECEDING AND INTERVAL 1 SECOND PRECEDING),
+       last_month AS (PARTITION BY account_id ORDER BY transaction_at RANGE BETWEEN INTERVAL 720 HOURS PRECEDING AND INTERVAL 1 SECOND PRECEDING)"""
+
 VELOCITY_BURSTS_SQL = _with(_TXN) + """
 SELECT account_id, time_bucket(INTERVAL 10 MINUTE, transaction_at) AS window_start, count(*) AS transactions,
        CAST(sum(amount) AS DECIMAL(28,2)) AS total_value
@@ -515,6 +531,7 @@ ORACLES: dict[str, str] = {
     "calendar_gaps": CALENDAR_GAPS_SQL,
     "fraud_type_summary": FRAUD_TYPE_SUMMARY_SQL,
     "fraud_rate_by_channel_month": FRAUD_RATE_BY_CHANNEL_MONTH_SQL,
+    "fraud_training_features": FRAUD_TRAINING_FEATURES_SQL,
     "velocity_bursts": VELOCITY_BURSTS_SQL,
     "pending_transaction_aging": PENDING_TRANSACTION_AGING_SQL,
     "dormant_account_detection": DORMANT_ACCOUNT_DETECTION_SQL,

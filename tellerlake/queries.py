@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellerlake.operators.graph import components_of
-from tellerlake.plans import activity, analytics, audits, history, jobs, models, reports, star, synthetic
+from tellerlake.plans import account_history, activity, analytics, audits, history, jobs, models, reports, star, synthetic
 from tellerlake.plans import feed as feedplan
 from tellerlake.plans.feed import FEED_COLUMNS
 from tellerlake.plans.warehouse import DEFAULT_AS_OF, Warehouse
@@ -379,6 +379,11 @@ def fraud_model(spark: SparkSession, source_dir: str) -> DataFrame:
     return models.fraud_model(wh.facts, wh.accounts, wh.customers, wh.channels, wh.calendar)
 
 
+def fraud_training_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every transaction's fraud label with its account's behaviour as known just before it."""
+    return account_history.fraud_training_features(_wh(spark, source_dir).facts)
+
+
 def branch_volume_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every branch's expected daily transactions for the four weeks after 3 December 2025."""
     wh = _wh(spark, source_dir)

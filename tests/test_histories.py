@@ -1,4 +1,4 @@
-"""Interest, channel habits, customer versions and made-up transactions against plain recomputation."""
+"""Interest, channel habits, customer versions, fraud features and made-up transactions against plain recomputation."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from fractions import Fraction
 from pyspark.sql import functions as F
 
 from tellerlake import queries
-from tellerlake.plans import audits, history, star, synthetic
+from tellerlake.plans import account_history, audits, history, star, synthetic
 from tellerlake.plans.warehouse import DEFAULT_AS_OF, Warehouse
 from tellerlake.sources.raw import RawSource
 from tellerlake.sources.store import TableStore
@@ -97,3 +97,31 @@ def test_made_up_transactions_keep_the_rules(spark, sf0001):
     assert {r.account_id for r in rows} == set(owner) and all((r.customer_id, r.branch_id) == owner[r.account_id] for r in rows)
     assert all(10_000 <= int(r.amount) <= 10_000_000 and "2023-01-01" <= r.transaction_date <= "2025-12-31" for r in rows)
     assert synthetic.synthetic_transactions(accounts.repartition(3), 500).exceptAll(made).isEmpty() and made.columns == RawSource(spark, sf0001).table("raw_transactions").columns
+
+
+def test_fraud_features_know_only_the_past(spark):
+    start = dt.datetime(2025, 3, 1, 12)
+    at = lambda seconds: start + dt.timedelta(seconds=seconds)
+    hours = 3600
+    rows = [  # made up for the test: id, account, channel, fraud, status, amount, time, flagged
+        (1, 1, 1, True, "SUCCESS", Decimal("10.00"), at(0), at(10)),
+        (2, 1, 2, False, "FAILED", Decimal("20.00"), at(10), None),               # flagged in this very second: not known yet
+        (3, 1, 1, False, "SUCCESS", Decimal("5.00"), at(11), None),
+        (4, 1, 2, False, "SUCCESS", Decimal("7.00"), at(11), None),               # same second as the row before
+        (5, 1, 3, True, "SUCCESS", None, at(24 * hours), None),                   # the first row is exactly 24 hours old
+        (6, 1, 3, False, "SUCCESS", Decimal("1.00"), at(720 * hours + 1), at(0)),  # the first row is a second too old
+        (7, 2, None, False, "SUCCESS", Decimal("3.00"), at(11), None),
+        (8, None, 1, False, "SUCCESS", Decimal("3.00"), at(11), None),
+        (9, None, 1, True, "SUCCESS", Decimal("3.00"), at(12), at(12))]
+    facts = spark.createDataFrame(rows, "transaction_id bigint, account_id bigint, channel_id bigint, is_fraud boolean, status string, "
+                                        "amount decimal(18,2), transaction_at timestamp_ntz, flagged_at timestamp_ntz")
+    made = lambda df: {r.transaction_id: tuple(r)[2:] for r in account_history.fraud_training_features(df).collect()}
+    none = (0, 0, Decimal("0.00"), None, True, 0)
+    want = {1: none, 2: (1, 0, Decimal("10.00"), 10, True, 0), 3: (2, 1, Decimal("10.00"), 1, False, 1), 4: (2, 1, Decimal("10.00"), 1, False, 1),
+            5: (4, 1, Decimal("22.00"), 24 * hours - 11, True, 1), 6: (0, 0, Decimal("12.00"), 696 * hours + 1, False, 1), 7: none, 8: none, 9: none}
+    assert made(facts) == want
+    assert made(facts.limit(0)) == {}
+    # Removing all that is dated from some moment on changes nothing for the rows before it.
+    cut = F.lit(at(24 * hours))
+    past = facts.where(F.col("transaction_at") < cut).withColumn("flagged_at", F.when(F.col("flagged_at") < cut, F.col("flagged_at")))
+    assert made(past) == {k: v for k, v in want.items() if k not in (5, 6)}
