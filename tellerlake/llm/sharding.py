@@ -2,10 +2,13 @@
 
 Documents that share a link value (by default: equal texts) are a group and
 should lie in one shard, while all shards hold the same number of documents.
-Groups are packed by their size alone.  The few that take a good part of a shard
-are placed one by one, largest first; all others fill what is left in hash
-order, and those that would cross the end of a shard go where they fit whole.
-Documents without neighbours then fill every shard up to its exact size.
+The few groups that take a good part of a shard are placed one by one, largest
+first.  All others are placed by balanced label propagation: every document
+starts with a shard of its own, and in each round members move to the shard that
+holds most of their neighbours, as far as its quota has room for the whole
+group.  Groups that every round turned away fill what is left in hash order, and
+those that would cross the end of a shard go where they fit whole.  Documents
+without neighbours then fill every shard up to its exact size.
 """
 
 from __future__ import annotations
@@ -18,6 +21,9 @@ from pyspark.sql import functions as F
 from tellerlake.llm.ranks import running_total, unit_hash
 from tellerlake.llm.storage import saved
 
+#: Rounds in which members may move to their neighbours; what is left then has no shard of a neighbour with room.
+ROUNDS = 3
+
 
 def _pick(values: list, index: Column) -> Column:
     return F.element_at(F.array(*[F.lit(int(v)) for v in values]), index + 1)
@@ -32,11 +38,36 @@ def _ends(sizes: Sequence[int]) -> Column:
     return F.size(F.filter(F.array(*[F.lit(e) for e in ends]), lambda e: e <= F.col("before")))
 
 
-def pack(groups: DataFrame, wanted: Sequence[int]) -> DataFrame:
+def propagate(groups: DataFrame, labels: DataFrame, free: list[int]) -> tuple[list[DataFrame], DataFrame]:
+    """Move groups to the shards where most of their members are: the moves (link, shard, n), and the groups that found no room.
+
+    ``labels`` counts the members (link, shard, n) by the shard they start with.
+    ``free`` is the room of each shard, from which the moves are taken.
+    """
+    moves = []
+    for _ in range(ROUNDS):
+        room = _pick(free, F.col("shard"))
+        # Equal counts are decided by hash, so no shard is preferred.
+        best = F.max(F.struct("n", F.xxhash64("link", "shard").alias("draw"), "shard"))["shard"]
+        wishes = saved(groups.join(labels, "link").where(room >= F.col("members")).groupBy("link", "members", "at").agg(best.alias("shard")), "wishes")
+        queue = running_total(wishes, ["shard"], "at", ["link"], F.col("members"), wishes.count())
+        moved = saved(queue.where(F.col("before") + F.col("members") <= room).select("link", "shard", F.col("members").alias("n")), "moves")
+        taken = moved.groupBy("shard").agg(F.sum("n")).collect()      # one row per shard
+        if not taken:
+            break
+        for shard, n in taken:
+            free[shard] -= n
+        moves.append(moved)
+        groups = saved(groups.join(moved.select("link"), "link", "left_anti"), "small-groups")
+    return moves, groups
+
+
+def place_groups(groups: DataFrame, labels: DataFrame, wanted: Sequence[int]) -> DataFrame:
     """How many members of each group go to which shard: (link, shard, n).
 
-    ``groups`` is a stored table of (link, members), ``wanted`` the size of each
-    shard, together at least all members.  Groups larger than a shard fill whole
+    ``groups`` is a stored table of (link, members), ``labels`` one of the shards
+    that members start with, ``wanted`` the size of each shard, together at
+    least all members.  Groups larger than a shard fill whole
     shards; of the others fewer than there are shards can be cut, where no shard
     has room left for all their members.
     """
@@ -55,6 +86,7 @@ def pack(groups: DataFrame, wanted: Sequence[int]) -> DataFrame:
     large = F.col("members") * (8 * len(free)) > sum(free)
     place([tuple(r) for r in groups.where(large).select("link", "members").collect()])      # fewer than 8 for each shard
     small = saved(groups.where(~large).withColumn("at", unit_hash("link")), "small-groups")
+    moves, small = propagate(small, labels, free)
     starts = [sum(free[:s]) for s in range(len(free))]
     ranged = running_total(small, [], "at", ["link"], F.col("members"), small.count()).withColumn("shard", _ends(free))
     fits = F.col("before") + F.col("members") <= _pick(starts, F.col("shard")) + _pick(free, F.col("shard"))
@@ -62,6 +94,8 @@ def pack(groups: DataFrame, wanted: Sequence[int]) -> DataFrame:
     for shard, n in ranged.where("fits").groupBy("shard").agg(F.sum("n")).collect():      # one row per shard
         free[shard] -= n
     place([tuple(r) for r in ranged.where("not fits").select("link", "n").collect()])     # at most one for each end of a shard
+    for moved in moves:
+        ranged = ranged.unionByName(moved.withColumn("fits", F.lit(True)))
     return ranged.where("fits").select("link", "shard", "n").unionByName(
         groups.sparkSession.createDataFrame(cells, "link string, shard int, n bigint"))
 
@@ -82,7 +116,8 @@ def shard_documents(docs: DataFrame, shards: int = 24) -> DataFrame:
     wanted = [total // shards + (s < total % shards) for s in range(shards)]
     groups = saved(rows.where("link is not null").groupBy("link").agg(F.count(F.lit(1)).alias("members")).where("members > 1"), "groups")
     linked = saved(rows.join(groups.select("link"), "link"), "linked")
-    cells = pack(groups, wanted)
+    labels = saved(linked.groupBy("link", F.floor(F.col("at") * shards).cast("int").alias("shard")).agg(F.count(F.lit(1)).alias("n")), "labels")
+    cells = place_groups(groups, labels, wanted)
 
     # Each group's members, in hash order, go to its cells in turn.
     cells = cells.groupBy("link").agg(F.sort_array(F.collect_list(F.struct("shard", "n"))).alias("cells"))   # at most one per shard

@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from tellerlake.llm.mixing import mix_sources
-from tellerlake.llm.sharding import shard_documents
+from tellerlake.llm.sharding import propagate, shard_documents
 
 
 def targets(sizes: dict) -> dict:
@@ -82,6 +82,18 @@ def test_groups_stay_whole_without_free_room(spark):
     assert all(len(shards) == 1 for shards in where.values())
 
 
+def test_members_move_to_most_neighbours_within_quotas(spark):
+    groups = {"a": 4, "b": 3, "c": 3, "d": 5}
+    labels = {"a": {0: 3, 1: 1}, "b": {1: 2, 2: 1}, "c": {1: 3}, "d": {0: 2, 1: 2, 2: 1}}
+    small = spark.createDataFrame([(g, n, k / 10) for k, (g, n) in enumerate(groups.items())], "link string, members bigint, at double")
+    held = spark.createDataFrame([(g, s, n) for g, x in labels.items() for s, n in x.items()], "link string, shard int, n bigint")
+    free = [4, 3, 4]
+    moves, rest = propagate(small, held, free)
+    where = {r.link: (r.shard, r.n) for m in moves for r in m.collect()}
+    assert where == {"a": (0, 4), "b": (1, 3)} and free == [0, 0, 4]        # c knows no shard with room left, d none at all
+    assert sorted(r.link for r in rest.collect()) == ["c", "d"]
+
+
 def test_shards_of_few_rows(spark):
     docs = spark.createDataFrame([(1, "a"), (1, "a"), (None, None)], "doc_id bigint, text string")
     assert sorted((r.shard, r.slot) for r in shard_documents(docs).collect()) == [(0, 0), (1, 0), (2, 0)]
