@@ -506,6 +506,43 @@ SELECT account_id, month_start, any_value(account_no) AS account_no, any_value(c
        max(balance_before) FILTER (up = 1) AS opening_balance, max(balance_after) FILTER (down = 1) AS closing_balance
 FROM n JOIN raw_accounts USING (account_id) GROUP BY account_id, month_start"""
 
+FACT_TRANSACTION_SQL = _with(_FACT) + """
+SELECT transaction_id, transaction_code, account_id, customer_id, branch_id, channel_id, date_id, transaction_at, transaction_type,
+       amount, balance_before, balance_after, status, reference_no, is_fraud, fraud_type, fraud_score, flagged_at
+FROM fact"""
+
+DIM_ACCOUNTS_SQL = _with(_ACC) + """
+SELECT account_id, account_no, acc.account_type, acc.product_name, acc.currency, acc.open_date, acc.close_date, acc.status,
+       acc.interest_rate, acc.customer_id, acc.branch_id
+FROM acc JOIN raw_accounts USING (account_id)"""
+
+CHURN_CLEAN_SQL = r"""
+SELECT CustomerId AS customer_id, Surname AS surname, CreditScore AS credit_score, Geography AS geography, Gender AS gender, Age AS age,
+       Tenure AS tenure, CAST(Balance AS DECIMAL(18,2)) AS balance, NumOfProducts AS num_of_products, HasCrCard <> 0 AS has_cr_card,
+       IsActiveMember <> 0 AS is_active_member, CAST(EstimatedSalary AS DECIMAL(18,2)) AS estimated_salary, Exited <> 0 AS exited,
+       CASE WHEN Age < 30 THEN 'Young' WHEN Age BETWEEN 30 AND 45 THEN 'Middle' WHEN Age BETWEEN 46 AND 60 THEN 'Senior' ELSE 'Elder' END AS age_group,
+       CASE WHEN Balance = 0 THEN 'Zero' WHEN Balance < 50000 THEN 'Low' WHEN Balance < 100000 THEN 'Medium'
+            WHEN Balance < 150000 THEN 'High' ELSE 'Very High' END AS balance_segment,
+       CASE WHEN CreditScore < 580 THEN 'Poor' WHEN CreditScore < 670 THEN 'Fair' WHEN CreditScore < 740 THEN 'Good'
+            WHEN CreditScore < 800 THEN 'Very Good' ELSE 'Exceptional' END AS credit_score_segment
+FROM raw_churn WHERE CustomerId IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY CustomerId ORDER BY RowNumber) = 1"""
+
+AMOUNT_OUTLIERS_SQL = _with(_TXN) + """,
+stats AS (
+  SELECT account_id, avg(CAST(amount AS DOUBLE)) AS account_mean, stddev_pop(CAST(amount AS DOUBLE)) AS account_stddev
+  FROM ok GROUP BY account_id HAVING count(*) >= 10)
+SELECT transaction_id, account_id, amount, account_mean, account_stddev
+FROM ok JOIN stats USING (account_id) WHERE CAST(amount AS DOUBLE) > account_mean + 3 * account_stddev"""
+
+#: Stored tables without their load time, and results whose last digits depend on the order of additions.
+APART_FROM_NOISE: dict[str, str] = {
+    "fact_transaction": FACT_TRANSACTION_SQL,
+    "dim_accounts": DIM_ACCOUNTS_SQL,
+    "churn_load": CHURN_CLEAN_SQL,
+    "amount_outliers": AMOUNT_OUTLIERS_SQL,
+}
+
 ORACLES: dict[str, str] = {
     "monthly_account_statements": MONTHLY_ACCOUNT_STATEMENTS_SQL,
     "daily_transactions": DAILY_TRANSACTIONS_SQL,
