@@ -29,6 +29,8 @@ SAMPLE, LEAST_SAMPLE = 4000, 200
 STRETCH, LONGEST = 24, 8
 #: Probability of a character that no piece covers, in every language.
 UNKNOWN = 1e-6
+#: A task that has scored more words than this forgets those that its current texts do not use.
+REMEMBERED = 400_000
 START = "▁"
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 #: Words are runs of letters; bytes above ASCII count as letters.
@@ -171,7 +173,7 @@ def _score(model: Model):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, scores = np.zeros(0, np.uint64), np.zeros((0, width))     # words scored by this task so far
         for batch in batches:
-            keep = ["whole"] if "whole" in batch.schema.names else []
+            carried = ["whole"] if "whole" in batch.schema.names else []
             for part in slices(_words_of(batch.column("text"))):
                 starts, ends, first = words(part, NOT_LETTER)
                 each, one, at = np.unique(span_hash(running(part.data), starts, ends), return_index=True, return_inverse=True)
@@ -180,7 +182,7 @@ def _score(model: Model):
                     raw = part.data.tobytes()
                     parts = [cut(raw[starts[k]:ends[k]].decode(errors="replace")) for k in one[new]]
                     made = np.add.reduceat(log_chances([s for p in parts for s in p], model), np.cumsum([0, *map(len, parts[:-1])]))
-                    if len(known) > 400_000:     # memory stays bounded; forgotten words are scored again
+                    if len(known) > REMEMBERED:     # memory stays bounded; forgotten words are scored again
                         keep = np.isin(known, each)
                         known, scores = known[keep], scores[keep]
                     order = np.argsort(joined := np.concatenate([known, each[new]]), kind="stable")
@@ -195,7 +197,7 @@ def _score(model: Model):
                 yield pa.RecordBatch.from_arrays([
                     own("doc_id").cast(pa.int64()), own("held_out"),
                     pa.array(np.where(letters, np.array(model.languages, object)[total.argmax(1)], "und"), pa.string()),
-                    pa.array(np.where(letters, chance.max(1), 0.0)), *map(own, keep)], [*names, *keep])
+                    pa.array(np.where(letters, chance.max(1), 0.0)), *map(own, carried)], [*names, *carried])
     return run
 
 

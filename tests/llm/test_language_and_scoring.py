@@ -9,9 +9,11 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tellerlake.llm.language import Model, forward, identify_language, lattice, log_chances, vocabulary
+from tellerlake.llm import language
+from tellerlake.llm.language import Model, _score, forward, identify_language, lattice, log_chances, vocabulary
 from tellerlake.llm.lm_scoring import cross_entropy_difference
 
 
@@ -60,6 +62,20 @@ def test_rare_languages_are_learned(spark):
     assert all(got[i] == "fr" for i in range(800, 812))
 
 
+@pytest.mark.parametrize("carried", [["whole"]])
+def test_more_words_than_a_task_remembers(carried, monkeypatch):
+    monkeypatch.setattr(language, "REMEMBERED", 50)
+    r = random.Random(6)
+    texts = [invented("ka lo mi ra zu pe", r, 40) for _ in range(20)]
+    known = vocabulary(list("aeiouklmnprz"))
+    model = Model(["x", "y"], known, np.random.default_rng(4).random((len(known.hashes) + 1, 2)))
+    rows = pa.table({"doc_id": range(len(texts)), "text": texts, "held_out": [False] * len(texts), "letters": [True] * len(texts)}
+                    | {c: texts for c in carried}).to_batches(max_chunksize=1)
+    got = pa.Table.from_batches(_score(model)(iter(rows)))
+    assert got.column_names == ["doc_id", "held_out", "lang_pred", "score", *carried] and got["doc_id"].to_pylist() == list(range(len(texts)))
+    assert got.slice(len(texts) - 1) == pa.Table.from_batches(_score(model)(iter(rows[-1:])))
+
+
 def test_good_documents_score_lower(spark):
     r = random.Random(3)
     rows = [(i, invented("ka lo mi ra" if i % 2 else "ka lo zu pe", r, 60)) for i in range(300)] + [(900, None), (901, ""), (901, "")]
