@@ -62,7 +62,7 @@ def test_rare_languages_are_learned(spark):
     assert all(got[i] == "fr" for i in range(800, 812))
 
 
-@pytest.mark.parametrize("carried", [["whole"]])
+@pytest.mark.parametrize("carried", [[], ["whole"]])
 def test_more_words_than_a_task_remembers(carried, monkeypatch):
     monkeypatch.setattr(language, "REMEMBERED", 50)
     r = random.Random(6)
