@@ -50,7 +50,12 @@ def salted_join(big: DataFrame, per_key: DataFrame, key: str, spread_by: str, ho
     its one row in ``per_key`` is repeated for each.  Use it where one key can
     hold a large share of ``big`` and the planner cannot split the partition
     itself, as when ``per_key`` is an aggregation.
+
+    The copies come from a cross join, whose size the planner multiplies.  It
+    takes exploded rows to be as small as the table before, and would broadcast
+    ``parts`` copies of a large one.
     """
     dealt = big.withColumn("_part", F.pmod(F.xxhash64(spread_by), F.lit(parts)).cast("int"))
-    repeated = per_key.withColumn("_part", F.explode(F.array(*[F.lit(k) for k in range(parts)])))
+    copies = big.sparkSession.range(parts).select(F.col("id").cast("int").alias("_part"))
+    repeated = per_key.crossJoin(F.broadcast(copies))
     return dealt.join(repeated, [key, "_part"], how).drop("_part")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tellerlake.operators.dedupe import first_per_key
 from tellerlake.operators.graph import attribute_edges, connected_components
-from tellerlake.operators.joins import bounded_broadcast
+from tellerlake.operators.joins import bounded_broadcast, salted_join
 from tellerlake.operators.quality import key_violations
 from tellerlake.operators.ranking import exact_median, value_positions
 from tellerlake.operators.sampling import hash_sample
@@ -136,3 +136,13 @@ def test_bounded_broadcast_falls_back_to_a_shuffled_join_above_its_bound(spark,
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "BroadcastHashJoin" in within
     assert "BroadcastHashJoin" not in beyond and "Join" in beyond
+
+
+def test_salted_join_does_not_broadcast_copies_of_a_large_table(spark, capsys, tmp_path):
+    spark.range(200_000).selectExpr("id as key", "id * 2 as value").write.parquet(str(tmp_path / "keys"))
+    per_key = spark.read.parquet(str(tmp_path / "keys"))
+    big = spark.range(1000).selectExpr("id", "id % 7 as key")
+    joined = salted_join(big, per_key, "key", "id", "left")
+    joined.explain()
+    assert "BroadcastHashJoin" not in capsys.readouterr().out
+    assert sorted((r.id, r.key, r.value) for r in joined.collect()) == [(i, i % 7, i % 7 * 2) for i in range(1000)]
