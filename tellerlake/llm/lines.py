@@ -9,16 +9,17 @@ similarity of their shingles, and distributed union-find joins them.  The first
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tellerlake.llm.clusters import clusters
 from tellerlake.llm.minhash import least_matches, links_in_blocks
 from tellerlake.llm.storage import saved, tidy
-from tellerlake.llm.text import FOLDED, Texts, mixed, running, slices, span_hash, words
+from tellerlake.llm.text import FOLDED, Texts, running, slices, span_hash, words
 
 SHINGLE = 5
 #: Of two lines with similarity 0.8, a band of 4 hashes agrees with chance 0.41 and one of 10 bands with 0.995.
@@ -27,6 +28,11 @@ BANDS, ROWS = 10, 4
 MISS = 1e-5
 _BREAK = np.zeros(256, bool)
 _BREAK[[0x0A, 0x0D]] = True
+#: Shingles that are hashed at a time, about.
+CACHED = 1 << 15
+#: A bitmap of lines has at most so many bits (32 MB), however many lines it marks.
+MOST_BITS = 1 << 28
+_SALT = np.random.default_rng(14).integers(0, 2**64, BANDS, dtype=np.uint64)
 _FACTOR = np.random.default_rng(13).integers(0, 2**32, (2, BANDS * ROWS), dtype=np.uint32) | np.uint32(1)
 
 
@@ -65,32 +71,67 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 continue
             one = np.unique(line, return_index=True)[1]         # equal lines of this slice are signed once
             hashed, begin = _shingles(part, starts[one], ends[one])
-            key = np.zeros((len(one), BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
-            signed = np.empty((len(one), BANDS * ROWS), np.uint8)
-            for k in range(BANDS * ROWS):
-                least = np.minimum.reduceat((hashed ^ _FACTOR[0, k]) * _FACTOR[1, k], begin)
-                key[:, k // ROWS] = mixed(key[:, k // ROWS] * np.uint64(3) + least)
-                signed[:, k] = least            # the low byte
+            signed = np.empty((len(one), BANDS * ROWS), np.uint16)
+            # Some lines at a time, so that their shingles stay in the processor's cache.
+            edges = np.unique(np.searchsorted(begin, np.arange(0, len(hashed) + CACHED, CACHED)))
+            for i, j in pairwise(edges):
+                some = hashed[begin[i]:begin[j] if j < len(begin) else None]
+                for k in range(BANDS * ROWS):
+                    signed[i:j, k] = np.minimum.reduceat((some ^ _FACTOR[0, k]) * _FACTOR[1, k], begin[i:j] - begin[i])     # the low 16 bits
+            # The four hashes of a band side by side are its key; the salt keeps bands apart and leaves equal places equal.
+            key = signed.view(np.uint64) ^ _SALT
             text = np.repeat(np.arange(len(first) - 1), np.diff(first))
             new = np.zeros(len(line) + 1, np.int32)
             new[one + 1] = 1
             new, order = np.cumsum(new, dtype=np.int32), np.argsort(one)
             yield pa.RecordBatch.from_arrays([
                 pa.array(line.view(np.int64)), ids.take(pa.array(text + part.first)), pa.array(np.arange(len(line)) - first[text], pa.int64()),
-                pa.ListArray.from_arrays(pa.array(new * np.int32(BANDS)), pa.array(key[order].reshape(-1).view(np.int64))),
-                pa.Array.from_buffers(pa.binary(), len(line), [None, pa.py_buffer(new * np.int32(BANDS * ROWS)), pa.py_buffer(signed[order].tobytes())])],
-                ["line", "doc_id", "line_no", "bands", "signature"])
+                pa.ListArray.from_arrays(pa.array(new * np.int32(BANDS)), pa.array(key[order].reshape(-1).view(np.int64)))],
+                ["line", "doc_id", "line_no", "bands"])
 
 
-def _line_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each line's hash and text; equal lines of a slice once."""
-    for batch in batches:
-        for part in slices(batch.column("text")):
-            starts, ends, line, _ = _lines(part)
-            line, one = np.unique(line, return_index=True)
-            raw = part.data.tobytes()
-            yield pa.RecordBatch.from_arrays([pa.array(line.view(np.int64)), pa.array(
-                [raw[a:b].decode() for a, b in zip(starts[one], ends[one], strict=True)], pa.string())], ["node", "text"])
+def _bitmap(nodes: DataFrame) -> np.ndarray:
+    """A bitmap that marks all of ``nodes`` (distinct, stored) and few other lines.
+
+    It only spares shuffling lines that a join would drop, so it may stay small:
+    with very many nodes it marks more of the others.
+    """
+    bits = min(MOST_BITS, 1 << max(15, (16 * nodes.count()).bit_length()))
+    slot = F.pmod("node", F.lit(bits)) + 1
+    rows = nodes.select(F.bitmap_bucket_number(slot).alias("part"), F.bitmap_bit_position(slot).alias("bit")).repartition("part")
+    marks = np.zeros((bits >> 15, 1 << 12), np.uint8)
+    for part, bitmap in rows.groupBy("part").agg(F.bitmap_construct_agg("bit")).toLocalIterator():
+        marks[part - 1] = np.frombuffer(bitmap, np.uint8)
+    return marks.reshape(-1)
+
+
+def _marked(line: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    slot = line.view(np.uint64) & np.uint64(8 * len(marks) - 1)
+    return (marks[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
+def _signatures(marks: np.ndarray):
+    """The signatures of marked lines."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.filter(pa.array(_marked(batch.column("node").to_numpy(), marks)))
+            signed = batch.column("bands").flatten().to_numpy().view(np.uint64).reshape(-1, BANDS) ^ _SALT
+            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array([x.tobytes() for x in signed], pa.binary())], ["node", "signature"])
+    return run
+
+
+def _line_texts(marks: np.ndarray):
+    """Hash and text of each marked line; equal lines of a slice once."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch.column("text")):
+                starts, ends, line, _ = _lines(part)
+                line, one = np.unique(line, return_index=True)
+                kept = _marked(line, marks)
+                line, one, raw = line[kept], one[kept], part.data.tobytes()
+                yield pa.RecordBatch.from_arrays([pa.array(line.view(np.int64)), pa.array(
+                    [raw[a:b].decode() for a, b in zip(starts[one], ends[one], strict=True)], pa.string())], ["node", "text"])
+    return run
 
 
 def _sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -113,7 +154,7 @@ def _likely(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                one, two = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(batch.num_rows, -1) for c in ("of_a", "of_b"))
+                one, two = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(batch.num_rows, -1) for c in ("of_a", "of_b"))
                 yield batch.select(["a", "b"]).filter(pa.array((one == two).sum(1) >= least))
     return run
 
@@ -132,14 +173,10 @@ def _alike(percent: int):
     return run
 
 
-def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Lines with the set of their shingles."""
-    for whole in batches:
-        for k in range(0, whole.num_rows, 2000):
-            batch = whole.slice(k, 2000)
-            joined, size = _sets(batch.column("text"))
-            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.ListArray.from_arrays(
-                pa.array(np.cumsum([0, *size]), pa.int32()), pa.array(joined.astype(np.uint32).view(np.int32)))], ["node", "items"])
+def _shingle_lists(column: pa.Array) -> pa.Array:
+    """The distinct shingles of each text, texts being one line each."""
+    joined, size = _sets(column)
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *size]), pa.int32()), pa.array(joined.astype(np.uint32).view(np.int32)))
 
 
 @tidy
@@ -153,16 +190,18 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     doc_id share their line numbers, and equal places stay together.
     """
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    each = saved(texts.mapInArrow(_sketch, "line bigint, doc_id bigint, line_no bigint, bands array<bigint>, signature binary"), "lines")
-    members = each.where(F.size("bands") > 0).select(F.explode("bands").alias("bucket"), F.col("line").alias("node"))
+    each = saved(texts.mapInArrow(_sketch, "line bigint, doc_id bigint, line_no bigint, bands array<bigint>"), "lines")
+    signed = each.where(F.size("bands") > 0).select(F.col("line").alias("node"), "bands")
     # A line signed by several tasks is still one member, so a crowded bucket is one with two different lines.
-    crowded = members.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("bucket")
-    members = saved(members.join(crowded, "bucket", "left_semi").distinct(), "members")
-    wanted = members.select("node").distinct()
-    signed = saved(each.where(F.size("bands") > 0).select(F.col("line").alias("node"), "signature").join(
+    whole = Window.partitionBy("bucket")
+    members = signed.select(F.explode("bands").alias("bucket"), "node").withColumns({"low": F.min("node").over(whole), "high": F.max("node").over(whole)})
+    members = saved(members.where("low < high").select("bucket", "node").distinct(), "members")
+    wanted = saved(members.select("node").distinct(), "wanted")
+    marks = _bitmap(wanted)
+    signed = saved(signed.mapInArrow(_signatures(marks), "node bigint, signature binary").join(
         wanted, "node", "left_semi").dropDuplicates(["node"]), "signatures")
     # Pairs carry the candidates' text; shingles, several times its size, are made where they are compared.
-    candidates = saved(texts.mapInArrow(_line_texts, "node bigint, text string").join(
+    candidates = saved(texts.mapInArrow(_line_texts(marks), "node bigint, text string").join(
         wanted, "node", "left_semi").dropDuplicates(["node"]), "candidates")
 
     def confirm(pairs: DataFrame) -> DataFrame:
@@ -174,10 +213,9 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
         return full.select("a", "b", "in_a", "in_b").mapInArrow(_alike(percent), "a bigint, b bigint")
 
     def finish(live: DataFrame) -> DataFrame:
-        crowd = live.select("node").distinct()
-        sets = saved(candidates.join(crowd, "node", "left_semi").mapInArrow(_shingle_sets, "node bigint, items array<int>"), "sets")
-        sized = signed.join(sets.select("node", F.size("items").alias("n_shingles")), "node")
-        return links_in_blocks(live, sized, sets, percent, [(BANDS * ROWS, least_matches(BANDS * ROWS, percent / 100, MISS))], np.uint8)
+        sized = signed.join(candidates.select("node", F.length("text").alias("n_shingles")), "node")         # at most so many
+        return links_in_blocks(live, sized, candidates.withColumnRenamed("text", "items"), percent,
+                               [(BANDS * ROWS, least_matches(BANDS * ROWS, percent / 100, MISS))], np.uint16, _shingle_lists)
 
     found = clusters(members, confirm, finish=finish)
     own = each.select("line", "doc_id", "line_no")

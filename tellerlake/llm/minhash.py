@@ -17,7 +17,7 @@ large group; what hubs leave open in one is compared inside tasks, block by bloc
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 from math import comb
 
@@ -134,47 +134,54 @@ def _likely(threshold: float, miss: float):
     return run
 
 
-def _compare_block(percent: int, looks: list[tuple[int, int]], kind: type):
+def _compare_block(percent: int, looks: list[tuple[int, int]], kind: type, read: Callable[[pa.Array], pa.Array]):
     """Links between members outside a bucket's main component (side 0) and any members (side 1), one for each component met."""
     def run(table: pa.Table) -> pa.Table:
         sides = []
         for side in (0, 1):
             own = table.filter(pc.equal(table.column("side"), side))
-            items = own.column("items").combine_chunks()
             signed = np.frombuffer(b"".join(own.column("signature").to_pylist()), kind).reshape(own.num_rows, looks[-1][0])
-            sides.append((own.column("node").to_numpy(), own.column("component").to_numpy(), signed,
-                          pc.list_value_length(items).to_numpy(), pc.list_flatten(items).to_numpy()))
-        (few, of_few, signed_few, size_few, items_few), (many, of_many, signed_many, size_many, items_many) = sides
+            sides.append((own.column("node").to_numpy(), own.column("component").to_numpy(), signed, own.column("items").combine_chunks()))
+        (few, of_few, signed_few, items_few), (many, of_many, signed_many, items_many) = sides
         links: list[tuple[np.ndarray, np.ndarray]] = [(few[:0], few[:0])]
-        if len(few) and len(many):
-            known, code = np.unique(items_many, return_inverse=True)
-            begin, ends = np.cumsum(size_many) - size_many, np.cumsum(size_few)
-            for k, node in enumerate(few):
-                alike = np.minimum(size_many, size_few[k]) * 100 >= np.maximum(size_many, size_few[k]) * percent
-                alive = np.flatnonzero((of_many != of_few[k]) & alike)
-                same = np.zeros(len(alive), np.int64)
-                for (before, _), (n, least) in pairwise([(0, 0), *looks]):
-                    same += (signed_many[alive, before:n] == signed_few[k, before:n]).sum(1)
-                    alive, same = alive[same >= least], same[same >= least]
-                if len(alive):
-                    own = items_few[ends[k] - size_few[k]:ends[k]]
-                    at = np.minimum(np.searchsorted(known, own), len(known) - 1)
-                    held = np.zeros(len(known), np.int32)
-                    held[at[known[at] == own]] = 1
-                    both = np.add.reduceat(held[code], begin)[alive].astype(np.int64)
-                    linked = alive[both * 100 >= (size_many[alive] + size_few[k] - both) * percent]
-                    other = many[linked[np.unique(of_many[linked], return_index=True)[1]]]
-                    links.append((np.full(len(other), node), other))
+        likely = []         # rows of side 0, each with those of side 1 whose signatures are like its own
+        for k in range(len(few)):
+            alive = np.flatnonzero(of_many != of_few[k])
+            same = np.zeros(len(alive), np.int64)
+            for (before, _), (n, least) in pairwise([(0, 0), *looks]):
+                same += (signed_many[alive, before:n] == signed_few[k, before:n]).sum(1)
+                alive, same = alive[same >= least], same[same >= least]
+            if len(alive):
+                likely.append((k, alive))
+        if likely:
+            # Full sets are read of these rows only.
+            used = np.unique(np.concatenate([alive for _, alive in likely]))
+            ours, theirs = read(items_few.take(pa.array([k for k, _ in likely]))), read(items_many.take(pa.array(used)))
+            size, (known, code) = pc.list_value_length(theirs).to_numpy(), np.unique(pc.list_flatten(theirs).to_numpy(), return_inverse=True)
+            begin, held = np.cumsum(size) - size, np.zeros(len(known), np.int32)
+            for row, (k, alive) in enumerate(likely):
+                own, at = ours[row].values.to_numpy(), np.searchsorted(used, alive)
+                first = np.cumsum(size[at]) - size[at]
+                place = np.minimum(np.searchsorted(known, own), len(known) - 1)
+                place = place[known[place] == own]
+                held[place] = 1
+                both = np.add.reduceat(held[code[np.arange(size[at].sum()) + np.repeat(begin[at] - first, size[at])]], first).astype(np.int64)
+                held[place] = 0
+                linked = alive[both * 100 >= (size[at] + len(own) - both) * percent]
+                other = many[linked[np.unique(of_many[linked], return_index=True)[1]]]
+                links.append((np.full(len(other), few[k]), other))
         return pa.table([pa.array(np.concatenate(c), pa.int64()) for c in zip(*links, strict=True)], names=["a", "b"])
     return run
 
 
-def links_in_blocks(live: DataFrame, signed: DataFrame, sets: DataFrame, percent: int, looks: list[tuple[int, int]], kind: type) -> DataFrame:
+def links_in_blocks(live: DataFrame, signed: DataFrame, sets: DataFrame, percent: int, looks: list[tuple[int, int]], kind: type,
+                    read: Callable[[pa.Array], pa.Array] = lambda items: items) -> DataFrame:
     """Links (a, b) inside crowded buckets, for ``clusters`` to finish with.
 
     ``signed`` has (node, n_shingles, signature) with hashes of the numpy type
-    ``kind``, ``sets`` the full sets (node, items); ``looks`` says how many of
-    the first hashes have to be equal for a pair to stay.  Members are dealt to
+    ``kind``, ``sets`` the full sets (node, items), or something smaller that
+    ``read`` makes lists of distinct items from; ``looks`` says how many of the
+    first hashes have to be equal for a pair to stay.  Members are dealt to
     blocks of bounded size, and every block of a bucket meets every other in a
     task of its own, so a member is sent once for each block, not each partner.
     """
@@ -185,7 +192,7 @@ def links_in_blocks(live: DataFrame, signed: DataFrame, sets: DataFrame, percent
     outside = dealt.where("component != main").select("bucket", F.col("own").alias("row"), others.alias("column"), F.lit(0).alias("side"), "node", "component")
     whole = dealt.select("bucket", others.alias("row"), F.col("own").alias("column"), F.lit(1).alias("side"), "node", "component")
     full = outside.unionByName(whole).join(signed.select("node", "signature"), "node").join(sets, "node")
-    return full.groupBy("bucket", "row", "column").applyInArrow(_compare_block(percent, looks, kind), "a bigint, b bigint")
+    return full.groupBy("bucket", "row", "column").applyInArrow(_compare_block(percent, looks, kind, read), "a bigint, b bigint")
 
 
 @tidy

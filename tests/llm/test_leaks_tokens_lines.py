@@ -10,8 +10,9 @@ import zlib
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 
-from tellerlake.llm import token_shards
+from tellerlake.llm import lines, token_shards
 from tellerlake.llm.decontamination import find_leaks
 from tellerlake.llm.lines import repeated_lines
 from tellerlake.llm.token_shards import Encoder, permuted, write_shards
@@ -117,3 +118,16 @@ def test_repeated_lines_equal_brute_force(spark):
     got = sorted(map(tuple, repeated_lines(docs).collect()))
     assert len(set(want) ^ set(got)) <= 0.03 * len(want)
     assert repeated_lines(docs.limit(0)).collect() == []
+
+
+def test_only_lines_with_a_likely_partner_are_handed_on(spark):
+    wanted = np.random.default_rng(5).integers(-2**63, 2**63, 3000)
+    others = np.random.default_rng(6).integers(-2**63, 2**63, 30_000)
+    marks = lines._bitmap(spark.createDataFrame([(int(x),) for x in wanted], "node bigint"))
+    assert lines._marked(wanted, marks).all() and lines._marked(others, marks).mean() < 0.1
+    texts = pa.table({"doc_id": [1, 2], "text": ["a line of its own\nthe line that is wanted", "another one"]}).to_batches()
+    (sketch,) = lines._sketch(iter(texts))
+    one = np.zeros(1 << 12, np.uint8)
+    slot = int(sketch["line"].to_numpy().view(np.uint64)[1]) % (1 << 15)
+    one[slot >> 3] = 1 << (slot & 7)
+    assert [x for b in lines._line_texts(one)(iter(texts)) for x in b["text"].to_pylist()] == ["the line that is wanted"]
