@@ -11,7 +11,7 @@ from fractions import Fraction
 from pyspark.sql import functions as F
 
 from tellerlake import queries
-from tellerlake.plans import account_history, audits, history, star, synthetic
+from tellerlake.plans import account_history, analytics, audits, history, star, synthetic
 from tellerlake.plans.warehouse import DEFAULT_AS_OF, Warehouse
 from tellerlake.sources.raw import RawSource
 from tellerlake.sources.store import TableStore
@@ -46,6 +46,12 @@ def test_interest_equals_a_walk_over_all_days(spark, sf0001):
     assert len(got) == len(want) and {tuple(g) for g in got} == want
 
 
+def test_interest_is_dealt_to_more_tasks_for_more_accounts(spark, sf0001, monkeypatch):
+    wh = Warehouse(spark, sf0001)
+    monkeypatch.setattr(analytics, "ACCOUNTS_A_TASK", wh.accounts.count() // 5)
+    assert analytics.monthly_interest(wh.transactions, wh.accounts).rdd.getNumPartitions() > 5
+
+
 def test_channel_habits(spark, sf0001):
     wh = Warehouse(spark, sf0001, as_of=DEFAULT_AS_OF)
     digital = {c.channel_id: c.is_digital for c in wh.channels.collect()}
