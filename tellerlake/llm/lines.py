@@ -1,7 +1,8 @@
 """Dropping lines that repeat, exactly or nearly, anywhere in the corpus.
 
 Equal lines collapse to one by hash.  MinHash signatures over character
-shingles put similar lines into common buckets.  Candidate pairs whose
+shingles put similar lines into common buckets, which lines leave that are too
+long or too short for every other one there.  Candidate pairs whose
 signatures differ too much leave, the others are confirmed by the exact Jaccard
 similarity of their shingles, and distributed union-find joins them.  The first line of each component stays.
 """
@@ -71,23 +72,26 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 continue
             one = np.unique(line, return_index=True)[1]         # equal lines of this slice are signed once
             hashed, begin = _shingles(part, starts[one], ends[one])
-            signed = np.empty((len(one), BANDS * ROWS), np.uint16)
+            signed, size = np.empty((len(one), BANDS * ROWS), np.uint16), np.empty(len(one), np.int32)
             # Some lines at a time, so that their shingles stay in the processor's cache.
             edges = np.unique(np.searchsorted(begin, np.arange(0, len(hashed) + CACHED, CACHED)))
             for i, j in pairwise(edges):
-                some = hashed[begin[i]:begin[j] if j < len(begin) else None]
+                some, own = hashed[begin[i]:begin[j] if j < len(begin) else None], begin[i:j] - begin[i]
                 for k in range(BANDS * ROWS):
-                    signed[i:j, k] = np.minimum.reduceat((some ^ _FACTOR[0, k]) * _FACTOR[1, k], begin[i:j] - begin[i])     # the low 16 bits
+                    signed[i:j, k] = np.minimum.reduceat((some ^ _FACTOR[0, k]) * _FACTOR[1, k], own)     # the low 16 bits
+                both = np.sort(np.repeat(np.arange(j - i, dtype=np.uint64) << np.uint64(32), np.diff(np.append(own, len(some)))) | some)
+                size[i:j] = np.add.reduceat(np.r_[True, both[1:] != both[:-1]], own, dtype=np.int32)
             # The four hashes of a band side by side are its key; the salt keeps bands apart and leaves equal places equal.
             key = signed.view(np.uint64) ^ _SALT
             text = np.repeat(np.arange(len(first) - 1), np.diff(first))
-            new = np.zeros(len(line) + 1, np.int32)
+            new, sizes = np.zeros(len(line) + 1, np.int32), np.zeros(len(line), np.int32)
+            sizes[one] = size
             new[one + 1] = 1
             new, order = np.cumsum(new, dtype=np.int32), np.argsort(one)
             yield pa.RecordBatch.from_arrays([
                 pa.array(line.view(np.int64)), ids.take(pa.array(text + part.first)), pa.array(np.arange(len(line)) - first[text], pa.int64()),
-                pa.ListArray.from_arrays(pa.array(new * np.int32(BANDS)), pa.array(key[order].reshape(-1).view(np.int64)))],
-                ["line", "doc_id", "line_no", "bands"])
+                pa.ListArray.from_arrays(pa.array(new * np.int32(BANDS)), pa.array(key[order].reshape(-1).view(np.int64))), pa.array(sizes)],
+                ["line", "doc_id", "line_no", "bands", "size"])
 
 
 def _bitmap(nodes: DataFrame) -> np.ndarray:
@@ -179,6 +183,20 @@ def _shingle_lists(column: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *size]), pa.int32()), pa.array(joined.astype(np.uint32).view(np.int32)))
 
 
+def _of_like_size(members: DataFrame, percent: int) -> DataFrame:
+    """Members (bucket, node, size) whose bucket has another node that is large and small enough to be linked.
+
+    The shared part of two sets is at most the smaller one and their union at
+    least the larger.  In order of size the nearest other node is a neighbour of
+    a node's first or last row, so each node with a partner keeps a row.
+    """
+    order = Window.partitionBy("bucket").orderBy("size", "node")
+    smaller, larger = (f(F.struct("node", "size")).over(order) for f in (F.lag, F.lead))
+    return members.withColumns({"smaller": smaller, "larger": larger}).where(
+        (F.col("smaller.node") != F.col("node")) & (F.col("smaller.size") * 100 >= F.col("size") * percent)
+        | (F.col("larger.node") != F.col("node")) & (F.col("size") * 100 >= F.col("larger.size") * percent)).drop("smaller", "larger")
+
+
 @tidy
 def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """Every line to drop: doc_id, line_no (of the lines that are not empty, from 0), kept_doc_id, kept_line_no.
@@ -190,15 +208,15 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     doc_id share their line numbers, and equal places stay together.
     """
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    each = saved(texts.mapInArrow(_sketch, "line bigint, doc_id bigint, line_no bigint, bands array<bigint>"), "lines")
-    signed = each.where(F.size("bands") > 0).select(F.col("line").alias("node"), "bands")
+    each = saved(texts.mapInArrow(_sketch, "line bigint, doc_id bigint, line_no bigint, bands array<bigint>, size int"), "lines")
+    signed = each.where(F.size("bands") > 0).select(F.col("line").alias("node"), "bands", "size")
     # A line signed by several tasks is still one member, so a crowded bucket is one with two different lines.
     whole = Window.partitionBy("bucket")
-    members = signed.select(F.explode("bands").alias("bucket"), "node").withColumns({"low": F.min("node").over(whole), "high": F.max("node").over(whole)})
-    members = saved(members.where("low < high").select("bucket", "node").distinct(), "members")
+    members = signed.select(F.explode("bands").alias("bucket"), "node", "size").withColumns({"low": F.min("node").over(whole), "high": F.max("node").over(whole)})
+    members = saved(_of_like_size(members.where("low < high"), percent).select("bucket", "node").distinct(), "members")
     wanted = saved(members.select("node").distinct(), "wanted")
     marks = _bitmap(wanted)
-    signed = saved(signed.mapInArrow(_signatures(marks), "node bigint, signature binary").join(
+    signed = saved(signed.select("node", "bands").mapInArrow(_signatures(marks), "node bigint, signature binary").join(
         wanted, "node", "left_semi").dropDuplicates(["node"]), "signatures")
     # Pairs carry the candidates' text; shingles, several times its size, are made where they are compared.
     candidates = saved(texts.mapInArrow(_line_texts(marks), "node bigint, text string").join(

@@ -6,6 +6,7 @@ import glob
 import os
 import random
 import tempfile
+import time
 import zlib
 from itertools import combinations
 
@@ -15,6 +16,7 @@ import pyarrow as pa
 from tellerlake.llm import lines, token_shards
 from tellerlake.llm.decontamination import find_leaks
 from tellerlake.llm.lines import repeated_lines
+from tellerlake.llm.storage import saved
 from tellerlake.llm.token_shards import Encoder, permuted, write_shards
 
 
@@ -131,3 +133,27 @@ def test_only_lines_with_a_likely_partner_are_handed_on(spark):
     slot = int(sketch["line"].to_numpy().view(np.uint64)[1]) % (1 << 15)
     one[slot >> 3] = 1 << (slot & 7)
     assert [x for b in lines._line_texts(one)(iter(texts)) for x in b["text"].to_pylist()] == ["the line that is wanted"]
+
+
+def test_only_lines_of_like_size_are_compared(spark):
+    rows = [(1, 10, 50), (1, 11, 80), (1, 12, 100), (1, 12, 100), (1, 13, 126),     # 80 and 100 may be linked at 80 %
+            (2, 20, 70), (2, 20, 70), (2, 21, 90),                                 # a node is no partner of itself
+            (3, 30, 7), (3, 31, 7), (3, 31, 7), (3, 32, 7)]
+    members = spark.createDataFrame(rows, "bucket bigint, node bigint, size int")
+    left = lines._of_like_size(members, 80).select("bucket", "node").distinct()
+    assert sorted(map(tuple, left.collect())) == [(1, 11), (1, 12), (3, 30), (3, 31), (3, 32)]
+    (sketch,) = lines._sketch(iter(pa.table({"doc_id": [1], "text": ["abababababab\nabcdefgh\nabababababab\nab"]}).to_batches()))
+    assert sketch["size"].to_pylist() == [2, 4, 0, 1]      # distinct shingles, where a line is signed
+
+
+def test_stored_tables_leave_no_shuffle_files(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffles = lambda: {str(x) for x in disk.getAllFiles().mkString("|").split("|") if "shuffle_" in x}
+    before = shuffles()
+    numbers = saved(spark.range(1000).repartition(3), "numbers")
+    for _ in range(50):     # they are removed in the background
+        if not (left := {x for x in shuffles() - before if x.endswith(".data")}):
+            break
+        time.sleep(0.2)
+    assert not left
+    assert numbers.count() == 1000
