@@ -10,7 +10,6 @@ similarity of their shingles, and distributed union-find joins them.  The first
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,18 +22,24 @@ from tellerlake.llm.storage import saved, tidy
 from tellerlake.llm.text import FOLDED, Texts, running, slices, span_hash, words
 
 SHINGLE = 5
-#: Of two lines with similarity 0.8, a band of 4 hashes agrees with chance 0.41 and one of 10 bands with 0.995.
-BANDS, ROWS = 10, 4
+#: Of two lines with similarity 0.8, a band of 6 hashes agrees with chance 0.26 and one of 18 bands with 0.996.  Long
+#: lines about different things share 0.3 of their shingles; with 6 hashes few of them meet, however many there are.
+BANDS, ROWS = 18, 6
+HASHES = BANDS * ROWS
+#: Bits kept of each hash, so that a band fits into 64.
+BITS = 10
 #: Chance that a pair with the wanted similarity leaves because of its signatures.
 MISS = 1e-5
 _BREAK = np.zeros(256, bool)
 _BREAK[[0x0A, 0x0D]] = True
-#: Shingles that are hashed at a time, about.
-CACHED = 1 << 15
+#: Other places that a place without shingles looks at before all shingles are hashed for it.
+PROBES = 16
 #: A bitmap of lines has at most so many bits (32 MB), however many lines it marks.
 MOST_BITS = 1 << 28
 _SALT = np.random.default_rng(14).integers(0, 2**64, BANDS, dtype=np.uint64)
-_FACTOR = np.random.default_rng(13).integers(0, 2**32, (2, BANDS * ROWS), dtype=np.uint32) | np.uint32(1)
+_FACTOR = np.random.default_rng(13).integers(0, 2**32, (2, HASHES), dtype=np.uint32) | np.uint32(1)
+_PROBE = np.random.default_rng(15).integers(0, HASHES, (PROBES, HASHES))
+_SHIFT = np.arange(ROWS, dtype=np.uint64) * np.uint64(BITS)
 
 
 def _lines(part: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -63,6 +68,39 @@ def _shingles(part: Texts, starts: np.ndarray, ends: np.ndarray) -> tuple[np.nda
     return hashed, begin
 
 
+def _signed(hashed: np.ndarray, begin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """MinHash signatures of lines, and how many distinct shingles each has.
+
+    The range of hashes is cut into as many places as a signature has, and each
+    place takes the smallest hash in it, so one pass serves all.  A place without
+    any takes the value of the first other one in a fixed random order that has
+    one.  Lines of very few shingles may find none soon; these are hashed for
+    the place itself.  Either way two lines agree in a place with a chance equal
+    to their similarity.
+    """
+    n = np.diff(np.append(begin, len(hashed)))
+    both = np.sort(np.repeat(np.arange(len(begin), dtype=np.uint64) << np.uint64(32), n) | hashed)
+    both = both[np.r_[True, both[1:] != both[:-1]]]
+    row, value = (both >> np.uint64(32)).astype(np.int64), both.astype(np.uint32)
+    size = np.bincount(row, minlength=len(begin))
+    place = row * HASHES + (value.astype(np.uint64) * np.uint64(HASHES) >> np.uint64(32)).astype(np.int64)
+    lowest = np.flatnonzero(np.r_[True, place[1:] != place[:-1]])
+    signed, full = np.zeros(len(begin) * HASHES, np.uint32), np.zeros(len(begin) * HASHES, bool)
+    signed[place[lowest]], full[place[lowest]] = value[lowest], True
+    empty = np.flatnonzero(~full)
+    for probe in _PROBE:
+        other = empty - empty % HASHES + probe[empty % HASHES]
+        found = full[other]
+        signed[empty[found]] = signed[other[found]]
+        empty = empty[~found]
+    if len(empty):
+        rows, at = np.unique(empty // HASHES, return_inverse=True)
+        some, starts = value[np.isin(row, rows)], np.cumsum(size[rows]) - size[rows]
+        own = np.stack([np.minimum.reduceat((some ^ flip) * factor, starts) for flip, factor in _FACTOR.T])
+        signed[empty] = own[empty % HASHES, at]
+    return signed.reshape(-1, HASHES) & np.uint32((1 << BITS) - 1), size
+
+
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids = batch.column("doc_id").cast(pa.int64())
@@ -72,17 +110,9 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 continue
             one = np.unique(line, return_index=True)[1]         # equal lines of this slice are signed once
             hashed, begin = _shingles(part, starts[one], ends[one])
-            signed, size = np.empty((len(one), BANDS * ROWS), np.uint16), np.empty(len(one), np.int32)
-            # Some lines at a time, so that their shingles stay in the processor's cache.
-            edges = np.unique(np.searchsorted(begin, np.arange(0, len(hashed) + CACHED, CACHED)))
-            for i, j in pairwise(edges):
-                some, own = hashed[begin[i]:begin[j] if j < len(begin) else None], begin[i:j] - begin[i]
-                for k in range(BANDS * ROWS):
-                    signed[i:j, k] = np.minimum.reduceat((some ^ _FACTOR[0, k]) * _FACTOR[1, k], own)     # the low 16 bits
-                both = np.sort(np.repeat(np.arange(j - i, dtype=np.uint64) << np.uint64(32), np.diff(np.append(own, len(some)))) | some)
-                size[i:j] = np.add.reduceat(np.r_[True, both[1:] != both[:-1]], own, dtype=np.int32)
-            # The four hashes of a band side by side are its key; the salt keeps bands apart and leaves equal places equal.
-            key = signed.view(np.uint64) ^ _SALT
+            signed, size = _signed(hashed, begin)
+            # The hashes of a band side by side are its key; the salt keeps bands apart and leaves equal places equal.
+            key = (signed.reshape(-1, BANDS, ROWS).astype(np.uint64) << _SHIFT).sum(2, dtype=np.uint64) ^ _SALT
             text = np.repeat(np.arange(len(first) - 1), np.diff(first))
             new, sizes = np.zeros(len(line) + 1, np.int32), np.zeros(len(line), np.int32)
             sizes[one] = size
@@ -119,7 +149,8 @@ def _signatures(marks: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.filter(pa.array(_marked(batch.column("node").to_numpy(), marks)))
-            signed = batch.column("bands").flatten().to_numpy().view(np.uint64).reshape(-1, BANDS) ^ _SALT
+            keys = batch.column("bands").flatten().to_numpy().view(np.uint64).reshape(-1, BANDS) ^ _SALT
+            signed = (keys[:, :, None] >> _SHIFT & np.uint64((1 << BITS) - 1)).astype(np.uint16)
             yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array([x.tobytes() for x in signed], pa.binary())], ["node", "signature"])
     return run
 
@@ -153,7 +184,7 @@ def _sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _likely(percent: int):
     """Keep pairs of lines whose signatures agree in as many places as the similarity lets expect."""
-    least = least_matches(BANDS * ROWS, percent / 100, MISS)
+    least = least_matches(HASHES, percent / 100, MISS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -233,7 +264,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     def finish(live: DataFrame) -> DataFrame:
         sized = signed.join(candidates.select("node", F.length("text").alias("n_shingles")), "node")         # at most so many
         return links_in_blocks(live, sized, candidates.withColumnRenamed("text", "items"), percent,
-                               [(BANDS * ROWS, least_matches(BANDS * ROWS, percent / 100, MISS))], np.uint16, _shingle_lists)
+                               [(HASHES, least_matches(HASHES, percent / 100, MISS))], np.uint16, _shingle_lists)
 
     found = clusters(members, confirm, finish=finish)
     own = each.select("line", "doc_id", "line_no")

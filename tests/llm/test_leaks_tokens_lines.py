@@ -12,10 +12,11 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from tellerlake.llm import lines, token_shards
 from tellerlake.llm.decontamination import find_leaks
-from tellerlake.llm.lines import repeated_lines
+from tellerlake.llm.lines import BANDS, ROWS, _signed, repeated_lines
 from tellerlake.llm.storage import saved
 from tellerlake.llm.token_shards import Encoder, permuted, write_shards
 
@@ -157,3 +158,21 @@ def test_stored_tables_leave_no_shuffle_files(spark):
         time.sleep(0.2)
     assert not left
     assert numbers.count() == 1000
+
+
+@pytest.mark.parametrize("size", [20, 60, 500])
+def test_alike_lines_meet_and_others_rarely_do(size):
+    r = np.random.default_rng(size)
+
+    def meeting(percent: int) -> float:
+        """How many of 2,000 pairs of sets that share ``percent`` % of their union have a band in common."""
+        shared, sets = size * percent // 100, []
+        for _ in range(2000):
+            union = r.integers(0, 2**32, size, dtype=np.uint32)
+            half = (size + shared) // 2
+            sets += [union[:half], np.r_[union[:shared], union[half:]]]
+        signed, sizes = _signed(np.concatenate(sets), np.cumsum([0, *map(len, sets[:-1])]))
+        assert list(sizes) == [len(set(x.tolist())) for x in sets]
+        bands = signed.reshape(2000, 2, BANDS, ROWS)
+        return (bands[:, 0] == bands[:, 1]).all(2).any(1).mean()
+    assert meeting(80) > 0.985 and meeting(30) < 0.04
