fraud_training_features: read each account once, in time order

Symptom: Tasks of fraud_training_features spilled to disk on large transaction tables.
Evidence: On 10 million transactions (6 cores, 2.5 GB of memory), 1,245 MB were spilled to disk and a task held up to 478 MB, because every transaction was sorted as three wide rows and joined back to itself.
Fix: One window over each account gives all features from a single sort. Accounts with more than 10,000 transactions are still divided by day, so a very busy account is not left to one task.
Effect: at 1 GB of input CPU 1507 -> 660 s, shuffle 8.81 -> 0.97 GB, spill 0.87 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 872 -> 336 MB; at 6 GB of input CPU 6718 -> 2439 s, shuffle 53.32 -> 5.71 GB, spill 5.84 -> 0.28 GB, read 1.84 -> 1.84 GB, longest task 29 -> 26 s, peak JVM execution memory of a task 1275 -> 1074 MB; with hot keys, at 1 GB of input CPU 1431 -> 739 s, shuffle 8.00 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 772 -> 537 MB.

@@ -7,7 +7,7 @@ Every feature here comes from rows strictly before the transaction's second.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tellerlake.functions import seconds_of
@@ -16,22 +16,73 @@ from tellerlake.operators.lineage import cut_lineage
 DAY = 86_400
 #: How far back the short and the long features look, in days.
 SHORT, LONG = 1, 30
+#: Accounts with more transactions than this are divided among tasks.
+BUSY = 10_000
 _SUMS = ("n", "failed", "value", "frauds")
 
 
-def fraud_training_features(facts: DataFrame) -> DataFrame:
+def fraud_training_features(facts: DataFrame, busy_from: int = BUSY) -> DataFrame:
     """One row per labelled transaction: its label and its account's behaviour until just before it.
 
-    A sum over the last days is the account's running total at the transaction
-    minus the one at the start of the period.  Running totals are counted within
-    each day of an account and added to the totals of its days before, so an
-    account with a large share of all rows is worked on by many tasks.  A
-    transaction without an account or a time has no earlier ones, and one
-    without a channel always counts as a new channel.
+    A transaction without an account or a time has no earlier ones, and one
+    without a channel always counts as a new channel.  An account is read in
+    order by one task, unless it has more than ``busy_from`` transactions: its
+    days are then dealt over many tasks.
     """
     # Read several times below, so labels are joined and texts parsed once.
     rows = cut_lineage(facts.select("transaction_id", "account_id", "channel_id", "is_fraud", "status", "amount",
                                     seconds_of("transaction_at").alias("at"), seconds_of("flagged_at").alias("flagged")))
+    # Transactions without an account are no history to read in order, so they go with the busy ones.
+    busy = cut_lineage(rows.groupBy("account_id").agg(F.count(F.lit(1)).alias("n")).where(
+        F.col("account_id").isNull() | (F.col("n") > busy_from)).select(F.col("account_id").alias("busy_id")))
+    if busy.isEmpty():
+        return _by_account(rows)
+    # At most one id for every busy_from transactions, so the list is small beside them.
+    is_busy = F.col("account_id").eqNullSafe(F.col("busy_id"))
+    return _by_account(rows.join(F.broadcast(busy), is_busy, "left_anti")).unionByName(
+        _by_day(rows.join(F.broadcast(busy), is_busy, "left_semi")))
+
+
+def _by_account(rows: DataFrame) -> DataFrame:
+    """The features from one pass over each account in time order.
+
+    A sum over the last days is the running total until now minus the one until
+    the start of the period, so its cost doesn't depend on the period's length.
+    """
+    timed = F.col("at").isNotNull()
+    transactions = rows.select("transaction_id", "account_id", "channel_id", "is_fraud", "at", F.col("at").alias("moment"),
+                               (timed & (F.col("status") == "FAILED")).alias("failed"),
+                               F.when(timed & (F.col("status") == "SUCCESS"), F.col("amount")).alias("value"))
+    # A fraud is known once it has happened and been flagged.
+    known = rows.where("is_fraud AND flagged IS NOT NULL AND at IS NOT NULL").select(
+        "account_id", F.greatest("at", "flagged").alias("moment"), F.lit(True).alias("known"))
+    in_order = Window.partitionBy("account_id").orderBy("moment")
+
+    def until(days: int) -> WindowSpec:
+        return in_order.rangeBetween(Window.unboundedPreceding, -days * DAY - 1)
+
+    def value(days: int) -> Column:
+        return F.coalesce(F.sum("value").over(until(days)), F.lit(0))
+
+    # An account has used a handful of channels at any time, so no second sort by channel is needed.
+    used = F.collect_set(F.when(timed, F.col("channel_id"))).over(until(0))
+    return transactions.unionByName(known, allowMissingColumns=True).select(
+        "transaction_id", "is_fraud", "known",
+        (F.count("at").over(until(0)) - F.count("at").over(until(SHORT))).alias("transactions_24h"),
+        (F.count_if("failed").over(until(0)) - F.count_if("failed").over(until(SHORT))).alias("failed_24h"),
+        (value(0) - value(LONG)).cast("decimal(28,2)").alias("success_value_30d"),
+        (F.col("at") - F.max("at").over(until(0))).alias("seconds_since_last"),
+        (F.col("at").isNull() | F.col("channel_id").isNull() | ~F.array_contains(used, F.col("channel_id"))).alias("new_channel"),
+        F.count("known").over(until(0)).alias("known_frauds")).where("known IS NULL").drop("known")
+
+
+def _by_day(rows: DataFrame) -> DataFrame:
+    """The features of accounts too large for one task.
+
+    Running totals are counted within each day of an account and added to the
+    totals of its days before, so an account with a large share of all rows is
+    worked on by many tasks.
+    """
     none = {"n": F.lit(0).cast("bigint"), "failed": F.lit(0).cast("bigint"), "value": F.lit(0).cast("decimal(28,2)"), "frauds": F.lit(0).cast("bigint")}
 
     # One event per account and second; each asks for the totals at its own time and at the start of both periods.

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 from fractions import Fraction
 
+import pytest
 from pyspark.sql import functions as F
 
 from tellerlake import queries
@@ -105,7 +106,8 @@ def test_made_up_transactions_keep_the_rules(spark, sf0001):
     assert synthetic.synthetic_transactions(accounts.repartition(3), 500).exceptAll(made).isEmpty() and made.columns == RawSource(spark, sf0001).table("raw_transactions").columns
 
 
-def test_fraud_features_know_only_the_past(spark):
+@pytest.mark.parametrize("busy_from", [account_history.BUSY, 4, 0])
+def test_fraud_features_know_only_the_past(spark, busy_from):
     start = dt.datetime(2025, 3, 1, 12)
     at = lambda seconds: start + dt.timedelta(seconds=seconds)
     hours = 3600
@@ -118,16 +120,28 @@ def test_fraud_features_know_only_the_past(spark):
         (6, 1, 3, False, "SUCCESS", Decimal("1.00"), at(720 * hours + 1), at(0)),  # the first row is a second too old
         (7, 2, None, False, "SUCCESS", Decimal("3.00"), at(11), None),
         (8, None, 1, False, "SUCCESS", Decimal("3.00"), at(11), None),
-        (9, None, 1, True, "SUCCESS", Decimal("3.00"), at(12), at(12))]
+        (9, None, 1, True, "SUCCESS", Decimal("3.00"), at(12), at(12)),
+        (10, 2, 1, True, "FAILED", Decimal("3.00"), None, at(12)),
+        (11, 2, 1, False, None, Decimal("3.00"), at(13), None)]
     facts = spark.createDataFrame(rows, "transaction_id bigint, account_id bigint, channel_id bigint, is_fraud boolean, status string, "
                                         "amount decimal(18,2), transaction_at timestamp_ntz, flagged_at timestamp_ntz")
-    made = lambda df: {r.transaction_id: tuple(r)[2:] for r in account_history.fraud_training_features(df).collect()}
+    made = lambda df: {r.transaction_id: tuple(r)[2:] for r in account_history.fraud_training_features(df, busy_from).collect()}
     none = (0, 0, Decimal("0.00"), None, True, 0)
     want = {1: none, 2: (1, 0, Decimal("10.00"), 10, True, 0), 3: (2, 1, Decimal("10.00"), 1, False, 1), 4: (2, 1, Decimal("10.00"), 1, False, 1),
-            5: (4, 1, Decimal("22.00"), 24 * hours - 11, True, 1), 6: (0, 0, Decimal("12.00"), 696 * hours + 1, False, 1), 7: none, 8: none, 9: none}
+            5: (4, 1, Decimal("22.00"), 24 * hours - 11, True, 1), 6: (0, 0, Decimal("12.00"), 696 * hours + 1, False, 1), 7: none, 8: none, 9: none,
+            10: none, 11: (1, 0, Decimal("3.00"), 2, True, 0)}
     assert made(facts) == want
     assert made(facts.limit(0)) == {}
     # Removing all that is dated from some moment on changes nothing for the rows before it.
     cut = F.lit(at(24 * hours))
     past = facts.where(F.col("transaction_at") < cut).withColumn("flagged_at", F.when(F.col("flagged_at") < cut, F.col("flagged_at")))
-    assert made(past) == {k: v for k, v in want.items() if k not in (5, 6)}
+    assert made(past) == {k: v for k, v in want.items() if k not in (5, 6, 10)}
+
+
+def test_fraud_features_move_each_transaction_once(spark):
+    facts = spark.range(1000).selectExpr(
+        "id AS transaction_id", "id % 50 AS account_id", "id % 3 AS channel_id", "false AS is_fraud", "'SUCCESS' AS status",
+        "CAST(1 AS decimal(18,2)) AS amount", "timestamp_ntz'2025-03-01' + make_interval(0, 0, 0, id) AS transaction_at",
+        "CAST(NULL AS timestamp_ntz) AS flagged_at")
+    plan = account_history.fraud_training_features(facts)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == plan.count("Sort ") == 1 and "Join" not in plan and "Generate" not in plan
