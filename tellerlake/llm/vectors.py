Near-duplicate vectors: build each block's balls once (op8_near_duplicate_vectors)

Symptom: Comparing blocks of vectors used far more Python CPU than the comparisons themselves need.
Evidence: On 51,282 vectors, comparing took 33 s of the tasks' time. For two blocks, building their cover trees took about 1.4 CPU seconds and comparing them about 0.5, and the trees were built anew for every pair of blocks.
Fix: The nested balls of a block are found once and travel with its vectors to every pair the block belongs to.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 311 -> 364 s, shuffle 0.52 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.10 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 71 -> 67 MB; at 6 GB of input CPU 6730 -> 2667 s, shuffle 39.92 -> 21.77 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 0.96 GB, longest task 61 -> 40 s, peak JVM execution memory of a task 470 -> 302 MB; with hot keys, at 0.6 GB of input CPU 249 -> 250 s, shuffle 0.38 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.09 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -2,8 +2,8 @@
 
 Vectors are scaled to length 1, where a cosine bound is a distance bound.
 Every vector goes to its nearest pivot; a large cell is cut into blocks that
-fit a task.  Each block gets a cover tree: balls whose radii halve from level
-to level, down to balls so small that all their members are links.
+fit a task.  Each block gets a cover tree, once: balls whose radii halve from
+level to level, down to balls so small that all their members are links.
 
 Pairs of blocks are then compared by walking both trees from the top.  Two
 balls whose distance exceeds the threshold plus both covering radii hold no
@@ -87,25 +87,35 @@ def cover(x: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
     return np.array(centres, np.int64), of
 
 
+def nested(x: np.ndarray, reach: float) -> np.ndarray:
+    """For each row of ``x``, the rows at the centres of the nested balls it lies in, the smallest ball first."""
+    centre, of = cover(x, reach / 2 - SLACK)
+    balls = [centre[of]]
+    for level in range(LEVELS):
+        above, parent = cover(x[centre], reach * 2**level)
+        centre, of = centre[above], parent[of]
+        balls.append(centre[of])
+    return np.stack(balls, axis=1)
+
+
 class Tree:
-    """Nested balls over the rows of ``x``, the smallest first; ``levels`` holds centres, radii and the parent of each ball."""
+    """The nested ``balls`` over the rows of ``x``, the smallest first; ``levels`` holds centres, radii and the parent of each ball."""
 
-    def __init__(self, x: np.ndarray, reach: float):
+    def __init__(self, x: np.ndarray, balls: np.ndarray):
         self.x = x
-        centre, self.leaf = cover(x, reach / 2 - SLACK)
+        centre, self.leaf = np.unique(balls[:, 0], return_inverse=True)
         self.size = np.bincount(self.leaf, minlength=len(centre))
         self.levels = []
-        member, radius = self.leaf, reach / 2
-        for _ in range(LEVELS):
+        member = self.leaf
+        for level in range(LEVELS + 1):
             far = np.zeros(len(centre))
             np.maximum.at(far, member, np.sqrt(np.maximum(0, ((x - x[centre[member]])**2).sum(1))))
-            radius *= 2
-            above, parent = cover(x[centre], radius)
+            if level == LEVELS:
+                self.levels.append((x[centre], far, None))
+                break
+            above, parent = np.unique(balls[centre, level + 1], return_inverse=True)
             self.levels.append((x[centre], far, parent))
-            centre, member = centre[above], parent[member]
-        far = np.zeros(len(centre))
-        np.maximum.at(far, member, np.sqrt(np.maximum(0, ((x - x[centre[member]])**2).sum(1))))
-        self.levels.append((x[centre], far, None))
+            centre, member = above, parent[member]
         self.heads = heads(self.levels[0][0])
 
 
@@ -199,14 +209,26 @@ def _place(pivots: np.ndarray):
     return run
 
 
+def _matrix(column: pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(column.combine_chunks()).to_numpy().reshape(len(column), -1)
+
+
+def _add_balls(cosine: float):
+    def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by("vec_id")
+        balls = nested(_matrix(table.column("x")), math.sqrt(2 - 2 * cosine))
+        return table.append_column("balls", pa.ListArray.from_arrays(
+            pa.array(np.arange(len(balls) + 1) * balls.shape[1], pa.int32()), pa.array(balls.reshape(-1), pa.int32())))
+    return run
+
+
 def _compare_blocks(cosine: float):
     def run(table: pa.Table) -> pa.Table:
         sides = []
         for side in (0, 1):
             own = table.filter(pc.equal(table.column("side"), side)).sort_by("vec_id")
             if own.num_rows:
-                x = pc.list_flatten(own.column("x").combine_chunks()).to_numpy().reshape(own.num_rows, -1)
-                sides.append((Tree(x, math.sqrt(2 - 2 * cosine)), own.column("vec_id").to_numpy()))
+                sides.append((Tree(_matrix(own.column("x")), _matrix(own.column("balls"))), own.column("vec_id").to_numpy()))
         found = compare(*sides[0], *sides[-1], cosine)
         return pa.table([pa.array(c, pa.int64()) for c in found], names=["vec_id", "n_links", "name"])
     return run
@@ -259,7 +281,10 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
         F.when(F.col("block") == F.col("block_b"), F.slice(sides, 1, 1)).otherwise(sides)).alias("s")).select("pair", "s.side", "s.block")
     dealt = placed.join(F.broadcast(cells.select("cell", "before", "blocks")), "cell").withColumn(
         "block", F.col("before") + F.pmod(F.xxhash64("vec_id"), F.col("blocks")))
-    found = saved(dealt.join(wanted, "block").select("pair", "side", "vec_id", "x").groupBy("pair").applyInArrow(
+    # A block meets many others, so its balls are found before it is copied to its pairs.
+    covered = dealt.select("block", "vec_id", "x").groupBy("block").applyInArrow(
+        _add_balls(cosine), "block bigint, vec_id bigint, x array<double>, balls array<int>")
+    found = saved(covered.join(wanted, "block").select("pair", "side", "vec_id", "x", "balls").groupBy("pair").applyInArrow(
         _compare_blocks(cosine), "vec_id bigint, n_links bigint, name bigint"), "links")
     counts = found.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
     joined = components(found.select(F.col("vec_id").alias("a"), F.col("name").alias("b"))).withColumnRenamed("node", "vec_id")

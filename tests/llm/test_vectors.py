@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tellerlake.llm import vectors
@@ -37,3 +38,15 @@ def test_no_vectors(spark):
     table = spark.createDataFrame([(1, None), (2, [0.0])], "vec_id long, embedding array<double>")
     assert sorted(map(tuple, vectors.near_vectors(table).collect())) == [(1, 0, 1, True), (2, 0, 2, True)]
     assert vectors.near_vectors(table.limit(0)).collect() == []
+
+
+def test_balls_of_a_block_are_found_once(monkeypatch):
+    r = np.random.default_rng(4)
+    x = np.concatenate([r.normal(size=(40, 8)), r.normal(size=8) + r.normal(size=(40, 8)) * 0.1])
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    order = r.permutation(80)
+    block = vectors._add_balls(0.95)(pa.table({"vec_id": order, "x": x[order].tolist()}))
+    monkeypatch.delattr(vectors, "cover")           # comparing has no need to look for balls again
+    found = vectors._compare_blocks(0.95)(block.append_column("side", pa.array(np.zeros(80, int))))
+    near = (x @ x.T >= 0.95).sum(1) - 1
+    assert dict(zip(found["vec_id"].to_pylist(), found["n_links"].to_pylist())) == {i: n for i, n in enumerate(near) if n > 0}
