Near-duplicate vectors: send embeddings in their own precision (op8_near_duplicate_vectors)

Symptom: Blocks of vectors were copied to their pairs in double precision, and the balls added to them made these rows 8 % larger still.
Evidence: On 205,128 vectors (6 cores, 5.4 GB), 1,608 MB were shuffled and a task held up to 436 MB before balls travelled with the vectors, 1,749 MB and 470 MB after.
Fix: Embeddings travel in the type they are stored in and are scaled to length 1 where they are compared, which gives the same values.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 311 -> 364 s, shuffle 0.52 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.10 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 71 -> 67 MB; at 6 GB of input CPU 6730 -> 2667 s, shuffle 39.92 -> 21.77 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 0.96 GB, longest task 61 -> 40 s, peak JVM execution memory of a task 470 -> 302 MB; with hot keys, at 0.6 GB of input CPU 249 -> 250 s, shuffle 0.38 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.09 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -204,19 +204,20 @@ def _place(pivots: np.ndarray):
                 cell = distance.argmin(1)
                 yield pa.RecordBatch.from_arrays([
                     batch.column("vec_id").take(pa.array(at)), pa.array(cell, pa.int32()), pa.array(distance[np.arange(len(at)), cell]),
-                    pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1) * x.shape[1], pa.int32()), pa.array(x.reshape(-1)))],
-                    ["vec_id", "cell", "distance", "x"])
+                    batch.column("embedding").take(pa.array(at))], ["vec_id", "cell", "distance", "embedding"])
     return run
 
 
-def _matrix(column: pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(column.combine_chunks()).to_numpy().reshape(len(column), -1)
+def _placed_units(column: pa.ChunkedArray) -> np.ndarray:
+    """Vectors that have a place, scaled anew: they travel as they came, which is shorter for single precision."""
+    whole = column.combine_chunks()
+    return unit_rows(whole, len(whole[0]))[1]
 
 
 def _add_balls(cosine: float):
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by("vec_id")
-        balls = nested(_matrix(table.column("x")), math.sqrt(2 - 2 * cosine))
+        balls = nested(_placed_units(table.column("embedding")), math.sqrt(2 - 2 * cosine))
         return table.append_column("balls", pa.ListArray.from_arrays(
             pa.array(np.arange(len(balls) + 1) * balls.shape[1], pa.int32()), pa.array(balls.reshape(-1), pa.int32())))
     return run
@@ -228,7 +229,8 @@ def _compare_blocks(cosine: float):
         for side in (0, 1):
             own = table.filter(pc.equal(table.column("side"), side)).sort_by("vec_id")
             if own.num_rows:
-                sides.append((Tree(_matrix(own.column("x")), _matrix(own.column("balls"))), own.column("vec_id").to_numpy()))
+                balls = pc.list_flatten(own.column("balls").combine_chunks()).to_numpy().reshape(own.num_rows, -1)
+                sides.append((Tree(_placed_units(own.column("embedding")), balls), own.column("vec_id").to_numpy()))
         found = compare(*sides[0], *sides[-1], cosine)
         return pa.table([pa.array(c, pa.int64()) for c in found], names=["vec_id", "n_links", "name"])
     return run
@@ -262,7 +264,8 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
     while len(pivots) < min(256, usual["count"] // BLOCK + 1, len(x)):
         pivots.append(int(nearest.argmax()))
         nearest = np.minimum(nearest, apart(x, x[pivots[-1:]])[:, 0])
-    placed = saved(one.mapInArrow(_place(x[pivots]), "vec_id bigint, cell int, distance double, x array<double>"), "vectors")
+    kind = one.schema["embedding"].dataType.simpleString()
+    placed = saved(one.mapInArrow(_place(x[pivots]), f"vec_id bigint, cell int, distance double, embedding {kind}"), "vectors")
 
     # Cells are as few as the pivots; they are cut into blocks, which grow with the vectors.
     cells = placed.groupBy("cell").agg(F.max("distance").alias("far"), F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks")).withColumn(
@@ -282,9 +285,9 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
     dealt = placed.join(F.broadcast(cells.select("cell", "before", "blocks")), "cell").withColumn(
         "block", F.col("before") + F.pmod(F.xxhash64("vec_id"), F.col("blocks")))
     # A block meets many others, so its balls are found before it is copied to its pairs.
-    covered = dealt.select("block", "vec_id", "x").groupBy("block").applyInArrow(
-        _add_balls(cosine), "block bigint, vec_id bigint, x array<double>, balls array<int>")
-    found = saved(covered.join(wanted, "block").select("pair", "side", "vec_id", "x", "balls").groupBy("pair").applyInArrow(
+    covered = dealt.select("block", "vec_id", "embedding").groupBy("block").applyInArrow(
+        _add_balls(cosine), f"block bigint, vec_id bigint, embedding {kind}, balls array<int>")
+    found = saved(covered.join(wanted, "block").select("pair", "side", "vec_id", "embedding", "balls").groupBy("pair").applyInArrow(
         _compare_blocks(cosine), "vec_id bigint, n_links bigint, name bigint"), "links")
     counts = found.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
     joined = components(found.select(F.col("vec_id").alias("a"), F.col("name").alias("b"))).withColumnRenamed("node", "vec_id")

@@ -45,7 +45,7 @@ def test_balls_of_a_block_are_found_once(monkeypatch):
     x = np.concatenate([r.normal(size=(40, 8)), r.normal(size=8) + r.normal(size=(40, 8)) * 0.1])
     x /= np.linalg.norm(x, axis=1, keepdims=True)
     order = r.permutation(80)
-    block = vectors._add_balls(0.95)(pa.table({"vec_id": order, "x": x[order].tolist()}))
+    block = vectors._add_balls(0.95)(pa.table({"vec_id": order, "embedding": x[order].tolist()}))
     monkeypatch.delattr(vectors, "cover")           # comparing has no need to look for balls again
     found = vectors._compare_blocks(0.95)(block.append_column("side", pa.array(np.zeros(80, int))))
     near = (x @ x.T >= 0.95).sum(1) - 1
